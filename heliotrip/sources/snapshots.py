@@ -62,6 +62,10 @@ class Snapshot:
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
+    def tables(self) -> list[str]:
+        """The names of the tables."""
+        return sorted(self._tables)
+
     def schema(self, name: str) -> StructType:
         """The columns with which a table was written."""
         return StructType.fromJson(self._entry(name)["schema"])
@@ -99,7 +103,7 @@ class Snapshot:
 
     def _entry(self, name: str) -> dict[str, Any]:
         if name not in self._tables:
-            raise StoreError(f"{self.root.path} has no table {name!r}; it has {sorted(self._tables)}")
+            raise StoreError(f"{self.root.path} has no table {name!r}; it has {self.tables()}")
         return self._tables[name]
 
 
