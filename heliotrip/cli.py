@@ -53,7 +53,9 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _build(inputs: Inputs, args: Namespace) -> Snapshot:
     """Load a delivery into a new store."""
-    store = build.build_store(inputs, args.store, period_seconds=args.period, min_shared_ids=args.min_shared_ids)
+    store = build.build_store(
+        inputs, args.store, period_seconds=args.period, min_shared_ids=args.min_shared_ids, repair=args.repair
+    )
     build.build_report(inputs, store).show()
     return store.snapshot
 
@@ -163,7 +165,7 @@ def _stream(inputs: Inputs, args: Namespace) -> Snapshot:
             settings, runs = _settings(args), Runs(inputs["event_runs"])
             described = dataset.described_circuits(args.variant)
             cohort = select_cohort(described, inputs.get("off_grid_postcodes"), settings.cohort)
-            query = responses.track_responses(feed, runs, cohort, dataset.circuit_states, sink, settings)
+            query = responses.track_responses(feed, runs, cohort, dataset.circuit_regions, sink, settings)
     query.awaitTermination()
     return Snapshot(inputs.spark, args.output)
 
@@ -218,6 +220,7 @@ def _parser() -> argparse.ArgumentParser:
     option = command("build", _build, store)
     option("--period", type=int, metavar="SECONDS", help="time per folder of readings; by default by size")
     option("--min-shared-ids", type=int, default=MIN_SHARED_IDS, help="ids that the inputs must share")
+    option("--repair", action="store_true", help="repair durations now, so that cleaning need not rewrite them")
 
     option = command("clean", _clean, store)
     option("--daylight-date", type=date.fromisoformat, help="date of the sun times; by default the first")

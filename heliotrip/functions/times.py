@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import datetime, timedelta, timezone
 from functools import reduce
 from operator import or_
 from typing import NamedTuple
@@ -100,3 +101,13 @@ def overlaps(spans: Iterable[Span], start_column: str, end_column: str) -> Colum
         for start, end in covering_spans(spans)
     ]
     return reduce(or_, tests, F.lit(False))
+
+
+def local_text_during(spans: Iterable[Span], column: str = "ts") -> Column:
+    """`during` for local times written yyyy-MM-dd HH:mm:ss, which sort like the instants that they denote."""
+    zone = timezone(timedelta(hours=LOCAL_OFFSET_HOURS))
+    tests = [
+        F.col(column).between(*(f"{datetime.fromtimestamp(second, zone):%Y-%m-%d %H:%M:%S}" for second in span))
+        for span in covering_spans(spans)
+    ]
+    return reduce(or_, tests, F.lit(False))

@@ -34,7 +34,7 @@ def learn_risk(study: Study, output: str) -> Snapshot:
 
     A fifth of the sites is held out. The output's notes give the `risk_model` path and `held_out_log_loss`.
     """
-    spark = study.event.dataset.spark
+    spark = study.dataset.spark
     known = study.circuits("site_id", "response_category", *risk.PREDICTORS).where(is_usable() & F.isnotnull("distance"))
     circuits = materialise(
         known.withColumns({"disconnected": is_disconnected(), "held_out": _held_out("site_id")}), "risk-circuits"
@@ -55,7 +55,7 @@ def learn_verdicts(study: Study, edits: DataFrame, output: str) -> Snapshot:
 
     A fifth of the circuits is held out. The output's notes give the `held_out_accuracy`.
     """
-    spark = study.event.dataset.spark
+    spark = study.dataset.spark
     graded = study.circuits(*verdicts.EVIDENCE).where(~F.col("compliance_status").eqNullSafe(Droop.UNDEFINED))
     circuits = materialise(
         verdicts.with_manual_label(graded, edits).withColumn("held_out", _held_out("c_id")), "verdict-circuits"
@@ -71,7 +71,7 @@ def learn_verdicts(study: Study, edits: DataFrame, output: str) -> Snapshot:
 
 def learn_shapes(study: Study, output: str, clusters: int = 6) -> Snapshot:
     """Cluster the circuits' traces, and write each one's cluster and each cluster's size and mean trace."""
-    spark = study.event.dataset.spark
+    spark = study.dataset.spark
     found = shapes.cluster_traces(shapes.response_traces(study.normalised, study.settings.response), clusters)
     with commit(spark, output) as draft:
         draft.write_all({SHAPE_MEMBERS: found.members, SHAPE_CLUSTERS: found.clusters})

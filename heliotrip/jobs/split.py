@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from heliotrip.operators.keyed import join_lookup
-from heliotrip.operators.metadata import circuit_states
 from heliotrip.session import in_parallel
 from heliotrip.sources.inputs import Inputs
 from heliotrip.sources.schemas import ORDER
@@ -27,8 +26,7 @@ def split_by_state(inputs: Inputs, output: str) -> Snapshot:
     rows after the split than before.
     """
     spark, readings = inputs.spark, inputs["readings"]
-    identified = inputs["circuits"].where("c_id IS NOT NULL")
-    states = materialise(circuit_states(identified, inputs["sites"], how="left").distinct(), "circuit-states")
+    states = materialise(_circuit_states(inputs["circuits"], inputs["sites"]), "circuit-states")
     tagged = join_lookup(readings, states.where("s_state IS NOT NULL"), "c_id", spread_by=ORDER)
     per_circuit = readings.groupBy("c_id").count().join(states, "c_id", "left")
     reports = {
@@ -44,6 +42,12 @@ def split_by_state(inputs: Inputs, output: str) -> Snapshot:
     return Snapshot(spark, output)
 
 
+def _circuit_states(circuits: DataFrame, inverters: DataFrame) -> DataFrame:
+    site_states = inverters.select("site_id", "s_state").distinct()
+    paired = join_lookup(circuits.where("c_id IS NOT NULL"), site_states, "site_id", "left", spread_by=ORDER)
+    return paired.select("c_id", "s_state").distinct()
+
+
 def _row_counts(per_circuit: DataFrame, readings: DataFrame) -> DataFrame:
     every_state = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (

@@ -43,7 +43,7 @@ def daily_coverage(readings: DataFrame) -> DataFrame:
 
 
 def detect_load_shedding(
-    readings: DataFrame, circuit_states: DataFrame, runs: DataFrame, rules: SheddingRules = SheddingRules()
+    readings: DataFrame, circuit_regions: DataFrame, runs: DataFrame, rules: SheddingRules = SheddingRules()
 ) -> DataFrame:
     """Per run and circuit, the seconds covered before and after t0, and whether the meter dropped out.
 
@@ -61,7 +61,7 @@ def detect_load_shedding(
     after = F.sum(F.when(is_after, F.col("cover")).otherwise(0))
     dropped_out = (before / rules.pre_seconds > rules.stability) & (after == 0)
     statuses = (
-        match_windows(readings, circuit_states, windows)
+        match_windows(readings, circuit_regions, windows)
         .transform(with_cover, key, not_before=F.when(is_after, t0).otherwise(first))
         .groupBy(*key)
         .agg(

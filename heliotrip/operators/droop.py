@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from heliotrip.functions.nulls import strict
 from heliotrip.labels import Droop, Response, SiteDroop
 from heliotrip.operators.keyed import join_lookup
+from heliotrip.operators.normalise import with_norm_power
 from heliotrip.operators.response import is_disconnected
 from heliotrip.operators.selection import TRACE
 from heliotrip.settings import DroopRules
@@ -34,47 +35,44 @@ def droop_targets(curves: DataFrame, downsampled: DataFrame, rules: DroopRules =
     )
 
 
-def assessed_readings(normalised: DataFrame, targets: DataFrame) -> DataFrame:
-    """The readings at assessed times, each with the ideal `norm_power` and whether it is `early`."""
-    times = targets.where("assessed").select("run_id", F.col("time_group").alias("ts"), "norm_power", "early")
-    return join_lookup(normalised, times, ["run_id", "ts"], spread_by="c_id")
-
-
-def margin(threshold: Column | float) -> Column:
-    """By how much an assessed reading's cut exceeds the demanded share of the ideal cut."""
-    return (1 - F.col("c_id_norm_power")) - (1 - F.col("norm_power")) * threshold
-
-
 def with_droop_status(
-    circuits: DataFrame, normalised: DataFrame, targets: DataFrame, rules: DroopRules = DroopRules()
+    circuits: DataFrame, readings: DataFrame, targets: DataFrame, rules: DroopRules = DroopRules()
 ) -> DataFrame:
     """Add `compliance_status` to rows of run and circuit that carry their `response_category`.
 
     A circuit complies if it holds the demanded cut throughout, and responds if it makes it early but does
     not hold it. The status is null where its readings cannot tell.
     """
-    margins = _margins(assessed_readings(normalised, targets), TRACE, rules.threshold)
+    margins = _margins(_assessed_readings(readings, targets), TRACE, rules.threshold)
     return _grade(circuits.join(margins, TRACE, "left"), targets, rules)
 
 
 def sweep_droop_threshold(
     circuits: DataFrame,
-    normalised: DataFrame,
+    readings: DataFrame,
     targets: DataFrame,
     rules: DroopRules = DroopRules(),
     percentages: Sequence[int] = SWEEP_PERCENTAGES,
 ) -> DataFrame:
     """`with_droop_status` once for each `threshold_pct`, in one pass over the readings."""
     key, each_threshold = [*TRACE, "threshold_pct"], F.explode(F.lit(list(percentages)))
-    assessed = assessed_readings(normalised, targets).withColumn("threshold_pct", each_threshold)
+    assessed = _assessed_readings(readings, targets).withColumn("threshold_pct", each_threshold)
     margins = _margins(assessed, key, F.col("threshold_pct") / 100)
     swept = circuits.withColumn("threshold_pct", each_threshold)
     return _grade(swept.join(margins, key, "left"), targets, rules)
 
 
+def _assessed_readings(readings: DataFrame, targets: DataFrame) -> DataFrame:
+    """The normalised readings at assessed times, each with the ideal `norm_power` and whether it is `early`."""
+    times = targets.where("assessed").selectExpr("run_id", "time_group AS ts", "norm_power", "early")
+    matched = join_lookup(readings, times, ["run_id", "ts"], "left", spread_by="c_id")
+    return with_norm_power(matched.where("early IS NOT NULL OR ts = t0")).where("early IS NOT NULL")
+
+
 def _margins(assessed: DataFrame, key: Sequence[str], threshold: Column | float) -> DataFrame:
+    """A margin is the amount by which a reading's cut exceeds the demanded share of the ideal cut."""
     return (
-        assessed.withColumn("margin", margin(threshold))
+        assessed.withColumn("margin", (1 - F.col("c_id_norm_power")) - (1 - F.col("norm_power")) * threshold)
         .groupBy(*key)
         .agg(
             strict(F.min, "margin").alias("worst_margin"),

@@ -21,7 +21,7 @@ from heliotrip.functions.times import (
     HOUR,
     LOCAL_OFFSET_HOURS,
     Span,
-    during,
+    local_text_during,
     period_number,
     periods_reached,
 )
@@ -64,11 +64,11 @@ def frequency_series(
 ) -> DataFrame:
     """One series per region from the delivered log. Of repeated seconds the last delivered row wins.
 
-    With `spans`, most seconds outside them are dropped before anything is shuffled.
+    With `spans`, most seconds outside them are not even scanned.
     """
     check_log_columns(log.columns, regions)
-    timed = with_instants(log) if spans is None else with_instants(log).where(during(spans))
-    return by_region(latest_per_key(timed, ["ts"]), regions)
+    nearby = log if spans is None else log.where(local_text_during(spans))
+    return by_region(latest_per_key(with_instants(nearby), ["ts"]), regions)
 
 
 def ideal_output(peak_hz: Column) -> Column:

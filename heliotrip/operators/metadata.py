@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heliotrip.functions.equipment import install_date, size_group, standard_version
@@ -94,9 +94,14 @@ def describe_circuits(circuits: DataFrame, sites: DataFrame) -> DataFrame:
     return join_lookup(circuits.select(*CIRCUIT_COLUMNS), with_standard(sites), "site_id", spread_by="c_id")
 
 
-def circuit_states(circuits: DataFrame, inverters: DataFrame, how: str = "inner") -> DataFrame:
-    """Pairs of `c_id` and `s_state`: a circuit lies in every state that some row of its site names."""
-    states = inverters.select("site_id", "s_state").distinct()
-    return join_lookup(circuits.select("c_id", "site_id"), states, "site_id", how, spread_by="c_id").select(
-        "c_id", "s_state"
+def circuit_regions(circuits: DataFrame, inverters: DataFrame) -> DataFrame:
+    """Pairs of `c_id` and `region`: a circuit lies in every state that some row of its site names.
+
+    `is_sized` says whether any row of the site has a capacity, and so whether `rollup_sites` keeps it.
+    """
+    regions = (
+        inverters.groupBy("site_id", F.col("s_state").alias("region"))
+        .agg(F.bool_or(finite("ac").isNotNull()).alias("is_sized"))
+        .withColumn("is_sized", F.bool_or("is_sized").over(Window.partitionBy("site_id")))
     )
+    return join_lookup(circuits.select("c_id", "site_id"), regions, "site_id", spread_by="c_id").drop("site_id")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from heliotrip.functions.nulls import finite, strict
+from heliotrip.operators.readings import with_max_power
 from heliotrip.operators.selection import whole_trace
 
 # A site that ran at no more than this share of its capacity at t0 has nothing to be compared with.
@@ -25,9 +26,9 @@ def with_norm_power(readings: DataFrame) -> DataFrame:
     )
 
 
-def with_daily_norm_power(normalised: DataFrame, max_power: DataFrame) -> DataFrame:
-    """Add power as a fraction of the circuit's highest ever: at each reading, and at t0."""
-    return normalised.join(max_power, "c_id", "left").withColumns(
+def with_daily_norm_power(readings: DataFrame, power_ranges: DataFrame) -> DataFrame:
+    """`with_norm_power`, and power as a fraction of the circuit's highest ever: at each reading and at t0."""
+    return with_norm_power(with_max_power(readings, power_ranges)).withColumns(
         {
             "c_id_daily_norm_power": finite(F.try_divide("power_kw", "max_power")),
             "pre_event_norm_power": finite(F.try_divide("event_power", "max_power")),

@@ -35,9 +35,19 @@ def dedupe_readings(delivered: DataFrame) -> DataFrame:
 def repair_durations(readings: DataFrame) -> DataFrame:
     """Add `d`: 5 where a reading follows its circuit's previous one by exactly 5 s, else `d_key`.
 
-    Readings of a reliable duration are neither repaired nor counted as the previous one. The work is
-    partitioned by circuit and `day`, so a busy circuit spreads over many tasks; `day` stays in the result
-    for later steps to reuse that partitioning.
+    Readings of a reliable duration are neither repaired nor counted as the previous one, so they bypass
+    the shuffle.
+    """
+    reliable = F.col("d_key").isin(*RELIABLE_DURATIONS)
+    untouched = readings.where(reliable).withColumn("d", F.col("d_key"))
+    return untouched.unionByName(repair_by_day(readings.where(~reliable)).drop("day"))
+
+
+def repair_by_day(readings: DataFrame) -> DataFrame:
+    """`repair_durations` in one pass, for later steps that can reuse its partitioning.
+
+    The work is partitioned by circuit and `day`, which stays in the result, so that a busy circuit spreads
+    over many tasks.
     """
     second = F.unix_seconds("ts")
     reliable = F.col("d_key").isin(*RELIABLE_DURATIONS)
@@ -84,8 +94,11 @@ def power_ranges(readings: DataFrame) -> DataFrame:
     )
 
 
-def circuit_max_power(ranges: DataFrame, circuits: DataFrame) -> DataFrame:
-    """Each circuit's highest signed power, from `power_ranges`. It scales the reconnection ramp."""
+def with_max_power(rows: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Add to rows with a `c_id` and `polarity` the circuit's highest signed power, from its `power_ranges`.
+
+    Circuits that never reported are left out.
+    """
     polarity = F.col("polarity")
     highest = F.greatest(F.col("lowest_kw") * polarity, F.col("highest_kw") * polarity)
-    return ranges.join(circuits, "c_id").select("c_id", highest.alias("max_power"))
+    return rows.join(ranges, "c_id").withColumn("max_power", highest).drop("lowest_kw", "highest_kw")

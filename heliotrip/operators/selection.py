@@ -36,7 +36,7 @@ def since_t0() -> Column:
     return F.unix_seconds("ts") - F.unix_seconds("t0")
 
 
-def match_windows(readings: DataFrame, circuit_states: DataFrame, windows: DataFrame) -> DataFrame:
+def match_windows(readings: DataFrame, circuit_regions: DataFrame, windows: DataFrame) -> DataFrame:
     """Pair readings with the windows of their `region` that hold them.
 
     A window runs from `first_second` to `last_second`, in epoch seconds. It is listed under each of its
@@ -46,17 +46,17 @@ def match_windows(readings: DataFrame, circuit_states: DataFrame, windows: DataF
     days = F.explode(F.sequence(period_number(first, DAY), period_number(last, DAY)))
     return (
         with_day(readings)
-        .join(circuit_states.withColumnRenamed("s_state", "region"), "c_id")
+        .join(circuit_regions, "c_id")
         .join(windows.where(first <= last).withColumn("day", days), ["region", "day"])
         .where(F.unix_seconds("ts").between(first, last))
     )
 
 
-def select_run_readings(readings: DataFrame, circuit_states: DataFrame, runs: DataFrame) -> DataFrame:
+def select_run_readings(readings: DataFrame, circuit_regions: DataFrame, runs: DataFrame) -> DataFrame:
     """Each run's repaired readings, by region, duration and time range: one per circuit and instant.
 
     Where a repaired reading coincides with one delivered at that duration, the delivered one stays. The
-    result carries the run's `t0`, and `is_first` on each circuit's earliest reading.
+    result carries the run's `t0`, the circuit's `is_sized`, and `is_first` on each circuit's earliest reading.
     """
     windows = runs.select(
         "run_id",
@@ -68,20 +68,20 @@ def select_run_readings(readings: DataFrame, circuit_states: DataFrame, runs: Da
     )
     delivered_first = Window.partitionBy(*TRACE).orderBy("ts", F.col("d_key") != F.col("d"))
     return (
-        match_windows(readings, circuit_states, windows)
+        match_windows(readings, circuit_regions, windows)
         .where("d = duration")
         .withColumn("previous_ts", F.lag("ts").over(delivered_first))
         .where("previous_ts IS DISTINCT FROM ts")
-        .select(*TRACE, "ts", "d", *MEASURES, "t0", F.isnull("previous_ts").alias("is_first"))
+        .select(*TRACE, "ts", "d", *MEASURES, "t0", "is_sized", F.isnull("previous_ts").alias("is_first"))
     )
 
 
 def offset_counts(run_readings: DataFrame, among: Collection[int] = ()) -> DataFrame:
     """Per run and time offset, the circuits that start on it. The commonest offset is the run's default.
 
-    `among` restricts the offsets that are considered.
+    Only circuits whose site has a capacity count. `among` restricts the offsets that are considered.
     """
-    offsets = run_readings.withColumn("time_offset", time_offset("ts", "d"))
+    offsets = run_readings.where("is_sized").withColumn("time_offset", time_offset("ts", "d"))
     commonest = Window.partitionBy("run_id").orderBy(F.desc("circuits"), "time_offset")
     return (
         keep_listed(offsets, {"time_offset": among})

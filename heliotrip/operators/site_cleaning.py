@@ -9,7 +9,6 @@ from heliotrip.functions.nulls import changed, choose, finite, strict
 from heliotrip.labels import MISSING, PV_TYPES
 from heliotrip.operators.keyed import join_lookup, latest_per_key
 from heliotrip.operators.metadata import PREMISES_COLUMNS, from_first_row, listed_in_order
-from heliotrip.operators.readings import with_day
 
 MIXED_MANUFACTURERS = "Mixed"
 
@@ -81,14 +80,15 @@ def rollup_corrected_sites(inverters: DataFrame, manufacturer_map: DataFrame) ->
 def site_peak_power(power: DataFrame) -> DataFrame:
     """The highest total that each site's solar circuits ever reported at one instant.
 
-    A circuit that reports several durations at an instant counts once, by the shortest.
+    A circuit that reports several durations at an instant counts once, by the shortest. Neither that nor
+    the total reduces the rows much, so both share one shuffle.
     """
     # Orders like (d, d_key). Spark can hash-aggregate by one number, but would have to sort for a struct.
     shortest = F.shiftleft(F.col("d").cast("bigint"), 32) + (F.col("d_key").cast("bigint") + 2**31)
     return (
-        with_day(power)
-        .where(F.isnotnull("power_kw") & F.isnotnull("site_id") & F.col("con_type").isin(*PV_TYPES))
-        .groupBy("c_id", "day", "ts", "site_id")
+        power.where(F.isnotnull("power_kw") & F.isnotnull("site_id") & F.col("con_type").isin(*PV_TYPES))
+        .repartition("site_id", "ts")
+        .groupBy("site_id", "ts", "c_id")
         .agg(F.min_by("power_kw", shortest).alias("power_kw"))
         .groupBy("site_id", "ts")
         .agg(F.sum("power_kw").alias("power_kw"))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,7 +45,6 @@ class Cleaning:
         sunlit = circuit_daylight(located, dataset.centres, F.lit(day).cast("date"))
         return energy_profiles(dataset.readings(), materialise(sunlit, "circuit-daylight"))
 
-    @cached_property
     def tables(self) -> tuple[DataFrame, DataFrame]:
         """The cleaned sites and the cleaned circuits. Their two passes over the readings run side by side."""
         sites, profiles = in_parallel(

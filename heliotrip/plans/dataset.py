@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from heliotrip.functions.times import Span
 from heliotrip.labels import Variant
 from heliotrip.operators import metadata
 from heliotrip.operators.readings import FAST_DURATION, power_ranges
+from heliotrip.session import computed_once
 from heliotrip.sources.scratch import materialise
 
 
@@ -20,7 +21,6 @@ class Dataset(ABC):
 
     def __init__(self, spark: SparkSession) -> None:
         self.spark = spark
-        self._described: dict[str, DataFrame] = {}
 
     @abstractmethod
     def readings(self, spans: Sequence[Span] | None = None) -> DataFrame:
@@ -63,30 +63,38 @@ class Dataset(ABC):
         """The variants of the metadata that the dataset can give."""
         return Variant.ALL
 
-    @cached_property
+    @computed_once
     def centres(self) -> DataFrame:
         """One usable centre per postcode."""
         return metadata.postcode_centres(self.postcodes)
 
-    @cached_property
-    def circuit_states(self) -> DataFrame:
-        """The states in which each circuit lies. Runs select by these, whichever variant is studied."""
-        return materialise(metadata.circuit_states(self.circuits, self.inverters), "circuit-states")
+    @computed_once
+    def circuit_regions(self) -> DataFrame:
+        """The regions in which each circuit lies. Runs select by these, whichever variant is studied."""
+        return materialise(metadata.circuit_regions(self.circuits, self.inverters), "circuit-regions")
 
+    @computed_once
     def power_ranges(self) -> DataFrame:
         """Each circuit's lowest and highest power as wired, over the whole dataset."""
-        return power_ranges(self.readings())
+        return materialise(power_ranges(self.readings()), "power-ranges")
+
+    def prepare(self, variant: str) -> None:
+        """Do up front any work that several steps of a study of this variant would otherwise each repeat."""
 
     def described_circuits(self, variant: str) -> DataFrame:
-        """Each circuit with its site's columns, in one variant of the metadata."""
-        if variant not in self._described:
-            if variant == Variant.RAW:
-                sites, circuits = metadata.rollup_sites(self.inverters), self.circuits
-            else:
-                cleaned_sites, circuits = self.cleaned
-                sites = metadata.cleaned_as_rollup(cleaned_sites)
-            self._described[variant] = materialise(metadata.describe_circuits(circuits, sites), "circuits")
-        return self._described[variant]
+        """Each circuit with its site's columns, in one `variant` of the metadata."""
+        described = self._described_raw if variant == Variant.RAW else self._described_clean
+        return described.withColumn("variant", F.lit(variant))
+
+    @computed_once
+    def _described_raw(self) -> DataFrame:
+        sites = metadata.rollup_sites(self.inverters)
+        return materialise(metadata.describe_circuits(self.circuits, sites), "raw-circuits")
+
+    @computed_once
+    def _described_clean(self) -> DataFrame:
+        sites, circuits = self.cleaned
+        return materialise(metadata.describe_circuits(circuits, metadata.cleaned_as_rollup(sites)), "circuits")
 
 
 def with_repair_margin(spans: Sequence[Span]) -> list[Span]:

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from heliotrip.functions.times import Span, during
+from heliotrip.labels import Variant
 from heliotrip.operators.metadata import latest_circuits
-from heliotrip.operators.readings import READING_COLUMNS, dedupe_readings, repair_durations
+from heliotrip.operators.readings import READING_COLUMNS, dedupe_readings, repair_by_day, repair_durations
 from heliotrip.plans.cleaning import Cleaning
 from heliotrip.plans.dataset import Dataset, with_repair_margin
+from heliotrip.session import computed_once
 from heliotrip.sources.inputs import Inputs
 from heliotrip.sources.scratch import materialise
 
@@ -24,11 +25,10 @@ class Delivery(Dataset):
         self.inputs = inputs
         self._repaired: DataFrame | None = None
 
-    def repair_once(self) -> Delivery:
-        """Repair all readings now, for work that would otherwise do so in each of several passes."""
-        if self._repaired is None:
+    def prepare(self, variant: str) -> None:
+        """Cleaning makes several passes over all readings, so for it they are repaired once and kept."""
+        if variant == Variant.CLEAN and self._repaired is None:
             self._repaired = materialise(self.readings().select(*READING_COLUMNS), "readings")
-        return self
 
     def readings(self, spans: Sequence[Span] | None = None) -> DataFrame:
         if self._repaired is not None:
@@ -38,12 +38,12 @@ class Delivery(Dataset):
             return repair_durations(dedupe_readings(delivered))
         # Within spans a circuit has few distinct readings, so one shuffle can serve all work on circuits.
         nearby = dedupe_readings(delivered.where(during(with_repair_margin(spans))))
-        return repair_durations(nearby.repartition("c_id"))
+        return repair_by_day(nearby.repartition("c_id"))
 
     def reading_times(self) -> DataFrame:
         return self.inputs["readings"].select("c_id", "ts").where("c_id IS NOT NULL AND ts IS NOT NULL")
 
-    @cached_property
+    @computed_once
     def circuits(self) -> DataFrame:
         return latest_circuits(self.inputs["circuits"])
 
@@ -59,6 +59,7 @@ class Delivery(Dataset):
     def manufacturer_map(self) -> DataFrame:
         return self.inputs["manufacturer_map"]
 
-    @cached_property
+    @computed_once
     def cleaned(self) -> tuple[DataFrame, DataFrame]:
-        return Cleaning(self.repair_once()).tables
+        self.prepare(Variant.CLEAN)
+        return Cleaning(self).tables()

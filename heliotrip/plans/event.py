@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-from functools import cached_property, reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heliotrip.functions.times import time_offset
-from heliotrip.labels import REGIONS, Variant
+from heliotrip.labels import REGIONS
 from heliotrip.operators.checks import check_runs
 from heliotrip.operators.coverage import detect_load_shedding
 from heliotrip.operators.droop import droop_targets
 from heliotrip.operators.frequency import downsample_curves, frequency_series, run_curves
 from heliotrip.operators.readings import with_power
-from heliotrip.operators.selection import offset_counts, select_run_readings
+from heliotrip.operators.selection import TRACE, offset_counts, select_run_readings, with_alignment
 from heliotrip.plans.dataset import Dataset
 from heliotrip.plans.runs import Runs
+from heliotrip.session import computed_once, in_parallel
 from heliotrip.settings import Settings
 from heliotrip.sources.inputs import Inputs
 from heliotrip.sources.scratch import materialise
@@ -48,54 +49,61 @@ class Event:
     def select_readings(self) -> DataFrame:
         """Each run's readings, as a plan to be used once. See `readings` for a table to be used often."""
         nearby = self.dataset.readings(self.runs.load_spans())
-        return select_run_readings(nearby, self.dataset.circuit_states, self.runs.table)
+        return select_run_readings(nearby, self.dataset.circuit_regions, self.runs.table)
 
-    @cached_property
+    @computed_once
     def readings(self) -> DataFrame:
         """Each run's readings, of every connection type."""
         return materialise(self.select_readings(), "run-readings")
 
     def described_readings(self) -> DataFrame:
         """Each run's readings once per variant of the metadata, with that metadata and their power."""
-        variants = (
-            self.dataset.described_circuits(variant).withColumn("variant", F.lit(variant))
-            for variant in self.dataset.variants
-        )
-        circuits = reduce(DataFrame.unionByName, variants)
-        described = with_power(self.readings.join(circuits, "c_id"))
+        dataset = self.dataset
+        describe = (partial(dataset.described_circuits, variant) for variant in dataset.variants)
+        readings, *variants = in_parallel(dataset.spark, lambda: self.readings, *describe)
+        described = with_power(readings.join(reduce(DataFrame.unionByName, variants), "c_id"))
         return described.withColumn("time_offset", time_offset("ts", "d"))
 
-    @cached_property
+    @computed_once
     def checks(self) -> DataFrame:
         """Whether each run's range and t0 fit its readings."""
         return check_runs(self.runs.table, self.readings, self.settings.response)
 
-    @cached_property
+    @computed_once
     def passing_runs(self) -> DataFrame:
         """The runs that pass their checks."""
         return self.runs.table.join(self.checks.where("passed"), "run_id", "left_semi")
 
-    @cached_property
+    @computed_once
     def offsets(self) -> DataFrame:
-        """The seconds on which each run's meters report, among circuits whose site has a capacity."""
-        sized = self.readings.join(self.dataset.described_circuits(Variant.RAW), "c_id", "left_semi")
-        return offset_counts(sized, self.settings.offsets)
+        """The seconds on which each run's meters report."""
+        return offset_counts(self.readings, self.settings.offsets)
 
-    @cached_property
+    @computed_once
     def grids(self) -> DataFrame:
         """Each run's time grid: its `duration` and the `grid_offset` that most meters report on."""
         runs = self.passing_runs if self.skip_failed else self.runs.table
         defaults = self.offsets.where("is_default").selectExpr("run_id", "time_offset AS grid_offset")
         return materialise(defaults.join(runs.select("run_id", "duration"), "run_id"), "grids")
 
-    @cached_property
-    def shedding(self) -> DataFrame:
-        """Which meters fell silent at each run's t0, judged by their readings of every duration."""
+    @computed_once
+    def aligned_circuits(self) -> DataFrame:
+        """The pairs of run and circuit that have a reading on the run's time grid."""
+        flagged = with_alignment(self.readings, self.grids, self.settings.offsets)
+        return flagged.where("aligned").select(*TRACE).distinct()
+
+    def detect_shedding(self) -> DataFrame:
+        """Which meters fell silent at each run's t0, as a plan to be used once."""
         rules = self.settings.shedding
         nearby = self.dataset.readings(self.runs.spans_around_t0(rules.pre_seconds, rules.post_seconds))
-        return detect_load_shedding(nearby, self.dataset.circuit_states, self.runs.table, rules)
+        return detect_load_shedding(nearby, self.dataset.circuit_regions, self.runs.table, rules)
+
+    @computed_once
+    def shedding(self) -> DataFrame:
+        """Which meters fell silent at each run's t0, judged by their readings of every duration."""
+        return materialise(self.detect_shedding(), "shedding")
 
-    @cached_property
+    @computed_once
     def curves(self) -> DataFrame:
         """Each run's ideal response to over-frequency, second by second."""
         log = self.lookups.get("grid_frequency")
@@ -106,12 +114,12 @@ class Event:
             series = self.runs.table.limit(0).selectExpr("region", "t0 AS ts", "double(NULL) AS f")
         return materialise(run_curves(series, self.runs.table), "curves")
 
-    @cached_property
+    @computed_once
     def downsampled_curves(self) -> DataFrame:
         """Each run's ideal response on its time grid."""
-        return downsample_curves(self.curves, self.grids)
+        return downsample_curves(*in_parallel(self.dataset.spark, lambda: self.curves, lambda: self.grids))
 
-    @cached_property
+    @computed_once
     def droop_targets(self) -> DataFrame:
         """The downsampled curves, with the times at which circuits are assessed against them."""
         return materialise(droop_targets(self.curves, self.downsampled_curves, self.settings.droop), "targets")

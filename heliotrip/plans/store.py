@@ -106,9 +106,10 @@ class Store(Dataset):
     def reading_times(self) -> DataFrame:
         return self.snapshot.read(READINGS).select("c_id", "ts")
 
+    @property
     def power_ranges(self) -> DataFrame:
         """The ranges that cleaning stored, which spare each analysis a full scan until readings change."""
-        return self.snapshot.read(POWER_RANGES) if POWER_RANGES in self.snapshot else super().power_ranges()
+        return self.snapshot.read(POWER_RANGES) if POWER_RANGES in self.snapshot else super().power_ranges
 
     @property
     def circuits(self) -> DataFrame:

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import cached_property
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from heliotrip.errors import SettingsError
+from heliotrip.labels import Variant
 from heliotrip.operators import cohorts, droop, location, normalise, reconnection, response
 from heliotrip.operators.coverage import SHEDDING_COLUMNS
 from heliotrip.operators.keyed import join_lookup
-from heliotrip.operators.readings import circuit_max_power, with_power
+from heliotrip.operators.readings import with_max_power, with_power
 from heliotrip.operators.selection import TRACE, keep_listed, select_cohort, with_alignment
 from heliotrip.plans.event import Event
+from heliotrip.session import computed_once, in_parallel
 from heliotrip.sources.scratch import materialise
 
 # Columns of `Study.circuits`, by the step that they need.
@@ -39,44 +40,49 @@ class Study:
     """The cohort's readings at each stage of their normalisation, and the verdicts on its circuits."""
 
     def __init__(self, event: Event, variant: str) -> None:
+        if variant not in Variant.ALL:
+            raise SettingsError(f"the variant must be one of {Variant.ALL}, not {variant!r}")
         self.event = event
         self.variant = variant
+        self.dataset = event.dataset
         self.settings = event.settings
-        described = event.dataset.described_circuits(variant)
-        self.cohort = select_cohort(described, event.lookups.get("off_grid_postcodes"), self.settings.cohort)
 
-    @cached_property
+    @computed_once
+    def cohort(self) -> DataFrame:
+        """The circuits that are studied, with their metadata."""
+        off_grid = self.event.lookups.get("off_grid_postcodes")
+        return select_cohort(self.dataset.described_circuits(self.variant), off_grid, self.settings.cohort)
+
+    @computed_once
     def readings(self) -> DataFrame:
         """The cohort's readings with their power, on whichever second they fall."""
+        self._load()
         columns = ("c_id", "polarity", "site_id", "s_state", "sum_ac", "standard_version", "size_group")
         return with_power(self.event.readings.join(self.cohort.select(*columns), "c_id"))
 
-    @cached_property
+    @computed_once
     def flagged(self) -> DataFrame:
         """The cohort's readings, with whether each is `aligned` with its run's time grid."""
+        self._load(grids=True)
         return with_alignment(self.readings, self.event.grids, self.settings.offsets)
 
-    @cached_property
+    @computed_once
     def aligned(self) -> DataFrame:
         """The aligned readings: those that can be added up and compared at an instant."""
         return self.flagged.where("aligned")
 
-    @cached_property
+    @computed_once
     def normalised(self) -> DataFrame:
         """The aligned readings, with their power as a fraction of that at t0."""
         return normalise.with_norm_power(self.aligned)
 
-    @cached_property
-    def max_power(self) -> DataFrame:
-        """The highest power that each circuit of the cohort ever reported."""
-        return circuit_max_power(self.event.dataset.power_ranges(), self.cohort)
-
-    @cached_property
+    @computed_once
     def daily_normalised(self) -> DataFrame:
         """The normalised readings, with their power also as a fraction of the circuit's highest."""
-        return normalise.with_daily_norm_power(self.normalised, self.max_power)
+        self._load(grids=True, power_ranges=True)
+        return normalise.with_daily_norm_power(self.aligned, self.dataset.power_ranges)
 
-    @cached_property
+    @computed_once
     def performance(self) -> DataFrame:
         """Each site's output as a fraction of its capacity, from its circuits of the listed responses."""
         readings = self.aligned
@@ -85,51 +91,82 @@ class Study:
             readings = readings.join(kept, TRACE, "left_semi")
         return normalise.site_performance(readings, ["s_state", "standard_version"])
 
-    @cached_property
+    @computed_once
+    def site_compliance(self) -> DataFrame:
+        """Each site's error against the ideal response to over-frequency, with a verdict."""
+        self._load(droop_targets=True)
+        return droop.site_compliance(self.performance, self.event.droop_targets)
+
+    @computed_once
     def features(self) -> DataFrame:
         """How far and how long each circuit's power fell."""
         return response.response_features(self.readings, self.settings.response)
 
-    @cached_property
+    @computed_once
     def responses(self) -> DataFrame:
         """The response of every circuit of the cohort that has a reading, aligned or not."""
-        return self.with_response(self.readings.select(*TRACE).distinct()).select(*TRACE, "response_category")
-
-    @cached_property
+        self._load(shedding=True)
+        reporting = self.event.readings.select(*TRACE).distinct()
+        return self._with_response(reporting).join(self.cohort, "c_id").select(*TRACE, "response_category")
+
+    @computed_once
+    def ramps(self) -> DataFrame:
+        """The aligned readings from t0 on, with how fast the circuit's output changed."""
+        self._load(grids=True, power_ranges=True)
+        from_t0 = self.aligned.where("ts >= t0")
+        return reconnection.ramp_rates(normalise.with_daily_norm_power(from_t0, self.dataset.power_ranges))
+
+    @computed_once
     def reconnections(self) -> DataFrame:
-        """When and how fast each circuit came back."""
-        ramps = reconnection.ramp_rates(self.daily_normalised)
-        return reconnection.measure_reconnections(ramps, self.settings.reconnection)
+        """When and how fast each circuit that has `ramps` came back."""
+        return reconnection.measure_reconnections(self.ramps, self.settings.reconnection)
+
+    @computed_once
+    def graded_reconnections(self) -> DataFrame:
+        """The `reconnections`, with a verdict on those that follow a disconnection."""
+        self._load(grids=True, power_ranges=True, shedding=True)
+        measured = self._with_response(self.reconnections)
+        return reconnection.with_reconnection_status(measured, self.settings.reconnection)
 
     def circuits(self, *columns: str) -> DataFrame:
         """One row per run and circuit that has an aligned reading and passes the label filter.
 
-        `columns` are any of the circuit summary's. Only the steps that they and the filter need are planned.
+        `columns` are any of the circuit summary's. Only the steps that they and the filter need are run.
         """
         event, settings = self.event, self.settings
         filters = settings.labels.by_column()
-        wanted = {*columns, *filters}
-        rows = self.aligned.select(*TRACE).distinct()
-        if wanted & _NEED_RESPONSE:
-            rows = self.with_response(rows)
-        if wanted & _NEED_DROOP:
-            rows = droop.with_droop_status(rows, self.normalised, event.droop_targets, settings.droop)
-        if wanted & _NEED_RECONNECTION:
+
+        def needs(outputs: Collection[str]) -> bool:
+            return any(name in outputs for name in (*columns, *filters))
+
+        self._load(
+            grids=True,
+            shedding=needs(_NEED_RESPONSE),
+            droop_targets=needs(_NEED_DROOP),
+            power_ranges=needs({"max_power", *_NEED_RECONNECTION}),
+        )
+        rows = event.aligned_circuits
+        if needs(_NEED_RESPONSE):
+            rows = self._with_response(rows)
+        if needs(_NEED_DROOP):
+            rows = droop.with_droop_status(rows, self.aligned, event.droop_targets, settings.droop)
+        if needs(_NEED_RECONNECTION):
             measured = rows.join(self.reconnections, TRACE, "left")
             rows = reconnection.with_reconnection_status(measured, settings.reconnection)
-        if "max_power" in wanted:
-            rows = rows.join(self.max_power, "c_id", "left")
-        rows = rows.join(self.cohort, "c_id").withColumn("variant", F.lit(self.variant))
-        if wanted.intersection(location.LOCATION_COLUMNS):
-            located = location.with_distance(rows, event.dataset.centres, event.runs.table)
+        rows = rows.join(self.cohort, "c_id")
+        if needs({"max_power"}):
+            rows = with_max_power(rows, self.dataset.power_ranges)
+        if needs(location.LOCATION_COLUMNS):
+            located = location.with_distance(rows, self.dataset.centres, event.runs.table)
             rows = location.with_zone(located, settings.zone_radii_km)
         return keep_listed(rows, filters).select(*dict.fromkeys([*TRACE, *columns]))
 
     def series(self, grouping: Sequence[str]) -> DataFrame:
         """Each cohort's power, normalised power, voltage and frequency over time."""
-        labels = self.circuits("variant", "response_category", *grouping)
+        labels = materialise(self.circuits("variant", "response_category", *grouping), "labels")
         readings = self.normalised.select(*TRACE, "ts", "power_kw", "c_id_norm_power", "v", "f")
-        return cohorts.cohort_series(readings.join(labels, TRACE), grouping, self.settings.mean_excludes_off_at_t0)
+        exclude_off = self.settings.mean_excludes_off_at_t0
+        return cohorts.cohort_series(readings.join(labels, TRACE), grouping, exclude_off)
 
     def with_performance(self, readings: DataFrame) -> DataFrame:
         """Add to aligned readings their site's `site_performance_factor` at the same instant."""
@@ -137,6 +174,27 @@ class Study:
         factors = materialise(self.performance.select(*key, "site_performance_factor"), "performance")
         return join_lookup(readings, factors, key, "left", spread_by="c_id")
 
-    def with_response(self, rows: DataFrame) -> DataFrame:
-        """Add `response_category` and the evidence for it to rows of run and circuit."""
-        return response.with_response_category(rows, self.features, self.event.shedding, self.settings.response)
+    def _with_response(self, rows: DataFrame) -> DataFrame:
+        rules = self.settings.response
+        return response.with_response_category(rows, self.features, self.event.shedding, rules)
+
+    def _load(
+        self,
+        *,
+        grids: bool = False,
+        shedding: bool = False,
+        droop_targets: bool = False,
+        power_ranges: bool = False,
+    ) -> None:
+        """Work out side by side the tables that the next step would otherwise wait for one by one."""
+        event = self.event
+        self.dataset.prepare(self.variant)
+        tables = [
+            (True, lambda: self.cohort),
+            (True, lambda: event.readings),
+            (grids, lambda: event.grids),
+            (shedding, lambda: event.shedding),
+            (droop_targets, lambda: event.droop_targets),
+            (power_ranges, lambda: self.dataset.power_ranges),
+        ]
+        in_parallel(self.dataset.spark, *(table for wanted, table in tables if wanted))

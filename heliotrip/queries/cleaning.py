@@ -9,10 +9,10 @@ from heliotrip.jobs.clean import cleaning_summary
 from heliotrip.jobs.edit import INVALID_EDITS, edit_store
 from heliotrip.labels import Variant
 from heliotrip.operators import daylight, metadata, readings, site_cleaning
+from heliotrip.operators.circuit_cleaning import CIRCUIT_REPORT_COLUMNS
 from heliotrip.plans.cleaning import Cleaning
 from heliotrip.plans.delivery import Delivery
 from heliotrip.plans.store import CLEANED_CIRCUITS, CLEANED_SITES, RAW_CIRCUITS
-from heliotrip.operators.circuit_cleaning import CIRCUIT_REPORT_COLUMNS
 from heliotrip.queries.folders import cleaned_store, delivery_in
 from heliotrip.sources.inputs import Inputs
 from heliotrip.sources.scratch import scratch_path
@@ -21,7 +21,7 @@ from heliotrip.sources.snapshots import Snapshot, commit
 
 def clean_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """Build and clean a store, and tell for each circuit what changed in it, its site and its readings."""
-    return cleaning_summary(cleaned_store(Inputs(spark, folder)))
+    return cleaning_summary(cleaned_store(Inputs(spark, folder), repair_on_build=False))
 
 
 def repair_durations(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,7 +39,8 @@ def interval_power(spark: SparkSession, folder: str) -> DataFrame:
 def circuit_max_power(spark: SparkSession, folder: str) -> DataFrame:
     """Each circuit's highest power over the whole dataset."""
     delivery = delivery_in(spark, folder)
-    return readings.circuit_max_power(delivery.power_ranges(), delivery.circuits)
+    ranges = readings.power_ranges(delivery.readings())
+    return readings.with_max_power(delivery.circuits, ranges).select("c_id", "max_power")
 
 
 def rollup_sites(spark: SparkSession, folder: str) -> DataFrame:

@@ -33,7 +33,7 @@ def droop_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
     circuits = study.circuits("standard_version", "response_category")
     status = or_missing("compliance_status").alias("compliance_status")
     return (
-        droop.sweep_droop_threshold(circuits, study.normalised, study.event.droop_targets)
+        droop.sweep_droop_threshold(circuits, study.aligned, study.event.droop_targets)
         .groupBy("run_id", "threshold_pct", "standard_version", status)
         .agg(F.count("*").alias("circuits"))
     )
@@ -41,14 +41,12 @@ def droop_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
 
 def site_compliance(spark: SparkSession, folder: str) -> DataFrame:
     """Each site's error against the ideal response, and the verdict that follows from it."""
-    study = raw_study(spark, folder)
-    return droop.site_compliance(study.performance, study.event.droop_targets)
+    return raw_study(spark, folder).site_compliance
 
 
 def ramp_rates(spark: SparkSession, folder: str) -> DataFrame:
     """How fast each circuit's output changes from t0 on, as a fraction of its highest power per minute."""
-    ramps = reconnection.ramp_rates(raw_study(spark, folder).daily_normalised)
-    return ramps.select(*TRACE, "ts", "c_id_daily_norm_power", "ramp_rate")
+    return raw_study(spark, folder).ramps.select(*TRACE, "ts", "c_id_daily_norm_power", "ramp_rate")
 
 
 def reconnection_time(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,9 +57,8 @@ def reconnection_time(spark: SparkSession, folder: str) -> DataFrame:
 
 def reconnection_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each disconnected circuit came back as slowly as the standard requires."""
-    study = raw_study(spark, folder)
     measures = ("pre_event_norm_power", "reconnection_time", "max_ramp_rate", "ramp_above_threshold")
-    graded = reconnection.with_reconnection_status(study.with_response(study.reconnections))
+    graded = raw_study(spark, folder).graded_reconnections
     return graded.select(*TRACE, *measures, "reconnection_compliance_status")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from heliotrip.jobs import analyse
-from heliotrip.operators import location, metadata
+from heliotrip.operators import location, metadata, selection
 from heliotrip.operators.response import is_disconnected, is_usable
 from heliotrip.operators.selection import TRACE
 from heliotrip.plans.delivery import Delivery
@@ -63,7 +63,7 @@ def circuit_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def offset_counts(spark: SparkSession, folder: str) -> DataFrame:
     """On which second of the sampling period each run's meters report."""
-    return event_in(spark, folder).offsets
+    return selection.offset_counts(event_in(spark, folder).select_readings())
 
 
 def cohort_filter(spark: SparkSession, folder: str) -> DataFrame:

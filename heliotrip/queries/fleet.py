@@ -93,7 +93,8 @@ def site_classes(spark: SparkSession, folder: str) -> DataFrame:
 def upscale_by_class(spark: SparkSession, folder: str) -> DataFrame:
     """The region's solar generation in MW over time, split by compliance class."""
     study, output = clean_study(spark, folder), scratch_path(spark, "generation")
-    underlying = study.with_performance(study.aligned).join(study.circuits("compliance_status"), TRACE)
+    verdicts = study.circuits("compliance_status")
+    underlying = study.with_performance(study.aligned).join(verdicts, TRACE)
     by_size = study.event.lookups["registry_by_size"]
     results = fleet_jobs.estimate_generation_by_class(underlying, by_size, study.event.runs, output)
     return results.read(fleet_jobs.GENERATION_BY_CLASS)

@@ -37,8 +37,8 @@ def clean_study(spark: SparkSession, folder: str) -> Study:
     return Study(event_in(spark, folder, skip_failed=True), Variant.CLEAN)
 
 
-def cleaned_store(inputs: Inputs) -> Store:
+def cleaned_store(inputs: Inputs, *, repair_on_build: bool = True) -> Store:
     """A store built from the inputs and cleaned, in scratch space, however few circuits they have."""
     path = scratch_path(inputs.spark, "store")
-    build_store(inputs, path, min_shared_ids=0)
+    build_store(inputs, path, min_shared_ids=0, repair=repair_on_build)
     return clean_store(inputs.spark, path)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from heliotrip.labels import Variant
 from heliotrip.operators import checks, coverage, profiling
 from heliotrip.operators.metadata import latest_circuits
-from heliotrip.operators.readings import dedupe_readings
+from heliotrip.operators.readings import dedupe_readings, repair_by_day
 from heliotrip.queries.folders import delivery_in, event_in
 from heliotrip.sources.inputs import Inputs
 from heliotrip.sources.reading_files import ReadingFiles
@@ -55,7 +55,7 @@ def filter_choices(spark: SparkSession, folder: str) -> DataFrame:
 
 def sampled_seconds(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each day every meter covered."""
-    return coverage.daily_coverage(delivery_in(spark, folder).readings())
+    return coverage.daily_coverage(repair_by_day(dedupe_readings(Inputs(spark, folder)["readings"])))
 
 
 def approx_reporting_circuits(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from heliotrip.labels import Variant
-from heliotrip.queries.folders import delivery_in, raw_study
 from heliotrip.plans.store import READINGS
+from heliotrip.queries.folders import delivery_in, raw_study
 from heliotrip.sources.inputs import Inputs
 from heliotrip.sources.scratch import scratch_path
 from heliotrip.sources.snapshots import Snapshot
@@ -49,7 +49,7 @@ def stream_response_category(spark: SparkSession, folder: str) -> DataFrame:
     study = raw_study(spark, folder)
     event = study.event
     feed, sink = _feed_and_sink(event.lookups, "readings")
-    responses.track_responses(feed, event.runs, study.cohort, event.dataset.circuit_states, sink).awaitTermination()
+    responses.track_responses(feed, event.runs, study.cohort, event.dataset.circuit_regions, sink).awaitTermination()
     return Snapshot(spark, sink.path).read(responses.RESPONSES)
 
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
+from functools import wraps
+from threading import Lock
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -45,3 +47,17 @@ def in_parallel(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     with prunable_timestamps(spark), ThreadPoolExecutor(_MAX_PARALLEL_ACTIONS) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in started]
+
+
+def computed_once(method: Callable[[Any], T]) -> property:
+    """Like `functools.cached_property`, but of actions that run side by side only one does the work."""
+
+    @wraps(method)
+    def get(owner: Any) -> T:
+        lock, result = vars(owner).setdefault(f"_{method.__name__}", (Lock(), []))
+        with lock:
+            if not result:
+                result.append(method(owner))
+        return result[0]
+
+    return property(get)

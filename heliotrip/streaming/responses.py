@@ -25,7 +25,7 @@ def track_responses(
     feed: DataFrame,
     runs: Runs,
     cohort: DataFrame,
-    circuit_states: DataFrame,
+    circuit_regions: DataFrame,
     sink: Sink,
     settings: Settings = Settings(),
 ) -> StreamingQuery:
@@ -39,11 +39,11 @@ def track_responses(
     polarities = cohort.select("c_id", "polarity")
 
     def categorise(readings: DataFrame) -> DataFrame:
-        selected = with_power(select_run_readings(readings, circuit_states, runs.table).join(polarities, "c_id"))
+        selected = with_power(select_run_readings(readings, circuit_regions, runs.table).join(polarities, "c_id"))
         return with_response_category(
             selected.select(*TRACE).distinct(),
             response_features(selected, settings.response),
-            detect_load_shedding(readings, circuit_states, runs.table, shedding),
+            detect_load_shedding(readings, circuit_regions, runs.table, shedding),
             settings.response,
         ).select(*TRACE, "response_category")
 
