@@ -34,8 +34,8 @@ def changed(new: str, old: str) -> Column:
 
 def is_among(column: str, values: Collection[object]) -> Column:
     """Whether the column holds one of the values, which may include None. Never null."""
-    known = [value for value in values if value is not None]
-    return F.coalesce(F.col(column).isin(known), F.lit(None in values))
+    is_known = F.col(column).isin([value for value in values if value is not None])
+    return F.isnull(column) | is_known if None in values else F.isnotnull(column) & is_known
 
 
 def or_missing(column: Column | str) -> Column:

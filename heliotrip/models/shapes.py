@@ -43,11 +43,16 @@ def response_traces(normalised: DataFrame, rules: ResponseRules = ResponseRules(
 
 def cluster_traces(traces: DataFrame, clusters: int = 6, seed: int = 1) -> Shapes:
     """Divide the traces of all runs into at most so many clusters, by k-means."""
-    points = materialise(traces, "traces").withColumn("features", array_to_vector(F.array(*TRACE_COLUMNS)))
-    if points.isEmpty():
-        assigned = points.withColumn("cluster", F.lit(0))
+    points = materialise(traces, "traces").withColumn("trace", F.array(*TRACE_COLUMNS))
+    few = [trace for (trace,) in points.select("trace").distinct().take(clusters + 1)]
+    if len(few) <= clusters:
+        # Spark's k-means fails on fewer distinct points than clusters, where each is its own anyway.
+        shapes = F.lit(sorted(few)).cast("array<array<double>>")
+        assigned = points.withColumn("cluster", F.array_position(shapes, F.col("trace")).cast("int") - 1)
     else:
-        assigned = KMeans(k=clusters, maxIter=100, predictionCol="cluster", seed=seed).fit(points).transform(points)
+        points = points.withColumn("features", array_to_vector(F.col("trace")))
+        k_means = KMeans(k=clusters, initSteps=clusters, maxIter=100, predictionCol="cluster", seed=seed)
+        assigned = k_means.fit(points).transform(points)
 
     means = (F.avg(name).alias(f"mean_{name}") for name in TRACE_COLUMNS)
     centres = materialise(assigned.groupBy("cluster").agg(F.count("*").alias("size"), *means), "cluster-means")

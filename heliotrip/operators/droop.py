@@ -18,6 +18,9 @@ from heliotrip.settings import DroopRules
 
 SWEEP_PERCENTAGES = tuple(range(10, 101, 10))
 
+# A site that never responds ties with `inert_error`, and the order of a sum must not break that tie.
+_ROUNDING = 1e-12
+
 
 def droop_targets(curves: DataFrame, downsampled: DataFrame, rules: DroopRules = DroopRules()) -> DataFrame:
     """The downsampled curves, with whether each time is `assessed` and whether it is also `early`.
@@ -138,9 +141,10 @@ def site_errors(performance: DataFrame, downsampled: DataFrame) -> DataFrame:
 def site_compliance(performance: DataFrame, downsampled: DataFrame) -> DataFrame:
     """`site_errors` with a verdict. A site above the ideal fails if it did worse than doing nothing."""
     is_above = F.col("above_spec") == 1
+    is_worse_than_inert = F.col("combined_error") > F.col("inert_error") * (1 + _ROUNDING)
     status = (
         F.when(F.col("mixed_spec") == 1, SiteDroop.AMBIGUOUS)
-        .when(is_above & (F.col("combined_error") > F.col("inert_error")), SiteDroop.NON_COMPLIANT)
+        .when(is_above & is_worse_than_inert, SiteDroop.NON_COMPLIANT)
         .when(is_above, SiteDroop.ABOVE_IDEAL)
         .when(F.col("below_spec") == 1, SiteDroop.COMPLIANT)
     )

@@ -198,7 +198,10 @@ def downsample_curves(curves: DataFrame, grids: DataFrame) -> DataFrame:
 
     `grids` gives each run's `duration` and `grid_offset`. Partial intervals at both ends are trimmed.
     """
-    second, duration, run = F.unix_seconds("ts"), F.col("duration"), Window.partitionBy("run_id")
+    second, duration = F.unix_seconds("ts"), F.col("duration")
+    # Sorting by time also fixes the order in which each mean is summed.
+    in_order = Window.partitionBy("run_id").orderBy("ts")
+    run = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     past_grid = F.pmod(second - F.col("grid_offset"), duration)
     time_group = F.timestamp_seconds(second + F.pmod(-past_grid, duration))
     return (

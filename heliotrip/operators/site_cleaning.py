@@ -84,7 +84,7 @@ def site_peak_power(power: DataFrame) -> DataFrame:
     the total reduces the rows much, so both share one shuffle.
     """
     # Orders like (d, d_key). Spark can hash-aggregate by one number, but would have to sort for a struct.
-    shortest = F.shiftleft(F.col("d").cast("bigint"), 32) + (F.col("d_key").cast("bigint") + 2**31)
+    shortest = F.shiftleft(F.col("d").cast("bigint"), 32).bitwiseOR(F.col("d_key").cast("bigint") + 2**31)
     return (
         power.where(F.isnotnull("power_kw") & F.isnotnull("site_id") & F.col("con_type").isin(*PV_TYPES))
         .repartition("site_id", "ts")

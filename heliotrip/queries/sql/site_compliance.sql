@@ -11,7 +11,7 @@ WITH diffs AS (
            (min_diff >= 0)::INTEGER AS above_spec, 1 - below_spec - above_spec AS mixed_spec,
            (below_spec + above_spec) * mean_diff + mixed_spec * mean_abs_diff AS combined_error,
            CASE WHEN mixed_spec = 1 THEN 'Ambiguous'
-                WHEN above_spec = 1 AND combined_error > threshold THEN 'Non Compliant'
+                WHEN above_spec = 1 AND combined_error - threshold > 1e-12 * threshold THEN 'Non Compliant'
                 WHEN above_spec = 1 THEN 'Above Ideal Response'
                 ELSE 'Compliant' END AS compliance_status
     FROM diffs JOIN thresholds USING (run_id) GROUP BY run_id, site_id, threshold HAVING count(diff) = count(*)

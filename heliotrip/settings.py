@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from dataclasses import asdict, dataclass, fields, is_dataclass
+from dataclasses import asdict, dataclass, is_dataclass, replace
 from typing import Any
 
 from heliotrip.errors import SettingsError
@@ -190,17 +190,23 @@ class Settings:
     @classmethod
     def from_json(cls, text: str) -> Settings:
         """Settings from a JSON object. What it leaves out keeps its default; unknown names are refused."""
-        return _from_mapping(cls, json.loads(text))
-
-
-def _from_mapping(kind: type, values: dict[str, Any]) -> Any:
-    defaults = {field.name: field.default for field in fields(kind)}
-    unknown = sorted(set(values) - set(defaults))
-    _require(not unknown, f"unknown settings {unknown}; expected some of {list(defaults)}")
-
-    def convert(name: str, value: Any) -> Any:
-        if is_dataclass(defaults[name]):
-            return _from_mapping(type(defaults[name]), value)
-        return tuple(value) if isinstance(value, list) else value
-
-    return kind(**{name: convert(name, value) for name, value in values.items()})
+        try:
+            return _like(cls(), json.loads(text), "settings")
+        except json.JSONDecodeError as error:
+            raise SettingsError(f"the settings are not JSON: {error}") from error
+
+
+def _like(default: Any, value: Any, name: str) -> Any:
+    """A value from JSON as the same kind of thing as a setting's default."""
+    if is_dataclass(default):
+        _require(isinstance(value, dict), f"{name} must be an object")
+        known = vars(default)
+        unknown = sorted(set(value) - set(known))
+        _require(not unknown, f"{name} has no {unknown}; it has {list(known)}")
+        return replace(default, **{key: _like(known[key], value[key], f"{name}.{key}") for key in value})
+    if isinstance(default, tuple):
+        _require(isinstance(value, list), f"{name} must be a list")
+        return tuple(value)
+    kinds = (str, type(None)) if default is None else (int, type(default))
+    _require(isinstance(value, kinds), f"{name} cannot be {value!r}")
+    return value

@@ -15,10 +15,13 @@ from heliotrip.functions.parsing import parse_decimal, parse_integer, parse_time
 from heliotrip.sources.numbering import number_rows
 from heliotrip.sources.schemas import ORDER
 
+# A quote inside a field is doubled, and no other character escapes anything.
+_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 # RFC 4180 with a header. Null is an empty field, empty text is "", and instants are ISO 8601 in UTC.
 RESULT_OPTIONS = {
     "header": "true",
-    "escape": '"',
+    **_QUOTING,
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -59,7 +62,7 @@ def read_input_csv(
     fit its type becomes null. Unless the files give `src_order`, it follows their names and lines.
     """
     known = {name: name for name in columns} | {name.lower(): to for name, to in (aliases or {}).items()}
-    scan = spark.read.csv(path, header=True, enforceSchema=False, escape='"', multiLine=multiline)
+    scan = spark.read.csv(path, header=True, enforceSchema=False, multiLine=multiline, **_QUOTING)
     _check_header(path, scan.columns, known, required=set(columns) - {ORDER, *optional})
 
     table = scan.select(
