@@ -14,19 +14,19 @@ from heliotrip.errors import HeliotripError
 from heliotrip.jobs import analyse, build, clean, edit, fleet, late_files, learn, registry, split
 from heliotrip.labels import REGIONS, Variant
 from heliotrip.operators.checks import MIN_SHARED_IDS
-from heliotrip.operators.selection import select_cohort
 from heliotrip.plans.dataset import Dataset
 from heliotrip.plans.delivery import Delivery
 from heliotrip.plans.event import Event
 from heliotrip.plans.runs import Runs
 from heliotrip.plans.store import Store
 from heliotrip.plans.study import Study
+from heliotrip.queries.catalogue import catalogue
 from heliotrip.session import start_session
 from heliotrip.settings import Settings, SheddingRules
 from heliotrip.sources.inputs import Inputs
 from heliotrip.sources.reading_files import ReadingFiles
 from heliotrip.sources.schemas import READING_HEADERS
-from heliotrip.sources.snapshots import Snapshot
+from heliotrip.sources.snapshots import Snapshot, commit
 from heliotrip.streaming import episodes, readings, responses, sessions, state_power
 from heliotrip.streaming.runner import Sink
 
@@ -137,8 +137,7 @@ def _generation(inputs: Inputs, args: Namespace) -> Snapshot:
 
 def _learn(inputs: Inputs, args: Namespace) -> Snapshot:
     """Fit a model of disconnection risk, of analysts' verdicts or of response shapes."""
-    event = Event(_dataset(inputs, args), Runs(inputs["event_runs"]), inputs, _settings(args))
-    study = Study(event, args.variant)
+    study = _study(inputs, args)
     match args.model:
         case "risk":
             return learn.learn_risk(study, args.output)
@@ -162,14 +161,29 @@ def _stream(inputs: Inputs, args: Namespace) -> Snapshot:
         case "state-power":
             query = state_power.track_state_power(feed, dataset.described_circuits(args.variant), sink)
         case _:
-            settings, runs = _settings(args), Runs(inputs["event_runs"])
-            described = dataset.described_circuits(args.variant)
-            cohort = select_cohort(described, inputs.get("off_grid_postcodes"), settings.cohort)
-            query = responses.track_responses(feed, runs, cohort, dataset.circuit_regions, sink, settings)
+            query = responses.track_responses(feed, _study(inputs, args), sink)
     query.awaitTermination()
     return Snapshot(inputs.spark, args.output)
 
 
+def _query(inputs: Inputs, args: Namespace) -> Snapshot:
+    """Write the result of a ready-made query over a folder of inputs as CSV."""
+    with commit(inputs.spark, args.output) as draft:
+        draft.write(args.name, catalogue()[args.name](inputs.spark, args.inputs), "csv")
+    return Snapshot(inputs.spark, args.output)
+
+
+def _tables(inputs: Inputs, args: Namespace) -> Snapshot:
+    """List where the current tables of a store or an output folder lie, and the folders no longer in use."""
+    snapshot = Snapshot(inputs.spark, args.folder)
+    print("(superseded)", *snapshot.superseded(), sep="\n  ")
+    return snapshot
+
+
+def _study(inputs: Inputs, args: Namespace) -> Study:
+    return Study(Event(_dataset(inputs, args), Runs(inputs["event_runs"]), inputs, _settings(args)), args.variant)
+
+
 def _dataset(inputs: Inputs, args: Namespace) -> Dataset:
     return Store.open(inputs.spark, args.store) if args.store else Delivery(inputs)
 
@@ -261,4 +275,10 @@ def _parser() -> argparse.ArgumentParser:
     option("--period", type=int, default=Sink.period_seconds, metavar="SECONDS", help="time per folder")
     option("--every", type=int, metavar="SECONDS", help="keep running; by default stop once caught up")
     option("--files-per-batch", type=int, help="most files in one batch")
+
+    option = command("query", _query, output)
+    option("name", choices=sorted(catalogue()), metavar="NAME", help="one of: %(choices)s")
+
+    option = command("tables", _tables)
+    option("folder")
     return parser

@@ -23,6 +23,10 @@ class Span(NamedTuple):
     start: int
     end: int
 
+    def meets(self, other: Span) -> bool:
+        """Whether the two share a second."""
+        return self.start <= other.end and other.start <= self.end
+
 
 def utc_date(ts: Column | str) -> Column:
     """The date of an instant in UTC."""

@@ -48,9 +48,7 @@ def merge_files(path: str, typed_readings: DataFrame) -> Snapshot:
     with commit(spark, path) as draft:
         if READINGS not in draft:
             raise StoreError(f"{path} has no stored readings to merge into")
-        readings = StoredReadings(draft)
-        replaced = readings.upsert(late, lambda stored: stored.join(late, key, "left_anti").unionByName(late))
-        known = replaced.select(*key, F.lit("updated").alias("origin"))
+        known = StoredReadings(draft).overrule(late).withColumn("origin", F.lit("updated"))
         draft.write(LAST_MERGE, late.select(*key).join(known, key, "left").fillna("inserted"))
     return Snapshot(spark, path)
 

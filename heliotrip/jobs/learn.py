@@ -35,7 +35,8 @@ def learn_risk(study: Study, output: str) -> Snapshot:
     A fifth of the sites is held out. The output's notes give the `risk_model` path and `held_out_log_loss`.
     """
     spark = study.dataset.spark
-    known = study.circuits("site_id", "response_category", *risk.PREDICTORS).where(is_usable() & F.isnotnull("distance"))
+    studied = study.circuits("site_id", "response_category", *risk.PREDICTORS)
+    known = studied.where(is_usable() & F.isnotnull("distance"))
     circuits = materialise(
         known.withColumns({"disconnected": is_disconnected(), "held_out": _held_out("site_id")}), "risk-circuits"
     )

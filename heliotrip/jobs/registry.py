@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from heliotrip.operators.checks import check_registry, faulty_registry_rows
 from heliotrip.operators.registry import fill_daily, fill_monthly
+from heliotrip.session import in_parallel
 from heliotrip.sources.snapshots import Snapshot, commit
 
 DAILY_REGISTRY = "daily_registry"
@@ -34,7 +36,15 @@ def write_monthly_registry(registry_by_manufacturer: DataFrame, output: str) ->
     return Snapshot(spark, output)
 
 
-def warn_of_registry_faults(registry_by_size: DataFrame) -> None:
-    """Log each rule that the registry by size breaks, with the number of times."""
-    for rule, violations in check_registry(registry_by_size).where("violations > 0").collect():
-        log.warning("the registry by size has %d violations of its rule on %s", violations, rule)
+def report_registry_faults(registry_by_size: DataFrame, output: str) -> Snapshot:
+    """Write the rows with a bad date, state, size group or capacity as CSV, and log each broken rule."""
+    spark = registry_by_size.sparkSession
+    with commit(spark, output) as draft:
+        _, broken = in_parallel(
+            spark,
+            partial(draft.write, FAULTY_ROWS, faulty_registry_rows(registry_by_size), "csv"),
+            check_registry(registry_by_size).where("violations > 0").collect,
+        )
+    for rule, violations in broken:
+        log.warning("the registry by size has %d violations of its rule on %s; see %s", violations, rule, output)
+    return Snapshot(spark, output)

@@ -27,11 +27,12 @@ def split_by_state(inputs: Inputs, output: str) -> Snapshot:
     """
     spark, readings = inputs.spark, inputs["readings"]
     states = materialise(_circuit_states(inputs["circuits"], inputs["sites"]), "circuit-states")
-    tagged = join_lookup(readings, states.where("s_state IS NOT NULL"), "c_id", spread_by=ORDER)
-    per_circuit = readings.groupBy("c_id").count().join(states, "c_id", "left")
+    known = states.where("s_state IS NOT NULL")
+    tagged = join_lookup(readings, known, "c_id", spread_by=ORDER)
+    per_circuit = readings.groupBy("c_id").count()
     reports = {
-        STATELESS_CIRCUITS: per_circuit.where("s_state IS NULL AND c_id IS NOT NULL").select("c_id"),
-        ROW_COUNTS: _row_counts(per_circuit, readings),
+        STATELESS_CIRCUITS: per_circuit.select("c_id").dropna().join(known, "c_id", "left_anti"),
+        ROW_COUNTS: _row_counts(per_circuit.join(states, "c_id", "left"), readings),
     }
     with commit(spark, output) as draft:
         in_parallel(

@@ -28,6 +28,7 @@ from heliotrip.functions.times import (
 from heliotrip.labels import REGIONS
 from heliotrip.operators.keyed import latest_per_key
 from heliotrip.sources.schemas import ORDER
+from heliotrip.sources.scratch import materialise
 
 # The over-frequency response of AS4777.2: output falls linearly to nothing between 50.25 and 52 Hz.
 OPENING_HZ = 50.25
@@ -77,10 +78,17 @@ def ideal_output(peak_hz: Column) -> Column:
 
 
 def _with_calm(series: DataFrame, key: Sequence[str]) -> DataFrame:
-    second = F.unix_seconds("ts")
-    so_far = Window.partitionBy(*key).orderBy("ts").rowsBetween(Window.unboundedPreceding, 0)
-    last_high = F.max(F.when(F.col("f") > CALM_HZ, second)).over(so_far)
-    return series.withColumn("calm", F.coalesce(second - last_high >= CALM_SECONDS, F.lit(True)))
+    """Add `calm`, and `calm_before`: the second of the previous sample, if that looks calm too."""
+    second, in_order = F.unix_seconds("ts"), Window.partitionBy(*key).orderBy("ts")
+    last_high = F.max(F.when(F.col("f") > CALM_HZ, second)).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    previous = F.col("previous_second")
+
+    def is_calm(at: Column) -> Column:
+        return F.isnull("last_high") | (at - F.col("last_high") >= CALM_SECONDS)
+
+    return series.withColumns({"last_high": last_high, "previous_second": F.lag(second).over(in_order)}).withColumns(
+        {"calm": is_calm(second), "calm_before": F.when(is_calm(previous), previous)}
+    )
 
 
 def _with_pieces(series: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -99,12 +107,15 @@ def _with_pieces(series: DataFrame, key: Sequence[str]) -> DataFrame:
 def candidate_samples(series: DataFrame) -> DataFrame:
     """Samples that may lie in an episode: one that opens in their hour, or one carried into that hour."""
     second, key = F.unix_seconds("ts"), ["region", "hour"]
+    # Nearly all samples follow a calm one of their own hour. They cannot matter, so they skip the later windows.
+    is_settled = period_number(F.col("calm_before"), HOUR).eqNullSafe(F.col("hour"))
     return (
         series.withColumn("hour", periods_reached(second, HOUR, CALM_SECONDS - 1))
         .transform(_with_calm, key)
-        .where(F.col("hour") == period_number(second, HOUR))
+        .where((F.col("hour") == period_number(second, HOUR)) & ~is_settled)
         .transform(_with_pieces, key)
         .where("piece = 0 OR opened_at IS NOT NULL")
+        .select(*_PIECE, "ts", "f", "calm", "opened_at", "peak_in_piece", "peak_since_opening")
     )
 
 
@@ -161,7 +172,7 @@ def ideal_response(series: DataFrame) -> DataFrame:
 
     The ideal is 1 on the opening sample. Then it follows the highest frequency since, so it never rises.
     """
-    candidates = candidate_samples(series)
+    candidates = materialise(candidate_samples(series), "episode-candidates")
     episode = Window.partitionBy("region", "episode").orderBy("end_ts")
     earlier_peak = F.max(_counted_peak()).over(episode.rowsBetween(Window.unboundedPreceding, -1))
     links = _link_pieces(summarise_pieces(candidates)).select(

@@ -19,6 +19,11 @@ CIRCUIT_COLUMNS = ("c_id", "site_id", "con_type", "polarity", *MANUAL_LABELS)
 # What a site takes from its first inverter row, even if that is null or later rows disagree.
 PREMISES_COLUMNS = ("s_state", "s_postcode", "pv_installation_year_month")
 
+# Text that grows with a site's inverters. It is copied to the site's circuits only when a result asks for it.
+NAME_COLUMNS = ("manufacturer", "model")
+
+_BLOCK_BITS = 16
+
 
 def latest_circuits(delivered: DataFrame) -> DataFrame:
     """The last delivered description of each circuit, with no manual verdict yet."""
@@ -43,42 +48,57 @@ def from_first_row(*columns: str) -> list[Column]:
     return [F.min_by(name, ORDER).alias(name) for name in columns]
 
 
-def listed_in_order(column: str) -> Column:
-    """An aggregate that lists a site's values in delivery order, separated by spaces.
+def listed_in_order(inverters: DataFrame, *columns: str) -> DataFrame:
+    """Per site, each column's values in delivery order, separated by spaces.
 
-    It buffers no more than the text that it returns, and plans that do not read the text prune it.
+    Rows are first listed in blocks of neighbouring positions. So however many rows a site has, no task
+    sorts more than a block of them, and the last step holds little more than the text that it returns.
     """
-    values = F.collect_list(F.struct(ORDER, or_missing(column).alias("text")))
-    return F.array_join(F.sort_array(values)["text"], " ").alias(column)
 
+    def listed(column: str) -> Column:
+        values = F.collect_list(F.struct(ORDER, or_missing(column).alias("text")))
+        return F.array_join(F.sort_array(values)["text"], " ").alias(column)
 
-def rollup_sites(inverters: DataFrame) -> DataFrame:
-    """One row per site from its uncorrected inverter rows. Rows without a capacity do not count."""
+    lists = [listed(column) for column in columns]
+    blocks = inverters.groupBy("site_id", F.shiftright(ORDER, _BLOCK_BITS)).agg(F.min(ORDER).alias(ORDER), *lists)
+    return blocks.groupBy("site_id").agg(*lists)
+
+
+def _with_capacity(inverters: DataFrame) -> DataFrame:
+    return inverters.where(F.isnotnull("site_id") & finite("ac").isNotNull())
+
+
+def site_names(inverters: DataFrame) -> DataFrame:
+    """The `NAME_COLUMNS` of `rollup_sites` alone."""
+    return listed_in_order(_with_capacity(inverters), *NAME_COLUMNS)
+
+
+def site_totals(inverters: DataFrame) -> DataFrame:
+    """The other columns of `rollup_sites`."""
+    first_ac = F.min_by("ac", ORDER)
     return (
-        inverters.where(F.isnotnull("site_id") & finite("ac").isNotNull())
+        _with_capacity(inverters)
         .groupBy("site_id")
         .agg(
             *from_first_row(*PREMISES_COLUMNS),
             F.sum("ac").alias("sum_ac"),
-            F.min_by("ac", ORDER).alias("first_ac"),
-            listed_in_order("manufacturer"),
-            listed_in_order("model"),
+            first_ac.alias("first_ac"),
+            size_group(first_ac).alias("size_group"),
         )
-        .withColumn("size_group", size_group(F.col("first_ac")))
     )
 
 
-def cleaned_as_rollup(cleaned_sites: DataFrame) -> DataFrame:
-    """Cleaned sites in the shape of `rollup_sites`. Their size group follows from the site's total."""
+def rollup_sites(inverters: DataFrame) -> DataFrame:
+    """One row per site from its uncorrected inverter rows. Rows without a capacity do not count."""
+    sites = site_totals(inverters).join(site_names(inverters), "site_id")
+    return sites.select("site_id", *PREMISES_COLUMNS, "sum_ac", "first_ac", *NAME_COLUMNS, "size_group")
+
+
+def cleaned_site_totals(cleaned_sites: DataFrame) -> DataFrame:
+    """Cleaned sites in the shape of `site_totals`. Their size group follows from the site's total."""
     ac = F.col("ac")
     return cleaned_sites.where(ac.isNotNull()).select(
-        "site_id",
-        *PREMISES_COLUMNS,
-        ac.alias("sum_ac"),
-        ac.alias("first_ac"),
-        "manufacturer",
-        "model",
-        size_group(ac).alias("size_group"),
+        "site_id", *PREMISES_COLUMNS, ac.alias("sum_ac"), ac.alias("first_ac"), size_group(ac).alias("size_group")
     )
 
 

@@ -72,8 +72,8 @@ def rollup_corrected_sites(inverters: DataFrame, manufacturer_map: DataFrame) ->
             strict(F.avg, "ac_dc_ratio").alias("ac_dc_ratio"),
             F.count("*").alias("rows_grouped"),
             manufacturer.alias("manufacturer"),
-            listed_in_order("model"),
         )
+        .join(listed_in_order(inverters, "model"), "site_id")
     )
 
 

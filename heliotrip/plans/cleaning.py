@@ -12,7 +12,7 @@ from heliotrip.operators.circuit_cleaning import clean_circuits, energy_profiles
 from heliotrip.operators.daylight import circuit_daylight, circuit_postcodes
 from heliotrip.operators.readings import interval_power
 from heliotrip.operators.site_cleaning import clean_sites, rollup_corrected_sites, site_peak_power
-from heliotrip.plans.dataset import Dataset
+from heliotrip.plans.dataset import CleanedTables, Dataset
 from heliotrip.session import in_parallel
 from heliotrip.sources.scratch import materialise
 
@@ -45,11 +45,11 @@ class Cleaning:
         sunlit = circuit_daylight(located, dataset.centres, F.lit(day).cast("date"))
         return energy_profiles(dataset.readings(), materialise(sunlit, "circuit-daylight"))
 
-    def tables(self) -> tuple[DataFrame, DataFrame]:
+    def tables(self) -> CleanedTables:
         """The cleaned sites and the cleaned circuits. Their two passes over the readings run side by side."""
         sites, profiles = in_parallel(
             self.dataset.spark,
             lambda: materialise(self.sites(), "cleaned-sites"),
             lambda: materialise(self.profiles(), "energy-profiles"),
         )
-        return sites, clean_circuits(profiles, sites)
+        return CleanedTables(sites, clean_circuits(profiles, sites))

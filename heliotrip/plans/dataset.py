@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,11 +12,19 @@ from pyspark.sql import functions as F
 from heliotrip.functions.times import Span
 from heliotrip.labels import Variant
 from heliotrip.operators import metadata
+from heliotrip.operators.keyed import join_lookup
 from heliotrip.operators.readings import FAST_DURATION, power_ranges
 from heliotrip.session import computed_once
 from heliotrip.sources.scratch import materialise
 
 
+class CleanedTables(NamedTuple):
+    """The metadata after cleaning, with old values and change flags."""
+
+    sites: DataFrame
+    circuits: DataFrame
+
+
 class Dataset(ABC):
     """Readings with the metadata of their circuits and sites."""
 
@@ -55,7 +64,7 @@ class Dataset(ABC):
 
     @property
     @abstractmethod
-    def cleaned(self) -> tuple[DataFrame, DataFrame]:
+    def cleaned(self) -> CleanedTables:
         """The cleaned sites and the cleaned circuits."""
 
     @property
@@ -82,19 +91,27 @@ class Dataset(ABC):
         """Do up front any work that several steps of a study of this variant would otherwise each repeat."""
 
     def described_circuits(self, variant: str) -> DataFrame:
-        """Each circuit with its site's columns, in one `variant` of the metadata."""
+        """Each circuit with its site's columns apart from the names, in one `variant` of the metadata."""
         described = self._described_raw if variant == Variant.RAW else self._described_clean
         return described.withColumn("variant", F.lit(variant))
 
+    def with_names(self, circuits: DataFrame, variant: str) -> DataFrame:
+        """Add to described circuits their site's `manufacturer` and `model`."""
+        if variant == Variant.RAW:
+            names = metadata.site_names(self.inverters)
+        else:
+            names = self.cleaned.sites.select("site_id", *metadata.NAME_COLUMNS)
+        return join_lookup(circuits, names, "site_id", spread_by="c_id")
+
     @computed_once
     def _described_raw(self) -> DataFrame:
-        sites = metadata.rollup_sites(self.inverters)
+        sites = metadata.site_totals(self.inverters)
         return materialise(metadata.describe_circuits(self.circuits, sites), "raw-circuits")
 
     @computed_once
     def _described_clean(self) -> DataFrame:
         sites, circuits = self.cleaned
-        return materialise(metadata.describe_circuits(circuits, metadata.cleaned_as_rollup(sites)), "circuits")
+        return materialise(metadata.describe_circuits(circuits, metadata.cleaned_site_totals(sites)), "circuits")
 
 
 def with_repair_margin(spans: Sequence[Span]) -> list[Span]:

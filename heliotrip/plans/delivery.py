@@ -11,7 +11,7 @@ from heliotrip.labels import Variant
 from heliotrip.operators.metadata import latest_circuits
 from heliotrip.operators.readings import READING_COLUMNS, dedupe_readings, repair_by_day, repair_durations
 from heliotrip.plans.cleaning import Cleaning
-from heliotrip.plans.dataset import Dataset, with_repair_margin
+from heliotrip.plans.dataset import CleanedTables, Dataset, with_repair_margin
 from heliotrip.session import computed_once
 from heliotrip.sources.inputs import Inputs
 from heliotrip.sources.scratch import materialise
@@ -60,6 +60,6 @@ class Delivery(Dataset):
         return self.inputs["manufacturer_map"]
 
     @computed_once
-    def cleaned(self) -> tuple[DataFrame, DataFrame]:
+    def cleaned(self) -> CleanedTables:
         self.prepare(Variant.CLEAN)
         return Cleaning(self).tables()

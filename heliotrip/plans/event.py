@@ -5,7 +5,6 @@ from __future__ import annotations
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from heliotrip.functions.times import time_offset
 from heliotrip.labels import REGIONS
@@ -59,8 +58,13 @@ class Event:
     def described_readings(self) -> DataFrame:
         """Each run's readings once per variant of the metadata, with that metadata and their power."""
         dataset = self.dataset
-        describe = (partial(dataset.described_circuits, variant) for variant in dataset.variants)
-        readings, *variants = in_parallel(dataset.spark, lambda: self.readings, *describe)
+
+        def describe(variant: str) -> DataFrame:
+            return materialise(dataset.with_names(dataset.described_circuits(variant), variant), "named-circuits")
+
+        readings, *variants = in_parallel(
+            dataset.spark, lambda: self.readings, *(partial(describe, variant) for variant in dataset.variants)
+        )
         described = with_power(readings.join(reduce(DataFrame.unionByName, variants), "c_id"))
         return described.withColumn("time_offset", time_offset("ts", "d"))
 

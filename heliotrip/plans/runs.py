@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,6 +63,12 @@ class Runs:
         """So many seconds before and after each run's t0."""
         return [Span(row.t0 - before, row.t0 + after) for row in self._rows]
 
+    def meeting(self, spans: Sequence[Span], before: int, after: int) -> Runs:
+        """The runs whose range, or so many seconds before and after whose t0, meet one of the spans."""
+        reaches = zip(self.ids, self.load_spans(), self.spans_around_t0(before, after))
+        ids = [run_id for run_id, load, near in reaches if any(load.meets(s) or near.meets(s) for s in spans)]
+        return Runs(self.table.where(F.col("run_id").isin(ids)))
+
     def parts(self) -> Parts:
         """A folder per run, replacing the earlier results of these runs and keeping those of others."""
         return Parts("run", F.col("run_id"), self.ids)

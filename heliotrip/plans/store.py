@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,12 +12,13 @@ from heliotrip.functions.times import DAY, Span
 from heliotrip.labels import Variant
 from heliotrip.operators import edits
 from heliotrip.operators.circuit_cleaning import CLEANED_CIRCUIT_COLUMNS
+from heliotrip.operators.keyed import latest_per_key
 from heliotrip.operators.metadata import CIRCUIT_COLUMNS
-from heliotrip.operators.readings import FAST_DURATION, READING_COLUMNS, repair_durations
+from heliotrip.operators.readings import FAST_DURATION, READING_COLUMNS, READING_KEY, key_readings, repair_durations
 from heliotrip.operators.site_cleaning import CLEANED_SITE_COLUMNS
-from heliotrip.plans.dataset import Dataset, with_repair_margin
+from heliotrip.plans.dataset import CleanedTables, Dataset, with_repair_margin
 from heliotrip.sources.schemas import INPUTS, ORDER
-from heliotrip.sources.snapshots import Draft, Snapshot
+from heliotrip.sources.snapshots import Snapshot
 from heliotrip.sources.time_tables import TimeTable
 
 READINGS = "readings"
@@ -41,7 +42,10 @@ _REPAIRED = "durations_repaired"
 
 
 class StoredReadings:
-    """The readings of a store. Until they are repaired, `d` equals `d_key`; from then on it is kept right."""
+    """The readings of a store. Until they are repaired, `d` equals `d_key`; from then on it is kept right.
+
+    Changes need a draft, and rewrite only the periods that they can affect.
+    """
 
     def __init__(self, snapshot: Snapshot, period_seconds: int = DAY) -> None:
         self.snapshot = snapshot
@@ -57,31 +61,41 @@ class StoredReadings:
             return self.table.read(spans)
         return repair_durations(self.table.read(None if spans is None else with_repair_margin(spans)))
 
-    def replace(self, readings: DataFrame, *, repair: bool) -> None:
-        """Store deduplicated readings in place of all that are there."""
-        self.snapshot.notes[_REPAIRED] = repair
-        self._write(readings)
-
-    def upsert(self, arrivals: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Rewrite the periods that `arrivals` can affect, and return the rows that those held before.
-
-        `merge` adds the arrivals to these rows. An arrival at the very end of a period can change a repair
-        at the start of the next.
-        """
-        margin = FAST_DURATION if self.is_repaired else 0
-        periods = self.table.periods_of(arrivals, reach=margin)
-        if READINGS in self.snapshot:
-            stored = self.table.read(self.table.spans(periods, lead_in=margin)).drop("d")
-        else:
-            stored = arrivals.limit(0)
-        self._write(merge(stored), periods)
-        return stored
-
-    def _write(self, readings: DataFrame, periods: Collection[int] | None = None) -> None:
+    def repair(self) -> None:
+        """Repair the durations of all readings that are stored now or later."""
+        if self.is_repaired:
+            return
+        self.snapshot.notes[_REPAIRED] = True
+        if self.table.exists():
+            self._write(self.table.read(), self.table.stored_periods())
+
+    def add(self, delivered: DataFrame) -> list[Span]:
+        """Upsert delivered rows, the highest `src_order` winning, and return the time that was rewritten."""
+        arrivals = key_readings(delivered)
+        periods = self._affected_by(arrivals)
+        versions = arrivals.unionByName(self._stored_in(periods)) if self.table.exists() else arrivals
+        self._write(latest_per_key(versions, READING_KEY), periods)
+        return self.table.spans(periods)
+
+    def overrule(self, corrections: DataFrame) -> DataFrame:
+        """Upsert readings that replace stored ones whatever their order. Returns the keys that they replaced."""
+        periods, key = self._affected_by(corrections), list(READING_KEY)
+        stored = self._stored_in(periods)
+        self._write(stored.join(corrections, key, "left_anti").unionByName(corrections), periods)
+        return stored.select(*key).join(corrections, key, "left_semi")
+
+    def _affected_by(self, arrivals: DataFrame) -> list[int]:
+        # An arrival at the very end of a period can change a repair at the start of the next.
+        return self.table.periods_of(arrivals, reach=FAST_DURATION)
+
+    def _stored_in(self, periods: Collection[int]) -> DataFrame:
+        lead_in = FAST_DURATION if self.is_repaired else 0
+        return self.table.read(self.table.spans(periods, lead_in)).drop("d")
+
+    def _write(self, readings: DataFrame, periods: Collection[int]) -> None:
         timed = repair_durations(readings) if self.is_repaired else readings.withColumn("d", F.col("d_key"))
-        self.table.write(timed.select(*_BUILT_COLUMNS[READINGS]), periods, sort_by=("ts", "c_id"))
-        if isinstance(self.snapshot, Draft):
-            self.snapshot.withdraw(POWER_RANGES)
+        self.table.write(timed.select(*_BUILT_COLUMNS[READINGS]), periods)
+        self.snapshot.withdraw(POWER_RANGES)
 
 
 class Store(Dataset):
@@ -128,10 +142,10 @@ class Store(Dataset):
         return self.snapshot.read(MANUFACTURER_MAP)
 
     @property
-    def cleaned(self) -> tuple[DataFrame, DataFrame]:
+    def cleaned(self) -> CleanedTables:
         if not self.is_cleaned:
             raise StoreError(f"{self.snapshot.root.path} is not cleaned; clean it or study the raw variant")
-        return self.snapshot.read(CLEANED_SITES), self.snapshot.read(CLEANED_CIRCUITS)
+        return CleanedTables(self.snapshot.read(CLEANED_SITES), self.snapshot.read(CLEANED_CIRCUITS))
 
     @property
     def variants(self) -> tuple[str, ...]:

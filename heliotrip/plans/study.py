@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 
 from heliotrip.errors import SettingsError
 from heliotrip.labels import Variant
-from heliotrip.operators import cohorts, droop, location, normalise, reconnection, response
+from heliotrip.operators import cohorts, droop, location, normalise, reconnection, registry, response, upscaling
 from heliotrip.operators.coverage import SHEDDING_COLUMNS
 from heliotrip.operators.keyed import join_lookup
+from heliotrip.operators.metadata import NAME_COLUMNS
 from heliotrip.operators.readings import with_max_power, with_power
 from heliotrip.operators.selection import TRACE, keep_listed, select_cohort, with_alignment
 from heliotrip.plans.event import Event
@@ -49,9 +50,11 @@ class Study:
 
     @computed_once
     def cohort(self) -> DataFrame:
-        """The circuits that are studied, with their metadata."""
-        off_grid = self.event.lookups.get("off_grid_postcodes")
-        return select_cohort(self.dataset.described_circuits(self.variant), off_grid, self.settings.cohort)
+        """The circuits that are studied, with their metadata apart from the names."""
+        lists, circuits = self.settings.cohort, self.dataset.described_circuits(self.variant)
+        if lists.manufacturers or lists.models:
+            circuits = self.dataset.with_names(circuits, self.variant)
+        return select_cohort(circuits, self.event.lookups.get("off_grid_postcodes"), lists).drop(*NAME_COLUMNS)
 
     @computed_once
     def readings(self) -> DataFrame:
@@ -159,6 +162,8 @@ class Study:
         if needs(location.LOCATION_COLUMNS):
             located = location.with_distance(rows, self.dataset.centres, event.runs.table)
             rows = location.with_zone(located, settings.zone_radii_km)
+        if needs(NAME_COLUMNS):
+            rows = self.dataset.with_names(rows, self.variant)
         return keep_listed(rows, filters).select(*dict.fromkeys([*TRACE, *columns]))
 
     def series(self, grouping: Sequence[str]) -> DataFrame:
@@ -168,6 +173,16 @@ class Study:
         exclude_off = self.settings.mean_excludes_off_at_t0
         return cohorts.cohort_series(readings.join(labels, TRACE), grouping, exclude_off)
 
+    def upscaled_power(self) -> DataFrame:
+        """The installed fleet's power over time. The event's lookups must hold `registry_by_size`."""
+        daily = registry.fill_daily(self.event.lookups["registry_by_size"])
+        return upscaling.upscale_power(self.performance, registry.capacity_by_standard(daily))
+
+    def upscaled_series(self) -> DataFrame:
+        """The `series` by standard, the only grouping that the registry shares, with the fleet's power."""
+        by_standard = self.series(["standard_version"])
+        return upscaling.upscaled_series(self.upscaled_power(), by_standard)
+
     def with_performance(self, readings: DataFrame) -> DataFrame:
         """Add to aligned readings their site's `site_performance_factor` at the same instant."""
         key = ["run_id", "site_id", "ts"]

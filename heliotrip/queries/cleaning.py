@@ -84,8 +84,7 @@ def circuit_energy_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def circuit_cleaning_report(spark: SparkSession, folder: str) -> DataFrame:
     """Each circuit's connection type and polarity after cleaning, with what changed."""
-    _, circuits = delivery_in(spark, folder).cleaned
-    return circuits.select(*CIRCUIT_REPORT_COLUMNS)
+    return delivery_in(spark, folder).cleaned.circuits.select(*CIRCUIT_REPORT_COLUMNS)
 
 
 def apply_site_edits(spark: SparkSession, folder: str) -> DataFrame:

@@ -85,4 +85,5 @@ def repeat_disconnectors(spark: SparkSession, folder: str) -> DataFrame:
     """The circuits that have tripped, flagged if they did so in more than one disturbance."""
     study = raw_study(spark, folder)
     trips = comparisons.repeat_disconnectors(study.responses, study.event.runs.table)
-    return study.cohort.select("c_id", "site_id", "manufacturer").join(trips, "c_id")
+    named = study.dataset.with_names(trips.join(study.cohort, "c_id"), study.variant)
+    return named.select("c_id", "site_id", "manufacturer", *trips.drop("c_id").columns)

@@ -29,7 +29,7 @@ def fill_registry_monthly(spark: SparkSession, folder: str) -> DataFrame:
 def capacity_by_standard(spark: SparkSession, folder: str) -> DataFrame:
     """The kW installed under each inverter standard, by day, state and size group."""
     by_size = Inputs(spark, folder)["registry_by_size"]
-    registry_jobs.warn_of_registry_faults(by_size)
+    registry_jobs.report_registry_faults(by_size, scratch_path(spark, "registry"))
     return registry.capacity_by_standard(registry.fill_daily(by_size))
 
 
@@ -46,18 +46,12 @@ def capacity_as_of(spark: SparkSession, folder: str) -> DataFrame:
 
 def upscale_power(spark: SparkSession, folder: str) -> DataFrame:
     """The installed fleet's power over time, from the performance of the monitored sites."""
-    return _upscaled(raw_study(spark, folder))
+    return raw_study(spark, folder).upscaled_power()
 
 
 def upscaled_timeseries(spark: SparkSession, folder: str) -> DataFrame:
     """The series of each standard, with the whole fleet's power beside the sample's means."""
-    study = raw_study(spark, folder)
-    return upscaling.upscaled_series(_upscaled(study), study.series(["standard_version"])).drop("variant")
-
-
-def _upscaled(study: Study) -> DataFrame:
-    daily = registry.fill_daily(study.event.lookups["registry_by_size"])
-    return upscaling.upscale_power(study.performance, registry.capacity_by_standard(daily))
+    return raw_study(spark, folder).upscaled_series().drop("variant")
 
 
 def match_registry(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,7 +81,8 @@ def _sample_and_capacities(study: Study) -> tuple[DataFrame, DataFrame]:
 
 def site_classes(spark: SparkSession, folder: str) -> DataFrame:
     """One compliance class per site, from the droop verdicts of its circuits."""
-    return upscaling.site_classes(clean_study(spark, folder).circuits("site_id", "standard_version", "compliance_status"))
+    circuits = clean_study(spark, folder).circuits("site_id", "standard_version", "compliance_status")
+    return upscaling.site_classes(circuits)
 
 
 def upscale_by_class(spark: SparkSession, folder: str) -> DataFrame:

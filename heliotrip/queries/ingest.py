@@ -53,7 +53,8 @@ def merge_late_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     inputs, path = Inputs(spark, folder), scratch_path(spark, "store")
     with commit(spark, path) as draft:
         stored = StoredReadings(draft, period_for_size(inputs.location("readings").size()))
-        stored.replace(readings.dedupe_readings(inputs["readings"]), repair=True)
+        stored.repair()
+        stored.add(inputs["readings"])
     store = late_files.merge_files(path, ReadingFiles.from_table(inputs["reading_files"]).readings())
     return late_files.merged_readings(store).select(*READING_COLUMNS, "origin")
 

@@ -3,7 +3,8 @@ WITH observed AS (
            coalesce(r.manufacturer, 'Other') AS manufacturer, number, capacity
     FROM registry_by_manufacturer r
     WHERE strftime(try_strptime(r.date, '%Y-%m-%d'), '%Y-%m-%d') = r.date
-    QUALIFY row_number() OVER (PARTITION BY r.date, state, coalesce(r.manufacturer, 'Other') ORDER BY src_order DESC) = 1
+    QUALIFY row_number()
+        OVER (PARTITION BY r.date, state, coalesce(r.manufacturer, 'Other') ORDER BY src_order DESC) = 1
 ), days AS (
     SELECT unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date,
            list(DISTINCT manufacturer) AS names

@@ -3,7 +3,8 @@ WITH diffs AS (
     SELECT run_id, site_id, (site_norm_power - norm_power) / nullif(norm_power, 0) AS diff
     FROM site_performance JOIN downsample_response USING (run_id) WHERE ts = time_group
 ), thresholds AS (
-    SELECT run_id, if(bool_or(norm_power = 0), 'inf'::DOUBLE, avg((1 - norm_power) / nullif(norm_power, 0))) AS threshold
+    SELECT run_id,
+           if(bool_or(norm_power = 0), 'inf'::DOUBLE, avg((1 - norm_power) / nullif(norm_power, 0))) AS threshold
     FROM downsample_response GROUP BY run_id
 ), errors AS (
     SELECT run_id, site_id, min(diff) AS min_diff, max(diff) AS max_diff, avg(diff) AS mean_diff,

@@ -4,7 +4,8 @@ WITH spans AS (
     FROM variant_ramps LEFT JOIN variant_milestones USING (run_id, c_id)
 )
 SELECT run_id, c_id, x0 AS pre_event_norm_power, reconnection_time, max(ramp_rate) FILTER (in_span) AS max_ramp_rate,
-       if(t_off IS NULL, NULL, coalesce(sum(ramp_rate * (d / 60) ORDER BY ts) FILTER (in_span AND ramp_rate > 0.333), 0))
+       if(t_off IS NULL, NULL,
+          coalesce(sum(ramp_rate * (d / 60) ORDER BY ts) FILTER (in_span AND ramp_rate > 0.333), 0))
            AS ramp_above_threshold,
        CASE WHEN NOT disconnected THEN NULL
             WHEN ramp_above_threshold IS NULL THEN 'Cannot be set'

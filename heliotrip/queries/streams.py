@@ -47,9 +47,8 @@ def stream_reporting_sessions(spark: SparkSession, folder: str) -> DataFrame:
 def stream_response_category(spark: SparkSession, folder: str) -> DataFrame:
     """Each circuit's response to each disturbance, as last revised."""
     study = raw_study(spark, folder)
-    event = study.event
-    feed, sink = _feed_and_sink(event.lookups, "readings")
-    responses.track_responses(feed, event.runs, study.cohort, event.dataset.circuit_regions, sink).awaitTermination()
+    feed, sink = _feed_and_sink(study.event.lookups, "readings")
+    responses.track_responses(feed, study, sink).awaitTermination()
     return Snapshot(spark, sink.path).read(responses.RESPONSES)
 
 

@@ -26,6 +26,9 @@ GROUPING_COLUMNS = (
 DEFAULT_GROUPING = ("standard_version", "size_group")
 DEFAULT_CONFIDENCE = 0.95
 
+# Tables that an analysis writes only on request.
+EXTRA_TABLES = ("upscaled_series", "site_compliance", "review_queue")
+
 
 def _require(holds: bool, message: str) -> None:
     if not holds:
@@ -154,6 +157,7 @@ class Settings:
     zone_radii_km: tuple[float, ...] = (200.0, 600.0, 1000.0)
     grouping: tuple[str, ...] = DEFAULT_GROUPING
     proportion_label: str | None = None
+    extra_tables: tuple[str, ...] = ()
     mean_excludes_off_at_t0: bool = True
     review_seed: int = 2
     cohort: CohortFilter = CohortFilter()
@@ -182,6 +186,10 @@ class Settings:
             self.proportion_label in (None, *GROUPING_COLUMNS),
             f"proportion_label must be among {GROUPING_COLUMNS}, not {self.proportion_label!r}",
         )
+        _require(
+            set(self.extra_tables) <= set(EXTRA_TABLES),
+            f"extra_tables must be among {EXTRA_TABLES}, not {self.extra_tables}",
+        )
 
     def to_json(self) -> str:
         """The settings as one JSON object, which `from_json` reads back."""

@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+_HIDDEN = ("_", ".")
+
 
 class Location:
     """A file or folder, reached with the same file-system settings that the session's readers use."""
@@ -20,9 +22,11 @@ class Location:
         return Location(self.spark, f"{self.path}/{name}")
 
     def exists(self) -> bool:
+        """Whether anything is there."""
         return self._system.exists(self._hadoop_path)
 
     def is_file(self) -> bool:
+        """Whether a single file is there."""
         return self._system.isFile(self._hadoop_path)
 
     def size(self) -> int:
@@ -33,9 +37,18 @@ class Location:
         """The folder's entries in order, without those that Spark treats as hidden."""
         entries = self._system.listStatus(self._hadoop_path) if self.exists() else []
         names = (entry.getPath().getName() for entry in entries)
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(name for name in names if not name.startswith(_HIDDEN))
+
+    def first_name(self) -> str:
+        """The name of the file, or of some visible entry of the folder, without listing them all."""
+        entries = self._system.listStatusIterator(self._hadoop_path)
+        while entries.hasNext():
+            if not (name := entries.next().getPath().getName()).startswith(_HIDDEN):
+                return name
+        return ""
 
     def read_text(self) -> str:
+        """The contents of a small file."""
         stream = self._system.open(self._hadoop_path)
         try:
             return bytes(stream.readAllBytes()).decode()

@@ -14,13 +14,14 @@ from heliotrip.sources.schemas import INPUTS, READING_HEADERS, ddl
 
 # Tables whose text may hold line breaks. Spark cannot split such CSV files, so the others do not allow it.
 _FREE_TEXT_TABLES = ("sites", "analyst_edits", "reading_files")
+_CSV_ENDINGS = (".csv", ".csv.gz", ".csv.bz2")
 
 
 class Inputs:
     """Input tables by name, each read with its declared schema when it is first used.
 
     A table is at its entry in `paths`, or else at `<folder>/<name>.parquet` or `<folder>/<name>.csv`.
-    Either may be a file or a folder of files; a path that ends in `.csv` is CSV.
+    Either may be a file or a folder of files; it is CSV if it, or the files in it, are named so.
     """
 
     def __init__(
@@ -77,12 +78,12 @@ class Inputs:
         return next((location for location in locations if location.exists()), None)
 
     def _read(self, name: str) -> DataFrame:
-        path = self.location(name).path
-        if not path.endswith(".csv"):
-            return self.spark.read.schema(ddl(INPUTS[name])).parquet(path)
+        location = self.location(name)
+        if not (location.path.endswith(_CSV_ENDINGS) or location.first_name().endswith(_CSV_ENDINGS)):
+            return self.spark.read.schema(ddl(INPUTS[name])).parquet(location.path)
         return read_input_csv(
             self.spark,
-            path,
+            location.path,
             INPUTS[name],
             aliases=self._reading_headers if name == "readings" else None,
             optional=[region.lower() for region in REGIONS],

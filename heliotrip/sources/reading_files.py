@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliotrip.functions.parsing import parse_decimal, parse_integer, parse_time
+from heliotrip.operators.keyed import join_lookup
 from heliotrip.sources.numbering import number_rows
 from heliotrip.sources.schemas import READING_HEADERS
 from heliotrip.sources.scratch import materialise
@@ -58,7 +59,7 @@ class ReadingFiles:
         lines = number_rows(text.select(F.regexp_replace("value", r"\r\z", "").alias("line")))
         first_lines = lines.where("line_no = 1").select("file_id", "file_name", F.col("line").alias("header"))
         files = materialise(_with_layout(first_lines, headers), "file-layouts")
-        laid_out = lines.drop("file_name").join(files, "file_id")
+        laid_out = join_lookup(lines.drop("file_name"), files, "file_id", spread_by="line_no")
         return cls(files.select("file_id", "file_name", "header", "status"), _parse(_data_lines(laid_out)))
 
     def readings(self) -> DataFrame:

@@ -28,7 +28,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 @cache
 def _single_machine_folder(context: SparkContext) -> str:
-    if context.master != "local" and not context.master.startswith("local["):
+    if not context.master.startswith("local"):
         raise SettingsError("set spark.checkpoint.dir to a folder that every executor can reach")
     return tempfile.gettempdir()
 

@@ -92,7 +92,7 @@ class Snapshot:
     def superseded(self) -> list[str]:
         """Folders of the current tables that earlier or failed jobs wrote and that are no longer in use."""
         unused = []
-        for name in self._tables:
+        for name in self.tables():
             current = set(self.folders(name))
             for write in (self.root / name).names():
                 folder = self.root / name / write

@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heliotrip.errors import SettingsError
-from heliotrip.functions.times import DAY, HOUR, Span, during, period_number, periods_reached
-from heliotrip.sources.snapshots import Draft, Parts, Snapshot
+from heliotrip.functions.times import DAY, HOUR, Span, covering_spans, during, period_number, periods_reached
+from heliotrip.sources.snapshots import Parts, Snapshot
 
 _GIB = 2**30
 
+# Every task writes a file per period that it meets. Beyond this many, a shuffle is cheaper than the files.
+_PERIODS_PER_TASK = 8
+
 
 def period_for_size(size_bytes: int) -> int:
     """A period length that does not shred a small delivery into tiny files: a year, a month or a day."""
@@ -36,6 +39,10 @@ class TimeTable:
         if self.period_seconds <= 0 or self.period_seconds % HOUR:
             raise SettingsError(f"a period must be a whole number of hours, not {self.period_seconds} seconds")
 
+    def exists(self) -> bool:
+        """Whether the table has been written yet."""
+        return self.name in self.snapshot
+
     def periods_of(self, rows: DataFrame, reach: int = 0) -> list[int]:
         """The periods that hold the rows or the `reach` seconds after them. The calendar bounds their number."""
         period = periods_reached(F.unix_seconds(self.time_column), self.period_seconds, reach)
@@ -46,36 +53,32 @@ class TimeTable:
         length = self.period_seconds
         return [Span(period * length + 1 - lead_in, (period + 1) * length) for period in periods]
 
+    def stored_periods(self) -> list[int]:
+        """The periods that hold rows."""
+        return [int(part) for part in self.snapshot.parts(self.name)]
+
     def read(self, spans: Sequence[Span] | None = None) -> DataFrame:
         """The whole table, or at least its rows within the spans. Other periods are not even listed."""
         if spans is None:
             return self.snapshot.read(self.name)
-        stored = [int(part) for part in self.snapshot.parts(self.name)]
-        needed = [
-            period
-            for period, own in zip(stored, self.spans(stored))
-            if any(span.start <= own.end and own.start <= span.end for span in spans)
-        ]
+        stored, wanted = self.stored_periods(), covering_spans(spans, at_most=len(spans))
+        needed = [period for period, own in zip(stored, self.spans(stored)) if any(map(own.meets, wanted))]
         return self.snapshot.read(self.name, needed).where(during(spans, self.time_column))
 
     def with_stored(self, rows: DataFrame, periods: Collection[int]) -> DataFrame:
-        """`rows` together with what the periods already hold, if the table exists yet."""
-        if self.name not in self.snapshot:
-            return rows
-        return rows.unionByName(self.snapshot.read(self.name, periods))
+        """`rows` together with what the periods already hold."""
+        return rows.unionByName(self.snapshot.read(self.name, periods)) if self.exists() else rows
 
-    def write(self, rows: DataFrame, periods: Collection[int] | None = None, sort_by: Sequence[str] = ()) -> None:
-        """Replace the given periods, or the whole table, by the rows that fall in them.
+    def write(self, rows: DataFrame, periods: Collection[int]) -> None:
+        """Replace the given periods by the rows that fall in them. This needs a draft, not just a snapshot.
 
-        With `sort_by`, files hold ranges of those columns. That spreads a busy period over many tasks, and
-        lets a scan for a few minutes skip the rest of the period.
+        Files are sorted by time, so that a scan for a few minutes skips the rest of their period.
         """
-        if not isinstance(self.snapshot, Draft):
-            raise TypeError("tables can be written only within a commit")
         period = period_number(F.unix_seconds(self.time_column), self.period_seconds)
-        if periods is not None:
-            rows = rows.where(period.isin(list(periods)))
-        if sort_by:
-            rows = rows.repartitionByRange(*sort_by).sortWithinPartitions(period, *sort_by)
+        rows = rows.where(period.isin(list(periods)))
+        if len(periods) > _PERIODS_PER_TASK:
+            # Ranges give each task few periods, and still spread a busy period or instant over many tasks.
+            rows = rows.repartitionByRange(self.time_column, F.hash(*rows.columns))
+        in_order = rows.sortWithinPartitions(period, self.time_column)
         self.snapshot.notes["period_seconds"] = self.period_seconds
-        self.snapshot.write(self.name, rows, parts=Parts("period", period, periods))
+        self.snapshot.write(self.name, in_order, parts=Parts("period", period, periods))

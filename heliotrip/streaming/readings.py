@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from heliotrip.operators.keyed import latest_per_key
-from heliotrip.operators.readings import READING_KEY, key_readings
 from heliotrip.plans.store import StoredReadings
 from heliotrip.sources.schemas import ORDER
 from heliotrip.sources.snapshots import Draft, Parts
@@ -23,20 +21,12 @@ def ingest_readings(feed: DataFrame, sink: Sink) -> StreamingQuery:
     """Upsert the feed into the stored readings at the sink, and quarantine rows without a time or circuit."""
 
     def update(draft: Draft, batch: DataFrame) -> None:
-        upsert_readings(draft, batch, sink.period_seconds)
+        StoredReadings(draft, sink.period_seconds).add(batch)
         _quarantine(draft, batch.where("c_id IS NULL OR ts IS NULL"))
 
     return sink.start("ingest", feed, update)
 
 
-def upsert_readings(draft: Draft, delivered: DataFrame, period_seconds: int) -> StoredReadings:
-    """Add delivered rows to the stored readings. The highest `src_order` wins, whichever came first."""
-    arrivals = key_readings(delivered).where("c_id IS NOT NULL AND ts IS NOT NULL")
-    readings = StoredReadings(draft, period_seconds)
-    readings.upsert(arrivals, lambda stored: latest_per_key(stored.unionByName(arrivals), READING_KEY))
-    return readings
-
-
 def _quarantine(draft: Draft, rejected: DataFrame) -> None:
     position_range = F.shiftright(ORDER, _QUARANTINE_RANGE_BITS)
     ranges = [number for (number,) in rejected.select(position_range).distinct().collect()]

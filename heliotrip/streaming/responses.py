@@ -5,55 +5,52 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from heliotrip.functions.times import during
+from heliotrip.functions.times import Span, during
 from heliotrip.operators.coverage import detect_load_shedding
-from heliotrip.operators.readings import with_power
+from heliotrip.operators.readings import readings_of_circuits, with_power
 from heliotrip.operators.response import response_features, with_response_category
 from heliotrip.operators.selection import TRACE, select_run_readings
 from heliotrip.plans.dataset import with_repair_margin
 from heliotrip.plans.runs import Runs
-from heliotrip.settings import Settings
-from heliotrip.sources.scratch import materialise
+from heliotrip.plans.store import StoredReadings
+from heliotrip.plans.study import Study
 from heliotrip.sources.snapshots import Draft
-from heliotrip.streaming.readings import upsert_readings
-from heliotrip.streaming.runner import Sink
+from heliotrip.streaming.runner import Sink, cached
 
 RESPONSES = "responses"
 
 
-def track_responses(
-    feed: DataFrame,
-    runs: Runs,
-    cohort: DataFrame,
-    circuit_regions: DataFrame,
-    sink: Sink,
-    settings: Settings = Settings(),
-) -> StreamingQuery:
-    """Keep the `response_category` of each run and circuit of the cohort up to date.
+def track_responses(feed: DataFrame, study: Study, sink: Sink) -> StreamingQuery:
+    """Keep the `response_category` of each run and circuit up to date.
 
-    Only readings near the runs are kept. A category rests on nothing but the circuit's own readings, so
-    each batch revises just the circuits that it has news of.
+    The study gives the runs, the cohort and the settings; its own readings are not used. Only readings near
+    the runs are kept. A category rests on nothing but the circuit's own readings, so each batch revises just
+    the runs and circuits that it has news of.
     """
-    shedding = settings.shedding
-    spans = runs.load_spans() + runs.spans_around_t0(shedding.pre_seconds, shedding.post_seconds)
-    polarities = cohort.select("c_id", "polarity")
+    settings, all_runs = study.settings, study.event.runs
+    cohort, regions = study.cohort.select("c_id", "polarity"), study.dataset.circuit_regions
+    around_t0 = (settings.shedding.pre_seconds, settings.shedding.post_seconds)
 
-    def categorise(readings: DataFrame) -> DataFrame:
-        selected = with_power(select_run_readings(readings, circuit_regions, runs.table).join(polarities, "c_id"))
+    def spans_of(runs: Runs) -> list[Span]:
+        return runs.load_spans() + runs.spans_around_t0(*around_t0)
+
+    def categorise(readings: DataFrame, runs: Runs) -> DataFrame:
+        selected = with_power(select_run_readings(readings, regions, runs.table).join(cohort, "c_id"))
         return with_response_category(
             selected.select(*TRACE).distinct(),
             response_features(selected, settings.response),
-            detect_load_shedding(readings, circuit_regions, runs.table, shedding),
+            detect_load_shedding(readings, regions, runs.table, settings.shedding),
             settings.response,
         ).select(*TRACE, "response_category")
 
     def update(draft: Draft, batch: DataFrame) -> None:
-        news = batch.join(polarities, "c_id", "left_semi")
-        revised = materialise(news.select("c_id").distinct(), "revised-circuits")
-        known = upsert_readings(draft, news, sink.period_seconds).read(spans)
-        verdicts = categorise(materialise(known.join(revised, "c_id", "left_semi"), "revised-readings"))
-        if RESPONSES in draft:
-            verdicts = verdicts.unionByName(draft.read(RESPONSES).join(revised, "c_id", "left_anti"))
-        draft.write(RESPONSES, verdicts)
-
-    return sink.start("responses", feed.where(during(with_repair_margin(spans))), update)
+        stored, news = StoredReadings(draft, sink.period_seconds), readings_of_circuits(batch, cohort)
+        runs = all_runs.meeting(stored.add(news), *around_t0)
+        revised = news.select("c_id").distinct()
+        with cached(stored.read(spans_of(runs)).join(revised, "c_id", "left_semi")) as readings:
+            verdicts = categorise(readings, runs)
+            if RESPONSES in draft:
+                verdicts = verdicts.unionByName(draft.read(RESPONSES, runs.ids).join(revised, "c_id", "left_anti"))
+            draft.write(RESPONSES, verdicts, parts=runs.parts())
+
+    return sink.start("responses", feed.where(during(with_repair_margin(spans_of(all_runs)))), update)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -36,3 +37,12 @@ class Sink:
         if self.every_seconds is None:
             return writer.trigger(availableNow=True).start()
         return writer.trigger(processingTime=f"{self.every_seconds} seconds").start()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows for the length of one batch. Scratch tables would pile up for as long as a stream runs."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from heliotrip.functions.times import DAY, Span, overlaps, period_number
-from heliotrip.sources.scratch import materialise
 from heliotrip.sources.snapshots import Draft
 from heliotrip.sources.time_tables import TimeTable
-from heliotrip.streaming.runner import Sink
+from heliotrip.streaming.runner import Sink, cached
 
 SESSIONS = "sessions"
 MAX_GAP_SECONDS = 300
@@ -32,10 +31,11 @@ def merge_sessions(sessions: DataFrame, max_gap: int = MAX_GAP_SECONDS) -> DataF
 
 def _merge_within(sessions: DataFrame, key: Sequence[str], max_gap: int) -> DataFrame:
     in_order = Window.partitionBy(*key).orderBy("start_ts")
-    reported_until = F.max("end_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    earlier, so_far = (in_order.rowsBetween(Window.unboundedPreceding, last) for last in (-1, 0))
+    silence = F.unix_seconds("start_ts") - F.unix_seconds(F.max("end_ts").over(earlier))
     return (
-        sessions.withColumn("after_silence", F.unix_seconds("start_ts") - F.unix_seconds(reported_until) > max_gap)
-        .withColumn("session", F.count_if("after_silence").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+        sessions.withColumn("after_silence", silence > max_gap)
+        .withColumn("session", F.count_if("after_silence").over(so_far))
         .groupBy(*key, "session")
         .agg(F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts"), F.sum("instants").alias("instants"))
         .select("c_id", "start_ts", "end_ts", "instants")
@@ -43,31 +43,30 @@ def _merge_within(sessions: DataFrame, key: Sequence[str], max_gap: int) -> Data
 
 
 def track_sessions(feed: DataFrame, sink: Sink, max_gap: int = MAX_GAP_SECONDS) -> StreamingQuery:
-    """Keep one row per circuit and stretch of steady reporting up to date. A late reading can unite two."""
+    """Keep one row per circuit and stretch of steady reporting up to date. A late reading can unite two.
+
+    Sessions are filed by their end. A merged session ends where one of its parts did, so only the periods
+    of those parts are rewritten, however long ago it began.
+    """
 
     def update(draft: Draft, batch: DataFrame) -> None:
         instants = TimeTable(draft, _INSTANTS, sink.period_seconds)
-        periods = instants.periods_of(batch)
-        fresh = batch.distinct()
-        if _INSTANTS in draft:
-            fresh = fresh.join(draft.read(_INSTANTS, periods), ["c_id", "ts"], "left_anti")
-        fresh = materialise(fresh, "fresh-instants")
-        instants.write(instants.with_stored(fresh, periods), periods)
         sessions = TimeTable(draft, SESSIONS, sink.period_seconds, "end_ts")
-        _extend_sessions(sessions, fresh, instants.spans(periods, lead_in=max_gap), max_gap)
+        periods = instants.periods_of(batch)
+        if not instants.exists():
+            instants.write(batch.distinct(), periods)
+            sessions.write(merge_sessions(_as_sessions(instants.read()), max_gap), periods)
+            return
+        with cached(batch.distinct().join(draft.read(_INSTANTS, periods), ["c_id", "ts"], "left_anti")) as fresh:
+            instants.write(instants.with_stored(fresh, periods), periods)
+            reach = [Span(start - max_gap, end + max_gap) for start, end in instants.spans(periods)]
+            nearby = sessions.read().where(overlaps(reach, "start_ts", "end_ts"))
+            ends = {*periods, *sessions.periods_of(nearby.join(fresh.select("c_id").distinct(), "c_id"))}
+            sessions.write(merge_sessions(sessions.with_stored(_as_sessions(fresh), ends), max_gap), ends)
 
     reported = feed.select("c_id", "ts").where("c_id IS NOT NULL AND ts IS NOT NULL")
     return sink.start("sessions", reported, update)
 
 
-def _extend_sessions(table: TimeTable, fresh: DataFrame, spans: Sequence[Span], max_gap: int) -> None:
-    """Merge new instants, which all lie within `spans`, into the sessions. These are filed by their end."""
-    lone = fresh.selectExpr("c_id", "ts AS start_ts", "ts AS end_ts", "1L AS instants")
-    if SESSIONS not in table.snapshot:
-        table.write(merge_sessions(lone, max_gap))
-        return
-    # A merged session ends where one of its parts did, so no other period can change.
-    reached = [Span(start, end + max_gap) for start, end in spans]
-    within_reach = table.read().where(overlaps(reached, "start_ts", "end_ts"))
-    periods = table.periods_of(within_reach.join(fresh, "c_id", "left_semi").unionByName(lone))
-    table.write(merge_sessions(table.with_stored(lone, periods), max_gap), periods)
+def _as_sessions(instants: DataFrame) -> DataFrame:
+    return instants.selectExpr("c_id", "ts AS start_ts", "ts AS end_ts", "1L AS instants")

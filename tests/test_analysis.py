@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -11,18 +10,19 @@ import pytest
 from heliotrip.errors import SettingsError
 from heliotrip.jobs import analyse, fleet
 from heliotrip.labels import Droop, Reconnection, Response, Variant
-from heliotrip.operators.selection import select_cohort
 from heliotrip.plans.delivery import Delivery
 from heliotrip.plans.event import Event
 from heliotrip.plans.runs import Runs
 from heliotrip.plans.study import Study
-from heliotrip.settings import CohortFilter, DroopRules, FleetRules, LabelFilter, Settings
+from heliotrip.settings import EXTRA_TABLES, CohortFilter, DroopRules, FleetRules, LabelFilter, Settings
 from heliotrip.sources.inputs import Inputs
 from tests import small_fleet
 from tests.rows import T0, input_table, rows_of, values_of, write_inputs
 from tests.sql_check import assert_same_table
 
-BOTH_VARIANTS = Settings(variants=Variant.ALL, grouping=("manufacturer",), proportion_label="zone")
+BOTH_VARIANTS = Settings(
+    variants=Variant.ALL, grouping=("manufacturer",), proportion_label="zone", extra_tables=EXTRA_TABLES
+)
 
 
 @pytest.fixture(scope="module")
@@ -80,7 +80,7 @@ def test_every_table_is_written_and_a_failing_run_is_skipped(results):
     assert rows_of(results.read(analyse.RUN_CHECKS), "run_id", "passed") == [(1, True), (2, False)]
     for name in set(results.tables()) - {analyse.RUN_CHECKS, analyse.RUN_SETTINGS}:
         assert results.parts(name) == ["1"], name
-    assert {"category_proportions", "zone_shares", "ideal_response_downsampled"} < set(results.tables())
+    assert {"category_proportions", "zone_shares", "ideal_response_downsampled", *EXTRA_TABLES} < set(results.tables())
 
 
 def test_the_saved_settings_can_be_used_again(results):
@@ -113,8 +113,8 @@ def test_a_rerun_replaces_its_own_runs_and_keeps_the_others(small, dataset, tmp_
         (CohortFilter(max_site_kw=4), []),
     ],
 )
-def test_cohort_lists(small, dataset, cohort, expected):
-    selected = select_cohort(dataset.described_circuits(Variant.CLEAN), small["off_grid_postcodes"], cohort)
+def test_cohort_lists(small, dataset, runs, cohort, expected):
+    selected = Study(Event(dataset, runs, small, Settings(cohort=cohort)), Variant.CLEAN).cohort
     assert [c_id for (c_id,) in rows_of(selected, "c_id")] == expected
 
 
@@ -140,7 +140,7 @@ def test_without_lookups_nothing_is_off_grid_and_droop_is_undefined(spark, datas
 def test_listed_offsets_replace_the_commonest(spark, tmp_path, offsets, expected):
     readings = [(0, 1, 60, 1.0), (0, 2, 60, 1.0), (7, 3, 60, 1.0), (9, 4, 60, 1.0)]
     inputs = Inputs(spark, write_inputs(tmp_path, {**small_fleet.tables(), "readings": readings}))
-    event = Event(Delivery(inputs), Runs(inputs["event_runs"]), inputs, replace(Settings(), offsets=offsets))
+    event = Event(Delivery(inputs), Runs(inputs["event_runs"]), inputs, Settings(offsets=offsets))
     assert [c_id for _, c_id in rows_of(Study(event, Variant.RAW).circuits())] == expected
 
 

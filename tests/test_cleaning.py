@@ -24,6 +24,12 @@ def test_raw_rollup_keeps_order_and_repeats():
     assert rows_of(metadata.rollup_sites(inverters)) == [expected]
 
 
+def test_names_keep_their_order_across_blocks_of_rows():
+    rows = [(position * 40_000, 1, str(position)) for position in range(9, -10, -1)]
+    listed = metadata.listed_in_order(table("src_order bigint, site_id bigint, model string", rows), "model")
+    assert rows_of(listed) == [(1, " ".join(map(str, range(-9, 10))))]
+
+
 def test_ac_in_watts_is_converted():
     rows = [(1, 150, 1000), (2, 151, 1510), (3, 151, 1500), (4, 151, 0), (5, 151, None), (6, 5, None)]
     fixed = site_cleaning.fix_ac_units(table("site_id bigint, ac double, dc double", rows))
@@ -62,7 +68,8 @@ def test_panels_are_scaled_up_to_the_peak():
 
 
 def test_inverters_are_scaled_up_to_plausible_panels_or_else_the_peak():
-    rows = [(n, ac, ac, 200_000, 100, changed) for n, (ac, changed) in enumerate([(60, 0), (55, 0), (55, 1), (55, None)])]
+    cases = [(60, 0), (55, 0), (55, 1), (55, None)]
+    rows = [(n, ac, ac, 200_000, 100, change_dc) for n, (ac, change_dc) in enumerate(cases)]
     sites = table("site_id bigint, ac double, ac_old double, dc double, max_power_kw double, change_dc int", rows)
     assert values_of(site_cleaning.rescale_ac(sites), "ac", by="site_id") == [60, 220, 110, None]
 
@@ -134,7 +141,8 @@ def test_the_latest_valid_edit_sets_each_cell():
         ("circuits_raw", 3, "polarity", "-1"),
         ("circuits_cleaned", 2, "polarity", "-1"),
     ]
-    log = input_table("analyst_edits", [(n, to, None, c_id, None, *cell) for n, (to, c_id, *cell) in enumerate(changes)])
+    rows = [(n, target, None, c_id, None, *cell) for n, (target, c_id, *cell) in enumerate(changes)]
+    log = input_table("analyst_edits", rows)
     edited = edits.apply_edits(circuits, log, edits.RAW_CIRCUITS)
     assert rows_of(edited, "c_id", "con_type", "polarity", "cells_edited") == [(1, None, -1, 2), (2, "load", 1, 0)]
     assert rows_of(edits.apply_edits(edited, log, edits.RAW_CIRCUITS)) == rows_of(edited)

@@ -12,6 +12,7 @@ from heliotrip.sources.schemas import INPUTS, ORDER
 from heliotrip.sources.snapshots import Snapshot
 from tests import small_fleet
 from tests.rows import rows_of, time_text
+from tests.sql_check import assert_same_table
 
 
 @pytest.fixture(scope="module")
@@ -56,7 +57,8 @@ def test_from_csv_files_to_fleet_loss(spark, delivered, tmp_path, capsys):
 def test_load_shedding_for_a_region_and_a_local_time(spark, delivered, tmp_path):
     when = ("--region", "SA", "--t0", "2022-01-15T10:01:00+10:00", "--pre-seconds", 60, "--post-seconds", 60)
     run("load-shedding", "--inputs", delivered, "--output", tmp_path, *when)
-    assert rows_of(Snapshot(spark, tmp_path).read("load_shedding").where("ufls_status = 'UFLS Dropout'"), "c_id") == [(8,)]
+    statuses = Snapshot(spark, tmp_path).read("load_shedding")
+    assert rows_of(statuses.where("ufls_status = 'UFLS Dropout'"), "c_id") == [(8,)]
 
 
 def test_splitting_by_state(spark, delivered, tmp_path):
@@ -72,3 +74,18 @@ def test_splitting_by_state(spark, delivered, tmp_path):
 def test_unfit_input_ends_with_a_message_rather_than_a_trace(tmp_path, caplog):
     assert main(["clean", "--store", str(tmp_path)]) == 1
     assert "has no table 'readings'" in caplog.text
+
+
+def test_filling_a_filled_registry_changes_nothing(spark, delivered, tmp_path, capsys):
+    run("fill-registry", "--by", "size", "--inputs", delivered, "--output", tmp_path)
+    first = Snapshot(spark, tmp_path)
+    (filled,) = first.folders("daily_registry")
+    run("fill-registry", "--by", "size", "--table", f"registry_by_size={filled}", "--output", tmp_path)
+    assert_same_table(Snapshot(spark, tmp_path).read("daily_registry"), first.read("daily_registry"))
+    run("tables", tmp_path)
+    assert f"(superseded)\n  {filled}\n" in capsys.readouterr().out
+
+
+def test_any_query_can_be_written_as_csv(spark, delivered, tmp_path):
+    run("query", "ingest_postcodes", "--inputs", delivered, "--output", tmp_path)
+    assert rows_of(Snapshot(spark, tmp_path).read("ingest_postcodes")) == small_fleet.tables()["postcodes"]

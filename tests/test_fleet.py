@@ -95,8 +95,8 @@ def test_sample_and_registry_are_matched_without_the_excluded_manufacturer():
 
 
 def test_small_samples_are_pooled_before_they_are_scaled():
-    rows = matched(("s", "A", 4, 3, 10.0), ("s", "B", 2, 2, None), ("s", "C", None, None, 11.0), ("s", "D", 30, 0, None))
-    losses = fleet_loss.manufacturer_kw_loss(rows)
+    small = [("s", "A", 4, 3, 10.0), ("s", "B", 2, 2, None), ("s", "C", None, None, 11.0)]
+    losses = fleet_loss.manufacturer_kw_loss(matched(*small, ("s", "D", 30, 0, None)))
     assert rows_of(losses, "manufacturer", "predicted_kw_loss", "lower_bound_kw_loss", "upper_bound_kw_loss") == [
         ("D", 0, 0, 0),
         ("Other", pytest.approx(17.5), pytest.approx(7.525), pytest.approx(20.923)),

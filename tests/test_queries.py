@@ -2,32 +2,17 @@
 
 from __future__ import annotations
 
-import inspect
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pyarrow as pa
 import pytest
 
-from heliotrip.queries import (
-    cleaning,
-    cohorts,
-    compliance,
-    events,
-    fleet,
-    ingest,
-    quality,
-    statements,
-    streams,
-)
+from heliotrip.queries import statements
+from heliotrip.queries.catalogue import catalogue
 from tests.sql_check import assert_same_table
 
-QUERIES = {
-    name: query
-    for module in (ingest, quality, cleaning, events, compliance, cohorts, fleet, streams)
-    for name, query in inspect.getmembers(module, inspect.isfunction)
-    if query.__module__ == module.__name__ and name in statements.names()
-}
+QUERIES = {name: query for name, query in catalogue().items() if name in statements.names()}
 
 
 @pytest.fixture(scope="module")

@@ -73,7 +73,8 @@ def test_absent_and_unknown_inputs(spark, tmp_path):
 
 def test_bad_lines_and_refused_files_are_reported():
     header, time = "ts,c_id,d,e,v,f", time_text(0)
-    lines = [header, f"{time},1,5,1,2,3", "", header, f"{time},1", "soon,1,5,1,2,3", f"{time},x,5,1,2,3", f"{time}, 2,?,,,"]
+    bad = [f"{time},1", "soon,1,5,1,2,3", f"{time},x,5,1,2,3"]
+    lines = [header, f"{time},1,5,1,2,3", "", header, *bad, f"{time}, 2,?,,,"]
     files = [(1, "a", "\r\n".join(lines)), (2, "b", f"ts,c_id,d,e,volts,f\n{time},1,5,1,2,3"), (3, "c", "")]
     delivery = ReadingFiles.from_table(input_table("reading_files", files))
     assert rows_of(delivery.readings()) == [(1, 2, 0, 1, 5, 1.0, 2.0, 3.0), (1, 8, 0, 2, 0, None, None, None)]
@@ -82,7 +83,10 @@ def test_bad_lines_and_refused_files_are_reported():
         (6, "bad time"),
         (7, "bad circuit id"),
     ]
-    assert rows_of(delivery.refused_files()) == [(2, "b", "ts,c_id,d,e,volts,f", "unknown column"), (3, "c", None, "empty")]
+    assert rows_of(delivery.refused_files()) == [
+        (2, "b", "ts,c_id,d,e,volts,f", "unknown column"),
+        (3, "c", None, "empty"),
+    ]
     aliased = ReadingFiles.from_table(input_table("reading_files", files[1:]), READING_HEADERS | {"volts": "v"})
     assert aliased.readings().count() == 1
 

@@ -69,8 +69,7 @@ def sql(awkward) -> Statements:
 
 def response_tracker(spark: SparkSession, folder: str) -> Start:
     study = raw_study(spark, folder)
-    runs, regions = study.event.runs, study.dataset.circuit_regions
-    return lambda feed, sink: responses.track_responses(feed, runs, study.cohort, regions, sink)
+    return lambda feed, sink: responses.track_responses(feed, study, sink)
 
 
 def test_readings(sql, tmp_path):
