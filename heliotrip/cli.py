@@ -25,7 +25,6 @@ from heliotrip.session import start_session
 from heliotrip.settings import Settings, SheddingRules
 from heliotrip.sources.inputs import Inputs
 from heliotrip.sources.reading_files import ReadingFiles
-from heliotrip.sources.schemas import READING_HEADERS
 from heliotrip.sources.snapshots import Snapshot, commit
 from heliotrip.streaming import episodes, readings, responses, sessions, state_power
 from heliotrip.streaming.runner import Sink
@@ -40,8 +39,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("heliotrip").setLevel(logging.INFO)
+    headers = {header: column or None for header, column in args.header}
     try:
-        inputs = Inputs(start_session(args.master), args.inputs, dict(args.table), _headers(args))
+        inputs = Inputs(start_session(args.master), args.inputs, dict(args.table), headers)
         written = args.job(inputs, args)
     except HeliotripError as error:
         log.error("%s", error)
@@ -73,9 +73,9 @@ def _edit(inputs: Inputs, args: Namespace) -> Snapshot:
 def _ingest_files(inputs: Inputs, args: Namespace) -> Snapshot:
     """Turn delivered CSV files into typed readings, and merge those into the store if one is named."""
     if args.files:
-        delivery = ReadingFiles.from_folder(inputs.spark, args.files, _headers(args))
+        delivery = ReadingFiles.from_folder(inputs.spark, args.files, inputs.headers_of("readings"))
     else:
-        delivery = ReadingFiles.from_table(inputs["reading_files"], _headers(args))
+        delivery = ReadingFiles.from_table(inputs["reading_files"], inputs.headers_of("readings"))
     written = late_files.ingest_files(delivery, args.output)
     if args.store:
         late_files.merge_files(args.store, written.read(late_files.TYPED_READINGS))
@@ -192,10 +192,6 @@ def _settings(args: Namespace) -> Settings:
     return Settings.from_json(args.settings.read_text(encoding="utf-8")) if args.settings else Settings()
 
 
-def _headers(args: Namespace) -> dict[str, str | None]:
-    return READING_HEADERS | {header: column or None for header, column in args.header}
-
-
 def _pair(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not equals:
@@ -217,7 +213,7 @@ def _parser() -> argparse.ArgumentParser:
         shared("--master", help="Spark master; leave out under spark-submit"),
         shared("--inputs", metavar="FOLDER", help="folder of input tables, each NAME.parquet or NAME.csv"),
         shared("--table", metavar="NAME=PATH", help="an input table that lies elsewhere", **repeated),
-        shared("--header", metavar="NAME=COLUMN", help="a CSV header of readings; NAME= discards it", **repeated),
+        shared("--header", metavar="NAME=COLUMN", help="another CSV header name; NAME= discards it", **repeated),
     ]
     store = shared("--store", required=True, help="folder of the store")
     any_store = shared("--store", help="folder of a store; without one, the inputs are used as delivered")

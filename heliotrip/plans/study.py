@@ -205,6 +205,7 @@ class Study:
         event = self.event
         self.dataset.prepare(self.variant)
         tables = [
+            (True, lambda: self.dataset.circuit_regions),
             (True, lambda: self.cohort),
             (True, lambda: event.readings),
             (grids, lambda: event.grids),

@@ -22,6 +22,7 @@ class Inputs:
 
     A table is at its entry in `paths`, or else at `<folder>/<name>.parquet` or `<folder>/<name>.csv`.
     Either may be a file or a folder of files; it is CSV if it, or the files in it, are named so.
+    `headers` gives the column behind further CSV header names, or None for those to be discarded.
     """
 
     def __init__(
@@ -29,12 +30,12 @@ class Inputs:
         spark: SparkSession,
         folder: str | None = None,
         paths: Mapping[str, str] | None = None,
-        reading_headers: Mapping[str, str | None] = READING_HEADERS,
+        headers: Mapping[str, str | None] | None = None,
     ) -> None:
         self.spark = spark
         self._folder = folder
         self._paths = {name: str(path) for name, path in (paths or {}).items()}
-        self._reading_headers = reading_headers
+        self._headers = dict(headers or {})
         self._tables: dict[str, DataFrame] = {}
         if unknown := sorted(set(self._paths) - set(INPUTS)):
             raise InputError(f"unknown input tables {unknown}; expected some of {list(INPUTS)}")
@@ -57,6 +58,11 @@ class Inputs:
             raise InputError(f"no input table {name!r} at {self._paths.get(name, self._folder)}")
         return found
 
+    def headers_of(self, name: str) -> dict[str, str | None]:
+        """The other names under which a table's columns may be delivered, and the names that are discarded."""
+        given = {header: column for header, column in self._headers.items() if column in (None, *INPUTS[name])}
+        return READING_HEADERS | given if name == "readings" else given
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A Parquet table as a stream: the files that are there now, and those that land in it later."""
         location = self.location(name)
@@ -85,7 +91,7 @@ class Inputs:
             self.spark,
             location.path,
             INPUTS[name],
-            aliases=self._reading_headers if name == "readings" else None,
+            aliases=self.headers_of(name),
             optional=[region.lower() for region in REGIONS],
             multiline=name in _FREE_TEXT_TABLES,
         )

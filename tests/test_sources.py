@@ -37,7 +37,7 @@ def test_csv_inputs_are_typed_under_any_order_case_and_alias(spark, tmp_path):
     header = "Energy,c_id,power,utc_tstamp,volts,f,d"
     lines = [header, f'1e2,7,9,"{time_text(5)}", 240 ,NA,x', header, f"1,8,9,{time_text(6)},,50,60"]
     (tmp_path / "readings.csv").write_text("\r\n".join(lines))
-    readings = Inputs(spark, tmp_path, reading_headers=READING_HEADERS | {"volts": "v"})["readings"]
+    readings = Inputs(spark, tmp_path, headers={"volts": "v"})["readings"]
     assert [row[1:] for row in rows_of(readings)] == [
         (5, 7, None, 100.0, 240.0, None),
         (None,) * 6,
@@ -45,6 +45,14 @@ def test_csv_inputs_are_typed_under_any_order_case_and_alias(spark, tmp_path):
     ]
 
 
+def test_a_header_alias_applies_only_to_tables_that_have_its_column(spark, tmp_path):
+    (tmp_path / "manufacturer_map.csv").write_text("sa,registry\nAcme,Acme \n")
+    (tmp_path / "grid_frequency.csv").write_text("ts,SA\nnoon,50.1\n")
+    inputs = Inputs(spark, tmp_path, headers={"sa": "source_name", "registry": "canonical_name"})
+    assert rows_of(inputs["manufacturer_map"], "source_name", "canonical_name") == [("Acme", "Acme ")]
+    assert rows_of(inputs["grid_frequency"], "ts", "sa") == [("noon", 50.1)]
+
+
 def test_csv_rows_keep_their_order_across_files_and_splits(spark, tmp_path):
     (folder := tmp_path / "circuits.csv").mkdir()
     for name, ids in (("b.csv", range(100, 1500)), ("a.csv", range(100))):
