@@ -77,18 +77,19 @@ def ideal_output(peak_hz: Column) -> Column:
     return F.greatest(F.least(1 - (peak_hz - OPENING_HZ) / DROOP_RANGE_HZ, F.lit(1.0)), F.lit(0.0))
 
 
-def _with_calm(series: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Add `calm`, and `calm_before`: the second of the previous sample, if that looks calm too."""
-    second, in_order = F.unix_seconds("ts"), Window.partitionBy(*key).orderBy("ts")
-    last_high = F.max(F.when(F.col("f") > CALM_HZ, second)).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
-    previous = F.col("previous_second")
+def _is_calm_at(second: Column) -> Column:
+    return F.isnull("last_high") | (second - F.col("last_high") >= CALM_SECONDS)
 
-    def is_calm(at: Column) -> Column:
-        return F.isnull("last_high") | (at - F.col("last_high") >= CALM_SECONDS)
 
-    return series.withColumns({"last_high": last_high, "previous_second": F.lag(second).over(in_order)}).withColumns(
-        {"calm": is_calm(second), "calm_before": F.when(is_calm(previous), previous)}
-    )
+def _with_calm(series: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add `calm`, with the seconds of the `last_high` sample so far and of the `previous` sample."""
+    second, in_order = F.unix_seconds("ts"), Window.partitionBy(*key).orderBy("ts")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    history = {
+        "last_high": F.max(F.when(F.col("f") > CALM_HZ, second)).over(so_far),
+        "previous": F.lag(second).over(in_order),
+    }
+    return series.withColumns(history).withColumn("calm", _is_calm_at(second))
 
 
 def _with_pieces(series: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -107,8 +108,9 @@ def _with_pieces(series: DataFrame, key: Sequence[str]) -> DataFrame:
 def candidate_samples(series: DataFrame) -> DataFrame:
     """Samples that may lie in an episode: one that opens in their hour, or one carried into that hour."""
     second, key = F.unix_seconds("ts"), ["region", "hour"]
-    # Nearly all samples follow a calm one of their own hour. They cannot matter, so they skip the later windows.
-    is_settled = period_number(F.col("calm_before"), HOUR).eqNullSafe(F.col("hour"))
+    # Nearly all samples are calm and follow a calm one of the same hour. They skip the later windows.
+    previous = F.col("previous")
+    is_settled = period_number(previous, HOUR).eqNullSafe(F.col("hour")) & _is_calm_at(previous)
     return (
         series.withColumn("hour", periods_reached(second, HOUR, CALM_SECONDS - 1))
         .transform(_with_calm, key)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
@@ -9,12 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliotrip.errors import SettingsError
-from heliotrip.functions.times import Span
+from heliotrip.functions.times import HOUR, Span
 from heliotrip.sources.schemas import INPUTS
 from heliotrip.sources.snapshots import Parts
 
 MAX_RUNS = 100_000
 
+# A circuit's readings in one run are worked on in one task, which suits minutes or hours rather than months.
+_LONG_RANGE_SECONDS = 2 * HOUR
+
+log = logging.getLogger(__name__)
+
 
 class Runs:
     """A table of runs, with their times at hand so that scans can be pruned before they start.
@@ -33,6 +39,8 @@ class Runs:
         if len(set(self.ids)) < len(self.ids) or any(None in tuple(row) for row in self._rows):
             raise SettingsError("every run needs an id of its own, a region, a time range and a t0")
         self.regions = sorted({row.region for row in self._rows})
+        if long := [row.run_id for row in self._rows if row.load_end - row.load_start > _LONG_RANGE_SECONDS]:
+            log.warning("runs %s load more than two hours, which is slow and rarely needed", long)
 
     @classmethod
     def single(

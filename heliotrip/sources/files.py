@@ -47,6 +47,11 @@ class Location:
                 return name
         return ""
 
+    def last_matching(self, pattern: str) -> Location | None:
+        """The folder's entry that comes last among those that match a glob pattern."""
+        matches = self._system.globStatus((self / pattern)._hadoop_path)
+        return self / matches[-1].getPath().getName() if matches else None
+
     def read_text(self) -> str:
         """The contents of a small file."""
         stream = self._system.open(self._hadoop_path)

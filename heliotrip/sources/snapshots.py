@@ -52,9 +52,8 @@ class Snapshot:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.root = Location(spark, path)
-        manifests = self.root / _MANIFESTS
-        published = manifests.names()
-        manifest = json.loads((manifests / published[-1]).read_text()) if published else {}
+        latest = (self.root / _MANIFESTS).last_matching("[0-9]*.json")
+        manifest = json.loads(latest.read_text()) if latest else {}
         self.number: int = manifest.get("number", 0)
         self.notes: dict[str, Any] = manifest.get("notes", {})
         self._tables: dict[str, dict[str, Any]] = manifest.get("tables", {})

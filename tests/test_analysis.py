@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -151,6 +152,11 @@ def test_runs_must_be_complete_and_distinct(spark):
         Runs.single(spark, "SA", T0.replace(tzinfo=None))
 
 
+def test_a_very_long_run_is_warned_of(spark, caplog):
+    Runs.single(spark, "SA", T0, after=timedelta(hours=3))
+    assert "more than two hours" in caplog.text
+
+
 def test_fleet_loss_is_the_same_from_a_saved_summary(spark, small, dataset, runs, export, tmp_path):
     def loss(summary, covered):
         capacities = fleet.registered_capacity(small["registry_by_manufacturer"], covered)
