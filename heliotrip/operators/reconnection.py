@@ -69,10 +69,13 @@ def measure_reconnections(ramps: DataFrame, rules: ReconnectionRules = Reconnect
     )
 
 
-def with_reconnection_status(circuits: DataFrame, rules: ReconnectionRules = ReconnectionRules()) -> DataFrame:
-    """Add a verdict on `ramp_above_threshold` for circuits whose `response_category` is a disconnection.
+def with_reconnection_status(
+    circuits: DataFrame, measured: DataFrame, rules: ReconnectionRules = ReconnectionRules(), how: str = "left"
+) -> DataFrame:
+    """Join `measure_reconnections` to rows of run and circuit that carry their `response_category`.
 
-    A circuit that stays off has no fast ramp, so it complies; its null `reconnection_time` gives it away.
+    Those that disconnected and were measured get a verdict. A circuit that stays off has no fast ramp, so it
+    complies; its null `reconnection_time` gives it away.
     """
     fast_rise = F.col("ramp_above_threshold")
     verdict = (
@@ -81,7 +84,11 @@ def with_reconnection_status(circuits: DataFrame, rules: ReconnectionRules = Rec
         .when(fast_rise > rules.non_compliant_above, Reconnection.NON_COMPLIANT)
         .otherwise(Reconnection.UNSURE)
     )
-    return circuits.withColumn("reconnection_compliance_status", F.when(is_disconnected(), verdict))
+    return (
+        circuits.join(measured.withColumn("verdict", verdict), TRACE, how)
+        .withColumn("reconnection_compliance_status", F.when(is_disconnected(), F.col("verdict")))
+        .drop("verdict")
+    )
 
 
 def with_target_ramp(readings: DataFrame, ramp_seconds: int = RAMP_SECONDS) -> DataFrame:

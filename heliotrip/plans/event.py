@@ -71,7 +71,7 @@ class Event:
     @computed_once
     def checks(self) -> DataFrame:
         """Whether each run's range and t0 fit its readings."""
-        return check_runs(self.runs.table, self.readings, self.settings.response)
+        return materialise(check_runs(self.runs.table, self.readings, self.settings.response), "run-checks")
 
     @computed_once
     def passing_runs(self) -> DataFrame:

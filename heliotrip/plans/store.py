@@ -48,12 +48,12 @@ class StoredReadings:
     """
 
     def __init__(self, snapshot: Snapshot, period_seconds: int = DAY) -> None:
-        self.snapshot = snapshot
         self.table = TimeTable(snapshot, READINGS, period_seconds)
 
     @property
     def is_repaired(self) -> bool:
-        return self.snapshot.notes.get(_REPAIRED, False)
+        """Whether the stored `d` can be relied on."""
+        return self.table.snapshot.notes.get(_REPAIRED, False)
 
     def read(self, spans: Sequence[Span] | None = None) -> DataFrame:
         """The readings with repaired durations, whether or not those are stored yet."""
@@ -65,7 +65,7 @@ class StoredReadings:
         """Repair the durations of all readings that are stored now or later."""
         if self.is_repaired:
             return
-        self.snapshot.notes[_REPAIRED] = True
+        self.table.draft.notes[_REPAIRED] = True
         if self.table.exists():
             self._write(self.table.read(), self.table.stored_periods())
 
@@ -95,7 +95,7 @@ class StoredReadings:
     def _write(self, readings: DataFrame, periods: Collection[int]) -> None:
         timed = repair_durations(readings) if self.is_repaired else readings.withColumn("d", F.col("d_key"))
         self.table.write(timed.select(*_BUILT_COLUMNS[READINGS]), periods)
-        self.snapshot.withdraw(POWER_RANGES)
+        self.table.draft.withdraw(POWER_RANGES)
 
 
 class Store(Dataset):

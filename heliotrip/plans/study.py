@@ -128,8 +128,8 @@ class Study:
     def graded_reconnections(self) -> DataFrame:
         """The `reconnections`, with a verdict on those that follow a disconnection."""
         self._load(grids=True, power_ranges=True, shedding=True)
-        measured = self._with_response(self.reconnections)
-        return reconnection.with_reconnection_status(measured, self.settings.reconnection)
+        circuits, rules = self._with_response(self.event.aligned_circuits), self.settings.reconnection
+        return reconnection.with_reconnection_status(circuits, self.reconnections, rules, how="inner")
 
     def circuits(self, *columns: str) -> DataFrame:
         """One row per run and circuit that has an aligned reading and passes the label filter.
@@ -154,8 +154,7 @@ class Study:
         if needs(_NEED_DROOP):
             rows = droop.with_droop_status(rows, self.aligned, event.droop_targets, settings.droop)
         if needs(_NEED_RECONNECTION):
-            measured = rows.join(self.reconnections, TRACE, "left")
-            rows = reconnection.with_reconnection_status(measured, settings.reconnection)
+            rows = reconnection.with_reconnection_status(rows, self.reconnections, settings.reconnection)
         rows = rows.join(self.cohort, "c_id")
         if needs({"max_power"}):
             rows = with_max_power(rows, self.dataset.power_ranges)

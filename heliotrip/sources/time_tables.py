@@ -7,9 +7,9 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heliotrip.errors import SettingsError
+from heliotrip.errors import SettingsError, StoreError
 from heliotrip.functions.times import DAY, HOUR, Span, covering_spans, during, period_number, periods_reached
-from heliotrip.sources.snapshots import Parts, Snapshot
+from heliotrip.sources.snapshots import Draft, Parts, Snapshot
 
 _GIB = 2**30
 
@@ -39,6 +39,13 @@ class TimeTable:
         if self.period_seconds <= 0 or self.period_seconds % HOUR:
             raise SettingsError(f"a period must be a whole number of hours, not {self.period_seconds} seconds")
 
+    @property
+    def draft(self) -> Draft:
+        """The commit that the table is being changed in."""
+        if not isinstance(self.snapshot, Draft):
+            raise StoreError(f"{self.name!r} can be changed only within a commit")
+        return self.snapshot
+
     def exists(self) -> bool:
         """Whether the table has been written yet."""
         return self.name in self.snapshot
@@ -70,7 +77,7 @@ class TimeTable:
         return rows.unionByName(self.snapshot.read(self.name, periods)) if self.exists() else rows
 
     def write(self, rows: DataFrame, periods: Collection[int]) -> None:
-        """Replace the given periods by the rows that fall in them. This needs a draft, not just a snapshot.
+        """Replace the given periods by the rows that fall in them.
 
         Files are sorted by time, so that a scan for a few minutes skips the rest of their period.
         """
@@ -82,5 +89,5 @@ class TimeTable:
             exact = (name for name, kind in rows.dtypes if kind != "double")
             rows = rows.repartitionByRange(self.time_column, F.hash(*exact))
         in_order = rows.sortWithinPartitions(period, self.time_column)
-        self.snapshot.notes["period_seconds"] = self.period_seconds
-        self.snapshot.write(self.name, in_order, parts=Parts("period", period, periods))
+        self.draft.notes["period_seconds"] = self.period_seconds
+        self.draft.write(self.name, in_order, parts=Parts("period", period, periods))

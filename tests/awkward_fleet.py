@@ -77,7 +77,9 @@ class AwkwardFleet:
         ramp, silent_from = self._any(1, 150, 400, 10**9), self._mostly(901, 1, 1, 120, -100, chance=0.2)
         for duration in self._any((60,), (60,), (5,), (30,), (5, 60), (30, 60)):
             offset = self._mostly(0, 1, duration - 1, chance=0.15)
-            for second in range(-420 + offset, silent_from, duration):
+            slips_at = self._mostly(901, -1, -1, 200)
+            for due in range(-420 + offset, silent_from, duration):
+                second = due + 2 if due > slips_at else due
                 recovered = min(1, max(0, second - off_from - off_for) / ramp)
                 level = 1 if second < off_from else fall + (1 - fall) * recovered
                 for _ in range(self._mostly(1, 0, 2, 2, 3, chance=duration / 2000)):
@@ -85,6 +87,8 @@ class AwkwardFleet:
                     joules = self._mostly(round(kw * level * duration * 1000), *_NOT_FINITE, chance=0.002)
                     stamp = self._mostly(second, second + 1, None, chance=0.002)
                     yield stamp, c_id, d, joules, self._mostly(240 + second % 7, 0, math.nan), self._mostly(50, None)
+            if slips_at < 0:
+                yield 1, c_id, duration, kw * duration * 1000, 240, 50
         yield self._any(-86400, 50400, 50400), c_id, 60, self._mostly(0, 9e6, -3e5, chance=0.2), 230, 50
 
     def _file(self, file_id: int) -> tuple:

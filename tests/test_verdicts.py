@@ -169,7 +169,7 @@ def test_reconnection_time_and_fast_rise(levels, step, expected):
     assert rows_of(measured, "reconnection_time", "ramp_above_threshold") == [pytest.approx(expected, abs=1e-6)]
 
 
-def test_only_disconnected_circuits_get_a_reconnection_verdict():
+def test_only_disconnected_and_measured_circuits_get_a_reconnection_verdict():
     cases = {
         0.251: Reconnection.NON_COMPLIANT,
         0.25: Reconnection.UNSURE,
@@ -177,10 +177,11 @@ def test_only_disconnected_circuits_get_a_reconnection_verdict():
         0.124: Reconnection.COMPLIANT,
         None: Reconnection.CANNOT_BE_SET,
     }
-    rows = [*((n, Response.DISCONNECT, rise) for n, rise in enumerate(cases)), (9, Response.CURTAIL, 0.9)]
-    circuits = table("c_id bigint, response_category string, ramp_above_threshold double", rows)
-    verdicts = values_of(reconnection.with_reconnection_status(circuits), "reconnection_compliance_status")
-    assert verdicts == [*cases.values(), None]
+    rises = [(1, c_id, rise) for c_id, rise in enumerate([*cases, 0.9])]
+    measured = table("run_id bigint, c_id bigint, ramp_above_threshold double", rises)
+    circuits = categorised(*[Response.DISCONNECT] * len(cases), Response.CURTAIL, Response.DISCONNECT)
+    graded = reconnection.with_reconnection_status(circuits, measured)
+    assert values_of(graded, "reconnection_compliance_status") == [*cases.values(), None, None]
 
 
 def test_the_target_ramp_starts_a_minute_after_the_first_interval():
