@@ -24,6 +24,11 @@ class EditTarget:
     key: str
     fields: Mapping[str, Parser]
 
+    def new_values(self) -> dict[str, Column]:
+        """An edit's `new_value` as each field would read it."""
+        text = F.col("new_value")
+        return {field: parse(text) for field, parse in self.fields.items()}
+
 
 def _any_text(text: Column) -> Column:
     return text
@@ -55,19 +60,18 @@ RAW_CIRCUITS = EditTarget("circuits_raw", "c_id", _CIRCUIT_FIELDS)
 EDIT_TARGETS = (CLEANED_SITES, CLEANED_CIRCUITS, RAW_CIRCUITS)
 
 
-def _sets(field: str, parse: Parser) -> Column:
+def _sets(field: str, value: Column) -> Column:
     """Whether an edit gives `field` a value that fits, or clears it."""
-    text = F.col("new_value")
-    return (F.col("field") == field) & (text.isNull() | parse(text).isNotNull())
+    return (F.col("field") == field) & (F.isnull("new_value") | value.isNotNull())
 
 
 def apply_edits(table: DataFrame, edits: DataFrame, target: EditTarget) -> DataFrame:
     """The table with each cell set by its latest valid edit, and the number of `cells_edited` in each row."""
-    edit_id, text = F.col("edit_id"), F.col("new_value")
+    edit_id = F.col("edit_id")
     # The struct tells a cleared cell, which is a struct of null, from an untouched one.
     latest = (
-        F.max_by(F.struct(parse(text).alias("value")), F.when(_sets(field, parse), edit_id)).alias(f"_{field}")
-        for field, parse in target.fields.items()
+        F.max_by(F.struct(value.alias("value")), F.when(_sets(field, value), edit_id)).alias(f"_{field}")
+        for field, value in target.new_values().items()
     )
     changes = edits.where(F.col("target") == target.name).groupBy(target.key).agg(*latest)
     cells = {field: F.col(f"_{field}") for field in target.fields}
@@ -82,7 +86,7 @@ def apply_edits(table: DataFrame, edits: DataFrame, target: EditTarget) -> DataF
 def invalid_edits(table: DataFrame, edits: DataFrame, target: EditTarget) -> DataFrame:
     """The edits of a table that change nothing, each with the `reason`."""
     ids = table.select(target.key, F.lit(True).alias("is_known"))
-    fits = F.greatest(*(_sets(field, parse) for field, parse in target.fields.items()))
+    fits = F.greatest(*(_sets(field, value) for field, value in target.new_values().items()))
     reason = (
         F.when(F.isnull("is_known"), "unknown id")
         .when(~F.col("field").isin(*target.fields), "unknown field")

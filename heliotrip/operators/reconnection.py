@@ -21,9 +21,9 @@ RAMP_SECONDS = 360
 
 def ramp_rates(daily_normalised: DataFrame) -> DataFrame:
     """The readings from t0 on, with `ramp_rate`: the change in output per minute since the previous one."""
-    level, second = F.col("c_id_daily_norm_power"), F.unix_seconds("ts")
-    minutes = (second - F.unix_seconds(F.lag("ts").over(along_trace()))) / MINUTE
-    rise = level - F.lag(level).over(along_trace())
+    level, trace = F.col("c_id_daily_norm_power"), along_trace()
+    minutes = (F.unix_seconds("ts") - F.unix_seconds(F.lag("ts").over(trace))) / MINUTE
+    rise = level - F.lag(level).over(trace)
     return daily_normalised.where("ts >= t0").withColumn("ramp_rate", F.try_divide(rise, minutes))
 
 

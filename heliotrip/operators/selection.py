@@ -67,12 +67,13 @@ def select_run_readings(readings: DataFrame, circuit_regions: DataFrame, runs: D
         F.unix_seconds("load_end").alias("last_second"),
     )
     delivered_first = Window.partitionBy(*TRACE).orderBy("ts", F.col("d_key") != F.col("d"))
+    measures = [name for name in MEASURES if name in readings.columns]
     return (
         match_windows(readings, circuit_regions, windows)
         .where("d = duration")
         .withColumn("previous_ts", F.lag("ts").over(delivered_first))
         .where("previous_ts IS DISTINCT FROM ts")
-        .select(*TRACE, "ts", "d", *MEASURES, "t0", "is_sized", F.isnull("previous_ts").alias("is_first"))
+        .select(*TRACE, "ts", "d", *measures, "t0", "is_sized", F.isnull("previous_ts").alias("is_first"))
     )
 
 

@@ -9,36 +9,41 @@ from pyspark.sql import DataFrame
 from heliotrip.functions.times import Span, during
 from heliotrip.labels import Variant
 from heliotrip.operators.metadata import latest_circuits
-from heliotrip.operators.readings import READING_COLUMNS, dedupe_readings, repair_by_day, repair_durations
+from heliotrip.operators.readings import dedupe_readings, repair_by_day, repair_durations
 from heliotrip.plans.cleaning import Cleaning
 from heliotrip.plans.dataset import CleanedTables, Dataset, with_repair_margin
 from heliotrip.session import computed_once
 from heliotrip.sources.inputs import Inputs
+from heliotrip.sources.schemas import ORDER
 from heliotrip.sources.scratch import materialise
 
 
 class Delivery(Dataset):
-    """Delivered tables, deduplicated, repaired and cleaned only as far as each question needs."""
+    """Delivered tables, deduplicated, repaired and cleaned only as far as each question needs.
 
-    def __init__(self, inputs: Inputs) -> None:
+    No verdict rests on a meter's voltage or frequency. `energy_only` leaves them out of the readings, as
+    Spark cannot prune them from the intermediate tables by itself.
+    """
+
+    def __init__(self, inputs: Inputs, *, energy_only: bool = False) -> None:
         super().__init__(inputs.spark)
         self.inputs = inputs
+        self._unused = (ORDER, "v", "f") if energy_only else (ORDER,)
         self._repaired: DataFrame | None = None
 
     def prepare(self, variant: str) -> None:
         """Cleaning makes several passes over all readings, so for it they are repaired once and kept."""
         if variant == Variant.CLEAN and self._repaired is None:
-            self._repaired = materialise(self.readings().select(*READING_COLUMNS), "readings")
+            self._repaired = materialise(self.readings(), "readings")
 
     def readings(self, spans: Sequence[Span] | None = None) -> DataFrame:
         if self._repaired is not None:
             return self._repaired if spans is None else self._repaired.where(during(spans))
-        delivered = self.inputs["readings"]
+        latest = dedupe_readings(self.inputs["readings"]).drop(*self._unused)
         if spans is None:
-            return repair_durations(dedupe_readings(delivered))
+            return repair_durations(latest)
         # Within spans a circuit has few distinct readings, so one shuffle can serve all work on circuits.
-        nearby = dedupe_readings(delivered.where(during(with_repair_margin(spans))))
-        return repair_by_day(nearby.repartition("c_id"))
+        return repair_by_day(latest.where(during(with_repair_margin(spans))).repartition("c_id"))
 
     def reading_times(self) -> DataFrame:
         return self.inputs["readings"].select("c_id", "ts").where("c_id IS NOT NULL AND ts IS NOT NULL")

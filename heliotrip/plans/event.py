@@ -90,11 +90,15 @@ class Event:
         defaults = self.offsets.where("is_default").selectExpr("run_id", "time_offset AS grid_offset")
         return materialise(defaults.join(runs.select("run_id", "duration"), "run_id"), "grids")
 
+    @computed_once
+    def flagged(self) -> DataFrame:
+        """Each run's readings, with whether each is `aligned` with the run's time grid."""
+        return with_alignment(self.readings, self.grids, self.settings.offsets)
+
     @computed_once
     def aligned_circuits(self) -> DataFrame:
         """The pairs of run and circuit that have a reading on the run's time grid."""
-        flagged = with_alignment(self.readings, self.grids, self.settings.offsets)
-        return flagged.where("aligned").select(*TRACE).distinct()
+        return self.flagged.where("aligned").select(*TRACE).distinct()
 
     def detect_shedding(self) -> DataFrame:
         """Which meters fell silent at each run's t0, as a plan to be used once."""

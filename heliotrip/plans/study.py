@@ -13,7 +13,7 @@ from heliotrip.operators.coverage import SHEDDING_COLUMNS
 from heliotrip.operators.keyed import join_lookup
 from heliotrip.operators.metadata import NAME_COLUMNS
 from heliotrip.operators.readings import with_max_power, with_power
-from heliotrip.operators.selection import TRACE, keep_listed, select_cohort, with_alignment
+from heliotrip.operators.selection import TRACE, keep_listed, select_cohort
 from heliotrip.plans.event import Event
 from heliotrip.session import computed_once, in_parallel
 from heliotrip.sources.scratch import materialise
@@ -60,14 +60,13 @@ class Study:
     def readings(self) -> DataFrame:
         """The cohort's readings with their power, on whichever second they fall."""
         self._load()
-        columns = ("c_id", "polarity", "site_id", "s_state", "sum_ac", "standard_version", "size_group")
-        return with_power(self.event.readings.join(self.cohort.select(*columns), "c_id"))
+        return self._in_cohort(self.event.readings)
 
     @computed_once
     def flagged(self) -> DataFrame:
         """The cohort's readings, with whether each is `aligned` with its run's time grid."""
         self._load(grids=True)
-        return with_alignment(self.readings, self.event.grids, self.settings.offsets)
+        return self._in_cohort(self.event.flagged)
 
     @computed_once
     def aligned(self) -> DataFrame:
@@ -188,6 +187,10 @@ class Study:
         factors = materialise(self.performance.select(*key, "site_performance_factor"), "performance")
         return join_lookup(readings, factors, key, "left", spread_by="c_id")
 
+    def _in_cohort(self, readings: DataFrame) -> DataFrame:
+        columns = ("c_id", "polarity", "site_id", "s_state", "sum_ac", "standard_version", "size_group")
+        return with_power(readings.join(self.cohort.select(*columns), "c_id"))
+
     def _with_response(self, rows: DataFrame) -> DataFrame:
         rules = self.settings.response
         return response.with_response_category(rows, self.features, self.event.shedding, rules)

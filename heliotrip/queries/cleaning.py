@@ -26,7 +26,7 @@ def clean_dataset(spark: SparkSession, folder: str) -> DataFrame:
 
 def repair_durations(spark: SparkSession, folder: str) -> DataFrame:
     """Every reading with its delivered and its repaired duration."""
-    return delivery_in(spark, folder).readings().select(*readings.READING_COLUMNS)
+    return delivery_in(spark, folder, energy_only=False).readings().select(*readings.READING_COLUMNS)
 
 
 def interval_power(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,7 +50,8 @@ def rollup_sites(spark: SparkSession, folder: str) -> DataFrame:
 
 def standard_version(spark: SparkSession, folder: str) -> DataFrame:
     """The inverter standard that was in force when each site was installed."""
-    return metadata.with_standard(rollup_sites(spark, folder)).select("site_id", "install_date", "standard_version")
+    sites = metadata.site_totals(Inputs(spark, folder)["sites"])
+    return metadata.with_standard(sites).select("site_id", "install_date", "standard_version")
 
 
 def rollup_sites_clean(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ from heliotrip.settings import DEFAULT_GROUPING
 
 def agg_timeseries(spark: SparkSession, folder: str) -> DataFrame:
     """Total power, mean normalised power, voltage and frequency over time, by standard and size."""
-    return raw_study(spark, folder).series(DEFAULT_GROUPING).drop("variant")
+    return raw_study(spark, folder, energy_only=False).series(DEFAULT_GROUPING).drop("variant")
 
 
 def approx_response_bands(spark: SparkSession, folder: str) -> DataFrame:

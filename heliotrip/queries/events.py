@@ -69,7 +69,7 @@ def offset_counts(spark: SparkSession, folder: str) -> DataFrame:
 def cohort_filter(spark: SparkSession, folder: str) -> DataFrame:
     """The readings of grid-connected solar circuits at sites of up to 100 kW."""
     columns = ("ts", "site_id", "standard_version", "size_group", "power_kw", "v", "f", "aligned")
-    return raw_study(spark, folder).flagged.select(*TRACE, *columns)
+    return raw_study(spark, folder, energy_only=False).flagged.select(*TRACE, *columns)
 
 
 def circuit_norm_power(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,6 +103,6 @@ def event_zones(spark: SparkSession, folder: str) -> DataFrame:
     """Each site's distance from each disturbance in its region, and the zone that this puts it in."""
     inputs = Inputs(spark, folder)
     inverters, runs = inputs["sites"], inputs["event_runs"]
-    sites = location.sites_of_runs(metadata.rollup_sites(inverters), inverters, runs)
+    sites = location.sites_of_runs(metadata.site_totals(inverters), inverters, runs)
     located = location.with_distance(sites, metadata.postcode_centres(inputs["postcodes"]), runs)
     return location.with_zone(located).select("run_id", "site_id", "s_postcode", *location.LOCATION_COLUMNS)

@@ -51,7 +51,7 @@ def upscale_power(spark: SparkSession, folder: str) -> DataFrame:
 
 def upscaled_timeseries(spark: SparkSession, folder: str) -> DataFrame:
     """The series of each standard, with the whole fleet's power beside the sample's means."""
-    return raw_study(spark, folder).upscaled_series().drop("variant")
+    return raw_study(spark, folder, energy_only=False).upscaled_series().drop("variant")
 
 
 def match_registry(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,20 +16,20 @@ from heliotrip.sources.inputs import Inputs
 from heliotrip.sources.scratch import scratch_path
 
 
-def delivery_in(spark: SparkSession, folder: str) -> Delivery:
+def delivery_in(spark: SparkSession, folder: str, *, energy_only: bool = True) -> Delivery:
     """The folder's tables as a dataset."""
-    return Delivery(Inputs(spark, folder))
+    return Delivery(Inputs(spark, folder), energy_only=energy_only)
 
 
-def event_in(spark: SparkSession, folder: str, *, skip_failed: bool = False) -> Event:
+def event_in(spark: SparkSession, folder: str, *, energy_only: bool = True, skip_failed: bool = False) -> Event:
     """All the folder's runs."""
-    inputs = Inputs(spark, folder)
-    return Event(Delivery(inputs), Runs(inputs["event_runs"]), inputs, skip_failed=skip_failed)
+    delivery = delivery_in(spark, folder, energy_only=energy_only)
+    return Event(delivery, Runs(delivery.inputs["event_runs"]), delivery.inputs, skip_failed=skip_failed)
 
 
-def raw_study(spark: SparkSession, folder: str) -> Study:
+def raw_study(spark: SparkSession, folder: str, *, energy_only: bool = True) -> Study:
     """A study of every run, valid or not, on the metadata as delivered."""
-    return Study(event_in(spark, folder), Variant.RAW)
+    return Study(event_in(spark, folder, energy_only=energy_only), Variant.RAW)
 
 
 def clean_study(spark: SparkSession, folder: str) -> Study:

@@ -73,4 +73,5 @@ def scan_circuits(spark: SparkSession, folder: str) -> DataFrame:
 
 def scan_event_window(spark: SparkSession, folder: str) -> DataFrame:
     """Each run's readings, selected by region, sample duration and time range."""
-    return event_in(spark, folder).select_readings().select("run_id", "c_id", "ts", "d", *MEASURES)
+    selected = event_in(spark, folder, energy_only=False).select_readings()
+    return selected.select("run_id", "c_id", "ts", "d", *MEASURES)

@@ -85,7 +85,7 @@ class TimeTable:
         rows = rows.where(period.isin(list(periods)))
         if len(periods) > _PERIODS_PER_TASK:
             # Ranges give each task few periods, and still spread a busy period or instant over many tasks.
-            # Doubles stay out of the hash, because a sum can round differently when a lost task is rerun.
+            # Doubles stay out of the hash, because the last digit of a sum can change when a task is rerun.
             exact = (name for name, kind in rows.dtypes if kind != "double")
             rows = rows.repartitionByRange(self.time_column, F.hash(*exact))
         in_order = rows.sortWithinPartitions(period, self.time_column)

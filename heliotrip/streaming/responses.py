@@ -47,7 +47,7 @@ def track_responses(feed: DataFrame, study: Study, sink: Sink) -> StreamingQuery
         stored, news = StoredReadings(draft, sink.period_seconds), readings_of_circuits(batch, cohort)
         runs = all_runs.meeting(stored.add(news), *around_t0)
         revised = news.select("c_id").distinct()
-        with cached(stored.read(spans_of(runs)).join(revised, "c_id", "left_semi")) as readings:
+        with cached(stored.read(spans_of(runs)).drop("v", "f").join(revised, "c_id", "left_semi")) as readings:
             verdicts = categorise(readings, runs)
             if RESPONSES in draft:
                 verdicts = verdicts.unionByName(draft.read(RESPONSES, runs.ids).join(revised, "c_id", "left_anti"))

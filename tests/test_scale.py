@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from heliotrip.operators import keyed, readings
 from heliotrip.queries import cleaning, events, ingest, quality
+from heliotrip.queries.folders import event_in
 from tests.rows import session_options, table
 from tests.sql_check import assert_same_table
 
@@ -60,6 +61,11 @@ def test_a_runs_time_range_reaches_the_scan(spark, sample, plan_of):
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(ts,", plan_of(ingest.scan_event_window(spark, sample)))
 
 
+def test_a_study_of_verdicts_scans_neither_voltage_nor_frequency(spark, sample, plan_of):
+    plan = plan_of(event_in(spark, sample).select_readings())
+    assert "ReadSchema: struct<src_order:bigint,ts:timestamp,c_id:bigint,d:int,e:double>" in plan
+
+
 @pytest.mark.parametrize(
     ("query", "shuffles"),
     [(ingest.dedupe_readings, 1), (ingest.scan_event_window, 2), (quality.sampled_seconds, 2)],
