@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from heliotrip.jobs import fleet as fleet_jobs
@@ -10,8 +12,9 @@ from heliotrip.operators import fleet_loss, registry, upscaling
 from heliotrip.operators.selection import TRACE
 from heliotrip.plans.study import Study
 from heliotrip.queries.folders import clean_study, raw_study
+from heliotrip.session import in_parallel
 from heliotrip.sources.inputs import Inputs
-from heliotrip.sources.scratch import scratch_path
+from heliotrip.sources.scratch import materialise, scratch_path
 
 
 def fill_registry_daily(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,10 +76,17 @@ def estimate_fleet_loss(spark: SparkSession, folder: str) -> DataFrame:
 
 def _sample_and_capacities(study: Study) -> tuple[DataFrame, DataFrame]:
     event = study.event
-    return (
-        study.circuits("standard_version", "manufacturer", "response_category"),
-        fleet_jobs.registered_capacity(event.lookups["registry_by_manufacturer"], event.passing_runs),
+
+    def capacities_of_all_runs() -> DataFrame:
+        registered = fleet_jobs.registered_capacity(event.lookups["registry_by_manufacturer"], event.runs.table)
+        return materialise(registered, "capacities")
+
+    sample, capacities = in_parallel(
+        study.dataset.spark,
+        partial(study.circuits, "standard_version", "manufacturer", "response_category"),
+        capacities_of_all_runs,
     )
+    return sample, capacities.join(event.passing_runs, "run_id", "left_semi")
 
 
 def site_classes(spark: SparkSession, folder: str) -> DataFrame:

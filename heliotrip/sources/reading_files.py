@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,12 +16,14 @@ from heliotrip.sources.schemas import READING_HEADERS
 from heliotrip.sources.scratch import materialise
 
 ACCEPTED = "accepted"
+EMPTY = "empty"
 TYPED_COLUMNS = ("file_id", "line_no", "ts", "c_id", "d_key", "e", "v", "f")
 
 # Why a line that is not itself bad gives no reading.
 _REPEATED_HEADER = "repeated header"
 _REFUSED_FILE = "refused file"
 
+_FILE_COLUMNS = ("file_id", "file_name", "header", "status")
 _NEEDED = ["ts", "c_id", "d", "e", "v", "f"]
 _LINES_PER_BLOCK = 4096
 
@@ -50,17 +53,18 @@ class ReadingFiles:
             .transform(_data_lines)
             .repartition("file_id", F.floor(F.col("line_no") / _LINES_PER_BLOCK))
         )
-        return cls(files.select("file_id", "file_name", "header", "status"), _parse(lines))
+        return cls(files.select(*_FILE_COLUMNS), _parse(lines))
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, headers: Headers = READING_HEADERS) -> ReadingFiles:
-        """Parse the files in a folder that are not empty. Later names count as later deliveries."""
+        """Parse the files in a folder. They are numbered by name, apart from empty ones, which get no id."""
         text = spark.read.text(folder, lineSep="\n")
         lines = number_rows(text.select(F.regexp_replace("value", r"\r\z", "").alias("line")))
         first_lines = lines.where("line_no = 1").select("file_id", "file_name", F.col("line").alias("header"))
         files = materialise(_with_layout(first_lines, headers), "file-layouts")
         laid_out = join_lookup(lines.drop("file_name"), files, "file_id", spread_by="line_no")
-        return cls(files.select("file_id", "file_name", "header", "status"), _parse(_data_lines(laid_out)))
+        listed = files.select(*_FILE_COLUMNS).unionByName(_empty_files(text, files), allowMissingColumns=True)
+        return cls(listed, _parse(_data_lines(laid_out)))
 
     def readings(self) -> DataFrame:
         """The typed readings, with their file and line. Repeated readings stay."""
@@ -93,12 +97,19 @@ class ReadingFiles:
         return self.files.select("file_id", "status").join(totals, "file_id", "left").fillna(0, list(counts))
 
 
+def _empty_files(scan: DataFrame, with_lines: DataFrame) -> DataFrame:
+    """The files that a scan lists but reads no line from. Its list spells 'file:/' with three slashes."""
+    names = pa.array([path.replace(":///", ":/", 1) for path in scan.inputFiles()], pa.string())
+    listed = scan.sparkSession.createDataFrame(pa.table({"file_name": names}))
+    return listed.join(with_lines, "file_name", "left_anti").withColumn("status", F.lit(EMPTY))
+
+
 def _with_layout(files: DataFrame, headers: Headers) -> DataFrame:
     """Add each file's `status`, its `field_count` and the `positions` of the needed columns."""
     meanings = F.map_from_arrays(F.lit(list(headers)), F.lit([name or "" for name in headers.values()]))
     columns, needed = F.col("columns"), F.lit(_NEEDED)
     status = (
-        F.when(F.isnull("header"), "empty")
+        F.when(F.isnull("header"), EMPTY)
         .when(F.exists(columns, F.isnull), "unknown column")
         .when(F.array_size(F.array_except(needed, columns)) > 0, "missing column")
         .when(F.array_size(F.array_remove(columns, "")) > len(_NEEDED), "repeated column")

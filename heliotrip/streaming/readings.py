@@ -13,8 +13,9 @@ from heliotrip.streaming.runner import Sink
 
 QUARANTINE = "quarantined_readings"
 
-# Quarantined rows may have no time, so they are filed by ranges of 2**26 delivery positions instead.
-_QUARANTINE_RANGE_BITS = 26
+# Quarantined rows may have no time, so they are filed by position: 2**26 neighbours to a shelf, in rotation.
+_SHELF_BITS = 26
+_SHELVES = 64
 
 
 def ingest_readings(feed: DataFrame, sink: Sink) -> StreamingQuery:
@@ -28,8 +29,8 @@ def ingest_readings(feed: DataFrame, sink: Sink) -> StreamingQuery:
 
 
 def _quarantine(draft: Draft, rejected: DataFrame) -> None:
-    position_range = F.shiftright(ORDER, _QUARANTINE_RANGE_BITS)
-    ranges = [number for (number,) in rejected.select(position_range).distinct().collect()]
+    shelf = F.pmod(F.shiftright(ORDER, _SHELF_BITS), F.lit(_SHELVES))
+    shelves = [number for (number,) in rejected.select(shelf).distinct().collect()]
     if QUARANTINE in draft:
-        rejected = rejected.unionByName(draft.read(QUARANTINE, ranges))
-    draft.write(QUARANTINE, rejected.distinct(), parts=Parts("position_range", position_range, ranges))
+        rejected = rejected.unionByName(draft.read(QUARANTINE, shelves))
+    draft.write(QUARANTINE, rejected.distinct(), parts=Parts("shelf", shelf, shelves))

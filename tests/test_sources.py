@@ -111,6 +111,13 @@ def test_a_folder_of_files_reads_like_the_same_files_in_a_table(spark, data_root
     assert rows_of(from_folder.audit()) == rows_of(from_table.audit())
 
 
+def test_an_empty_file_in_a_folder_is_reported(spark, tmp_path):
+    (tmp_path / "no lines.csv").touch()
+    (tmp_path / "50% ü header.csv").write_text("ts,c_id,d,e,v,f")
+    refused = ReadingFiles.from_folder(spark, str(tmp_path)).refused_files()
+    assert rows_of(refused) == [(None, f"file:{tmp_path}/no%20lines.csv", None, "empty")]
+
+
 def numbers(*values: int):
     return table("n int", [(value,) for value in values])
 
