@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heliotrip.errors import SettingsError, StoreError
-from heliotrip.functions.times import DAY, HOUR, Span, covering_spans, during, period_number, periods_reached
+from heliotrip.functions.times import DAY, HOUR, Span, covering_spans, during, period_number
 from heliotrip.sources.snapshots import Draft, Parts, Snapshot
 
 _GIB = 2**30
@@ -52,8 +52,10 @@ class TimeTable:
 
     def periods_of(self, rows: DataFrame, reach: int = 0) -> list[int]:
         """The periods that hold the rows or the `reach` seconds after them. The calendar bounds their number."""
-        period = periods_reached(F.unix_seconds(self.time_column), self.period_seconds, reach)
-        return sorted(number for (number,) in rows.select(period).distinct().collect())
+        second = F.unix_seconds(self.time_column)
+        own, reached = (period_number(second + ahead, self.period_seconds) for ahead in (0, reach))
+        pairs = rows.where(second.isNotNull()).select(own.alias("own"), reached.alias("reached")).distinct()
+        return sorted({period for pair in pairs.collect() for period in pair})
 
     def spans(self, periods: Collection[int], lead_in: int = 0) -> list[Span]:
         """The time that the periods cover, each with the `lead_in` seconds before it."""

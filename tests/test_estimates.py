@@ -13,7 +13,7 @@ from heliotrip.jobs import learn
 from heliotrip.labels import Droop, Manual
 from heliotrip.models import risk, shapes, verdicts
 from heliotrip.operators import cohorts, profiling
-from heliotrip.queries import quality
+from heliotrip.queries import compliance, quality
 from heliotrip.queries.folders import raw_study
 from tests.rows import input_table, rows_of, table
 from tests.sql_check import Statements
@@ -82,6 +82,12 @@ def test_response_bands(study, sql):
     assert_within_a_percentile(groups, {"p10": 0.1, "p50": 0.5, "p90": 0.9})
 
 
+def test_the_queue_numbers_each_runs_circuits_from_one(spark, sample, sample_sql):
+    expected = sample_sql.select("SELECT run_id, c_id FROM raw_sample", "raw_sample")
+    for _, run in beside(compliance.review_queue(spark, sample), expected).groupby("run_id"):
+        assert sorted(run["position"]) == list(range(1, len(run) + 1))
+
+
 def test_the_risk_model_beats_the_base_rate_and_scores_new_circuits_once_saved(study, sql, tmp_path):
     written = learn.learn_risk(study, tmp_path)
     expected = sql.select(

@@ -8,9 +8,12 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from heliotrip.functions.times import HOUR
 from heliotrip.operators import keyed, readings
 from heliotrip.queries import cleaning, events, ingest, quality
 from heliotrip.queries.folders import event_in
+from heliotrip.sources.snapshots import commit
+from heliotrip.sources.time_tables import TimeTable
 from tests.rows import session_options, table
 from tests.sql_check import assert_same_table
 
@@ -57,6 +60,17 @@ def test_repair_spreads_a_single_circuit(spark):
         assert largest_task_share(readings.repair_durations(one_circuit).where("d = 0")) < 0.12
 
 
+def test_a_busy_period_is_written_by_many_tasks_and_a_quiet_one_by_few(spark, tmp_path):
+    seconds = "1 + if(id % 2 = 0, id % 3600, id % 72000)"
+    rows = spark.range(144_000, numPartitions=8).selectExpr("id", f"timestamp_seconds({seconds}) AS ts")
+    with session_options(MANY_TASKS), commit(spark, tmp_path) as draft:
+        hours = TimeTable(draft, "rows", HOUR)
+        hours.write(rows.repartition(8), hours.periods_of(rows))
+    busy, *quiet = (len(draft.read("rows", [period]).inputFiles()) for period in range(20))
+    assert hours.read().count() == 144_000
+    assert busy >= 6 and max(quiet) <= 2
+
+
 def test_a_runs_time_range_reaches_the_scan(spark, sample, plan_of):
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(ts,", plan_of(ingest.scan_event_window(spark, sample)))
 
