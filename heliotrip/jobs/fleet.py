@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from heliotrip.errors import InputError
 from heliotrip.jobs import analyse
 from heliotrip.labels import Variant
 from heliotrip.operators import fleet_loss, registry, upscaling
@@ -37,7 +38,10 @@ def read_underlying_data(spark: SparkSession, path: str, variant: str = Variant.
 def _read_saved(spark: SparkSession, path: str, name: str, columns: Mapping[str, str], variant: str) -> DataFrame:
     results = Snapshot(spark, path)
     table = results.read(name) if results.number else read_result_csv(spark, [path], schemas.ddl(columns))
-    return table.where(F.col("variant") == variant)
+    chosen = table.where(F.col("variant") == variant)
+    if chosen.isEmpty() and not table.isEmpty():
+        raise InputError(f"{path} holds no results of the {variant} variant")
+    return chosen
 
 
 def analysed_runs(spark: SparkSession, path: str, runs: Runs) -> DataFrame:
@@ -64,7 +68,8 @@ def estimate_fleet_loss(
     `summary` is one variant of a circuit summary, and `capacities` the `registered_capacity` of its runs.
     """
     spark = summary.sparkSession
-    matched = materialise(fleet_loss.match_registry(summary, capacities, rules), "matched-manufacturers")
+    sample = summary.where(F.col("run_id").isin(runs.ids))
+    matched = materialise(fleet_loss.match_registry(sample, capacities, rules), "matched-manufacturers")
     losses = fleet_loss.manufacturer_kw_loss(matched, rules)
     tables = {
         LOSS_BY_MANUFACTURER: losses,

@@ -86,11 +86,19 @@ class Study:
 
     @computed_once
     def performance(self) -> DataFrame:
-        """Each site's output as a fraction of its capacity, from its circuits of the listed responses."""
-        readings = self.aligned
-        if listed := self.settings.labels.responses:
-            kept = keep_listed(self.responses, {"response_category": listed})
+        """Each reported site's output as a fraction of its capacity.
+
+        A list of responses decides which circuits add to the output. The other label lists only decide
+        which sites are reported.
+        """
+        readings, labels = self.aligned, self.settings.labels
+        if labels.responses:
+            kept = keep_listed(self.responses, {"response_category": labels.responses})
             readings = readings.join(kept, TRACE, "left_semi")
+        if labels.by_column():
+            site = ["run_id", "site_id"]
+            reported = materialise(self.circuits("site_id").select(*site).distinct(), "reported-sites")
+            readings = join_lookup(readings, reported, site, "left_semi", spread_by="c_id")
         return normalise.site_performance(readings, ["s_state", "standard_version"])
 
     @computed_once

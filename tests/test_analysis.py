@@ -8,7 +8,7 @@ from pathlib import Path
 
 import pytest
 
-from heliotrip.errors import SettingsError
+from heliotrip.errors import InputError, SettingsError
 from heliotrip.jobs import analyse, fleet
 from heliotrip.labels import Droop, Reconnection, Response, Variant
 from heliotrip.plans.delivery import Delivery
@@ -132,6 +132,18 @@ def test_label_lists_apply_to_the_final_labels(small, dataset, runs, settings, e
     assert [c_id for _, c_id in rows_of(circuits)] == expected
 
 
+@pytest.mark.parametrize(
+    ("labels", "factor"),
+    [(LabelFilter(responses=(Response.CURTAIL,)), 0.8), (LabelFilter(compliance=(Droop.COMPLIANT,)), 1.6)],
+)
+def test_only_a_list_of_responses_takes_circuits_out_of_their_sites_output(spark, tmp_path, labels, factor):
+    circuits = [(1, 101, "pv_site", 1), (2, 101, "pv_site", 1), (6, 106, "pv_site", 1)]
+    inputs = Inputs(spark, write_inputs(tmp_path, {**small_fleet.tables(), "circuits": circuits}))
+    study = Study(Event(Delivery(inputs), Runs(inputs["event_runs"]), inputs, Settings(labels=labels)), Variant.RAW)
+    sites = rows_of(study.performance, "ts", "site_id", "site_performance_factor")
+    assert [row[1:] for row in sites if row[0] == 0] == [(101, factor)]
+
+
 def test_without_lookups_nothing_is_off_grid_and_droop_is_undefined(spark, dataset):
     study = Study(Event(dataset, Runs.single(spark, "SA", T0)), Variant.CLEAN)
     assert values_of(study.circuits("compliance_status"), "compliance_status") == [Droop.UNDEFINED] * 12
@@ -175,6 +187,11 @@ def test_fleet_loss_is_the_same_from_a_saved_summary(spark, small, dataset, runs
         assert_same_table(saved.read(fleet.LOSS_BY_STANDARD), direct.read(fleet.LOSS_BY_STANDARD))
 
 
+def test_a_variant_that_was_not_saved_is_an_error_rather_than_an_empty_sample(spark, export):
+    with pytest.raises(InputError, match="raw variant"):
+        fleet.read_circuit_summary(spark, export.root.path, Variant.RAW)
+
+
 def test_generation_by_class_from_saved_underlying_data_adds_up_to_the_fleet(spark, small, runs, export, tmp_path):
     (plain_csv,) = export.folders(analyse.UNDERLYING_DATA)
     underlying = fleet.read_underlying_data(spark, plain_csv)

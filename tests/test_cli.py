@@ -5,13 +5,16 @@ from __future__ import annotations
 import csv
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from heliotrip.cli import main
+from heliotrip.jobs.build import build_store
+from heliotrip.plans.store import Store
 from heliotrip.sources.schemas import INPUTS, ORDER
 from heliotrip.sources.snapshots import Snapshot
 from tests import small_fleet
-from tests.rows import rows_of, time_text
+from tests.rows import input_rows, rows_of, time_text
 from tests.sql_check import assert_same_table
 
 
@@ -61,6 +64,17 @@ def test_load_shedding_for_a_region_and_a_local_time(spark, delivered, tmp_path)
     assert rows_of(statuses.where("ufls_status = 'UFLS Dropout'"), "c_id") == [(8,)]
 
 
+def test_a_stream_keeps_a_built_store_up_to_date(spark, small, tmp_path):
+    store, landing = tmp_path / "store", tmp_path / "landing"
+    build_store(small, store, repair=True)
+    landing.mkdir()
+    for order, second in enumerate((3615, 3610), 1000):
+        pq.write_table(input_rows("readings", [(second, 1, None, 1.0)], order), landing / f"{order}.parquet")
+    run("stream", "readings", "--table", f"readings={landing}", "--output", store, "--files-per-batch", 1)
+    repaired = Store.open(spark, store).readings().where("d != d_key")
+    assert rows_of(repaired, "ts", "d") == [(3605, 5), (3610, 5), (3615, 5)]
+
+
 def test_splitting_by_state(spark, delivered, tmp_path):
     sites = tmp_path / "sites.csv"
     sites.write_text(",".join(list(INPUTS["sites"])[1:]) + "\n101,1,SA\n101,1,N/A\n102,1,SA\n")
