@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-import argparse
 import logging
-from argparse import Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
+from typing import Any
 
-from heliotrip.errors import HeliotripError
+from heliotrip.errors import HeliotripError, SettingsError
 from heliotrip.jobs import analyse, build, clean, edit, fleet, late_files, learn, registry, split
 from heliotrip.labels import REGIONS, Variant
 from heliotrip.operators.checks import MIN_SHARED_IDS
@@ -34,9 +34,52 @@ log = logging.getLogger(__name__)
 Job = Callable[[Inputs, Namespace], Snapshot]
 
 
+def _option(flag: str, **details: Any) -> ArgumentParser:
+    """One argument, as a parser that any number of commands can inherit from."""
+    holder = ArgumentParser(add_help=False)
+    holder.add_argument(flag, **details)
+    return holder
+
+
+def _pair(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise ArgumentTypeError(f"{text!r} is not of the form NAME=VALUE")
+    return name, value
+
+
+_PAIRS = {"type": _pair, "action": "append", "default": []}
+_EVERYWHERE = (
+    _option("--master", help="Spark master; leave out under spark-submit"),
+    _option("--inputs", metavar="FOLDER", help="folder of input tables, each NAME.parquet or NAME.csv"),
+    _option("--table", metavar="NAME=PATH", help="an input table that lies elsewhere", **_PAIRS),
+    _option("--header", metavar="NAME=COLUMN", help="another CSV header name; NAME= discards it", **_PAIRS),
+)
+_STORE = _option("--store", required=True, help="folder of the store")
+_ANY_STORE = _option("--store", help="folder of a store; without one, the inputs are used as delivered")
+_OUTPUT = _option("--output", required=True, help="folder for the results")
+_SETTINGS = _option("--settings", type=Path, help="JSON file of thresholds, filters and grouping")
+_VARIANT = _option("--variant", choices=Variant.ALL, default=Variant.CLEAN, help="metadata to use")
+_SAVED = _option("--saved", required=True, help="output folder of an earlier job, or CSV files from one")
+
+_parser = ArgumentParser("heliotrip", description="Analyse rooftop solar in grid disturbances.")
+_commands = _parser.add_subparsers(required=True, metavar="COMMAND")
+
+
+def _command(name: str, *options: ArgumentParser) -> Callable[[Job], Job]:
+    """Offer a job as a subcommand, with its docstring as the help."""
+
+    def offer(job: Job) -> Job:
+        parents = [*_EVERYWHERE, *options]
+        _commands.add_parser(name, help=job.__doc__, description=job.__doc__, parents=parents).set_defaults(job=job)
+        return job
+
+    return offer
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job and list where its tables are. The exit status is 1 if its input or settings are unfit."""
-    args = _parser().parse_args(argv)
+    args = _parser.parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("heliotrip").setLevel(logging.INFO)
     headers = {header: column or None for header, column in args.header}
@@ -51,6 +94,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+@_command(
+    "build",
+    _STORE,
+    _option("--period", type=int, metavar="SECONDS", help="time per folder of readings; by default by size"),
+    _option("--min-shared-ids", type=int, default=MIN_SHARED_IDS, help="ids that the inputs must share"),
+    _option("--repair", action="store_true", help="repair durations now, so that cleaning need not rewrite them"),
+)
 def _build(inputs: Inputs, args: Namespace) -> Snapshot:
     """Load a delivery into a new store."""
     store = build.build_store(
@@ -60,16 +110,28 @@ def _build(inputs: Inputs, args: Namespace) -> Snapshot:
     return store.snapshot
 
 
+@_command(
+    "clean",
+    _STORE,
+    _option("--daylight-date", type=date.fromisoformat, help="date of the sun times; by default the first"),
+)
 def _clean(inputs: Inputs, args: Namespace) -> Snapshot:
     """Repair a store's durations, capacities, connection types and polarities."""
     return clean.clean_store(inputs.spark, args.store, args.daylight_date).snapshot
 
 
+@_command("edit", _STORE)
 def _edit(inputs: Inputs, args: Namespace) -> Snapshot:
     """Merge analysts' edits into a store."""
     return edit.edit_store(args.store, inputs["analyst_edits"])
 
 
+@_command(
+    "ingest-files",
+    _OUTPUT,
+    _option("--files", metavar="FOLDER", help="folder of CSV files; by default the table reading_files"),
+    _option("--store", help="folder of a store to merge the readings into"),
+)
 def _ingest_files(inputs: Inputs, args: Namespace) -> Snapshot:
     """Turn delivered CSV files into typed readings, and merge those into the store if one is named."""
     if args.files:
@@ -82,11 +144,17 @@ def _ingest_files(inputs: Inputs, args: Namespace) -> Snapshot:
     return written
 
 
+@_command("split", _OUTPUT)
 def _split(inputs: Inputs, args: Namespace) -> Snapshot:
     """Split a delivery of readings into one folder per state."""
     return split.split_by_state(inputs, args.output)
 
 
+@_command(
+    "fill-registry",
+    _OUTPUT,
+    _option("--by", choices=("size", "manufacturer"), required=True, help="which registry"),
+)
 def _fill_registry(inputs: Inputs, args: Namespace) -> Snapshot:
     """Fill the gaps in a registry of installed capacity."""
     if args.by == "size":
@@ -94,29 +162,50 @@ def _fill_registry(inputs: Inputs, args: Namespace) -> Snapshot:
     return registry.write_monthly_registry(inputs["registry_by_manufacturer"], args.output)
 
 
+@_command("load", _ANY_STORE, _OUTPUT)
 def _load(inputs: Inputs, args: Namespace) -> Snapshot:
     """Write each run's readings under raw and cleaned metadata, and what is wrong with runs and sites."""
     return analyse.load_runs(_dataset(inputs, args), Runs(inputs["event_runs"])).save(args.output)
 
 
+@_command("analyse", _ANY_STORE, _OUTPUT, _SETTINGS)
 def _analyse(inputs: Inputs, args: Namespace) -> Snapshot:
     """Write each run's circuit summary, cohort tables and ideal response."""
     runs = Runs(inputs["event_runs"])
     return analyse.analyse_runs(_dataset(inputs, args), runs, args.output, inputs, _settings(args))
 
 
+@_command("export", _ANY_STORE, _OUTPUT, _SETTINGS)
 def _export(inputs: Inputs, args: Namespace) -> Snapshot:
     """Write each run's labelled readings, circuit summary and settings."""
     runs = Runs(inputs["event_runs"])
     return analyse.export_runs(_dataset(inputs, args), runs, args.output, inputs, _settings(args))
 
 
+@_command(
+    "load-shedding",
+    _ANY_STORE,
+    _OUTPUT,
+    _option("--region", choices=REGIONS, required=True),
+    _option("--t0", type=datetime.fromisoformat, required=True, help="such as 2021-11-17T12:41:55+10:00"),
+    _option("--pre-seconds", type=int, default=SheddingRules.pre_seconds, help="window before t0"),
+    _option("--post-seconds", type=int, default=SheddingRules.post_seconds, help="window after t0"),
+    _option("--stability", type=float, default=SheddingRules.stability, help="share to be covered before t0"),
+)
 def _load_shedding(inputs: Inputs, args: Namespace) -> Snapshot:
     """Find the meters of a region that fell silent at a given time."""
     rules = SheddingRules(args.pre_seconds, args.post_seconds, args.stability)
     return analyse.write_load_shedding_at(_dataset(inputs, args), args.region, args.t0, args.output, rules)
 
 
+@_command(
+    "fleet-loss",
+    _SAVED,
+    _OUTPUT,
+    _SETTINGS,
+    _VARIANT,
+    _option("--exclude", metavar="MANUFACTURER", help="leave one manufacturer out of sample and registry"),
+)
 def _fleet_loss(inputs: Inputs, args: Namespace) -> Snapshot:
     """Scale the disconnections in a saved circuit summary up to the kW that the fleet lost."""
     spark, runs, rules = inputs.spark, Runs(inputs["event_runs"]), _settings(args).fleet
@@ -128,6 +217,7 @@ def _fleet_loss(inputs: Inputs, args: Namespace) -> Snapshot:
     return fleet.estimate_fleet_loss(summary, capacities, runs, args.output, rules)
 
 
+@_command("generation", _SAVED, _OUTPUT, _VARIANT)
 def _generation(inputs: Inputs, args: Namespace) -> Snapshot:
     """Scale exported underlying data up to the region's generation by compliance class."""
     underlying = fleet.read_underlying_data(inputs.spark, args.saved, args.variant)
@@ -135,6 +225,7 @@ def _generation(inputs: Inputs, args: Namespace) -> Snapshot:
     return fleet.estimate_generation_by_class(underlying, inputs["registry_by_size"], runs, args.output)
 
 
+@_command("learn", _ANY_STORE, _OUTPUT, _SETTINGS, _VARIANT, _option("model", choices=("risk", "verdicts", "shapes")))
 def _learn(inputs: Inputs, args: Namespace) -> Snapshot:
     """Fit a model of disconnection risk, of analysts' verdicts or of response shapes."""
     study = _study(inputs, args)
@@ -147,6 +238,17 @@ def _learn(inputs: Inputs, args: Namespace) -> Snapshot:
             return learn.learn_shapes(study, args.output)
 
 
+@_command(
+    "stream",
+    _ANY_STORE,
+    _OUTPUT,
+    _SETTINGS,
+    _option("keep", choices=("readings", "state-power", "episodes", "sessions", "responses")),
+    _option("--variant", choices=Variant.ALL, default=Variant.RAW, help="metadata to use"),
+    _option("--period", type=int, default=Sink.period_seconds, metavar="SECONDS", help="time per folder"),
+    _option("--every", type=int, metavar="SECONDS", help="keep running; by default stop once caught up"),
+    _option("--files-per-batch", type=int, help="most files in one batch"),
+)
 def _stream(inputs: Inputs, args: Namespace) -> Snapshot:
     """Keep a table up to date as Parquet files land in the folder of readings or of grid frequency."""
     sink, dataset = Sink(args.output, args.period, args.every), _dataset(inputs, args)
@@ -166,13 +268,17 @@ def _stream(inputs: Inputs, args: Namespace) -> Snapshot:
     return Snapshot(inputs.spark, args.output)
 
 
+@_command("query", _OUTPUT, _option("name", choices=sorted(catalogue()), metavar="NAME", help="one of: %(choices)s"))
 def _query(inputs: Inputs, args: Namespace) -> Snapshot:
     """Write the result of a ready-made query over a folder of inputs as CSV."""
+    if args.table or args.header:
+        raise SettingsError("a query reads only the folder given as --inputs")
     with commit(inputs.spark, args.output) as draft:
         draft.write(args.name, catalogue()[args.name](inputs.spark, args.inputs), "csv")
     return Snapshot(inputs.spark, args.output)
 
 
+@_command("tables", _option("folder"))
 def _tables(inputs: Inputs, args: Namespace) -> Snapshot:
     """List where the current tables of a store or an output folder lie, and the folders no longer in use."""
     snapshot = Snapshot(inputs.spark, args.folder)
@@ -190,91 +296,3 @@ def _dataset(inputs: Inputs, args: Namespace) -> Dataset:
 
 def _settings(args: Namespace) -> Settings:
     return Settings.from_json(args.settings.read_text(encoding="utf-8")) if args.settings else Settings()
-
-
-def _pair(text: str) -> tuple[str, str]:
-    name, equals, value = text.partition("=")
-    if not equals:
-        raise argparse.ArgumentTypeError(f"{text!r} is not of the form NAME=VALUE")
-    return name, value
-
-
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("heliotrip", description="Analyse rooftop solar in grid disturbances.")
-    commands = parser.add_subparsers(required=True, metavar="JOB")
-
-    def shared(flag: str, **options: object) -> argparse.ArgumentParser:
-        group = argparse.ArgumentParser(add_help=False)
-        group.add_argument(flag, **options)
-        return group
-
-    repeated = {"type": _pair, "action": "append", "default": []}
-    everywhere = [
-        shared("--master", help="Spark master; leave out under spark-submit"),
-        shared("--inputs", metavar="FOLDER", help="folder of input tables, each NAME.parquet or NAME.csv"),
-        shared("--table", metavar="NAME=PATH", help="an input table that lies elsewhere", **repeated),
-        shared("--header", metavar="NAME=COLUMN", help="another CSV header name; NAME= discards it", **repeated),
-    ]
-    store = shared("--store", required=True, help="folder of the store")
-    any_store = shared("--store", help="folder of a store; without one, the inputs are used as delivered")
-    output = shared("--output", required=True, help="folder for the results")
-    settings = shared("--settings", type=Path, help="JSON file of thresholds, filters and grouping")
-    variant = shared("--variant", choices=Variant.ALL, default=Variant.CLEAN, help="metadata to use")
-    saved = shared("--saved", required=True, help="output folder of an earlier job, or CSV files from one")
-
-    def command(name: str, job: Job, *options: argparse.ArgumentParser) -> Callable[..., object]:
-        sub = commands.add_parser(name, help=job.__doc__, description=job.__doc__, parents=[*everywhere, *options])
-        sub.set_defaults(job=job)
-        return sub.add_argument
-
-    option = command("build", _build, store)
-    option("--period", type=int, metavar="SECONDS", help="time per folder of readings; by default by size")
-    option("--min-shared-ids", type=int, default=MIN_SHARED_IDS, help="ids that the inputs must share")
-    option("--repair", action="store_true", help="repair durations now, so that cleaning need not rewrite them")
-
-    option = command("clean", _clean, store)
-    option("--daylight-date", type=date.fromisoformat, help="date of the sun times; by default the first")
-
-    command("edit", _edit, store)
-
-    option = command("ingest-files", _ingest_files, output)
-    option("--files", metavar="FOLDER", help="folder of CSV files; by default the table reading_files")
-    option("--store", help="folder of a store to merge the readings into")
-
-    command("split", _split, output)
-
-    option = command("fill-registry", _fill_registry, output)
-    option("--by", choices=("size", "manufacturer"), required=True, help="which registry")
-
-    command("load", _load, any_store, output)
-    command("analyse", _analyse, any_store, output, settings)
-    command("export", _export, any_store, output, settings)
-
-    option = command("load-shedding", _load_shedding, any_store, output)
-    option("--region", choices=REGIONS, required=True)
-    option("--t0", type=datetime.fromisoformat, required=True, help="such as 2021-11-17T12:41:55+10:00")
-    option("--pre-seconds", type=int, default=SheddingRules.pre_seconds, help="window before t0")
-    option("--post-seconds", type=int, default=SheddingRules.post_seconds, help="window after t0")
-    option("--stability", type=float, default=SheddingRules.stability, help="share to be covered before t0")
-
-    option = command("fleet-loss", _fleet_loss, saved, output, settings, variant)
-    option("--exclude", metavar="MANUFACTURER", help="leave one manufacturer out of sample and registry")
-
-    command("generation", _generation, saved, output, variant)
-
-    option = command("learn", _learn, any_store, output, settings, variant)
-    option("model", choices=("risk", "verdicts", "shapes"))
-
-    option = command("stream", _stream, any_store, output, settings)
-    option("keep", choices=("readings", "state-power", "episodes", "sessions", "responses"))
-    option("--variant", choices=Variant.ALL, default=Variant.RAW, help="metadata to use")
-    option("--period", type=int, default=Sink.period_seconds, metavar="SECONDS", help="time per folder")
-    option("--every", type=int, metavar="SECONDS", help="keep running; by default stop once caught up")
-    option("--files-per-batch", type=int, help="most files in one batch")
-
-    option = command("query", _query, output)
-    option("name", choices=sorted(catalogue()), metavar="NAME", help="one of: %(choices)s")
-
-    option = command("tables", _tables)
-    option("folder")
-    return parser

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from functools import cache
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +25,6 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_own_folders[key]}/{label}-{uuid.uuid4().hex}"
 
 
-@cache
 def _single_machine_folder(context: SparkContext) -> str:
     if not context.master.startswith("local"):
         raise SettingsError("set spark.checkpoint.dir to a folder that every executor can reach")
