@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import wraps
 from threading import Lock
 from typing import Any, TypeVar
@@ -20,9 +21,12 @@ _OPTIONS = {
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
-_TIMESTAMP_TYPE = "spark.sql.parquet.outputTimestampType"
 _MAX_PARALLEL_ACTIONS = 8
 
+_options_lock = Lock()
+_holders: Counter[tuple[SparkSession, str]] = Counter()
+_values_before: dict[tuple[SparkSession, str], str] = {}
+
 
 def start_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
     """A session tuned for this library. Leave `master` out under spark-submit."""
@@ -31,20 +35,37 @@ def start_session(master: str | None = None, options: Mapping[str, str] | None =
 
 
 @contextmanager
-def prunable_timestamps(spark: SparkSession) -> Iterator[None]:
-    """Write Parquet timestamps as microseconds. Spark's default, INT96, defeats filter pushdown."""
-    before = spark.conf.get(_TIMESTAMP_TYPE)
-    spark.conf.set(_TIMESTAMP_TYPE, "TIMESTAMP_MICROS")
+def _option(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Hold a session option that writers cannot take directly. The last thread to leave restores it."""
+    key = (spark, name)
+    with _options_lock:
+        if not _holders[key]:
+            _values_before[key] = spark.conf.get(name)
+            spark.conf.set(name, value)
+        _holders[key] += 1
     try:
         yield
     finally:
-        spark.conf.set(_TIMESTAMP_TYPE, before)
+        with _options_lock:
+            _holders[key] -= 1
+            if not _holders[key]:
+                del _holders[key]
+                spark.conf.set(name, _values_before.pop(key))
+
+
+def prunable_timestamps(spark: SparkSession) -> AbstractContextManager[None]:
+    """Write Parquet timestamps as microseconds. Spark's default, INT96, defeats filter pushdown."""
+    return _option(spark, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+
+
+def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark free a write's shuffle files when the write ends, not at some later garbage collection."""
+    return _option(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
 
 
 def in_parallel(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions at once, so that small ones do not leave the cluster idle."""
-    # Setting the option out here stops one action from restoring it while another still writes.
-    with prunable_timestamps(spark), ThreadPoolExecutor(_MAX_PARALLEL_ACTIONS) as pool:
+    with ThreadPoolExecutor(_MAX_PARALLEL_ACTIONS) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in started]
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -21,6 +23,10 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The path with its file system's scheme, so that it means the same to every machine and library."""
+        return self._system.makeQualified(self._hadoop_path).toUri().toString()
+
     def exists(self) -> bool:
         """Whether anything is there."""
         return self._system.exists(self._hadoop_path)
@@ -60,12 +66,12 @@ class Location:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
+    def publish(self, name: str, content: bytes) -> None:
         """Add a file to the folder by renaming a finished draft, so that nobody sees a part of it."""
         draft, target = self / f".{uuid.uuid4().hex}", self / name
         stream = self._system.create(draft._hadoop_path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if target.exists() or not self._system.rename(draft._hadoop_path, target._hadoop_path):
@@ -77,3 +83,12 @@ class Location:
         self._system.mkdirs(folder._hadoop_path)
         self._system.deleteOnExit(folder._hadoop_path)
         return folder
+
+    @contextmanager
+    def working_folder(self, prefix: str) -> Iterator[Location]:
+        """Make a uniquely named folder in this one. Only that new folder goes when the block ends."""
+        folder = self.new_temporary_folder(prefix)
+        try:
+            yield folder
+        finally:
+            self._system.delete(folder._hadoop_path, True)

@@ -2,33 +2,28 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import partial
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from heliotrip.errors import SettingsError
-from heliotrip.session import prunable_timestamps
+from heliotrip.session import prunable_timestamps, short_lived_shuffles
 from heliotrip.sources.files import Location
 
+Materialise = Callable[[DataFrame, str], DataFrame]
+
 _own_folders: dict[tuple[str, str], str] = {}
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path under `spark.checkpoint.dir`, whose contents last until the application ends."""
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    key = (context.applicationId, shared or _single_machine_folder(context))
-    if key not in _own_folders:
-        _own_folders[key] = Location(spark, key[1]).new_temporary_folder("heliotrip").path
-    return f"{_own_folders[key]}/{label}-{uuid.uuid4().hex}"
-
-
-def _single_machine_folder(context: SparkContext) -> str:
-    if not context.master.startswith("local"):
-        raise SettingsError("set spark.checkpoint.dir to a folder that every executor can reach")
-    return tempfile.gettempdir()
+    return _unused_path(_own_folder(spark), label)
 
 
 def materialise(rows: DataFrame, label: str) -> DataFrame:
@@ -37,8 +32,37 @@ def materialise(rows: DataFrame, label: str) -> DataFrame:
     Unlike a cache, the table survives lost executors, lets each reader prune columns and push filters
     down, and gives the planner its true size.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, label)
+    return _write_table(_own_folder(rows.sparkSession), "snappy", rows, label)
+
+
+@contextmanager
+def workspace(spark: SparkSession, label: str) -> Iterator[Materialise]:
+    """Gives a `materialise` for bulky tables. They are packed tightly and last only until the block ends."""
+    with Location(spark, _own_folder(spark)).working_folder(label) as folder, short_lived_shuffles(spark):
+        yield partial(_write_table, folder.path, "zstd")
+
+
+def _write_table(folder: str, compression: str, rows: DataFrame, label: str) -> DataFrame:
+    spark, path = rows.sparkSession, _unused_path(folder, label)
     with prunable_timestamps(spark):
-        rows.write.parquet(path)
+        rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def _unused_path(folder: str, label: str) -> str:
+    return f"{folder}/{label}-{uuid.uuid4().hex}"
+
+
+def _own_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    key = (context.applicationId, shared or _single_machine_folder(context))
+    if key not in _own_folders:
+        _own_folders[key] = Location(spark, key[1]).new_temporary_folder("heliotrip").path
+    return _own_folders[key]
+
+
+def _single_machine_folder(context: SparkContext) -> str:
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise SettingsError("set spark.checkpoint.dir to a folder that every executor can reach")
+    return tempfile.gettempdir()

@@ -142,7 +142,7 @@ class Draft(Snapshot):
         number = self.number + 1
         manifest = json.dumps({"number": number, "notes": self.notes, "tables": self._tables})
         try:
-            (self.root / _MANIFESTS).publish_text(f"{number:08d}.json", manifest)
+            (self.root / _MANIFESTS).publish(f"{number:08d}.json", manifest.encode())
         except FileExistsError as error:
             raise StoreError(f"another job changed {self.root.path} first; run this one again") from error
         self.number = number
