@@ -22,18 +22,28 @@ Batches = Iterable[pa.RecordBatch]
 # Working arrays take some tens of bytes per byte of text.
 SLICE_BYTES = 1 << 20
 
+# Spark's own limit, 64 MB, is held several times over on both sides of each Python worker.
+_BATCH_BYTES_OPTION = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8 << 20
+
 _supplied_applications: set[str] = set()
 
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """`mapInArrow`, on executors that need not have this library installed."""
-    _supply_library(rows.sparkSession)
-    return rows.mapInArrow(work, schema)
+    _prepare(rows.sparkSession)
+
+    def run(batches: Batches) -> Batches:
+        yield from work(batches)
+        # A worker outlives its task, and would otherwise sit on the most memory that it ever used.
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(run, schema)
 
 
 def column_function(compute: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
     """A Spark function that applies `compute` to its arguments in slices, cut by the size of the first."""
-    _supply_library(SparkSession.active())
+    _prepare(SparkSession.active())
 
     def apply(*columns: pa.Array) -> pa.Array:
         parts = _slices(lengths_of(columns[0]), SLICE_BYTES)
@@ -67,7 +77,10 @@ def _slices(lengths: np.ndarray, limit: int) -> Iterator[slice]:
         row = end
 
 
-def _supply_library(spark: SparkSession) -> None:
+def _prepare(spark: SparkSession) -> None:
+    """Bound the session's Arrow batches, unless its owner has, and send the executors this library once."""
+    if spark.conf.get(_BATCH_BYTES_OPTION, None) is None:
+        spark.conf.set(_BATCH_BYTES_OPTION, _BATCH_BYTES)
     context = spark.sparkContext
     if context.applicationId in _supplied_applications:
         return
