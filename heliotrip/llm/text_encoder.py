@@ -4,44 +4,54 @@ from __future__ import annotations
 
 import json
 import os
+import string
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from heliotrip.llm.arrays import pack_bytes, unpack_bytes
+from heliotrip.llm.arrays import offsets_of, pack_bytes, pack_lists, unpack_bytes
 from heliotrip.llm.piece_cache import PieceCache
 
 # The bytes with which a white-space character can begin in UTF-8.
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
-_TEXTS_PER_CALL = 4096
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_IS_PUNCTUATION = np.isin(np.arange(256), list(string.punctuation.encode()))
+_PIECES_PER_TEXT = 256
+_TEXTS_PER_CALL = 32
 
 
 class TextEncoder:
-    """Gives the ids that the library gives, without adding special tokens, and reading their names as plain text."""
+    """Gives the ids that the library gives, without adding special tokens, and reading their names as plain text.
+
+    With a byte-level vocabulary no token spans the start of a space that a word follows, or the step from a letter
+    to punctuation. Texts are cut there, and the library sees each distinct piece only once.
+    """
 
     def __init__(self, definition: str) -> None:
         """Take the contents of a tokenizer's JSON file."""
-        self._definition = definition
-        self.n_ids = max(Tokenizer.from_str(definition).get_vocab().values()) + 1
-        self._splits_at_words = _splits_at_words(json.loads(definition))
+        vocabulary = Tokenizer.from_str(definition).get_vocab()
+        self.n_ids = max(vocabulary.values()) + 1
+        self._definition, self._splits_at_words = definition, _splits_at_words(json.loads(definition), vocabulary)
+        self._token_bytes = np.zeros(self.n_ids, np.int32)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text. Null has none, and bytes that are not UTF-8 are read as U+FFFD."""
-        data, offsets = unpack_bytes(texts)
+        data, offsets = unpack_bytes(_as_valid_utf8(texts))
         if not self._splits_at_words:
             return self._encode_each(pack_bytes(data, offsets))
-        # No token spans the start of a space that a word follows, so each distinct word is encoded only once.
-        starts = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        starts[spaces[~_MAY_BEGIN_SPACE[data[spaces + 1]]]] = starts[offsets] = True
+        starts = _word_starts(data)
+        marks = np.flatnonzero(_IS_PUNCTUATION[data[1:]])
+        starts[marks[_IS_LETTER[data[marks]]] + 1] = starts[offsets] = True
         cuts = np.flatnonzero(starts)
         return self._cache.encode(pack_bytes(data, cuts), np.searchsorted(cuts, offsets))
 
     @cached_property
     def _cache(self) -> PieceCache:
-        return PieceCache(self._encode_each)
+        return PieceCache(self._encode_pieces)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -53,22 +63,45 @@ class TextEncoder:
         tokenizer.no_padding()
         return tokenizer
 
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        """Words are encoded in runs, as each text costs the library more than a word does, and parted by length."""
+        data, offsets = unpack_bytes(pieces)
+        opens = ~_word_starts(data)[offsets]
+        opens[::_PIECES_PER_TEXT] = True
+        ids = self._encode_each(pack_bytes(data, offsets[opens])).values.to_numpy()
+        return pack_lists(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
+
     def _encode_each(self, texts: pa.Array) -> pa.Array:
         lists = [pa.array([], pa.list_(pa.int32()))]
         for start in range(0, len(texts), _TEXTS_PER_CALL):
-            strings = [text.decode(errors="replace") for text in texts.slice(start, _TEXTS_PER_CALL).to_numpy(False)]
+            strings = texts.slice(start, _TEXTS_PER_CALL).cast(pa.string()).to_pylist()
             encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
             lists.append(pa.array([encoding.ids for encoding in encodings], lists[0].type))
         return pa.concat_arrays(lists)
 
 
-def _splits_at_words(definition: dict) -> bool:
-    """Whether the byte-level pattern alone decides where a text is split."""
+def _as_valid_utf8(texts: pa.Array) -> pa.Array:
+    raw = texts.cast(pa.binary()).fill_null(b"").to_pylist()
+    return pa.array([text.decode(errors="replace") for text in raw], pa.string())
+
+
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """For each position and the end, whether it has a space that is followed by something else than white space."""
+    starts = np.zeros(len(data) + 1, bool)
+    spaces = np.flatnonzero(data[:-1] == ord(" "))
+    starts[spaces[~_MAY_BEGIN_SPACE[data[spaces + 1]]]] = True
+    return starts
+
+
+def _splits_at_words(definition: dict, vocabulary: dict[str, int]) -> bool:
+    """Whether the byte-level pattern alone decides where a text is split, and tokens spell out all its bytes."""
     splitter = definition.get("pre_tokenizer") or {}
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and definition.get("normalizer") is None
+        and set(ByteLevel.alphabet()) <= vocabulary.keys()
+        and not any(map(definition["model"].get, ("continuing_subword_prefix", "end_of_word_suffix", "dropout")))
         and all(token["special"] for token in definition.get("added_tokens", []))
     )
