@@ -14,7 +14,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial
 from itertools import accumulate, pairwise
 
 import numpy as np
@@ -120,18 +120,15 @@ class BytePairCodec:
 
 
 class _Encoder:
-    """The broadcast vocabulary. Each Python worker adds a cache, which lasts from task to task."""
+    """The broadcast vocabulary. Each Python worker fills its own cache, which lasts from task to task."""
 
     def __init__(self, ranks: Ranks) -> None:
         self.ranks = ranks
-
-    @cached_property
-    def _cache(self) -> PieceCache:
-        return PieceCache(self.ranks.encode_pieces)
+        self._cache = PieceCache()
 
     def encode(self, pieces_of_texts: Iterable[list[str]]) -> pa.Array:
         texts = pa.concat_arrays([pa.array([pieces], pa.list_(pa.binary())) for pieces in pieces_of_texts])
-        return self._cache.encode(texts.values, texts.offsets.to_numpy())
+        return self._cache.encode(texts.values, texts.offsets.to_numpy(), self.ranks.encode_pieces)
 
 
 def _strings(texts: pa.Array) -> Iterable[str]:

@@ -16,16 +16,16 @@ LOOKUP_BYTES = 4 << 20
 
 
 class PieceCache:
-    """Wraps a function from a binary array of pieces to their lists of ids.
+    """The ids of pieces that were seen before.
 
     The pieces of the latest lookup go to the front of the table, and those longest unused fall off its end.
     """
 
-    def __init__(self, encode: Callable[[pa.Array], pa.Array], max_bytes: int = CACHE_BYTES) -> None:
-        self._encode, self._max_bytes = encode, max_bytes
+    def __init__(self, max_bytes: int = CACHE_BYTES) -> None:
+        self._max_bytes = max_bytes
         self._pieces, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
 
-    def encode(self, pieces: pa.Array, offsets: np.ndarray) -> pa.Array:
+    def encode(self, pieces: pa.Array, offsets: np.ndarray, encode_new: Callable[[pa.Array], pa.Array]) -> pa.Array:
         """The ids of each text, given all pieces in order and the offset of each text's first."""
         coded = pc.dictionary_encode(pieces)
         distinct = coded.dictionary
@@ -34,7 +34,7 @@ class PieceCache:
         entry[found[found >= 0]] = np.flatnonzero(found >= 0)
         new = np.flatnonzero(entry < 0)
         entry[new] = len(self._ids) + np.arange(len(new))
-        ids = pa.concat_arrays([self._ids, self._encode(distinct.take(new))]).take(entry)
+        ids = pa.concat_arrays([self._ids, encode_new(distinct.take(new))]).take(entry)
         self._remember(distinct, ids, np.flatnonzero(found < 0))
 
         per_piece = ids.take(coded.indices)

@@ -37,6 +37,7 @@ class TextEncoder:
         self._definition, self._splits_at_words = definition, _splits_at_words(json.loads(definition), vocabulary)
         self._token_bytes = np.zeros(self.n_ids, np.int32)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._cache = PieceCache()
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text. Null has none, and bytes that are not UTF-8 are read as U+FFFD."""
@@ -47,11 +48,7 @@ class TextEncoder:
         marks = np.flatnonzero(_IS_PUNCTUATION[data[1:]])
         starts[marks[_IS_LETTER[data[marks]]] + 1] = starts[offsets] = True
         cuts = np.flatnonzero(starts)
-        return self._cache.encode(pack_bytes(data, cuts), np.searchsorted(cuts, offsets))
-
-    @cached_property
-    def _cache(self) -> PieceCache:
-        return PieceCache(self._encode_pieces)
+        return self._cache.encode(pack_bytes(data, cuts), np.searchsorted(cuts, offsets), self._encode_pieces)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:

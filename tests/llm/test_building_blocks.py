@@ -57,9 +57,10 @@ def test_the_piece_cache_encodes_a_piece_once_and_forgets_the_oldest():
         asked.extend(pieces.to_pylist())
         return pa.array(map(list, pieces.to_pylist()), pa.list_(pa.int32()))
 
-    cache = PieceCache(as_bytes, max_bytes=30)
+    cache = PieceCache(max_bytes=30)
     for pieces in ([b"a", b"b", b"a"], [b"c", b"b"], [b"a", b"b"]):
-        assert cache.encode(pa.array(pieces), np.array([0, 0, len(pieces)])).to_pylist() == [[], list(b"".join(pieces))]
+        ids = cache.encode(pa.array(pieces), np.array([0, 0, len(pieces)]), as_bytes)
+        assert ids.to_pylist() == [[], list(b"".join(pieces))]
     assert asked == [b"a", b"b", b"c", b"a"]
 
 
