@@ -16,6 +16,9 @@ HOUR = 3600
 DAY = 86400
 LOCAL_OFFSET_HOURS = 10
 
+# Spark counts microseconds in 64 bits.
+_LAST_SECOND = 2**63 // 10**6
+
 
 class Span(NamedTuple):
     """A stretch of time in epoch seconds, both ends included."""
@@ -27,6 +30,19 @@ class Span(NamedTuple):
         """Whether the two share a second."""
         return self.start <= other.end and other.start <= self.end
 
+    def widened(self, before: int, after: int) -> Span:
+        """The span with so many seconds more at each end."""
+        return Span(self.start - before, self.end + after)
+
+    def whole_periods(self, length: int) -> Span:
+        """The span of the periods (start, start + length] that this one meets."""
+        return Span((self.start - 1) // length * length + 1, -(-self.end // length) * length)
+
+
+def since(second: int) -> Span:
+    """All time from a second on."""
+    return Span(second, _LAST_SECOND)
+
 
 def utc_date(ts: Column | str) -> Column:
     """The date of an instant in UTC."""
@@ -54,6 +70,11 @@ def clock_text(clock: Column) -> Column:
     return F.when(clock.isNotNull(), F.format_string("%02d:%02d:%02d", *parts))
 
 
+def utc_text(ts: Column | str) -> Column:
+    """An instant as yyyy-MM-dd HH:mm:ss in UTC, the form in which readings are delivered."""
+    return F.concat(utc_date(ts).cast("string"), F.lit(" "), clock_text(F.pmod(F.unix_seconds(ts), F.lit(DAY))))
+
+
 def period_number(second: Column, length: int) -> Column:
     """Number of the period (start, start + length] that holds an epoch second.
 

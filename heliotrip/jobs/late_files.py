@@ -37,7 +37,7 @@ def ingest_files(delivery: ReadingFiles, output: str) -> Snapshot:
 
 
 def merge_files(path: str, typed_readings: DataFrame) -> Snapshot:
-    """Upsert typed readings into a store, rewriting only the periods that they touch.
+    """Upsert typed readings into a store, writing only the rows that change.
 
     Of several versions of a reading, the last line of the last file wins, and it replaces a stored one
     whole. In a cleaned store, durations are repaired again. Merging the same files twice changes nothing.

@@ -11,6 +11,8 @@ from heliotrip.functions.equipment import TRANSITION_FROM, date_literal
 from heliotrip.functions.nulls import finite, is_among
 from heliotrip.functions.parsing import parse_date
 from heliotrip.labels import REGIONS, Size
+from heliotrip.operators.keyed import join_lookup
+from heliotrip.operators.metadata import site_totals
 from heliotrip.settings import ResponseRules
 
 MIN_SHARED_IDS = 10
@@ -45,20 +47,43 @@ def _overlap(id_name: str, left: DataFrame, right: DataFrame) -> DataFrame:
     )
 
 
-def check_sites(inverters: DataFrame, states: Collection[str] = SITE_STATES) -> DataFrame:
-    """One row per site and assumption that it breaks, with the number of offending rows or values."""
-
+def _site_rules(states: Collection[str]) -> dict[str, Column]:
     def conflicting(column: str) -> Column:
         values = F.count_distinct(column) + F.bool_or(F.isnull(column)).cast("int")
-        return F.when(values > 1, values)
+        return F.when(values > 1, values).otherwise(0)
 
-    rules = {
+    return {
         "unknown state": F.count_if(~is_among("s_state", states)),
         "missing ac": F.count_if(finite("ac").isNull()),
         "several states": conflicting("s_state"),
         "several postcodes": conflicting("s_postcode"),
     }
-    return _violations(inverters.where("site_id IS NOT NULL"), ["site_id"], rules).where("violations > 0")
+
+
+def check_sites(inverters: DataFrame, states: Collection[str] = SITE_STATES) -> DataFrame:
+    """One row per site and assumption that it breaks, with the number of offending rows or values."""
+    return _violations(inverters.where("site_id IS NOT NULL"), ["site_id"], _site_rules(states)).where("violations > 0")
+
+
+def screen_sites(inverters: DataFrame, runs: DataFrame, sample: DataFrame) -> DataFrame:
+    """Per run, the sites in its region whose place is in doubt, and the circuits and readings that they supply.
+
+    `sample` has the `count` of readings of each run, site and circuit. `outside_region` marks a site that one of its
+    rows puts in the run's region, while it is labelled with another state.
+    """
+    rules = {rule.replace(" ", "_"): count for rule, count in _site_rules(SITE_STATES).items() if rule != "missing ac"}
+    flags = inverters.groupBy("site_id").agg(*((count > 0).alias(rule) for rule, count in rules.items()))
+    labels = site_totals(inverters).select("site_id", "s_state", "s_postcode")
+    regions = inverters.select("site_id", F.col("s_state").alias("region")).distinct()
+    doubtful = flags.where(" OR ".join(rules)).join(labels, "site_id", "left").join(regions, "site_id")
+    supplied = sample.groupBy("run_id", "site_id").agg(F.count("*").alias("circuits"), F.sum("count").alias("readings"))
+    outside = F.coalesce(F.col("s_state") != F.col("region"), F.lit(False)).alias("outside_region")
+    return (
+        join_lookup(doubtful, runs.select("run_id", "region"), "region", spread_by="site_id")
+        .join(supplied, ["run_id", "site_id"], "left")
+        .select("run_id", "site_id", *rules, "s_state", "s_postcode", outside, "circuits", "readings")
+        .fillna({"circuits": 0, "readings": 0})
+    )
 
 
 def _registry_faults() -> dict[str, Column]:
@@ -102,8 +127,13 @@ def _violations(rows: DataFrame, key: list[str], rules: Mapping[str, Column]) ->
     return counts.unpivot(key, list(rules), "rule", "violations")
 
 
-def check_runs(runs: DataFrame, readings: DataFrame, rules: ResponseRules = ResponseRules()) -> DataFrame:
-    """For each run, whether its range holds t0 and the response window, and a reading falls on t0."""
+def check_runs(
+    runs: DataFrame, readings: DataFrame, rules: ResponseRules = ResponseRules(), carried: Collection[str] = ()
+) -> DataFrame:
+    """For each run, whether its range holds t0 and the response window, and a reading falls on t0.
+
+    The `carried` columns of the runs are kept.
+    """
     counts = readings.groupBy("run_id").agg(
         F.count("*").alias("readings"), F.count_if(F.col("ts") == F.col("t0")).alias("readings_at_t0")
     )
@@ -114,6 +144,7 @@ def check_runs(runs: DataFrame, readings: DataFrame, rules: ResponseRules = Resp
         .fillna({"readings": 0, "readings_at_t0": 0})
         .select(
             "run_id",
+            *carried,
             "readings",
             "readings_at_t0",
             ordered.alias("start_before_end"),

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from heliotrip.functions.nulls import changed, choose, is_among
 from heliotrip.functions.times import local_clock
-from heliotrip.operators.keyed import join_lookup
+from heliotrip.operators.keyed import HotKeys, join_lookup
 from heliotrip.operators.metadata import MANUAL_LABELS
-from heliotrip.operators.readings import interval_power
+from heliotrip.operators.readings import range_measures, with_power
 
 # Solar connection types whose label and polarity are checked, and the labels that cleaning assigns.
 _CHECKED_TYPES = ("pv_site_net", "pv_site", "pv_inverter_net")
@@ -38,19 +38,18 @@ CIRCUIT_REPORT_COLUMNS = (
 CLEANED_CIRCUIT_COLUMNS = (*CIRCUIT_REPORT_COLUMNS, *MANUAL_LABELS)
 
 
-def energy_profiles(readings: DataFrame, circuits: DataFrame) -> DataFrame:
-    """Add to each circuit its kWh by day and by night, the day's share of both, and its power range.
+def circuit_totals(readings: DataFrame, circuits: DataFrame, busy: HotKeys | None = None) -> DataFrame:
+    """In one pass, the energy profile and the `power_ranges` of every circuit that has a reading, known or not.
 
-    `circuits` carry their `dawn` and `dusk`; without those, both energies are 0. Circuits that have no
-    reading with a power are left out.
+    `circuits` carry their `dawn` and `dusk`; without those, both energies are 0.
     """
-    clock = local_clock(F.unix_seconds("ts"))
+    clock, has_power = local_clock(F.unix_seconds("ts")), F.isnotnull("power_kw")
     by_day = (clock > F.col("dawn")) & (clock < F.col("dusk"))
-    day_joules = F.sum(F.when(by_day, F.abs("e")).otherwise(0.0))
-    night_joules = F.sum(F.when(~by_day, F.abs("e")).otherwise(0.0))
-    profiles = (
-        interval_power(readings, circuits.select("c_id", "polarity", "dawn", "dusk"))
-        .where("power_kw IS NOT NULL")
+    day_joules = F.sum(F.when(has_power & by_day, F.abs("e")).otherwise(0.0))
+    night_joules = F.sum(F.when(has_power & ~by_day, F.abs("e")).otherwise(0.0))
+    sunlit = circuits.select("c_id", "polarity", "dawn", "dusk")
+    return (
+        with_power(join_lookup(readings, sunlit, "c_id", "left", spread_by="ts", hot=busy))
         .groupBy("c_id")
         .agg(
             (day_joules / _JOULES_PER_KWH).alias("energy_day"),
@@ -58,9 +57,17 @@ def energy_profiles(readings: DataFrame, circuits: DataFrame) -> DataFrame:
             F.bround(F.try_divide(day_joules, day_joules + night_joules), 2).alias("frac_day"),
             F.min("power_kw").alias("min_power"),
             F.max("power_kw").alias("max_power"),
+            *(measure.alias(name) for name, measure in range_measures().items()),
         )
     )
-    return profiles.join(circuits, "c_id")
+
+
+def energy_profiles(totals: DataFrame, circuits: DataFrame) -> DataFrame:
+    """Add to each circuit, from `circuit_totals`, its kWh by day and by night, the day's share, and its power range.
+
+    Circuits that have no reading with a power are left out.
+    """
+    return totals.where("min_power IS NOT NULL").drop(*range_measures()).join(circuits, "c_id")
 
 
 def relabel_loads(profiles: DataFrame) -> DataFrame:

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from heliotrip.session import computed_once
 from heliotrip.sources.schemas import ORDER
 from heliotrip.sources.scratch import materialise
 
@@ -14,8 +16,36 @@ from heliotrip.sources.scratch import materialise
 ROWS_PER_SLICE = "spark.heliotrip.join.rowsPerSlice"
 _DEFAULT_ROWS_PER_SLICE = 2_000_000
 
-# Only the largest keys are split. Any other holds under 1/10,000 of the rows and is joined unsplit.
-_MAX_HOT_KEYS = 10_000
+# The keys that are broadcast with their own number of slices. Any other gets as many as the last of these.
+LISTED_KEYS = 10_000
+
+
+class Slicing(NamedTuple):
+    """The number of slices of each of the largest keys, and that of every other key."""
+
+    listed: DataFrame | None
+    others: int
+
+
+class HotKeys:
+    """How finely a shuffled join must cut each key, so that no slice is too large for one task.
+
+    The keys are counted when a join first needs them, and once however many joins do. `rows` need only have at least
+    as many rows per key as the joined ones, so a raw scan can stand in for a plan that is costly to compute.
+    """
+
+    def __init__(self, rows: DataFrame, key: Sequence[str]) -> None:
+        self._rows, self._key = rows, key
+
+    @computed_once
+    def slicing(self) -> Slicing:
+        """The slices of every key, null keys included."""
+        per_slice = int(self._rows.sparkSession.conf.get(ROWS_PER_SLICE, str(_DEFAULT_ROWS_PER_SLICE)))
+        largest = self._rows.groupBy(*self._key).count().where(F.col("count") > per_slice).orderBy(F.desc("count"))
+        columns = (F.struct(*self._key).alias("_hot_key"), F.ceil(F.col("count") / per_slice).alias("_slice"))
+        listed = materialise(largest.limit(LISTED_KEYS).select(*columns), "hot-keys")
+        count, fewest = listed.agg(F.count("*"), F.min("_slice")).first()
+        return Slicing(listed if count else None, fewest if count == LISTED_KEYS else 1)
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: str = ORDER) -> DataFrame:
@@ -32,24 +62,31 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: str = ORDER) -> D
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner", *, spread_by: str
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: str,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Inner, left, semi or anti join of `rows` to a `lookup` that has few rows per key.
 
     A lookup within the session's broadcast threshold is broadcast. Otherwise the join is shuffled, and
     each hot key is first cut into slices by `spread_by`, a column of `rows` that varies within a key.
+    Without `hot`, finding those keys takes a pass over `rows`.
     """
     key = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, how)
 
-    hot = _hot_keys(rows, key)
-    if hot.isEmpty():
+    listed, others = (hot or HotKeys(rows, key)).slicing
+    if listed is None:
         return rows.join(lookup, key, how)
 
     def with_slices(side: DataFrame) -> DataFrame:
-        counted = side.join(F.broadcast(hot), F.struct(*key) == F.col("_hot_key"), "left")
-        return counted.drop("_hot_key").fillna({"_slice": 1})
+        counted = side.join(F.broadcast(listed), F.struct(*key) == F.col("_hot_key"), "left")
+        return counted.drop("_hot_key").fillna({"_slice": others})
 
     sliced = with_slices(rows).withColumn("_slice", F.pmod(F.xxhash64(spread_by), "_slice"))
     copied = with_slices(lookup).withColumn("_slice", F.explode(F.sequence(F.lit(0), F.col("_slice") - 1)))
@@ -60,12 +97,3 @@ def fits_broadcast(table: DataFrame) -> bool:
     """Whether the planner's size for a table is within `spark.sql.autoBroadcastJoinThreshold`."""
     size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
-def _hot_keys(rows: DataFrame, key: list[str]) -> DataFrame:
-    """Keys that are too large for one task, null keys included, with the slices that each needs."""
-    per_slice = int(rows.sparkSession.conf.get(ROWS_PER_SLICE, str(_DEFAULT_ROWS_PER_SLICE)))
-    largest = rows.groupBy(*key).count().where(F.col("count") > per_slice).orderBy(F.desc("count"))
-    slices = F.ceil(F.col("count") / per_slice)
-    hot = largest.limit(_MAX_HOT_KEYS).select(F.struct(*key).alias("_hot_key"), slices.alias("_slice"))
-    return materialise(hot, "hot-keys")

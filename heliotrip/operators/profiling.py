@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heliotrip.functions.times import utc_date
-from heliotrip.operators.keyed import join_lookup
+from heliotrip.operators.keyed import HotKeys, join_lookup
 
-# 2**14 registers give distinct counts a standard error of about 0.8%.
-_SKETCH_BITS = 14
+# The most that the standard error of a distinct count may be.
+_COUNT_ERROR = 0.0125
 
 # A quantile's rank is off by at most 1/2000 of its group.
 _QUANTILE_ACCURACY = 2000
@@ -27,13 +27,15 @@ _SITE_FILTERS = {
 }
 
 
-def filter_choices(circuits: DataFrame, inverters: DataFrame) -> DataFrame:
-    """Every value that a cohort `filter` can name, with the number of metadata rows that have it."""
-    texts = (F.col(column).cast("string").alias(name) for name, column in _SITE_FILTERS.items())
-    of_sites = inverters.select(*texts).unpivot([], list(_SITE_FILTERS), "filter", "value")
-    of_circuits = circuits.select(F.lit("circuits"), F.col("c_id").cast("string"))
-    values = of_sites.union(of_circuits).where("value IS NOT NULL")
-    return values.groupBy("filter", "value").agg(F.count("*").alias("row_count"))
+def filter_choices(eligible_circuits: DataFrame) -> DataFrame:
+    """Every value by which a cohort `filter` selects something in each `variant`, and how many circuits.
+
+    The circuits carry their site's names as the filter sees them: rolled up, such as 'SMA SMA', or cleaned.
+    """
+    filters = {**_SITE_FILTERS, "circuits": "c_id"}
+    texts = (F.col(column).cast("string").alias(name) for name, column in filters.items())
+    values = eligible_circuits.select("variant", *texts).unpivot("variant", list(filters), "filter", "value")
+    return values.where("value IS NOT NULL").groupBy(*values.columns).agg(F.count("*").alias("circuits"))
 
 
 def dataset_profile(readings: DataFrame, circuits: DataFrame, inverters: DataFrame) -> DataFrame:
@@ -48,35 +50,30 @@ def dataset_profile(readings: DataFrame, circuits: DataFrame, inverters: DataFra
             F.min_by("ts", F.struct(-F.col("count"), "ts")).alias("commonest_ts"),
         )
     )
-    variety = filter_choices(circuits, inverters).agg(
-        *(F.count_if(F.col("filter") == name).alias(name) for name in (*_SITE_FILTERS, "circuits"))
-    )
-    halves = extent.unionByName(variety, allowMissingColumns=True)
-    return halves.agg(*(F.max(name).alias(name) for name in halves.columns))
+    of_sites = inverters.agg(*(F.count_distinct(column).alias(name) for name, column in _SITE_FILTERS.items()))
+    of_circuits = circuits.agg(F.count_distinct("c_id").alias("circuits"))
+    parts = extent.unionByName(of_sites, allowMissingColumns=True).unionByName(of_circuits, allowMissingColumns=True)
+    return parts.agg(*(F.max(name).alias(name) for name in parts.columns))
 
 
 def reporting_circuits(readings: DataFrame) -> DataFrame:
     """Exact readings and estimated distinct circuits per UTC day, per month and overall.
 
-    The readings are sketched once, by day. Months and the total are unions of those sketches.
+    The sketch keeps only maxima, so an estimate depends on the set of circuits and not on their order or repeats.
     """
-    days = (
-        readings.where("ts IS NOT NULL AND c_id IS NOT NULL")
-        .groupBy(utc_date("ts").alias("date"))
-        .agg(F.count("*").alias("readings"), F.hll_sketch_agg("c_id", _SKETCH_BITS).alias("sketch"))
-    )
+    days = readings.where("ts IS NOT NULL AND c_id IS NOT NULL").groupBy(utc_date("ts").alias("date"), "c_id").count()
     day = F.col("date").cast("string")
     period = F.explode(F.array(day, F.substring_index(day, "-", 2), F.lit(_WHOLE_TABLE)))
     total_of_nothing = readings.sparkSession.range(1, numPartitions=1).select(
         F.lit(_WHOLE_TABLE).alias("period"), F.lit(0).alias("readings")
     )
     return (
-        days.select(period.alias("period"), "readings", "sketch")
+        days.select(period.alias("period"), F.col("count").alias("readings"), "c_id")
         .unionByName(total_of_nothing, allowMissingColumns=True)
         .groupBy("period")
         .agg(
             F.sum("readings").alias("readings"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("circuits"),
+            F.approx_count_distinct("c_id", _COUNT_ERROR).alias("circuits"),
         )
     )
 
@@ -91,9 +88,9 @@ def quantile_bands(
     )
 
 
-def voltage_quantiles(readings: DataFrame, described_circuits: DataFrame) -> DataFrame:
+def voltage_quantiles(readings: DataFrame, described_circuits: DataFrame, busy: HotKeys | None = None) -> DataFrame:
     """Low, median and high supply voltage per postcode. A voltage of 0 is a meter fault and is left out."""
     postcodes = described_circuits.where("s_postcode IS NOT NULL").select("c_id", "s_postcode")
-    located = join_lookup(readings.where("v > 0"), postcodes, "c_id", spread_by="ts")
+    located = join_lookup(readings.where("v > 0"), postcodes, "c_id", spread_by="ts", hot=busy)
     bands = {"v_p05": 0.05, "v_p50": 0.5, "v_p95": 0.95}
     return quantile_bands(located, ["s_postcode"], "v", bands, count_as="readings")

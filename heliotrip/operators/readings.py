@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heliotrip.functions.equipment import power_kw
 from heliotrip.functions.nulls import finite
-from heliotrip.functions.times import DAY, period_number, periods_reached
-from heliotrip.operators.keyed import join_lookup, latest_per_key
+from heliotrip.functions.times import DAY, Span, covering_spans, during, period_number, periods_reached
+from heliotrip.operators.keyed import HotKeys, join_lookup, latest_per_key
 from heliotrip.sources.schemas import ORDER
 
 # A meter may report several durations at one instant, so the delivered duration is part of the key.
@@ -19,6 +22,7 @@ READING_COLUMNS = (*READING_KEY, "d", *MEASURES)
 # Meters state the slow sample durations reliably, but often garble the fast one.
 RELIABLE_DURATIONS = (30, 60)
 FAST_DURATION = 5
+SAMPLE_DURATIONS = (FAST_DURATION, *RELIABLE_DURATIONS)
 
 
 def key_readings(delivered: DataFrame) -> DataFrame:
@@ -67,11 +71,27 @@ def with_day(readings: DataFrame) -> DataFrame:
     return readings.withColumn("day", period_number(F.unix_seconds("ts"), DAY))
 
 
-def readings_of_circuits(readings: DataFrame, circuit_ids: DataFrame) -> DataFrame:
+def readings_within(readings: DataFrame, spans: Sequence[Span]) -> DataFrame:
+    """Exactly the readings within the spans.
+
+    A filter that a scan can prune by holds only a few ranges. Where it has to cover the gaps between more, an
+    equi-join on the day takes those gaps out again. The spans are settings, so they are few enough to broadcast.
+    """
+    nearby, exact = readings.where(during(spans)), covering_spans(spans, at_most=len(spans))
+    if exact == covering_spans(spans):
+        return nearby
+    listed = readings.sparkSession.createDataFrame(pa.table(list(zip(*exact)), names=["first", "last"]))
+    second, first, last = F.unix_seconds("ts"), F.col("first"), F.col("last")
+    days = listed.withColumn("span_day", F.explode(F.sequence(period_number(first, DAY), period_number(last, DAY))))
+    inside = (period_number(second, DAY) == F.col("span_day")) & second.between(first, last)
+    return nearby.join(F.broadcast(days), inside, "left_semi")
+
+
+def readings_of_circuits(readings: DataFrame, circuit_ids: DataFrame, busy: HotKeys | None = None) -> DataFrame:
     """The readings whose `c_id` is listed, each once however often it is listed."""
     spread_by = ORDER if ORDER in readings.columns else "ts"
     listed = circuit_ids.select("c_id").distinct()
-    return join_lookup(readings, listed, "c_id", "left_semi", spread_by=spread_by)
+    return join_lookup(readings, listed, "c_id", "left_semi", spread_by=spread_by, hot=busy)
 
 
 def with_power(readings: DataFrame) -> DataFrame:
@@ -80,18 +100,25 @@ def with_power(readings: DataFrame) -> DataFrame:
     return readings.withColumns({"e_polarity": joules, "power_kw": power_kw(joules, F.col("d"))})
 
 
-def interval_power(readings: DataFrame, circuits: DataFrame) -> DataFrame:
+def interval_power(readings: DataFrame, circuits: DataFrame, busy: HotKeys | None = None) -> DataFrame:
     """Repaired readings of known circuits, with the circuit's columns and their signed average power."""
-    return with_power(join_lookup(readings, circuits, "c_id", spread_by="ts"))
+    return with_power(join_lookup(readings, circuits, "c_id", spread_by="ts", hot=busy))
+
+
+def range_measures() -> dict[str, Column]:
+    """The aggregates of `power_ranges`, by name."""
+    wired_kw = power_kw(F.col("e"), F.col("d"))
+    return {
+        "lowest_kw": F.min(wired_kw),
+        "highest_kw": F.max(wired_kw),
+        "readings": F.count("*"),
+        "readings_repaired": F.count_if(F.col("d") != F.col("d_key")),
+    }
 
 
 def power_ranges(readings: DataFrame) -> DataFrame:
-    """Each circuit's lowest and highest power as wired, which gives its maximum under any polarity."""
-    return (
-        readings.select("c_id", power_kw(F.col("e"), F.col("d")).alias("wired_kw"))
-        .groupBy("c_id")
-        .agg(F.min("wired_kw").alias("lowest_kw"), F.max("wired_kw").alias("highest_kw"))
-    )
+    """Each circuit's extreme powers as wired, which give its maximum under any polarity, and its count of readings."""
+    return readings.groupBy("c_id").agg(*(measure.alias(name) for name, measure in range_measures().items()))
 
 
 def with_max_power(rows: DataFrame, ranges: DataFrame) -> DataFrame:
@@ -101,4 +128,5 @@ def with_max_power(rows: DataFrame, ranges: DataFrame) -> DataFrame:
     """
     polarity = F.col("polarity")
     highest = F.greatest(F.col("lowest_kw") * polarity, F.col("highest_kw") * polarity)
-    return rows.join(ranges, "c_id").withColumn("max_power", highest).drop("lowest_kw", "highest_kw")
+    extremes = ("lowest_kw", "highest_kw")
+    return rows.join(ranges.select("c_id", *extremes), "c_id").withColumn("max_power", highest).drop(*extremes)

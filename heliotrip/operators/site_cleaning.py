@@ -117,7 +117,9 @@ def _whole_multiple(capacity_kw: Column, least_share: float, needed_kw: Column)
     """1 for a capacity that fits the peak, else the multiple that reaches `needed_kw`; null if unknown."""
     peak = F.col("max_power_kw")
     too_small = (peak != 0) & (F.try_divide(capacity_kw, F.abs(peak)) < least_share)
-    return choose(too_small, F.ceil(F.try_divide(needed_kw, capacity_kw)), F.lit(1))
+    # Spark's own ceiling is a bigint, which a spike can overflow.
+    ratio = F.try_divide(needed_kw, capacity_kw)
+    return choose(too_small, F.rint(ratio) + (F.rint(ratio) < ratio).cast("double"), F.lit(1.0))
 
 
 def clean_sites(corrected_sites: DataFrame, peaks: DataFrame) -> DataFrame:

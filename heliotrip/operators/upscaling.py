@@ -58,10 +58,21 @@ def upscale_power(performance: DataFrame, capacities: DataFrame) -> DataFrame:
     )
 
 
-def upscaled_series(upscaled: DataFrame, series_by_standard: DataFrame) -> DataFrame:
-    """A cohort series by standard, with the fleet's power from `upscale_power` in place of the sample's."""
+def in_own_region(upscaled: DataFrame, runs: DataFrame) -> DataFrame:
+    """The rows of `upscale_power` that belong to their run's region.
+
+    A site whose rows name two states is selected by one and labelled with the other, and would bring in that other
+    state's whole fleet.
+    """
+    regions = runs.select("run_id", F.col("region").alias("s_state"))
+    return join_lookup(upscaled, regions, ["run_id", "s_state"], "left_semi", spread_by="ts")
+
+
+def upscaled_series(upscaled: DataFrame, series_by_standard: DataFrame, runs: DataFrame) -> DataFrame:
+    """A cohort series by standard, with the regional fleet's power from `upscale_power` in place of the sample's."""
     key = ["run_id", "ts", "standard_version"]
-    fleet = upscaled.groupBy(*key).agg(F.coalesce(F.sum("power_kw"), F.lit(0.0)).alias("power_kw"))
+    power = F.coalesce(F.sum("power_kw"), F.lit(0.0)).alias("power_kw")
+    fleet = in_own_region(upscaled, runs).groupBy(*key).agg(power)
     return series_by_standard.drop("power_kw").join(fleet, key).select(*series_by_standard.columns)
 
 

@@ -7,13 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heliotrip.functions.times import utc_date
-from heliotrip.operators.circuit_cleaning import clean_circuits, energy_profiles
+from heliotrip.operators.circuit_cleaning import circuit_totals, clean_circuits, energy_profiles
 from heliotrip.operators.daylight import circuit_daylight, circuit_postcodes
-from heliotrip.operators.readings import interval_power
+from heliotrip.operators.readings import interval_power, range_measures
 from heliotrip.operators.site_cleaning import clean_sites, rollup_corrected_sites, site_peak_power
 from heliotrip.plans.dataset import CleanedTables, Dataset
-from heliotrip.session import in_parallel
+from heliotrip.session import computed_once, in_parallel
 from heliotrip.sources.scratch import materialise
 
 
@@ -30,7 +29,8 @@ class Cleaning:
 
     def peaks(self) -> DataFrame:
         """The highest solar power of each site."""
-        return site_peak_power(interval_power(self.dataset.readings(), self.dataset.circuits))
+        dataset = self.dataset
+        return site_peak_power(interval_power(dataset.readings(), dataset.circuits, dataset.busy_circuits))
 
     def sites(self) -> DataFrame:
         """The cleaned sites."""
@@ -39,17 +39,25 @@ class Cleaning:
 
     def profiles(self) -> DataFrame:
         """Each circuit's energy by day and by night, and its power range."""
-        dataset = self.dataset
-        day = self.daylight_date or dataset.reading_times().select(utc_date(F.min("ts"))).first()[0]
-        located = circuit_postcodes(dataset.circuits, dataset.inverters)
-        sunlit = circuit_daylight(located, dataset.centres, F.lit(day).cast("date"))
-        return energy_profiles(dataset.readings(), materialise(sunlit, "circuit-daylight"))
+        return energy_profiles(self._totals, self._sunlit_circuits)
+
+    def power_ranges(self) -> DataFrame:
+        """Every circuit's extreme powers as wired and its count of readings, which come with the profiles."""
+        return self._totals.select("c_id", *range_measures())
 
     def tables(self) -> CleanedTables:
         """The cleaned sites and the cleaned circuits. Their two passes over the readings run side by side."""
-        sites, profiles = in_parallel(
-            self.dataset.spark,
-            lambda: materialise(self.sites(), "cleaned-sites"),
-            lambda: materialise(self.profiles(), "energy-profiles"),
-        )
+        sites, profiles = in_parallel(self.dataset.spark, lambda: materialise(self.sites(), "sites"), self.profiles)
         return CleanedTables(sites, clean_circuits(profiles, sites))
+
+    @computed_once
+    def _sunlit_circuits(self) -> DataFrame:
+        dataset = self.dataset
+        day = F.lit(self.daylight_date or dataset.first_date()).cast("date")
+        located = circuit_postcodes(dataset.circuits, dataset.inverters)
+        return materialise(circuit_daylight(located, dataset.centres, day), "circuit-daylight")
+
+    @computed_once
+    def _totals(self) -> DataFrame:
+        totals = circuit_totals(self.dataset.readings(), self._sunlit_circuits, self.dataset.busy_circuits)
+        return materialise(totals, "circuit-totals")

@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heliotrip.functions.times import Span
+from heliotrip.functions.times import Span, utc_date
 from heliotrip.labels import Variant
 from heliotrip.operators import metadata
-from heliotrip.operators.keyed import join_lookup
-from heliotrip.operators.readings import FAST_DURATION, power_ranges
+from heliotrip.operators.keyed import HotKeys, join_lookup
+from heliotrip.operators.readings import FAST_DURATION, power_ranges, readings_of_circuits
 from heliotrip.session import computed_once
 from heliotrip.sources.scratch import materialise
 
@@ -83,9 +84,21 @@ class Dataset(ABC):
         return materialise(metadata.circuit_regions(self.circuits, self.inverters), "circuit-regions")
 
     @computed_once
-    def power_ranges(self) -> DataFrame:
-        """Each circuit's lowest and highest power as wired, over the whole dataset."""
-        return materialise(power_ranges(self.readings()), "power-ranges")
+    def busy_circuits(self) -> HotKeys:
+        """The circuits whose readings a join must spread, counted from the scan alone and only if one needs them."""
+        return HotKeys(self.reading_times(), ["c_id"])
+
+    def first_date(self) -> date | None:
+        """The first UTC date with a reading."""
+        return first_date_of(self.reading_times())
+
+    def histories(self, circuits: DataFrame) -> DataFrame:
+        """All the repaired readings of some circuits."""
+        return readings_of_circuits(self.readings(), circuits, self.busy_circuits)
+
+    def power_ranges(self, circuits: DataFrame) -> DataFrame:
+        """The lowest and highest power as wired, over the whole dataset, of at least these circuits."""
+        return materialise(power_ranges(self.histories(circuits)), "power-ranges")
 
     def prepare(self, variant: str) -> None:
         """Do up front any work that several steps of a study of this variant would otherwise each repeat."""
@@ -114,6 +127,11 @@ class Dataset(ABC):
         return materialise(metadata.describe_circuits(circuits, metadata.cleaned_site_totals(sites)), "circuits")
 
 
+def first_date_of(readings: DataFrame) -> date | None:
+    """The first UTC date among some readings."""
+    return readings.select(utc_date(F.min("ts"))).first()[0]
+
+
 def with_repair_margin(spans: Sequence[Span]) -> list[Span]:
     """The spans, each begun early enough to hold the readings on which a repair within it can rest."""
-    return [Span(start - FAST_DURATION, end) for start, end in spans]
+    return [span.widened(FAST_DURATION, 0) for span in spans]

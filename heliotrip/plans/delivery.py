@@ -9,7 +9,13 @@ from pyspark.sql import DataFrame
 from heliotrip.functions.times import Span, during
 from heliotrip.labels import Variant
 from heliotrip.operators.metadata import latest_circuits
-from heliotrip.operators.readings import dedupe_readings, repair_by_day, repair_durations
+from heliotrip.operators.readings import (
+    dedupe_readings,
+    readings_of_circuits,
+    readings_within,
+    repair_by_day,
+    repair_durations,
+)
 from heliotrip.plans.cleaning import Cleaning
 from heliotrip.plans.dataset import CleanedTables, Dataset, with_repair_margin
 from heliotrip.session import computed_once
@@ -39,11 +45,17 @@ class Delivery(Dataset):
     def readings(self, spans: Sequence[Span] | None = None) -> DataFrame:
         if self._repaired is not None:
             return self._repaired if spans is None else self._repaired.where(during(spans))
-        latest = dedupe_readings(self.inputs["readings"]).drop(*self._unused)
         if spans is None:
-            return repair_durations(latest)
+            return repair_durations(self._latest(self.inputs["readings"]))
         # Within spans a circuit has few distinct readings, so one shuffle can serve all work on circuits.
-        return repair_by_day(latest.where(during(with_repair_margin(spans))).repartition("c_id"))
+        nearby = readings_within(self.inputs["readings"], with_repair_margin(spans))
+        return repair_by_day(self._latest(nearby).repartition("c_id"))
+
+    def histories(self, circuits: DataFrame) -> DataFrame:
+        if self._repaired is not None:
+            return super().histories(circuits)
+        delivered = readings_of_circuits(self.inputs["readings"], circuits, self.busy_circuits)
+        return repair_durations(self._latest(delivered))
 
     def reading_times(self) -> DataFrame:
         return self.inputs["readings"].select("c_id", "ts").where("c_id IS NOT NULL AND ts IS NOT NULL")
@@ -68,3 +80,6 @@ class Delivery(Dataset):
     def cleaned(self) -> CleanedTables:
         self.prepare(Variant.CLEAN)
         return Cleaning(self).tables()
+
+    def _latest(self, delivered: DataFrame) -> DataFrame:
+        return dedupe_readings(delivered).drop(*self._unused)

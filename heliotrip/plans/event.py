@@ -7,13 +7,13 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 
 from heliotrip.functions.times import time_offset
-from heliotrip.labels import REGIONS
-from heliotrip.operators.checks import check_runs
+from heliotrip.labels import REGIONS, Variant
+from heliotrip.operators.checks import check_runs, screen_sites
 from heliotrip.operators.coverage import detect_load_shedding
 from heliotrip.operators.droop import droop_targets
 from heliotrip.operators.frequency import downsample_curves, frequency_series, run_curves
 from heliotrip.operators.readings import with_power
-from heliotrip.operators.selection import TRACE, offset_counts, select_run_readings, with_alignment
+from heliotrip.operators.selection import TRACE, offset_counts, select_cohort, select_run_readings, with_alignment
 from heliotrip.plans.dataset import Dataset
 from heliotrip.plans.runs import Runs
 from heliotrip.session import computed_once, in_parallel
@@ -71,7 +71,15 @@ class Event:
     @computed_once
     def checks(self) -> DataFrame:
         """Whether each run's range and t0 fit its readings."""
-        return materialise(check_runs(self.runs.table, self.readings, self.settings.response), "run-checks")
+        return self._run_facts.drop("duration", "grid_offset")
+
+    @computed_once
+    def faulty_sites(self) -> DataFrame:
+        """Each run's sites with an unknown or conflicting state or postcode, and their share of the raw sample."""
+        cohort = select_cohort(self.dataset.described_circuits(Variant.RAW), self.lookups.get("off_grid_postcodes"))
+        aligned = with_alignment(self.readings, self._run_facts, self.settings.offsets).where("aligned")
+        sample = aligned.groupBy(*TRACE).count().join(cohort.select("c_id", "site_id"), "c_id")
+        return materialise(screen_sites(self.dataset.inverters, self.runs.table, sample), "faulty-sites")
 
     @computed_once
     def passing_runs(self) -> DataFrame:
@@ -86,9 +94,8 @@ class Event:
     @computed_once
     def grids(self) -> DataFrame:
         """Each run's time grid: its `duration` and the `grid_offset` that most meters report on."""
-        runs = self.passing_runs if self.skip_failed else self.runs.table
-        defaults = self.offsets.where("is_default").selectExpr("run_id", "time_offset AS grid_offset")
-        return materialise(defaults.join(runs.select("run_id", "duration"), "run_id"), "grids")
+        runs = self._run_facts.where("passed") if self.skip_failed else self._run_facts
+        return runs.where("grid_offset IS NOT NULL").select("run_id", "grid_offset", "duration")
 
     @computed_once
     def flagged(self) -> DataFrame:
@@ -131,3 +138,10 @@ class Event:
     def droop_targets(self) -> DataFrame:
         """The downsampled curves, with the times at which circuits are assessed against them."""
         return materialise(droop_targets(self.curves, self.downsampled_curves, self.settings.droop), "targets")
+
+    @computed_once
+    def _run_facts(self) -> DataFrame:
+        """Every run's checks and time grid, from one job."""
+        checks = check_runs(self.runs.table, self.readings, self.settings.response, carried=["duration"])
+        defaults = self.offsets.where("is_default").selectExpr("run_id", "time_offset AS grid_offset")
+        return materialise(checks.join(defaults, "run_id", "left"), "run-facts")

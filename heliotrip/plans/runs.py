@@ -14,7 +14,9 @@ from heliotrip.functions.times import HOUR, Span
 from heliotrip.sources.schemas import INPUTS
 from heliotrip.sources.snapshots import Parts
 
-MAX_RUNS = 100_000
+# Session option: the most runs of one analysis. Their times are held in memory, to prune scans by.
+MAX_RUNS = "spark.heliotrip.maxRuns"
+_DEFAULT_MAX_RUNS = 100_000
 
 # A circuit's readings in one run are worked on in one task, which suits minutes or hours rather than months.
 _LONG_RANGE_SECONDS = 2 * HOUR
@@ -26,15 +28,16 @@ class Runs:
     """A table of runs, with their times at hand so that scans can be pruned before they start.
 
     Runs are settings rather than data, and results do not depend on which runs are analysed together. A
-    table of more than `MAX_RUNS` is refused.
+    table of more than the `MAX_RUNS` option allows is refused.
     """
 
     def __init__(self, table: DataFrame) -> None:
         self.table = table
         times = (f"unix_seconds({name}) AS {name}" for name in ("load_start", "load_end", "t0"))
-        self._rows = table.selectExpr("run_id", "region", *times).take(MAX_RUNS + 1)
-        if len(self._rows) > MAX_RUNS:
-            raise SettingsError(f"analyse at most {MAX_RUNS} runs at a time")
+        most = int(table.sparkSession.conf.get(MAX_RUNS, str(_DEFAULT_MAX_RUNS)))
+        self._rows = table.selectExpr("run_id", "region", *times).take(most + 1)
+        if len(self._rows) > most:
+            raise SettingsError(f"analyse at most {most} runs at a time, or raise {MAX_RUNS}")
         self.ids = [row.run_id for row in self._rows]
         if len(set(self.ids)) < len(self.ids) or any(None in tuple(row) for row in self._rows):
             raise SettingsError("every run needs an id of its own, a region, a time range and a t0")

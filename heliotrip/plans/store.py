@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliotrip.errors import StoreError
-from heliotrip.functions.times import DAY, Span
+from heliotrip.functions.times import Span, during
 from heliotrip.labels import Variant
 from heliotrip.operators import edits
 from heliotrip.operators.circuit_cleaning import CLEANED_CIRCUIT_COLUMNS
@@ -16,10 +17,11 @@ from heliotrip.operators.keyed import latest_per_key
 from heliotrip.operators.metadata import CIRCUIT_COLUMNS
 from heliotrip.operators.readings import FAST_DURATION, READING_COLUMNS, READING_KEY, key_readings, repair_durations
 from heliotrip.operators.site_cleaning import CLEANED_SITE_COLUMNS
-from heliotrip.plans.dataset import CleanedTables, Dataset, with_repair_margin
+from heliotrip.plans.dataset import CleanedTables, Dataset, first_date_of, with_repair_margin
 from heliotrip.sources.schemas import INPUTS, ORDER
+from heliotrip.sources.scratch import materialise
 from heliotrip.sources.snapshots import Snapshot
-from heliotrip.sources.time_tables import TimeTable
+from heliotrip.sources.time_tables import TimeTable, spans_of
 
 READINGS = "readings"
 RAW_CIRCUITS = edits.RAW_CIRCUITS.name
@@ -44,11 +46,11 @@ _REPAIRED = "durations_repaired"
 class StoredReadings:
     """The readings of a store. Until they are repaired, `d` equals `d_key`; from then on it is kept right.
 
-    Changes need a draft, and rewrite only the periods that they can affect.
+    Changes need a draft. An upsert appends only the rows that it changes.
     """
 
-    def __init__(self, snapshot: Snapshot, period_seconds: int = DAY) -> None:
-        self.table = TimeTable(snapshot, READINGS, period_seconds)
+    def __init__(self, snapshot: Snapshot, period_seconds: int | None = None) -> None:
+        self.table = TimeTable(snapshot, READINGS, period_seconds, other_keys=("c_id", "d_key"))
 
     @property
     def is_repaired(self) -> bool:
@@ -62,40 +64,56 @@ class StoredReadings:
         return repair_durations(self.table.read(None if spans is None else with_repair_margin(spans)))
 
     def repair(self) -> None:
-        """Repair the durations of all readings that are stored now or later."""
+        """Repair the durations of all readings that are stored now or later. Periods that need none are kept."""
         if self.is_repaired:
             return
         self.table.draft.notes[_REPAIRED] = True
-        if self.table.exists():
-            self._write(self.table.read(), self.table.stored_periods())
-
-    def add(self, delivered: DataFrame) -> list[Span]:
-        """Upsert delivered rows, the highest `src_order` winning, and return the time that was rewritten."""
+        if not self.table.exists():
+            return
+        key = list(READING_KEY)
+        repairs = materialise(repair_durations(self.table.read().select(*key)).where("d != d_key"), "repairs")
+        if periods := self.table.periods_of(repairs):
+            repaired = self.table.snapshot.read(READINGS, periods).drop("d").join(repairs, key, "left")
+            self.table.write(_as_stored(repaired.withColumn("d", F.coalesce("d", "d_key"))), periods)
+
+    def add(self, delivered: DataFrame, spans: Sequence[Span] | None = None) -> None:
+        """Upsert delivered rows, the highest `src_order` winning. Pass their `spans_of` if it is known already."""
         arrivals = key_readings(delivered)
-        periods = self._affected_by(arrivals)
-        versions = arrivals.unionByName(self._stored_in(periods)) if self.table.exists() else arrivals
-        self._write(latest_per_key(versions, READING_KEY), periods)
-        return self.table.spans(periods)
+        if self.table.exists():
+            self._revise(arrivals, spans, lambda nearby: latest_per_key(arrivals.unionByName(nearby), READING_KEY))
+        else:
+            self.table.write(self._timed(latest_per_key(arrivals, READING_KEY)))
 
     def overrule(self, corrections: DataFrame) -> DataFrame:
         """Upsert readings that replace stored ones whatever their order. Returns the keys that they replaced."""
-        periods, key = self._affected_by(corrections), list(READING_KEY)
-        stored = self._stored_in(periods)
-        self._write(stored.join(corrections, key, "left_anti").unionByName(corrections), periods)
-        return stored.select(*key).join(corrections, key, "left_semi")
-
-    def _affected_by(self, arrivals: DataFrame) -> list[int]:
-        # An arrival at the very end of a period can change a repair at the start of the next.
-        return self.table.periods_of(arrivals, reach=FAST_DURATION)
-
-    def _stored_in(self, periods: Collection[int]) -> DataFrame:
-        lead_in = FAST_DURATION if self.is_repaired else 0
-        return self.table.read(self.table.spans(periods, lead_in)).drop("d")
-
-    def _write(self, readings: DataFrame, periods: Collection[int]) -> None:
-        timed = repair_durations(readings) if self.is_repaired else readings.withColumn("d", F.col("d_key"))
-        self.table.write(timed.select(*_BUILT_COLUMNS[READINGS]), periods)
+        key = list(READING_KEY)
+
+        def corrected(nearby: DataFrame) -> DataFrame:
+            return nearby.join(corrections, key, "left_anti").unionByName(corrections)
+
+        return self._revise(corrections, None, corrected).select(*key).join(corrections, key, "left_semi")
+
+    def _revise(
+        self, arrivals: DataFrame, spans: Sequence[Span] | None, merge: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Replace the stored readings near the arrivals by their `merge`, and return them as they were.
+
+        An arrival can change the repair of a reading up to 5 s after it, and a repair rests on the 5 s before.
+        """
+        affected = [span.widened(0, FAST_DURATION) for span in spans or spans_of(arrivals)]
+        circuits = arrivals.select("c_id").distinct()
+        nearby = self.table.read(with_repair_margin(affected)).join(circuits, "c_id", "left_semi")
+        merged = self._timed(merge(nearby.drop("d")))
+        self.table.revise(nearby.where(during(affected)), merged.where(during(affected)))
         self.table.draft.withdraw(POWER_RANGES)
+        return nearby
+
+    def _timed(self, readings: DataFrame) -> DataFrame:
+        return _as_stored(repair_durations(readings) if self.is_repaired else readings.withColumn("d", F.col("d_key")))
+
+
+def _as_stored(readings: DataFrame) -> DataFrame:
+    return readings.select(*_BUILT_COLUMNS[READINGS])
 
 
 class Store(Dataset):
@@ -120,10 +138,12 @@ class Store(Dataset):
     def reading_times(self) -> DataFrame:
         return self.snapshot.read(READINGS).select("c_id", "ts")
 
-    @property
-    def power_ranges(self) -> DataFrame:
+    def first_date(self) -> date | None:
+        return first_date_of(self.snapshot.read(READINGS, StoredReadings(self.snapshot).table.stored_periods()[:1]))
+
+    def power_ranges(self, circuits: DataFrame) -> DataFrame:
         """The ranges that cleaning stored, which spare each analysis a full scan until readings change."""
-        return self.snapshot.read(POWER_RANGES) if POWER_RANGES in self.snapshot else super().power_ranges
+        return self.snapshot.read(POWER_RANGES) if POWER_RANGES in self.snapshot else super().power_ranges(circuits)
 
     @property
     def circuits(self) -> DataFrame:

@@ -56,6 +56,11 @@ class Study:
             circuits = self.dataset.with_names(circuits, self.variant)
         return select_cohort(circuits, self.event.lookups.get("off_grid_postcodes"), lists).drop(*NAME_COLUMNS)
 
+    @computed_once
+    def power_ranges(self) -> DataFrame:
+        """The extreme powers that the cohort's circuits ever reported."""
+        return self.dataset.power_ranges(self.cohort)
+
     @computed_once
     def readings(self) -> DataFrame:
         """The cohort's readings with their power, on whichever second they fall."""
@@ -82,7 +87,7 @@ class Study:
     def daily_normalised(self) -> DataFrame:
         """The normalised readings, with their power also as a fraction of the circuit's highest."""
         self._load(grids=True, power_ranges=True)
-        return normalise.with_daily_norm_power(self.aligned, self.dataset.power_ranges)
+        return normalise.with_daily_norm_power(self.aligned, self.power_ranges)
 
     @computed_once
     def performance(self) -> DataFrame:
@@ -124,7 +129,7 @@ class Study:
         """The aligned readings from t0 on, with how fast the circuit's output changed."""
         self._load(grids=True, power_ranges=True)
         from_t0 = self.aligned.where("ts >= t0")
-        return reconnection.ramp_rates(normalise.with_daily_norm_power(from_t0, self.dataset.power_ranges))
+        return reconnection.ramp_rates(normalise.with_daily_norm_power(from_t0, self.power_ranges))
 
     @computed_once
     def reconnections(self) -> DataFrame:
@@ -164,7 +169,7 @@ class Study:
             rows = reconnection.with_reconnection_status(rows, self.reconnections, settings.reconnection)
         rows = rows.join(self.cohort, "c_id")
         if needs({"max_power"}):
-            rows = with_max_power(rows, self.dataset.power_ranges)
+            rows = with_max_power(rows, self.power_ranges)
         if needs(location.LOCATION_COLUMNS):
             located = location.with_distance(rows, self.dataset.centres, event.runs.table)
             rows = location.with_zone(located, settings.zone_radii_km)
@@ -187,7 +192,7 @@ class Study:
     def upscaled_series(self) -> DataFrame:
         """The `series` by standard, the only grouping that the registry shares, with the fleet's power."""
         by_standard = self.series(["standard_version"])
-        return upscaling.upscaled_series(self.upscaled_power(), by_standard)
+        return upscaling.upscaled_series(self.upscaled_power(), by_standard, self.event.runs.table)
 
     def with_performance(self, readings: DataFrame) -> DataFrame:
         """Add to aligned readings their site's `site_performance_factor` at the same instant."""
@@ -221,6 +226,6 @@ class Study:
             (grids, lambda: event.grids),
             (shedding, lambda: event.shedding),
             (droop_targets, lambda: event.droop_targets),
-            (power_ranges, lambda: self.dataset.power_ranges),
+            (power_ranges, lambda: self.power_ranges),
         ]
         in_parallel(self.dataset.spark, *(table for wanted, table in tables if wanted))

@@ -19,6 +19,7 @@ T = TypeVar("T")
 _OPTIONS = {
     "spark.ui.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 _MAX_PARALLEL_ACTIONS = 8

@@ -144,12 +144,45 @@ class FleetRules:
         _require(0 < self.confidence < 1, "confidence must lie between 0 and 1")
 
 
+@dataclass(frozen=True)
+class RecoveryRules:
+    """The fleet's fall is sought within `window_seconds`. It is over above `recovered_level` of the power at t0."""
+
+    window_seconds: int = 300
+    recovered_level: float = 0.95
+
+    def __post_init__(self) -> None:
+        _require(self.window_seconds > 0, "the recovery window must be positive")
+        _require(0 < self.recovered_level < 1, "recovered_level must lie between 0 and 1")
+
+
+@dataclass(frozen=True)
+class DetectionRules:
+    """When readings show a disturbance.
+
+    A circuit that runs above `off_below_kw` drops if its next sample is under `zero_level` of that power. An instant
+    counts if `least_share` of the running circuits drop, at `least_sites` sites. Instants at most `chain_seconds`
+    apart are one disturbance.
+    """
+
+    least_share: float = 0.05
+    least_sites: int = 3
+    chain_seconds: int = 300
+    off_below_kw: float = ResponseRules.off_below_kw
+    zero_level: float = ResponseRules.zero_level
+
+    def __post_init__(self) -> None:
+        _require(0 <= self.least_share <= 1, "least_share must be a fraction from 0 to 1")
+        _require(self.least_sites > 0 and self.off_below_kw >= 0, "a disturbance needs some sites that were running")
+
+
 @dataclass(frozen=True)
 class Settings:
     """Everything that shapes an analysis apart from its runs.
 
     `offsets` are the seconds of the sampling period whose readings are studied; empty means each run's
     commonest. `proportion_label` names a label whose shares are reported with confidence bounds.
+    Sites whose state or postcode is in doubt are only reported, unless `refuse_faulty_sites` makes them an error.
     """
 
     variants: tuple[str, ...] = (Variant.CLEAN,)
@@ -159,6 +192,7 @@ class Settings:
     proportion_label: str | None = None
     extra_tables: tuple[str, ...] = ()
     mean_excludes_off_at_t0: bool = True
+    refuse_faulty_sites: bool = False
     review_seed: int = 2
     cohort: CohortFilter = CohortFilter()
     labels: LabelFilter = LabelFilter()
@@ -167,6 +201,7 @@ class Settings:
     droop: DroopRules = DroopRules()
     reconnection: ReconnectionRules = ReconnectionRules()
     fleet: FleetRules = FleetRules()
+    recovery: RecoveryRules = RecoveryRules()
 
     def __post_init__(self) -> None:
         variants, radii = self.variants, list(self.zone_radii_km)

@@ -46,6 +46,11 @@ def read_result_csv(spark: SparkSession, paths: list[str], schema: StructType |
     )
 
 
+def read_header(spark: SparkSession, path: str) -> list[str]:
+    """The names in the first line of a delivered CSV file, or of the files in a folder."""
+    return spark.read.csv(path, header=True, **_QUOTING).columns
+
+
 def read_input_csv(
     spark: SparkSession,
     path: str,

@@ -66,6 +66,16 @@ class Location:
         finally:
             stream.close()
 
+    def parquet_columns(self) -> list[str]:
+        """The names of the columns in a Parquet file's footer."""
+        parquet = self.spark._jvm.org.apache.parquet.hadoop
+        source = parquet.util.HadoopInputFile.fromPath(self._hadoop_path, self.spark._jsc.hadoopConfiguration())
+        reader = parquet.ParquetFileReader.open(source)
+        try:
+            return [field.getName() for field in reader.getFileMetaData().getSchema().getFields()]
+        finally:
+            reader.close()
+
     def publish(self, name: str, content: bytes) -> None:
         """Add a file to the folder by renaming a finished draft, so that nobody sees a part of it."""
         draft, target = self / f".{uuid.uuid4().hex}", self / name

@@ -2,24 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from heliotrip.errors import InputError
 from heliotrip.labels import REGIONS
-from heliotrip.sources.csv_files import read_input_csv
+from heliotrip.sources.csv_files import read_header, read_input_csv
 from heliotrip.sources.files import Location
-from heliotrip.sources.schemas import INPUTS, READING_HEADERS, ddl
+from heliotrip.sources.schemas import INPUTS, ORDER, READING_HEADERS, ddl
 
 # Tables whose text may hold line breaks. Spark cannot split such CSV files, so the others do not allow it.
 _FREE_TEXT_TABLES = ("sites", "analyst_edits", "reading_files")
 _CSV_ENDINGS = (".csv", ".csv.gz", ".csv.bz2")
+# A frequency log may lack a region, as long as no job asks for it.
+_OPTIONAL_COLUMNS = [region.lower() for region in REGIONS]
+_SOURCE_FILE = "_source_file"
 
 
 class Inputs:
     """Input tables by name, each read with its declared schema when it is first used.
 
+    A table with an unknown column, or without one that it needs, is refused.
+
     A table is at its entry in `paths`, or else at `<folder>/<name>.parquet` or `<folder>/<name>.csv`.
     Either may be a file or a folder of files; it is CSV if it, or the files in it, are named so.
     `headers` gives the column behind further CSV header names, or None for those to be discarded.
@@ -52,6 +59,15 @@ class Inputs:
         """A table that a job can do without, or None if it was not delivered."""
         return self[name] if name in self else None
 
+    def check(self, *names: str) -> None:
+        """Refuse now, before anything is written, any of these tables that would be refused when first used."""
+        for name in names:
+            self._tables[name] = self[name]
+
+    def with_table(self, name: str, path: str) -> Inputs:
+        """The same inputs, but for one table that lies elsewhere."""
+        return Inputs(self.spark, self._folder, self._paths | {name: path}, self._headers)
+
     def location(self, name: str) -> Location:
         """Where a table lies."""
         if (found := self._find(name)) is None:
@@ -64,16 +80,39 @@ class Inputs:
         return READING_HEADERS | given if name == "readings" else given
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """A Parquet table as a stream: the files that are there now, and those that land in it later."""
+        """A Parquet table as a stream: the files that are there now, and those that land in it later.
+
+        Rows carry the name of their file, by which `checked_batch` checks the columns of the later ones.
+        """
         location = self.location(name)
-        reader = self.spark.readStream.schema(ddl(INPUTS[name]))
+        reader = self.spark.readStream.schema(ddl(self._parquet_columns(name)))
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        if not location.is_file():
-            return reader.parquet(location.path)
         # The file source refuses the path of a single file, but takes a pattern that matches only that file.
         folder, slash, file_name = location.path.rpartition("/")
-        return reader.parquet(f"{folder}{slash}{{{file_name}}}")
+        path = f"{folder}{slash}{{{file_name}}}" if location.is_file() else location.path
+        return reader.parquet(path).withColumn(_SOURCE_FILE, F.col("_metadata.file_path"))
+
+    def inspect(self, name: str) -> tuple[DataFrame, list[str]]:
+        """Without refusing anything: the declared columns that a table has, and the names of its unknown ones."""
+        location, declared = self.location(name), INPUTS[name]
+        if not _is_csv(location):
+            held = _held_columns(location) or list(declared)
+            known = {column: kind for column, kind in declared.items() if column in held}
+            rows = self.spark.read.schema(ddl(declared)).parquet(location.path).select(*known)
+            return rows, [column for column in held if column not in declared]
+
+        meanings = {column: column for column in declared} | {h.lower(): to for h, to in self.headers_of(name).items()}
+        layout: dict[str, str | None] = {}
+        unknown = []
+        for header in read_header(self.spark, location.path):
+            meaning = meanings.get(header.lower())
+            if header.lower() not in meanings or meaning and meaning in layout.values():
+                unknown.append(header)
+            layout[header] = None if header in unknown else meaning
+        known = {column: kind for column, kind in declared.items() if column in (ORDER, *layout.values())}
+        rows = read_input_csv(self.spark, location.path, known, aliases=layout, multiline=name in _FREE_TEXT_TABLES)
+        return rows, unknown
 
     def _find(self, name: str) -> Location | None:
         if name in self._paths:
@@ -85,13 +124,48 @@ class Inputs:
 
     def _read(self, name: str) -> DataFrame:
         location = self.location(name)
-        if not (location.path.endswith(_CSV_ENDINGS) or location.first_name().endswith(_CSV_ENDINGS)):
-            return self.spark.read.schema(ddl(INPUTS[name])).parquet(location.path)
+        if not _is_csv(location):
+            return self.spark.read.schema(ddl(self._parquet_columns(name))).parquet(location.path)
         return read_input_csv(
             self.spark,
             location.path,
             INPUTS[name],
             aliases=self.headers_of(name),
-            optional=[region.lower() for region in REGIONS],
+            optional=_OPTIONAL_COLUMNS,
             multiline=name in _FREE_TEXT_TABLES,
         )
+
+    def _parquet_columns(self, name: str) -> dict[str, str]:
+        """The declared columns that the files have. Spark would read any other as nulls, and not say so."""
+        location, declared = self.location(name), INPUTS[name]
+        held = _held_columns(location) or list(declared)
+        _require_columns(f"input {name!r} at {location.path}", held, declared, _OPTIONAL_COLUMNS)
+        return {column: kind for column, kind in declared.items() if column in held}
+
+
+def checked_batch(batch: DataFrame) -> DataFrame:
+    """A micro-batch, which is refused if it is of `Inputs.stream` and its files do not have the stream's columns."""
+    if _SOURCE_FILE not in batch.columns:
+        return batch
+    rows = batch.drop(_SOURCE_FILE)
+    for (file,) in batch.select(_SOURCE_FILE).distinct().collect():
+        _require_columns(f"input {file}", Location(batch.sparkSession, unquote(file)).parquet_columns(), rows.columns)
+    return rows
+
+
+def _is_csv(location: Location) -> bool:
+    return location.path.endswith(_CSV_ENDINGS) or location.first_name().endswith(_CSV_ENDINGS)
+
+
+def _held_columns(location: Location) -> list[str]:
+    """The columns of a Parquet file, or of all files in a folder together. An empty folder has none."""
+    if location.is_file():
+        return location.parquet_columns()
+    return location.spark.read.parquet(location.path, mergeSchema=True).columns if location.first_name() else []
+
+
+def _require_columns(what: str, held: Sequence[str], declared: Collection[str], optional: Collection[str] = ()) -> None:
+    unknown = [name for name in held if name not in declared]
+    missing = [name for name in declared if name not in (*held, *optional)]
+    if unknown or missing:
+        raise InputError(f"{what} has unknown columns {unknown} and missing columns {missing}")

@@ -8,17 +8,21 @@ publishing a small manifest that names the current folders of every table:
     <root>/<table>/<manifest number>-<random>/[<part>=<value>/]part-*.parquet
 
 A job that stops early publishes nothing. Nothing is ever deleted; `superseded` lists what may be.
+
+An upsert adds a folder of just the changed rows, and readers take the latest row of each key until `compact`
+folds the changes in.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,12 +34,13 @@ from heliotrip.sources.csv_files import RESULT_OPTIONS, read_result_csv
 from heliotrip.sources.files import Location
 
 _MANIFESTS = "manifests"
+_REVISION, _REMOVED = "_revision", "_removed"
 _WRITE_OPTIONS = {"parquet": {}, "csv": RESULT_OPTIONS, "json": {"timeZone": "UTC"}}
 
 
 @dataclass(frozen=True)
 class Parts:
-    """Cuts a table into folders `<name>=<value>`.
+    """Cuts a table into folders `<name>=<value>`. A column called `name` is not kept in the files.
 
     A write replaces the parts listed in `replaced`, even those that it has no rows for, and keeps the
     others. Without that list it replaces the whole table.
@@ -49,10 +54,14 @@ class Parts:
 class Snapshot:
     """The tables under a root folder as they were when it was opened. Later commits do not affect it."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, at_least: int = 0) -> None:
+        """`at_least` may be the number of a manifest that is known to exist, which spares listing them all."""
         self.spark = spark
         self.root = Location(spark, path)
-        latest = (self.root / _MANIFESTS).last_matching("[0-9]*.json")
+        manifests = self.root / _MANIFESTS
+        while at_least and (manifests / _manifest_name(at_least + 1)).exists():
+            at_least += 1
+        latest = manifests / _manifest_name(at_least) if at_least else manifests.last_matching("[0-9]*.json")
         manifest = json.loads(latest.read_text()) if latest else {}
         self.number: int = manifest.get("number", 0)
         self.notes: dict[str, Any] = manifest.get("notes", {})
@@ -71,22 +80,29 @@ class Snapshot:
 
     def parts(self, name: str) -> list[str]:
         """The values of a table's parts."""
-        return list(self._entry(name)["folders"])
+        entry = self._entry(name)
+        return list(entry["folders"] | entry["changes"])
 
     def folders(self, name: str, parts: Collection[object] | None = None) -> list[str]:
         """The folders that hold a table's files, or those of some of its parts."""
-        folders = self._entry(name)["folders"]
-        wanted = folders if parts is None else map(str, parts)
-        return [f"{self.root.path}/{folders[part]}" for part in wanted if part in folders]
+        entry, wanted = self._entry(name), self.parts(name) if parts is None else list(map(str, parts))
+        written = [entry["folders"][part] for part in wanted if part in entry["folders"]]
+        changes = [folder for part in wanted for folder in entry["changes"].get(part, ())]
+        return [f"{self.root.path}/{folder}" for folder in written + changes]
 
     def read(self, name: str, parts: Collection[object] | None = None) -> DataFrame:
         """A table, or some of its parts."""
-        schema, folders, file_format = self.schema(name), self.folders(name, parts), self._entry(name)["format"]
-        if not folders:
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
-        if file_format == "csv":
-            return read_result_csv(self.spark, folders, schema)
-        return self.spark.read.load(folders, file_format, schema, recursiveFileLookup=True)
+        entry, schema = self._entry(name), self.schema(name)
+        wanted = set(self.parts(name) if parts is None else map(str, parts))
+        revised = wanted & entry["changes"].keys()
+        settled = self._load(self.folders(name, sorted(wanted - revised)), entry["format"], schema)
+        if not revised:
+            return settled
+        marked = self.schema(name).add(_REVISION, "long").add(_REMOVED, "boolean")
+        versions = self._load(self.folders(name, sorted(revised)), "parquet", marked).fillna({_REVISION: 0})
+        values = [column for column in (*schema.names, _REMOVED) if column not in entry["key"]]
+        latest = versions.groupBy(*entry["key"]).agg(*(F.max_by(value, _REVISION).alias(value) for value in values))
+        return settled.unionByName(latest.where(f"{_REMOVED} IS NOT TRUE").drop(_REMOVED))
 
     def superseded(self) -> list[str]:
         """Folders of the current tables that earlier or failed jobs wrote and that are no longer in use."""
@@ -103,7 +119,14 @@ class Snapshot:
     def _entry(self, name: str) -> dict[str, Any]:
         if name not in self._tables:
             raise StoreError(f"{self.root.path} has no table {name!r}; it has {self.tables()}")
-        return self._tables[name]
+        return {"parted_by": None, "changes": {}, "revision": 0} | self._tables[name]
+
+    def _load(self, folders: list[str], file_format: str, schema: StructType) -> DataFrame:
+        if not folders:
+            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+        if file_format == "csv":
+            return read_result_csv(self.spark, folders, schema)
+        return self.spark.read.load(folders, file_format, schema, recursiveFileLookup=True)
 
 
 class Draft(Snapshot):
@@ -111,17 +134,39 @@ class Draft(Snapshot):
 
     def write(self, name: str, rows: DataFrame, file_format: str = "parquet", parts: Parts | None = None) -> None:
         """Replace a table, or some of its parts, by `rows`."""
-        relative = self.new_folder(name)
-        target = self.root / relative
-        kept = self._kept_parts(name, rows.columns, parts)
-        writer = rows.withColumn(parts.name, parts.value).write.partitionBy(parts.name) if parts else rows.write
-        with prunable_timestamps(rows.sparkSession):
-            writer.save(target.path, file_format, **_WRITE_OPTIONS[file_format])
-        if parts:
-            written = {entry.partition("=")[2]: f"{relative}/{entry}" for entry in target.names()}
-        else:
-            written = {"": relative}
-        self._tables[name] = {"format": file_format, "schema": rows.schema.jsonValue(), "folders": kept | written}
+        schema = StructType([field for field in rows.schema if not parts or field.name != parts.name])
+        kept = self._without(name, parts.replaced) if parts and parts.replaced is not None and name in self else {}
+        if (kept.get("folders") or kept.get("changes")) and self.schema(name).names != schema.names:
+            raise StoreError(f"the other parts of {name!r} have columns {self.schema(name).names}, not {schema.names}")
+        folders = kept.get("folders", {}) | self._write_files(name, rows, file_format, parts)
+        layout = {"format": file_format, "schema": schema.jsonValue(), "parted_by": parts and parts.name}
+        self._tables[name] = kept | layout | {"folders": folders}
+
+    def revise(self, name: str, old: DataFrame, new: DataFrame, key: Sequence[str], parts: Parts) -> None:
+        """Replace the rows `old` of a Parquet table by `new`, writing only the rows that differ.
+
+        Each side has one row per `key`, and a row's key decides its part. A table that is not there yet is made.
+        """
+        if name not in self:
+            return self.write(name, new, parts=parts)
+        entry, values = self._entry(name), [column for column in new.columns if column not in key]
+        sides = {"old": old, "new": new}
+        before, after = (rows.select(*key, F.struct(*new.columns).alias(side)) for side, rows in sides.items())
+        differences = before.join(after, list(key), "full").where("old IS DISTINCT FROM new")
+        marks = (F.lit(entry["revision"] + 1).cast("long").alias(_REVISION), F.isnull("new").alias(_REMOVED))
+        changes = differences.select(*key, *(f"new.{value}" for value in values), *marks)
+        changes = changes.withColumn(parts.name, parts.value).hint("rebalance", parts.name)
+        written = self._write_files(name, changes.sortWithinPartitions(parts.name, *key), "parquet", parts)
+        added = {part: [*entry["changes"].get(part, ()), folder] for part, folder in written.items()}
+        revised = {"key": list(key), "revision": entry["revision"] + 1, "changes": entry["changes"] | added}
+        self._tables[name] = entry | revised
+
+    def compact(self, name: str) -> None:
+        """Rewrite each part of a table that has been revised, so that reading it is a plain scan again."""
+        entry = self._entry(name)
+        for part in entry["changes"]:
+            rows = self.read(name, [part]).orderBy(*entry["key"])
+            self.write(name, rows, parts=Parts(entry["parted_by"], F.lit(int(part)), [int(part)]))
 
     def write_all(
         self, tables: Mapping[str, DataFrame], file_format: str = "parquet", parts: Parts | None = None
@@ -137,24 +182,42 @@ class Draft(Snapshot):
         """Leave a table out of the next snapshot, if it is there. Its files stay."""
         self._tables.pop(name, None)
 
+    def withdraw_parts(self, parts: Parts) -> None:
+        """Leave the `replaced` parts out of every table that is cut in this way. Their files stay."""
+        for name in self.tables():
+            if self._entry(name)["parted_by"] == parts.name:
+                self._tables[name] = self._without(name, parts.replaced)
+
     def publish(self) -> None:
         """Make the draft the current snapshot, unless another job has published one in the meantime."""
         number = self.number + 1
         manifest = json.dumps({"number": number, "notes": self.notes, "tables": self._tables})
         try:
-            (self.root / _MANIFESTS).publish(f"{number:08d}.json", manifest.encode())
+            (self.root / _MANIFESTS).publish(_manifest_name(number), manifest.encode())
         except FileExistsError as error:
             raise StoreError(f"another job changed {self.root.path} first; run this one again") from error
         self.number = number
 
-    def _kept_parts(self, name: str, columns: list[str], parts: Parts | None) -> dict[str, str]:
-        if name not in self or parts is None or parts.replaced is None:
-            return {}
-        replaced = set(map(str, parts.replaced))
-        kept = {part: folder for part, folder in self._entry(name)["folders"].items() if part not in replaced}
-        if kept and self.schema(name).names != columns:
-            raise StoreError(f"the other parts of {name!r} have columns {self.schema(name).names}, not {columns}")
-        return kept
+    def _write_files(self, name: str, rows: DataFrame, file_format: str, parts: Parts | None) -> dict[str, str]:
+        """Write to a new folder, and give the folder of each part that has rows."""
+        relative = self.new_folder(name)
+        target = self.root / relative
+        if parts and parts.name not in rows.columns:
+            rows = rows.withColumn(parts.name, parts.value)
+        with prunable_timestamps(rows.sparkSession):
+            rows.write.save(target.path, file_format, partitionBy=parts and parts.name, **_WRITE_OPTIONS[file_format])
+        if not parts:
+            return {"": relative}
+        return {unquote(entry.partition("=")[2]): f"{relative}/{entry}" for entry in target.names()}
+
+    def _without(self, name: str, parts: Collection[object]) -> dict[str, Any]:
+        entry, gone = self._entry(name), set(map(str, parts))
+        lists = ("folders", "changes")
+        return entry | {kind: {part: held for part, held in entry[kind].items() if part not in gone} for kind in lists}
+
+
+def _manifest_name(number: int) -> str:
+    return f"{number:08d}.json"
 
 
 @contextmanager

@@ -1,43 +1,54 @@
-"""Stored tables that are cut into periods of time, so that a job reads and rewrites only those it needs."""
+"""Stored tables that are cut into periods of time, so that a job reads only those that it needs."""
 
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heliotrip.errors import SettingsError, StoreError
 from heliotrip.functions.times import DAY, HOUR, Span, covering_spans, during, period_number
 from heliotrip.sources.snapshots import Draft, Parts, Snapshot
 
-_GIB = 2**30
+# Files hold disjoint ranges of time, so a scan skips most of a period too, and periods can be long.
+DEFAULT_PERIOD = 30 * DAY
 
-# Every task writes a file per period that it meets. Beyond this many, a shuffle is cheaper than the files.
-_PERIODS_PER_TASK = 8
+_PERIOD_NOTE = "period_seconds"
 
 
-def period_for_size(size_bytes: int) -> int:
-    """A period length that does not shred a small delivery into tiny files: a year, a month or a day."""
-    if size_bytes < _GIB:
-        return 365 * DAY
-    return 30 * DAY if size_bytes < 64 * _GIB else DAY
+def spans_of(rows: DataFrame) -> list[Span]:
+    """A few spans that cover the rows' `ts`. They come from one row per hour, which the calendar bounds."""
+    second = F.unix_seconds("ts")
+    hours = rows.where(second.isNotNull()).groupBy(period_number(second, HOUR)).agg(F.min(second), F.max(second))
+    return covering_spans(Span(first, last) for _, first, last in hours.collect())
 
 
 class TimeTable:
     """One table of a snapshot, with a folder for each period of its time column.
 
-    All tables of a folder share a period length, which is fixed by the first write. It is a whole number
-    of hours, so that a minute or an hour never straddles two periods.
+    A row is identified by its time and `other_keys`. All tables of a folder share a period length, which is fixed
+    by the first write. It is a whole number of hours, so that a minute or an hour never straddles two periods.
     """
 
-    def __init__(self, snapshot: Snapshot, name: str, period_seconds: int = DAY, time_column: str = "ts") -> None:
+    def __init__(
+        self,
+        snapshot: Snapshot,
+        name: str,
+        period_seconds: int | None = None,
+        time_column: str = "ts",
+        other_keys: Sequence[str] = (),
+    ) -> None:
         self.snapshot = snapshot
         self.name = name
         self.time_column = time_column
-        self.period_seconds: int = snapshot.notes.get("period_seconds", period_seconds)
-        if self.period_seconds <= 0 or self.period_seconds % HOUR:
-            raise SettingsError(f"a period must be a whole number of hours, not {self.period_seconds} seconds")
+        self.key = [time_column, *other_keys]
+        wanted = DEFAULT_PERIOD if period_seconds is None else period_seconds
+        if wanted <= 0 or wanted % HOUR:
+            raise SettingsError(f"a period must be a whole number of hours, not {wanted} seconds")
+        self.period_seconds: int = snapshot.notes.get(_PERIOD_NOTE, wanted)
+        if period_seconds not in (None, self.period_seconds):
+            raise SettingsError(f"{snapshot.root.path} has periods of {self.period_seconds} seconds, not {wanted}")
 
     @property
     def draft(self) -> Draft:
@@ -50,46 +61,39 @@ class TimeTable:
         """Whether the table has been written yet."""
         return self.name in self.snapshot
 
-    def periods_of(self, rows: DataFrame, reach: int = 0) -> list[int]:
-        """The periods that hold the rows or the `reach` seconds after them. The calendar bounds their number."""
-        second = F.unix_seconds(self.time_column)
-        own, reached = (period_number(second + ahead, self.period_seconds) for ahead in (0, reach))
-        pairs = rows.where(second.isNotNull()).select(own.alias("own"), reached.alias("reached")).distinct()
-        return sorted({period for pair in pairs.collect() for period in pair})
-
-    def spans(self, periods: Collection[int], lead_in: int = 0) -> list[Span]:
-        """The time that the periods cover, each with the `lead_in` seconds before it."""
-        length = self.period_seconds
-        return [Span(period * length + 1 - lead_in, (period + 1) * length) for period in periods]
+    def periods_of(self, rows: DataFrame) -> list[int]:
+        """The periods that hold the rows. The calendar bounds their number."""
+        return sorted(period for (period,) in rows.select(self._period()).dropna().distinct().collect())
 
     def stored_periods(self) -> list[int]:
-        """The periods that hold rows."""
-        return [int(part) for part in self.snapshot.parts(self.name)]
+        """The periods that hold rows, in order."""
+        return sorted(int(part) for part in self.snapshot.parts(self.name))
 
     def read(self, spans: Sequence[Span] | None = None) -> DataFrame:
         """The whole table, or at least its rows within the spans. Other periods are not even listed."""
         if spans is None:
             return self.snapshot.read(self.name)
-        stored, wanted = self.stored_periods(), covering_spans(spans, at_most=len(spans))
-        needed = [period for period, own in zip(stored, self.spans(stored)) if any(map(own.meets, wanted))]
+        length, wanted = self.period_seconds, covering_spans(spans, at_most=len(spans))
+        needed = [n for n in self.stored_periods() if any(map(Span(n * length + 1, (n + 1) * length).meets, wanted))]
         return self.snapshot.read(self.name, needed).where(during(spans, self.time_column))
 
-    def with_stored(self, rows: DataFrame, periods: Collection[int]) -> DataFrame:
-        """`rows` together with what the periods already hold."""
-        return rows.unionByName(self.snapshot.read(self.name, periods)) if self.exists() else rows
-
-    def write(self, rows: DataFrame, periods: Collection[int]) -> None:
-        """Replace the given periods by the rows that fall in them.
-
-        Files are sorted by time, so that a scan for a few minutes skips the rest of their period.
-        """
-        period = period_number(F.unix_seconds(self.time_column), self.period_seconds)
-        rows = rows.where(period.isin(list(periods)))
-        if len(periods) > _PERIODS_PER_TASK:
-            # Ranges give each task few periods, and still spread a busy period or instant over many tasks.
-            # Doubles stay out of the hash, because the last digit of a sum can change when a task is rerun.
-            exact = (name for name, kind in rows.dtypes if kind != "double")
-            rows = rows.repartitionByRange(self.time_column, F.hash(*exact))
-        in_order = rows.sortWithinPartitions(period, self.time_column)
-        self.draft.notes["period_seconds"] = self.period_seconds
-        self.draft.write(self.name, in_order, parts=Parts("period", period, periods))
+    def read_or_empty(self, spans: Sequence[Span], like: DataFrame) -> DataFrame:
+        """`read`, or before the first write an empty table with the columns of `like`."""
+        return self.read(spans) if self.exists() else like.limit(0)
+
+    def write(self, rows: DataFrame, periods: Collection[int] | None = None) -> None:
+        """Replace the whole table, or the given periods, by rows that fall in them."""
+        # Ranges give each task few periods, and still spread a busy period or instant over many tasks.
+        spread = rows.repartitionByRange(*self.key).sortWithinPartitions(self._period(), self.time_column)
+        self.draft.notes[_PERIOD_NOTE] = self.period_seconds
+        self.draft.write(self.name, spread, parts=Parts("period", self._period(), periods))
+
+    def revise(self, old: DataFrame, new: DataFrame) -> None:
+        """Replace the stored rows `old` by `new`, writing only what differs."""
+        if self.exists():
+            self.draft.revise(self.name, old, new, self.key, Parts("period", self._period()))
+        else:
+            self.write(new)
+
+    def _period(self) -> Column:
+        return period_number(F.unix_seconds(self.time_column), self.period_seconds)

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from heliotrip.functions.times import HOUR, during, since
 from heliotrip.labels import REGIONS
 from heliotrip.operators import frequency
-from heliotrip.operators.keyed import latest_per_key
 from heliotrip.sources.snapshots import Draft
-from heliotrip.sources.time_tables import TimeTable
-from heliotrip.streaming.runner import Sink
+from heliotrip.sources.time_tables import TimeTable, spans_of
+from heliotrip.streaming.runner import Sink, keep_latest
 
 EPISODES = "episodes"
 _SECONDS = "frequency_seconds"
@@ -21,18 +22,36 @@ def track_episodes(feed: DataFrame, sink: Sink) -> StreamingQuery:
     """Keep one row per region and episode up to date.
 
     A late second can open, close, split or unite episodes far from itself, but it can only change the
-    pieces of its own minute. So only those are summarised again, and then all pieces are linked anew.
+    pieces of its own minute. So only their hours are summarised again, and pieces are linked anew from there on.
     """
-    frequency.check_log_columns(feed.columns, REGIONS)
+    frequency.check_log_columns([name for name in feed.columns if not name.startswith("_")], REGIONS)
     reach = frequency.CALM_SECONDS - 1
 
     def update(draft: Draft, batch: DataFrame) -> None:
         seconds = TimeTable(draft, _SECONDS, sink.period_seconds)
-        pieces = TimeTable(draft, _PIECES, sink.period_seconds, "end_ts")
-        periods = seconds.periods_of(batch, reach)
-        seconds.write(latest_per_key(seconds.with_stored(batch, periods), ["ts"]), periods)
-        series = frequency.by_region(seconds.read(seconds.spans(periods, lead_in=reach)))
-        pieces.write(frequency.summarise_pieces(frequency.candidate_samples(series)), periods)
-        draft.write(EPISODES, frequency.summarise_episodes(pieces.read()))
-
-    return sink.start("episodes", frequency.with_instants(feed), update)
+        pieces = TimeTable(draft, _PIECES, sink.period_seconds, "end_ts", ["region"])
+        episodes = TimeTable(draft, EPISODES, sink.period_seconds, "start_ts", ["region"])
+        arrivals = frequency.with_instants(batch)
+        spans = spans_of(arrivals)
+        keep_latest(seconds, arrivals, spans)
+
+        hours = [span.widened(0, reach).whole_periods(HOUR) for span in spans]
+        series = frequency.by_region(seconds.read([hour.widened(reach, 0) for hour in hours]))
+        summaries = frequency.summarise_pieces(frequency.candidate_samples(series)).where(during(hours, "end_ts"))
+        pieces.revise(pieces.read_or_empty(hours, summaries), summaries)
+        if not episodes.exists():
+            episodes.write(frequency.summarise_episodes(pieces.read()))
+        elif hours:
+            _relink(episodes, pieces, hours[0].start)
+
+    return sink.start("episodes", feed, update)
+
+
+def _relink(episodes: TimeTable, pieces: TimeTable, first_changed: int) -> None:
+    """Link each region's pieces from a second on, or from the start of the episode that was then under way."""
+    unsettled = episodes.read().where(~F.col("closed") | (F.unix_seconds("end_ts") >= first_changed))
+    began = dict(unsettled.groupBy("region").agg(F.min(F.unix_seconds("start_ts"))).collect())
+    starts = {region: min(first_changed, began.get(region, first_changed)) for region in REGIONS}
+    own_start = F.map_from_arrays(F.lit(list(starts)), F.lit(list(starts.values())))[F.col("region")]
+    later = pieces.read([since(min(starts.values()))]).where(F.unix_seconds("end_ts") >= own_start)
+    episodes.revise(unsettled, frequency.summarise_episodes(later))

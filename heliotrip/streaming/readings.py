@@ -30,7 +30,4 @@ def ingest_readings(feed: DataFrame, sink: Sink) -> StreamingQuery:
 
 def _quarantine(draft: Draft, rejected: DataFrame) -> None:
     shelf = F.pmod(F.shiftright(ORDER, _SHELF_BITS), F.lit(_SHELVES))
-    shelves = [number for (number,) in rejected.select(shelf).distinct().collect()]
-    if QUARANTINE in draft:
-        rejected = rejected.unionByName(draft.read(QUARANTINE, shelves))
-    draft.write(QUARANTINE, rejected.distinct(), parts=Parts("shelf", shelf, shelves))
+    draft.revise(QUARANTINE, rejected.limit(0), rejected.distinct(), rejected.columns, Parts("shelf", shelf))

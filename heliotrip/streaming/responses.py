@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from heliotrip.functions.times import Span, during
+from heliotrip.functions.times import Span
 from heliotrip.operators.coverage import detect_load_shedding
-from heliotrip.operators.readings import readings_of_circuits, with_power
+from heliotrip.operators.readings import FAST_DURATION, readings_of_circuits, readings_within, with_power
 from heliotrip.operators.response import response_features, with_response_category
 from heliotrip.operators.selection import TRACE, select_run_readings
 from heliotrip.plans.dataset import with_repair_margin
@@ -15,6 +15,7 @@ from heliotrip.plans.runs import Runs
 from heliotrip.plans.store import StoredReadings
 from heliotrip.plans.study import Study
 from heliotrip.sources.snapshots import Draft
+from heliotrip.sources.time_tables import spans_of
 from heliotrip.streaming.runner import Sink, cached
 
 RESPONSES = "responses"
@@ -31,7 +32,7 @@ def track_responses(feed: DataFrame, study: Study, sink: Sink) -> StreamingQuery
     cohort, regions = study.cohort.select("c_id", "polarity"), study.dataset.circuit_regions
     around_t0 = (settings.shedding.pre_seconds, settings.shedding.post_seconds)
 
-    def spans_of(runs: Runs) -> list[Span]:
+    def spans_near(runs: Runs) -> list[Span]:
         return runs.load_spans() + runs.spans_around_t0(*around_t0)
 
     def categorise(readings: DataFrame, runs: Runs) -> DataFrame:
@@ -44,13 +45,14 @@ def track_responses(feed: DataFrame, study: Study, sink: Sink) -> StreamingQuery
         ).select(*TRACE, "response_category")
 
     def update(draft: Draft, batch: DataFrame) -> None:
-        stored, news = StoredReadings(draft, sink.period_seconds), readings_of_circuits(batch, cohort)
-        runs = all_runs.meeting(stored.add(news), *around_t0)
+        news = readings_of_circuits(readings_within(batch, with_repair_margin(spans_near(all_runs))), cohort)
+        stored, spans = StoredReadings(draft, sink.period_seconds), spans_of(news)
+        stored.add(news, spans)
+        runs = all_runs.meeting([span.widened(0, FAST_DURATION) for span in spans], *around_t0)
         revised = news.select("c_id").distinct()
-        with cached(stored.read(spans_of(runs)).drop("v", "f").join(revised, "c_id", "left_semi")) as readings:
+        with cached(stored.read(spans_near(runs)).drop("v", "f").join(revised, "c_id", "left_semi")) as readings:
             verdicts = categorise(readings, runs)
-            if RESPONSES in draft:
-                verdicts = verdicts.unionByName(draft.read(RESPONSES, runs.ids).join(revised, "c_id", "left_anti"))
-            draft.write(RESPONSES, verdicts, parts=runs.parts())
+            before = draft.read(RESPONSES, runs.ids) if RESPONSES in draft else verdicts.limit(0)
+            draft.revise(RESPONSES, before.join(revised, "c_id", "left_semi"), verdicts, TRACE, runs.parts())
 
-    return sink.start("responses", feed.where(during(with_repair_margin(spans_of(all_runs)))), update)
+    return sink.start("responses", feed, update)

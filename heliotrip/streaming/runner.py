@@ -2,43 +2,56 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from heliotrip.functions.times import HOUR
-from heliotrip.sources.snapshots import Draft, commit
+from heliotrip.functions.times import Span
+from heliotrip.operators.keyed import latest_per_key
+from heliotrip.sources.inputs import checked_batch
+from heliotrip.sources.snapshots import Draft
+from heliotrip.sources.time_tables import TimeTable
 
 
 @dataclass(frozen=True)
 class Sink:
     """Where and how often a stream writes.
 
-    `period_seconds` is the unit in which its tables are rewritten, so a live feed wants it short. Without
-    `every_seconds` the stream works off what has arrived and then ends.
+    `period_seconds` is the time per folder of its tables; by default that of the tables already there, or else
+    `DEFAULT_PERIOD`. Without `every_seconds` the stream works off what has arrived and then ends.
     """
 
     path: str
-    period_seconds: int = HOUR
+    period_seconds: int | None = None
     every_seconds: int | None = None
 
-    def start(self, name: str, stream: DataFrame, update: Callable[[Draft, DataFrame], None]) -> StreamingQuery:
+    def start(self, name: str, feed: DataFrame, update: Callable[[Draft, DataFrame], None]) -> StreamingQuery:
         """Commit `update` for each batch. Progress is kept beside the tables, so a restart resumes there."""
+        published = 0
 
         def commit_batch(batch: DataFrame, _batch_id: int) -> None:
-            with commit(batch.sparkSession, self.path) as draft:
-                update(draft, batch)
+            nonlocal published
+            draft = Draft(batch.sparkSession, self.path, at_least=published)
+            update(draft, checked_batch(batch))
+            draft.publish()
+            published = draft.number
 
-        writer = stream.writeStream.foreachBatch(commit_batch)
+        writer = feed.writeStream.foreachBatch(commit_batch)
         writer = writer.option("checkpointLocation", f"{self.path}/progress/{name}")
         if self.every_seconds is None:
             return writer.trigger(availableNow=True).start()
         return writer.trigger(processingTime=f"{self.every_seconds} seconds").start()
 
 
+def keep_latest(table: TimeTable, arrivals: DataFrame, spans: Sequence[Span]) -> None:
+    """Upsert rows that lie within the spans. Of the versions of a row, the one with the highest `src_order` wins."""
+    rivals = table.read_or_empty(spans, arrivals).join(arrivals.select(*table.key).distinct(), table.key, "left_semi")
+    table.revise(rivals, latest_per_key(rivals.unionByName(arrivals), table.key))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for the length of one batch. Scratch tables would pile up for as long as a stream runs."""

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from heliotrip.functions.times import DAY, Span, overlaps, period_number
+from heliotrip.functions.times import DAY, overlaps, period_number, since
 from heliotrip.sources.snapshots import Draft
-from heliotrip.sources.time_tables import TimeTable
+from heliotrip.sources.time_tables import TimeTable, spans_of
 from heliotrip.streaming.runner import Sink, cached
 
 SESSIONS = "sessions"
@@ -45,27 +45,24 @@ def _merge_within(sessions: DataFrame, key: Sequence[str], max_gap: int) -> Data
 def track_sessions(feed: DataFrame, sink: Sink, max_gap: int = MAX_GAP_SECONDS) -> StreamingQuery:
     """Keep one row per circuit and stretch of steady reporting up to date. A late reading can unite two.
 
-    Sessions are filed by their end. A merged session ends where one of its parts did, so only the periods
-    of those parts are rewritten, however long ago it began.
+    Sessions are filed by their end, so a batch reads no period from before its earliest reading.
     """
 
     def update(draft: Draft, batch: DataFrame) -> None:
-        instants = TimeTable(draft, _INSTANTS, sink.period_seconds)
-        sessions = TimeTable(draft, SESSIONS, sink.period_seconds, "end_ts")
-        periods = instants.periods_of(batch)
-        if not instants.exists():
-            instants.write(batch.distinct(), periods)
-            sessions.write(merge_sessions(_as_sessions(instants.read()), max_gap), periods)
-            return
-        with cached(batch.distinct().join(draft.read(_INSTANTS, periods), ["c_id", "ts"], "left_anti")) as fresh:
-            instants.write(instants.with_stored(fresh, periods), periods)
-            reach = [Span(start - max_gap, end + max_gap) for start, end in instants.spans(periods)]
-            nearby = sessions.read().where(overlaps(reach, "start_ts", "end_ts"))
-            ends = {*periods, *sessions.periods_of(nearby.join(fresh.select("c_id").distinct(), "c_id"))}
-            sessions.write(merge_sessions(sessions.with_stored(_as_sessions(fresh), ends), max_gap), ends)
-
-    reported = feed.select("c_id", "ts").where("c_id IS NOT NULL AND ts IS NOT NULL")
-    return sink.start("sessions", reported, update)
+        instants = TimeTable(draft, _INSTANTS, sink.period_seconds, other_keys=["c_id"])
+        sessions = TimeTable(draft, SESSIONS, sink.period_seconds, "end_ts", ["c_id"])
+        reported = batch.select(*instants.key).dropna()
+        spans = spans_of(reported)
+        known = instants.read_or_empty(spans, reported)
+        with cached(reported.distinct().join(known, instants.key, "left_anti")) as fresh:
+            instants.revise(fresh.limit(0), fresh)
+            singles, reach = _as_sessions(fresh), [span.widened(max_gap, max_gap) for span in spans]
+            recent = sessions.read_or_empty([since(span.start) for span in reach], singles)
+            circuits = fresh.select("c_id").distinct()
+            nearby = recent.where(overlaps(reach, "start_ts", "end_ts")).join(circuits, "c_id", "left_semi")
+            sessions.revise(nearby, merge_sessions(nearby.unionByName(singles), max_gap))
+
+    return sink.start("sessions", feed, update)
 
 
 def _as_sessions(instants: DataFrame) -> DataFrame:

@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from heliotrip.functions.times import MINUTE, period_number
 from heliotrip.labels import PV_TYPES
-from heliotrip.operators.keyed import latest_per_key
 from heliotrip.operators.readings import interval_power
 from heliotrip.sources.schemas import ORDER
 from heliotrip.sources.snapshots import Draft
-from heliotrip.sources.time_tables import TimeTable
-from heliotrip.streaming.runner import Sink
+from heliotrip.sources.time_tables import TimeTable, spans_of
+from heliotrip.streaming.runner import Sink, keep_latest
 
 STATE_POWER = "state_power"
 _MINUTE_READINGS = "minute_readings"
@@ -22,11 +21,10 @@ _MINUTE_READINGS = "minute_readings"
 def state_power(minute_readings: DataFrame, described_circuits: DataFrame) -> DataFrame:
     """Per state and minute, the solar readings that end in that minute and the sum of their power."""
     solar = described_circuits.where(F.col("con_type").isin(*PV_TYPES) & F.isnotnull("s_state"))
-    minute_end = F.timestamp_seconds((period_number(F.unix_seconds("ts"), MINUTE) + 1) * MINUTE)
     return (
         interval_power(minute_readings, solar.select("c_id", "polarity", "s_state"))
         .where("power_kw IS NOT NULL")
-        .groupBy("s_state", minute_end.alias("minute_end"))
+        .groupBy("s_state", _minute_end())
         .agg(F.count("*").alias("readings"), F.sum("power_kw").alias("power_kw"))
     )
 
@@ -39,11 +37,19 @@ def track_state_power(feed: DataFrame, described_circuits: DataFrame, sink: Sink
     """
 
     def update(draft: Draft, batch: DataFrame) -> None:
-        readings = TimeTable(draft, _MINUTE_READINGS, sink.period_seconds)
-        totals = TimeTable(draft, STATE_POWER, sink.period_seconds, "minute_end")
-        periods = readings.periods_of(batch)
-        readings.write(latest_per_key(readings.with_stored(batch, periods), ["c_id", "ts"]), periods)
-        totals.write(state_power(draft.read(_MINUTE_READINGS, periods), described_circuits), periods)
-
-    minute_readings = feed.where(F.col("d") == MINUTE).select("c_id", "ts", "d", "e", ORDER)
-    return sink.start("state-power", minute_readings, update)
+        readings = TimeTable(draft, _MINUTE_READINGS, sink.period_seconds, other_keys=["c_id"])
+        totals = TimeTable(draft, STATE_POWER, sink.period_seconds, "minute_end", ["s_state"])
+        arrivals = batch.where(F.col("d") == MINUTE).select("ts", "c_id", "d", "e", ORDER)
+        spans = [span.whole_periods(MINUTE) for span in spans_of(arrivals)]
+        keep_latest(readings, arrivals, spans)
+
+        touched = arrivals.select(_minute_end()).distinct()
+        new = state_power(readings.read(spans), described_circuits)
+        sides = (totals.read_or_empty(spans, new), new)
+        totals.revise(*(side.join(touched, "minute_end", "left_semi").select(*new.columns) for side in sides))
+
+    return sink.start("state-power", feed, update)
+
+
+def _minute_end() -> Column:
+    return F.timestamp_seconds((period_number(F.unix_seconds("ts"), MINUTE) + 1) * MINUTE).alias("minute_end")

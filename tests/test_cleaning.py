@@ -89,7 +89,8 @@ def test_energy_is_split_strictly_inside_the_daylight():
     ten_o_clock = 36_000
     circuits = table("c_id bigint, polarity int, dawn int, dusk int", [(1, -1, ten_o_clock, ten_o_clock + 9), (2, 1)])
     rows = [(1, 0, 60, 3.6e6), (1, 1, 60, -3.6e6), (1, 2, 0, 9e9), (1, 9, 60, 21.6e6), (2, 1, 60, 6e4)]
-    profiles = circuit_cleaning.energy_profiles(table("c_id bigint, ts timestamp, d int, e double", rows), circuits)
+    readings = table("c_id bigint, ts timestamp, d int, e double, d_key int", rows)
+    profiles = circuit_cleaning.energy_profiles(circuit_cleaning.circuit_totals(readings, circuits), circuits)
     assert rows_of(profiles, "c_id", "energy_day", "energy_night", "frac_day", "min_power", "max_power") == [
         (1, 1.0, 7.0, 0.12, -360.0, 60.0),
         (2, 0.0, 0.0, None, 1.0, 1.0),

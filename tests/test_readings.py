@@ -71,7 +71,7 @@ def test_power_is_signed_and_never_infinite():
 def test_highest_power_follows_the_polarity():
     wired = table("c_id bigint, e double, d int", [(1, 101, 5), (1, 10_000, 60), (1, 5, 0), (2, None, 5)])
     circuits = table("c_id bigint, polarity int", [(1, 1), (1, -1), (1, None), (2, 1), (3, 1)])
-    assert rows_of(readings.with_max_power(circuits, readings.power_ranges(wired))) == [
+    assert rows_of(readings.with_max_power(circuits, readings.power_ranges(wired.withColumn("d_key", wired.d)))) == [
         (1, None, None),
         (1, -1, -0.0202),
         (1, 1, pytest.approx(1 / 6)),

@@ -8,13 +8,13 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heliotrip.functions.times import HOUR
+from heliotrip.functions.times import DAY, HOUR, Span
 from heliotrip.operators import keyed, readings
 from heliotrip.queries import cleaning, events, ingest, quality
-from heliotrip.queries.folders import event_in
+from heliotrip.queries.folders import delivery_in, event_in
 from heliotrip.sources.snapshots import commit
 from heliotrip.sources.time_tables import TimeTable
-from tests.rows import session_options, table
+from tests.rows import T0, session_options, table, write_inputs
 from tests.sql_check import assert_same_table
 
 # Makes small tables behave like large ones: nothing is broadcast, and a key of over 500 rows is hot.
@@ -54,6 +54,30 @@ def test_a_sliced_join_spreads_hot_and_null_keys(spark):
         assert largest_task_share(keyed.join_lookup(skewed_rows(spark), lookup, "key", "left", spread_by="id")) < 0.12
 
 
+def test_hot_keys_beyond_the_broadcast_list_are_sliced_too(spark, monkeypatch):
+    monkeypatch.setattr(keyed, "LISTED_KEYS", 1)
+    rows, lookup = skewed_rows(spark), table("key bigint, name string", [(7, "a"), (8, "b")])
+    with session_options(AS_IF_LARGE | MANY_TASKS):
+        joined = keyed.join_lookup(rows, lookup, "key", "left", spread_by="id")
+        assert largest_task_share(joined) < 0.12
+        assert_same_table(joined, rows.join(lookup, "key", "left"))
+
+
+def test_busy_circuits_are_counted_once_from_the_raw_scan(spark, sample, monkeypatch, plan_of):
+    counted, materialise = [], keyed.materialise
+    monkeypatch.setattr(keyed, "materialise", lambda rows, label: counted.append(rows) or materialise(rows, label))
+    with session_options(AS_IF_LARGE):
+        cleaning.interval_power(spark, sample)
+    (plan,) = map(plan_of, counted)
+    assert "max_by" not in plan and "Window" not in plan
+
+
+def test_readings_between_many_scattered_runs_do_not_reach_the_shuffle_by_circuit(spark, tmp_path):
+    busy = [(second, 1, 60, 1.0) for second in range(0, 40 * DAY, 600)]
+    spans = [Span(start, start + 600) for start in range(int(T0.timestamp()), int(T0.timestamp()) + 40 * DAY, DAY)]
+    assert delivery_in(spark, write_inputs(tmp_path, {"readings": busy})).readings(spans).count() == 2 * 40
+
+
 def test_repair_spreads_a_single_circuit(spark):
     one_circuit = spark.range(60_000).selectExpr("1L AS c_id", "timestamp_seconds(id * 900) AS ts", "0 AS d_key")
     with session_options(MANY_TASKS):

@@ -125,3 +125,26 @@ def test_a_seeming_dropout_is_revised_when_its_readings_arrive(spark, tmp_path):
     late = [row for row in small_fleet.readings() if row[1] == 1 and row[0] > 0]
     assert categories_after(on_time, 1) == [(1, Response.DROPOUT), (2, Response.CURTAIL)]
     assert categories_after(late, 1000) == [(1, Response.RIDE_THROUGH), (2, Response.CURTAIL)]
+
+
+@pytest.mark.parametrize(("keep", "rows_written"), [("readings", 1), ("state power", 2), ("sessions", 2)])
+def test_a_one_row_batch_writes_only_the_rows_that_it_changes(spark, tmp_path, keep, rows_written):
+    circuits = spark.range(50).selectExpr("id AS c_id", "1 AS polarity", "'pv_site' AS con_type", "'SA' AS s_state")
+    starts = {
+        "readings": readings.ingest_readings,
+        "state power": lambda stream, sink: state_power.track_state_power(stream, circuits, sink),
+        "sessions": sessions.track_sessions,
+    }
+    feed = Feed(tmp_path, "readings", starts[keep])
+    feed.deliver(input_rows("readings", [(60 * minute, c_id, 60, 1.0) for minute in range(100) for c_id in range(50)]))
+    before = set(Path(feed.sink.path).rglob("*.parquet"))
+    feed.deliver(input_rows("readings", [(90, 7, 60, 1.0)], first_order=10_000))
+    written = set(Path(feed.sink.path).rglob("*.parquet")) - before
+    assert sum(pq.read_metadata(file).num_rows for file in written) == rows_written
+
+
+def test_episodes_that_arrive_in_time_order_are_linked_without_the_settled_past(sql, tmp_path):
+    feed, log = Feed(tmp_path, "grid_frequency", episodes.track_episodes), sql.select("FROM grid_frequency ORDER BY ts")
+    for rows in np.array_split(np.arange(len(log)), 4):
+        tables = feed.deliver(log.take(rows))
+    assert_same_table(tables.read(episodes.EPISODES), sql.result("stream_frequency_episodes"))
