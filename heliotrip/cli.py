@@ -11,7 +11,7 @@ from pathlib import Path
 from typing import Any
 
 from heliotrip.errors import HeliotripError, SettingsError
-from heliotrip.jobs import analyse, build, clean, edit, fleet, late_files, learn, registry, split
+from heliotrip.jobs import analyse, build, clean, edit, fleet, late_files, learn, regions, registry, split, validate
 from heliotrip.labels import REGIONS, Variant
 from heliotrip.operators.checks import MIN_SHARED_IDS
 from heliotrip.plans.dataset import Dataset
@@ -22,7 +22,7 @@ from heliotrip.plans.store import Store
 from heliotrip.plans.study import Study
 from heliotrip.queries.catalogue import catalogue
 from heliotrip.session import start_session
-from heliotrip.settings import Settings, SheddingRules
+from heliotrip.settings import DetectionRules, Settings, SheddingRules
 from heliotrip.sources.inputs import Inputs
 from heliotrip.sources.reading_files import ReadingFiles
 from heliotrip.sources.snapshots import Snapshot, commit
@@ -60,6 +60,7 @@ _ANY_STORE = _option("--store", help="folder of a store; without one, the inputs
 _OUTPUT = _option("--output", required=True, help="folder for the results")
 _SETTINGS = _option("--settings", type=Path, help="JSON file of thresholds, filters and grouping")
 _VARIANT = _option("--variant", choices=Variant.ALL, default=Variant.CLEAN, help="metadata to use")
+_PERIOD = _option("--period", type=int, metavar="SECONDS", help="time per folder of a new table; by default 30 days")
 _SAVED = _option("--saved", required=True, help="output folder of an earlier job, or CSV files from one")
 
 _parser = ArgumentParser("heliotrip", description="Analyse rooftop solar in grid disturbances.")
@@ -94,10 +95,16 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+@_command("validate", _OUTPUT)
+def _validate(inputs: Inputs, args: Namespace) -> Snapshot:
+    """Report each input's missing and unknown columns, and count the unusable cells of the others."""
+    return validate.validate_delivery(inputs, args.output)
+
+
 @_command(
     "build",
     _STORE,
-    _option("--period", type=int, metavar="SECONDS", help="time per folder of readings; by default by size"),
+    _PERIOD,
     _option("--min-shared-ids", type=int, default=MIN_SHARED_IDS, help="ids that the inputs must share"),
     _option("--repair", action="store_true", help="repair durations now, so that cleaning need not rewrite them"),
 )
@@ -150,6 +157,13 @@ def _split(inputs: Inputs, args: Namespace) -> Snapshot:
     return split.split_by_state(inputs, args.output)
 
 
+@_command("build-regions", _OUTPUT, _option("--min-shared-ids", type=int, default=0, help="ids to share in a region"))
+def _build_regions(inputs: Inputs, args: Namespace) -> Snapshot:
+    """Split a delivery by state, and build a store for each region in the output's folder `stores`."""
+    regions.build_region_stores(inputs, args.output, args.min_shared_ids)
+    return Snapshot(inputs.spark, args.output)
+
+
 @_command(
     "fill-registry",
     _OUTPUT,
@@ -168,6 +182,24 @@ def _load(inputs: Inputs, args: Namespace) -> Snapshot:
     return analyse.load_runs(_dataset(inputs, args), Runs(inputs["event_runs"])).save(args.output)
 
 
+@_command(
+    "detect",
+    _ANY_STORE,
+    _OUTPUT,
+    _option("--share", type=float, default=DetectionRules.least_share, help="share of circuits that must drop"),
+    _option("--sites", type=int, default=DetectionRules.least_sites, help="sites that the drops must span"),
+)
+def _detect(inputs: Inputs, args: Namespace) -> Snapshot:
+    """Find disturbances in the readings, and propose a t0 and a place for each."""
+    return analyse.write_disturbances(_dataset(inputs, args), args.output, DetectionRules(args.share, args.sites))
+
+
+@_command("screen", _ANY_STORE, _OUTPUT, _SETTINGS)
+def _screen(inputs: Inputs, args: Namespace) -> Snapshot:
+    """Report each run's sites with an unknown or conflicting state or postcode."""
+    return analyse.screen_runs(_dataset(inputs, args), Runs(inputs["event_runs"]), args.output, inputs, _settings(args))
+
+
 @_command("analyse", _ANY_STORE, _OUTPUT, _SETTINGS)
 def _analyse(inputs: Inputs, args: Namespace) -> Snapshot:
     """Write each run's circuit summary, cohort tables and ideal response."""
@@ -225,6 +257,13 @@ def _generation(inputs: Inputs, args: Namespace) -> Snapshot:
     return fleet.estimate_generation_by_class(underlying, inputs["registry_by_size"], runs, args.output)
 
 
+@_command("recovery", _ANY_STORE, _OUTPUT, _SETTINGS)
+def _recovery(inputs: Inputs, args: Namespace) -> Snapshot:
+    """Tell how far each standard's regional generation fell, when it was back, and the energy that was lost."""
+    runs = Runs(inputs["event_runs"])
+    return fleet.report_recovery(_dataset(inputs, args), runs, args.output, inputs, _settings(args))
+
+
 @_command("learn", _ANY_STORE, _OUTPUT, _SETTINGS, _VARIANT, _option("model", choices=("risk", "verdicts", "shapes")))
 def _learn(inputs: Inputs, args: Namespace) -> Snapshot:
     """Fit a model of disconnection risk, of analysts' verdicts or of response shapes."""
@@ -245,7 +284,7 @@ def _learn(inputs: Inputs, args: Namespace) -> Snapshot:
     _SETTINGS,
     _option("keep", choices=("readings", "state-power", "episodes", "sessions", "responses")),
     _option("--variant", choices=Variant.ALL, default=Variant.RAW, help="metadata to use"),
-    _option("--period", type=int, default=Sink.period_seconds, metavar="SECONDS", help="time per folder"),
+    _PERIOD,
     _option("--every", type=int, metavar="SECONDS", help="keep running; by default stop once caught up"),
     _option("--files-per-batch", type=int, help="most files in one batch"),
 )
@@ -278,6 +317,12 @@ def _query(inputs: Inputs, args: Namespace) -> Snapshot:
     return Snapshot(inputs.spark, args.output)
 
 
+@_command("compact", _option("folder"))
+def _compact(inputs: Inputs, args: Namespace) -> Snapshot:
+    """Fold the changes that upserts and streams have appended into the tables of a store or an output folder."""
+    return clean.compact_tables(inputs.spark, args.folder)
+
+
 @_command("tables", _option("folder"))
 def _tables(inputs: Inputs, args: Namespace) -> Snapshot:
     """List where the current tables of a store or an output folder lie, and the folders no longer in use."""

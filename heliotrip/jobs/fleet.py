@@ -10,11 +10,16 @@ from pyspark.sql import functions as F
 from heliotrip.errors import InputError
 from heliotrip.jobs import analyse
 from heliotrip.labels import Variant
-from heliotrip.operators import fleet_loss, registry, upscaling
+from heliotrip.operators import fleet_loss, recovery, registry, upscaling
+from heliotrip.plans.dataset import Dataset
+from heliotrip.plans.event import Event
 from heliotrip.plans.runs import Runs
-from heliotrip.settings import FleetRules
+from heliotrip.plans.study import Study
+from heliotrip.settings import FleetRules, Settings
 from heliotrip.sources import schemas
 from heliotrip.sources.csv_files import read_result_csv
+from heliotrip.sources.files import Location
+from heliotrip.sources.inputs import Inputs
 from heliotrip.sources.scratch import materialise
 from heliotrip.sources.snapshots import Snapshot, commit
 
@@ -23,6 +28,8 @@ LOSS_BY_STANDARD = "loss_by_standard"
 MISSING_FROM_REGISTRY = "missing_from_registry"
 MISSING_FROM_SAMPLE = "missing_from_sample"
 GENERATION_BY_CLASS = "generation_by_class"
+FLEET_RECOVERY = "fleet_recovery"
+FLEET_SERIES = "fleet_series"
 
 
 def read_circuit_summary(spark: SparkSession, path: str, variant: str = Variant.CLEAN) -> DataFrame:
@@ -35,9 +42,24 @@ def read_underlying_data(spark: SparkSession, path: str, variant: str = Variant.
     return _read_saved(spark, path, analyse.UNDERLYING_DATA, schemas.UNDERLYING_DATA, variant)
 
 
-def _read_saved(spark: SparkSession, path: str, name: str, columns: Mapping[str, str], variant: str) -> DataFrame:
+def _saved_results(spark: SparkSession, path: str, name: str) -> Snapshot:
+    """The results at a path. A table's own folder also holds superseded versions, so its parent's manifest is used."""
+    parent, _, folder = Location(spark, path).path.rpartition("/")
     results = Snapshot(spark, path)
-    table = results.read(name) if results.number else read_result_csv(spark, [path], schemas.ddl(columns))
+    return Snapshot(spark, parent or ".") if folder == name and not results.number else results
+
+
+def _read_plain(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
+    table = read_result_csv(spark, [path], schemas.ddl(columns))
+    key = [name for name in ("run_id", "variant", "c_id", "ts") if name in columns]
+    if not table.groupBy(*key).count().where("count > 1").isEmpty():
+        raise InputError(f"{path} repeats some {key}; does it hold several versions of the results?")
+    return table
+
+
+def _read_saved(spark: SparkSession, path: str, name: str, columns: Mapping[str, str], variant: str) -> DataFrame:
+    results = _saved_results(spark, path, name)
+    table = results.read(name) if results.number else _read_plain(spark, path, columns)
     chosen = table.where(F.col("variant") == variant)
     if chosen.isEmpty() and not table.isEmpty():
         raise InputError(f"{path} holds no results of the {variant} variant")
@@ -46,7 +68,7 @@ def _read_saved(spark: SparkSession, path: str, name: str, columns: Mapping[str,
 
 def analysed_runs(spark: SparkSession, path: str, runs: Runs) -> DataFrame:
     """The runs that saved results cover: those that passed their checks or, for plain CSV, those with rows."""
-    results = Snapshot(spark, path)
+    results = _saved_results(spark, path, analyse.CIRCUIT_SUMMARY)
     if analyse.RUN_CHECKS in results:
         covered = results.read(analyse.RUN_CHECKS).where("passed")
     else:
@@ -70,7 +92,7 @@ def estimate_fleet_loss(
     spark = summary.sparkSession
     sample = summary.where(F.col("run_id").isin(runs.ids))
     matched = materialise(fleet_loss.match_registry(sample, capacities, rules), "matched-manufacturers")
-    losses = fleet_loss.manufacturer_kw_loss(matched, rules)
+    losses = materialise(fleet_loss.manufacturer_kw_loss(matched, rules), "manufacturer-losses")
     tables = {
         LOSS_BY_MANUFACTURER: losses,
         LOSS_BY_STANDARD: fleet_loss.fleet_kw_loss(losses),
@@ -94,3 +116,20 @@ def estimate_generation_by_class(
     with commit(spark, output) as draft:
         draft.write(GENERATION_BY_CLASS, upscaling.upscale_by_class(readings, classes, megawatts), "csv", runs.parts())
     return Snapshot(spark, output)
+
+
+def report_recovery(
+    dataset: Dataset, runs: Runs, output: str, lookups: Inputs, settings: Settings = Settings()
+) -> Snapshot:
+    """Write each standard's fall and recovery in regional generation, and the series behind them, as CSV.
+
+    It rests on cleaned metadata, and `lookups` must hold `registry_by_size`. Runs that fail a check are skipped.
+    """
+    event = Event(dataset, runs, lookups, settings, skip_failed=True)
+    upscaled = Study(event, Variant.CLEAN).upscaled_power()
+    series = materialise(recovery.fleet_series(upscaled, runs.table), "fleet-series")
+    figures = recovery.fleet_recovery(series, runs.table, settings.recovery)
+    analyse.warn_of_skipped_runs(event.checks)
+    with commit(dataset.spark, output) as draft:
+        draft.write_all({FLEET_RECOVERY: figures, FLEET_SERIES: series}, "csv", runs.parts())
+    return Snapshot(dataset.spark, output)

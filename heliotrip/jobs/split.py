@@ -7,7 +7,9 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from heliotrip.functions.times import utc_text
 from heliotrip.operators.keyed import join_lookup
+from heliotrip.operators.readings import MEASURES
 from heliotrip.session import in_parallel
 from heliotrip.sources.inputs import Inputs
 from heliotrip.sources.schemas import ORDER
@@ -18,15 +20,18 @@ STATE_READINGS = "readings"
 STATELESS_CIRCUITS = "circuits_without_state"
 ROW_COUNTS = "row_counts"
 
+# Spark pads the numbers in file names to five digits.
+_MOST_FILES_IN_NAME_ORDER = 100_000
+
 
 def split_by_state(inputs: Inputs, output: str) -> Snapshot:
     """Write each state's readings as delivered, the circuits without a state, and the row counts, as CSV.
 
     A reading goes to every state that any delivered row of its circuit points to, so there can be more
-    rows after the split than before.
+    rows after the split than before. A state's folder is itself a delivery, from which a store can be built.
     """
     spark, readings = inputs.spark, inputs["readings"]
-    states = materialise(_circuit_states(inputs["circuits"], inputs["sites"]), "circuit-states")
+    states = materialise(circuit_states(inputs["circuits"], inputs["sites"]), "circuit-states")
     known = states.where("s_state IS NOT NULL")
     tagged = join_lookup(readings, known, "c_id", spread_by=ORDER)
     per_circuit = readings.groupBy("c_id").count()
@@ -37,13 +42,22 @@ def split_by_state(inputs: Inputs, output: str) -> Snapshot:
     with commit(spark, output) as draft:
         in_parallel(
             spark,
-            partial(draft.write, STATE_READINGS, tagged, "csv", Parts("state", F.col("s_state"))),
+            partial(draft.write, STATE_READINGS, _as_delivered(tagged), "csv", Parts("state", F.col("state"))),
             partial(draft.write_all, reports, "csv"),
         )
     return Snapshot(spark, output)
 
 
-def _circuit_states(circuits: DataFrame, inverters: DataFrame) -> DataFrame:
+def _as_delivered(tagged: DataFrame) -> DataFrame:
+    """The readings without `src_order`, in files and lines whose order stands for it."""
+    tasks = min(int(tagged.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MOST_FILES_IN_NAME_ORDER)
+    ordered = tagged.withColumnRenamed("s_state", "state").repartitionByRange(tasks, "state", ORDER)
+    columns = (utc_text("ts").alias("ts"), "c_id", "d", *MEASURES)
+    return ordered.sortWithinPartitions("state", ORDER).select("state", *columns)
+
+
+def circuit_states(circuits: DataFrame, inverters: DataFrame) -> DataFrame:
+    """The distinct pairs of `c_id` and `s_state` that any delivered rows make. An unknown site's state is null."""
     site_states = inverters.select("site_id", "s_state").distinct()
     paired = join_lookup(circuits.where("c_id IS NOT NULL"), site_states, "site_id", "left", spread_by=ORDER)
     return paired.select("c_id", "s_state").distinct()

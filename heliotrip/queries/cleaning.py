@@ -32,7 +32,7 @@ def repair_durations(spark: SparkSession, folder: str) -> DataFrame:
 def interval_power(spark: SparkSession, folder: str) -> DataFrame:
     """Every reading of a known circuit as signed average power."""
     delivery = delivery_in(spark, folder)
-    power = readings.interval_power(delivery.readings(), delivery.circuits)
+    power = readings.interval_power(delivery.readings(), delivery.circuits, delivery.busy_circuits)
     return power.select(*readings.READING_KEY, "site_id", "con_type", "d", "e_polarity", "power_kw")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from heliotrip.labels import Variant
-from heliotrip.operators import cohorts, comparisons, location
+from heliotrip.operators import cohorts, comparisons, location, supply
 from heliotrip.plans.study import Study
 from heliotrip.queries.folders import clean_study, raw_study
 from heliotrip.settings import DEFAULT_GROUPING
@@ -87,3 +87,10 @@ def repeat_disconnectors(spark: SparkSession, folder: str) -> DataFrame:
     trips = comparisons.repeat_disconnectors(study.responses, study.event.runs.table)
     named = study.dataset.with_names(trips.join(study.cohort, "c_id"), study.variant)
     return named.select("c_id", "site_id", "manufacturer", *trips.drop("c_id").columns)
+
+
+def voltage_dip_response(spark: SparkSession, folder: str) -> DataFrame:
+    """How each standard's disconnection rate varies with the depth of the voltage dip that a circuit recorded."""
+    study = raw_study(spark, folder, energy_only=False)
+    responses = study.circuits("response_category")
+    return supply.voltage_dip_response(study.aligned, responses, study.settings.response)

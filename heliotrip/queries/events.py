@@ -10,7 +10,7 @@ from heliotrip.operators.response import is_disconnected, is_usable
 from heliotrip.operators.selection import TRACE
 from heliotrip.plans.delivery import Delivery
 from heliotrip.plans.runs import Runs
-from heliotrip.queries.folders import cleaned_store, event_in, raw_study
+from heliotrip.queries.folders import cleaned_store, delivery_in, event_in, raw_study
 from heliotrip.sources.inputs import Inputs
 from heliotrip.sources.schemas import CIRCUIT_SUMMARY
 from heliotrip.sources.scratch import scratch_path
@@ -56,6 +56,12 @@ def detect_load_shedding(spark: SparkSession, folder: str) -> DataFrame:
     return results.read(analyse.LOAD_SHEDDING)
 
 
+def detect_disturbances(spark: SparkSession, folder: str) -> DataFrame:
+    """The times at which many of a region's solar circuits dropped to nothing at once, and where they were."""
+    results = analyse.write_disturbances(delivery_in(spark, folder), scratch_path(spark, "disturbances"))
+    return results.read(analyse.DISTURBANCES)
+
+
 def circuit_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Each circuit's metadata and all its verdicts in one row per run, without cleaning."""
     return raw_study(spark, folder).circuits(*CIRCUIT_SUMMARY)

@@ -10,8 +10,9 @@ from heliotrip.jobs import fleet as fleet_jobs
 from heliotrip.jobs import registry as registry_jobs
 from heliotrip.operators import fleet_loss, registry, upscaling
 from heliotrip.operators.selection import TRACE
+from heliotrip.plans.runs import Runs
 from heliotrip.plans.study import Study
-from heliotrip.queries.folders import clean_study, raw_study
+from heliotrip.queries.folders import clean_study, delivery_in, raw_study
 from heliotrip.session import in_parallel
 from heliotrip.sources.inputs import Inputs
 from heliotrip.sources.scratch import materialise, scratch_path
@@ -103,3 +104,10 @@ def upscale_by_class(spark: SparkSession, folder: str) -> DataFrame:
     by_size = study.event.lookups["registry_by_size"]
     results = fleet_jobs.estimate_generation_by_class(underlying, by_size, study.event.runs, output)
     return results.read(fleet_jobs.GENERATION_BY_CLASS)
+
+
+def report_fleet_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """Per standard, how far the region's solar generation fell, when it was back, and the energy that was lost."""
+    delivery, output = delivery_in(spark, folder), scratch_path(spark, "recovery")
+    results = fleet_jobs.report_recovery(delivery, Runs(delivery.inputs["event_runs"]), output, delivery.inputs)
+    return results.read(fleet_jobs.FLEET_RECOVERY)

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from heliotrip.jobs import build, late_files, split
+from heliotrip.jobs import build, late_files, regions, split
 from heliotrip.operators import frequency, metadata, readings
-from heliotrip.operators.readings import MEASURES, READING_COLUMNS
-from heliotrip.plans.store import StoredReadings
-from heliotrip.queries.folders import event_in
+from heliotrip.operators.readings import MEASURES, READING_COLUMNS, READING_KEY
+from heliotrip.plans.store import READINGS, StoredReadings
+from heliotrip.queries.folders import delivery_in, event_in
 from heliotrip.sources.inputs import Inputs
 from heliotrip.sources.reading_files import ReadingFiles
 from heliotrip.sources.scratch import scratch_path
 from heliotrip.sources.snapshots import commit
-from heliotrip.sources.time_tables import period_for_size
 
 
 def build_dataset(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,7 +54,7 @@ def merge_late_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Store the readings, merge the late files in, and tell where each resulting reading came from."""
     inputs, path = Inputs(spark, folder), scratch_path(spark, "store")
     with commit(spark, path) as draft:
-        stored = StoredReadings(draft, period_for_size(inputs.location("readings").size()))
+        stored = StoredReadings(draft)
         stored.repair()
         stored.add(inputs["readings"])
     store = late_files.merge_files(path, ReadingFiles.from_table(inputs["reading_files"]).readings())
@@ -64,11 +66,22 @@ def split_by_region(spark: SparkSession, folder: str) -> DataFrame:
     return split.split_by_state(Inputs(spark, folder), scratch_path(spark, "states")).read(split.ROW_COUNTS)
 
 
+def build_region_stores(spark: SparkSession, folder: str) -> DataFrame:
+    """Split the readings into regional deliveries, build a store from each, and read their readings back."""
+    inputs = Inputs(spark, folder)
+
+    def labelled(region: str, rows: DataFrame) -> DataFrame:
+        return rows.select(F.lit(region).alias("region"), *READING_KEY, *MEASURES)
+
+    stores = regions.build_region_stores(inputs, scratch_path(spark, "regions"))
+    stored = (labelled(region, store.snapshot.read(READINGS)) for region, store in stores.items())
+    return reduce(DataFrame.union, stored, labelled("", readings.key_readings(inputs["readings"].limit(0))))
+
+
 def scan_circuits(spark: SparkSession, folder: str) -> DataFrame:
     """The whole repaired history of the circuits that analysts have edited."""
-    inputs = Inputs(spark, folder)
-    edited = readings.readings_of_circuits(inputs["readings"], inputs["analyst_edits"])
-    return readings.repair_durations(readings.dedupe_readings(edited)).select(*READING_COLUMNS)
+    delivery = delivery_in(spark, folder, energy_only=False)
+    return delivery.histories(delivery.inputs["analyst_edits"]).select(*READING_COLUMNS)
 
 
 def scan_event_window(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,13 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from heliotrip.jobs import analyse, validate
 from heliotrip.labels import Variant
-from heliotrip.operators import checks, coverage, profiling
+from heliotrip.operators import checks, coverage, profiling, supply
+from heliotrip.operators.frequency import frequency_series
 from heliotrip.operators.metadata import latest_circuits
 from heliotrip.operators.readings import dedupe_readings, repair_by_day
+from heliotrip.operators.selection import select_cohort
+from heliotrip.plans.runs import Runs
 from heliotrip.queries.folders import delivery_in, event_in
 from heliotrip.sources.inputs import Inputs
 from heliotrip.sources.reading_files import ReadingFiles
+from heliotrip.sources.scratch import scratch_path
 
 
 def audit_reading_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,9 +53,10 @@ def dataset_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def filter_choices(spark: SparkSession, folder: str) -> DataFrame:
-    """Every postcode, manufacturer, model, site and circuit that a cohort can be filtered by."""
-    inputs = Inputs(spark, folder)
-    return profiling.filter_choices(inputs["circuits"], inputs["sites"])
+    """Every postcode, manufacturer, model, site and circuit that a cohort can be filtered by, in each variant."""
+    delivery = delivery_in(spark, folder)
+    raw, clean = (delivery.with_names(delivery.described_circuits(variant), variant) for variant in Variant.ALL)
+    return profiling.filter_choices(select_cohort(raw.unionByName(clean), delivery.inputs.get("off_grid_postcodes")))
 
 
 def sampled_seconds(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,4 +73,24 @@ def approx_voltage_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Low, median and high supply voltage per postcode."""
     delivery = delivery_in(spark, folder)
     readings = dedupe_readings(delivery.inputs["readings"])
-    return profiling.voltage_quantiles(readings, delivery.described_circuits(Variant.RAW))
+    return profiling.voltage_quantiles(readings, delivery.described_circuits(Variant.RAW), delivery.busy_circuits)
+
+
+def validate_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each input has the columns that it should, and how many of their cells are unusable."""
+    results = validate.validate_delivery(Inputs(spark, folder), scratch_path(spark, "validation"))
+    return results.read(validate.COLUMN_REPORT)
+
+
+def screen_run_sites(spark: SparkSession, folder: str) -> DataFrame:
+    """Each run's sites with an unknown or conflicting state or postcode, and how much of its sample they supply."""
+    delivery, output = delivery_in(spark, folder), scratch_path(spark, "screening")
+    results = analyse.screen_runs(delivery, Runs(delivery.inputs["event_runs"]), output, delivery.inputs)
+    return results.read(analyse.RUN_SITE_FAULTS)
+
+
+def meter_frequency_error(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the frequency that each meter reports is from its region's log."""
+    delivery = delivery_in(spark, folder, energy_only=False)
+    circuits, series = delivery.described_circuits(Variant.RAW), frequency_series(delivery.inputs["grid_frequency"])
+    return supply.meter_frequency_errors(delivery.readings(), circuits, series, delivery.busy_circuits)

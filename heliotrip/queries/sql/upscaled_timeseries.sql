@@ -1,7 +1,7 @@
 -- uses: upscale_power, raw_normalised, raw_responses
 WITH fleet AS (
     SELECT run_id, ts, standard_version, 'raw-' || standard_version AS series, coalesce(sum(power_kw), 0) AS power_kw
-    FROM upscale_power GROUP BY 1, 2, 3
+    FROM upscale_power JOIN event_runs USING (run_id) WHERE s_state = region GROUP BY 1, 2, 3
 ), means AS (
     SELECT run_id, ts, standard_version,
            avg(c_id_norm_power) FILTER (response_category IS DISTINCT FROM '5 Off at t0') AS c_id_norm_power,

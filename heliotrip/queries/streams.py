@@ -10,7 +10,6 @@ from heliotrip.queries.folders import delivery_in, raw_study
 from heliotrip.sources.inputs import Inputs
 from heliotrip.sources.scratch import scratch_path
 from heliotrip.sources.snapshots import Snapshot
-from heliotrip.sources.time_tables import period_for_size
 from heliotrip.streaming import episodes, readings, responses, sessions, state_power
 from heliotrip.streaming.runner import Sink
 
@@ -53,5 +52,4 @@ def stream_response_category(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _feed_and_sink(inputs: Inputs, table: str) -> tuple[DataFrame, Sink]:
-    sink = Sink(scratch_path(inputs.spark, "stream"), period_for_size(inputs.location(table).size()))
-    return inputs.stream(table), sink
+    return inputs.stream(table), Sink(scratch_path(inputs.spark, "stream"))

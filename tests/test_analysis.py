@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import shutil
 from datetime import timedelta
 from pathlib import Path
 
@@ -79,8 +80,9 @@ def test_variants_are_analysed_side_by_side_without_mixing(results):
 
 def test_every_table_is_written_and_a_failing_run_is_skipped(results):
     assert rows_of(results.read(analyse.RUN_CHECKS), "run_id", "passed") == [(1, True), (2, False)]
-    for name in set(results.tables()) - {analyse.RUN_CHECKS, analyse.RUN_SETTINGS}:
+    for name in set(results.tables()) - {analyse.RUN_CHECKS, analyse.RUN_SETTINGS, analyse.RUN_SITE_FAULTS}:
         assert results.parts(name) == ["1"], name
+    assert rows_of(results.read(analyse.RUN_SITE_FAULTS)) == []
     assert {"category_proportions", "zone_shares", "ideal_response_downsampled", *EXTRA_TABLES} < set(results.tables())
 
 
@@ -199,3 +201,25 @@ def test_generation_by_class_from_saved_underlying_data_adds_up_to_the_fleet(spa
     at_t0 = {legend: mw for _, ts, legend, mw in rows_of(written.read(fleet.GENERATION_BY_CLASS)) if ts == 0}
     assert sum(at_t0.values()) == pytest.approx(0.8 * 2)
     assert at_t0["AS4777.2:2015 Responding as specified"] == pytest.approx(0.8 * 2 / 9)
+
+
+def test_after_a_rerun_no_earlier_result_is_current_or_counted(spark, small, dataset, runs, results, tmp_path):
+    output = shutil.copytree(results.root.path, tmp_path / "results")
+    latest = analyse.export_runs(dataset, runs, output, small, Settings(cohort=CohortFilter(circuits=(1, 2))))
+    rewritten = {analyse.CIRCUIT_SUMMARY, analyse.UNDERLYING_DATA, analyse.RUN_CHECKS, analyse.RUN_SETTINGS}
+    assert {name for name in latest.tables() if latest.parts(name)} == rewritten
+
+    every_version = output / analyse.CIRCUIT_SUMMARY
+    for path in (output, every_version):
+        assert rows_of(fleet.read_circuit_summary(spark, str(path)), "c_id") == [(1,), (2,)]
+    with pytest.raises(InputError, match="several versions"):
+        fleet.read_circuit_summary(spark, str(shutil.copytree(every_version, tmp_path / "copied")))
+
+
+def test_a_doubtful_site_can_stop_an_analysis_before_anything_is_written(spark, tmp_path):
+    tables = small_fleet.tables()
+    inputs = Inputs(spark, write_inputs(tmp_path, {**tables, "sites": [*tables["sites"], (101, 5001, "SA", 1.0)]}))
+    strict = Settings(variants=(Variant.RAW,), refuse_faulty_sites=True)
+    with pytest.raises(InputError, match=r"runs \[1\] have sites"):
+        analyse.export_runs(Delivery(inputs), Runs(inputs["event_runs"]), tmp_path / "results", inputs, strict)
+    assert not (tmp_path / "results").exists()

@@ -81,7 +81,8 @@ def test_splitting_by_state(spark, delivered, tmp_path):
     run("split", "--inputs", delivered, "--table", f"sites={sites}", "--output", tmp_path / "states")
     written = Snapshot(spark, tmp_path / "states")
     assert rows_of(written.read("readings", ["SA"]).groupBy("c_id").count()) == [(1, 24), (2, 22)]
-    assert rows_of(written.read("readings").groupBy("s_state").count()) == [("N/A", 24), ("SA", 46)]
+    counts = {state: written.read("readings", [state]).count() for state in written.parts("readings")}
+    assert counts == {"N/A": 24, "SA": 46}
     assert rows_of(written.read("circuits_without_state")) == [(c_id,) for c_id in range(3, 13)]
 
 
