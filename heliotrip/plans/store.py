@@ -13,7 +13,7 @@ from heliotrip.functions.times import Span, during
 from heliotrip.labels import Variant
 from heliotrip.operators import edits
 from heliotrip.operators.circuit_cleaning import CLEANED_CIRCUIT_COLUMNS
-from heliotrip.operators.keyed import latest_per_key
+from heliotrip.operators.keyed import fits_broadcast, latest_per_key
 from heliotrip.operators.metadata import CIRCUIT_COLUMNS
 from heliotrip.operators.readings import FAST_DURATION, READING_COLUMNS, READING_KEY, key_readings, repair_durations
 from heliotrip.operators.site_cleaning import CLEANED_SITE_COLUMNS
@@ -73,8 +73,10 @@ class StoredReadings:
         key = list(READING_KEY)
         repairs = materialise(repair_durations(self.table.read().select(*key)).where("d != d_key"), "repairs")
         if periods := self.table.periods_of(repairs):
-            repaired = self.table.snapshot.read(READINGS, periods).drop("d").join(repairs, key, "left")
-            self.table.write(_as_stored(repaired.withColumn("d", F.coalesce("d", "d_key"))), periods)
+            few, stored = fits_broadcast(repairs), self.table.snapshot.read(READINGS, periods).drop("d")
+            repaired = stored.join(F.broadcast(repairs) if few else repairs, key, "left")
+            timed = _stored_columns(repaired.withColumn("d", F.coalesce("d", "d_key")))
+            self.table.write(timed, periods, as_stored=few)
 
     def add(self, delivered: DataFrame, spans: Sequence[Span] | None = None) -> None:
         """Upsert delivered rows, the highest `src_order` winning. Pass their `spans_of` if it is known already."""
@@ -109,10 +111,10 @@ class StoredReadings:
         return nearby
 
     def _timed(self, readings: DataFrame) -> DataFrame:
-        return _as_stored(repair_durations(readings) if self.is_repaired else readings.withColumn("d", F.col("d_key")))
+        return _stored_columns(repair_durations(readings) if self.is_repaired else readings.withColumn("d", F.col("d_key")))
 
 
-def _as_stored(readings: DataFrame) -> DataFrame:
+def _stored_columns(readings: DataFrame) -> DataFrame:
     return readings.select(*_BUILT_COLUMNS[READINGS])
 
 

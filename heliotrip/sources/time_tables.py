@@ -81,12 +81,16 @@ class TimeTable:
         """`read`, or before the first write an empty table with the columns of `like`."""
         return self.read(spans) if self.exists() else like.limit(0)
 
-    def write(self, rows: DataFrame, periods: Collection[int] | None = None) -> None:
-        """Replace the whole table, or the given periods, by rows that fall in them."""
+    def write(self, rows: DataFrame, periods: Collection[int] | None = None, *, as_stored: bool = False) -> None:
+        """Replace the whole table, or the given periods, by rows that fall in them.
+
+        Rows that are still partitioned `as_stored` in such a table need no shuffle.
+        """
         # Ranges give each task few periods, and still spread a busy period or instant over many tasks.
-        spread = rows.repartitionByRange(*self.key).sortWithinPartitions(self._period(), self.time_column)
+        spread = rows if as_stored else rows.repartitionByRange(*self.key)
+        in_order = spread.sortWithinPartitions(self._period(), self.time_column)
         self.draft.notes[_PERIOD_NOTE] = self.period_seconds
-        self.draft.write(self.name, spread, parts=Parts("period", self._period(), periods))
+        self.draft.write(self.name, in_order, parts=Parts("period", self._period(), periods))
 
     def revise(self, old: DataFrame, new: DataFrame) -> None:
         """Replace the stored rows `old` by `new`, writing only what differs."""

@@ -7,11 +7,17 @@ from datetime import date
 
 import pytest
 
-from heliotrip.labels import Droop, Response, Standard
+from heliotrip.labels import Droop, Response, Standard, Variant
 from heliotrip.operators import checks, cohorts, comparisons, normalise, profiling, recovery, registry, review
 from heliotrip.operators.readings import dedupe_readings
 from heliotrip.operators.selection import offset_counts
+from heliotrip.operators.site_cleaning import rescale_dc
+from heliotrip.operators.supply import voltage_dip_response
+from heliotrip.plans.event import Event
+from heliotrip.plans.study import Study
 from heliotrip.queries import compliance, events, fleet, ingest, quality
+from heliotrip.queries.folders import event_in
+from heliotrip.settings import CohortFilter, Settings
 from tests import small_fleet
 from tests.rows import input_table, rows_of, table, time_text, write_inputs
 
@@ -233,3 +239,36 @@ def test_recovery_follows_the_last_low_instant_of_the_window():
         (Standard.OF_2005, 4, 0, 0),
         (Standard.TRANSITION, 30, None, 1),
     ]
+
+
+def test_a_dip_is_rounded_down_and_a_rise_is_none():
+    volts = {1: [(0, 240), (60, 0), (300, 226), (301, 100)], 2: [(0, 200), (5, 190)], 3: [(0, 230), (5, 250)]}
+    volts |= {4: [(0, 240)], 5: [(0, 240), (5, 120)]}
+    rows = [(1, 0, "new", c_id, second, float(v)) for c_id, series in volts.items() for second, v in series]
+    aligned = table("run_id bigint, t0 timestamp, standard_version string, c_id bigint, ts timestamp, v double", rows)
+    seen = responses((1, 1, TRIP), (1, 2, RIDE), (1, 3, CURTAIL), (1, 4, TRIP), (1, 5, Response.DROPOUT))
+    assert rows_of(voltage_dip_response(aligned, seen)) == [
+        (1, "new", 0, 1, 0, 0.0, 230.0, 250.0),
+        (1, "new", 5, 2, 1, 0.5, 220.0, 208.0),
+    ]
+
+
+def test_the_listed_names_select_every_eligible_circuit(spark, tmp_path):
+    sites = small_fleet.tables()["sites"]
+    folder = small_fleet_with(tmp_path, sites=[*sites, sites[0]])
+    choices, loaded = rows_of(quality.filter_choices(spark, folder)), event_in(spark, folder)
+
+    def listed(variant: str, name: str) -> dict[str, int]:
+        return {value: circuits for *key, value, circuits in choices if key == [variant, name]}
+
+    assert listed(Variant.RAW, "manufacturers") == {"even": 4, "odd": 5, "odd odd": 1}
+    assert listed(Variant.CLEAN, "manufacturers") == {"Even": 5, "Odd": 6}
+    for variant in Variant.ALL:
+        lists = CohortFilter(**{name: tuple(listed(variant, name)) for name in ("manufacturers", "models")})
+        study = Study(Event(loaded.dataset, loaded.runs, loaded.lookups, Settings(cohort=lists)), variant)
+        assert {str(c_id) for (c_id,) in rows_of(study.cohort, "c_id")} == set(listed(variant, "circuits"))
+
+
+def test_a_capacity_is_scaled_up_to_a_spike_beyond_the_range_of_integers():
+    sites = table("dc double, max_power_kw double", [(1000.0, 1e25), (1000.0, 2.5)])
+    assert rows_of(rescale_dc(sites), "dc") == [(3000.0,), (1000 * 1e25,)]
