@@ -1,6 +1,8 @@
 """Operators that prepare a text corpus for training language models.
 
 They take documents as a DataFrame with an integer `doc_id` and a string `text`. Other columns are ignored or,
-by the operators that filter or edit documents, passed through whatever their names. Nothing else in the library
-depends on this package.
+by the operators that filter or edit documents, passed through whatever their names. An empty table gives an empty
+result. Texts are always used whole; a task needs some tens of bytes of memory per byte of its longest one.
+
+Nothing else in the library depends on this package.
 """

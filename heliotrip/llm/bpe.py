@@ -93,7 +93,8 @@ class BytePairCodec:
     def encode(self, docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
         """One row per input row, repeated rows and null ids included: `doc_id`, and `ids` as an array of ints.
 
-        A null or empty text has no ids. Bytes that are not UTF-8 are read as U+FFFD.
+        A null or empty text has no ids. Bytes that are not UTF-8 are read as U+FFFD. Other columns are ignored,
+        and an empty table gives no rows.
         """
         texts = ids_and_texts(docs).withColumn("text", F.coalesce("text", F.lit("")))
         fits = F.octet_length("text") <= chunking.stride + chunking.overlap

@@ -6,7 +6,8 @@ Aho-Corasick automaton, each document is scanned once where it is read, and the
 the original text. Nothing is shuffled.
 
 A null text has no words. An item without words matches nothing. Rows that share an `item_id` are one item, and a null
-`item_id` counts as the empty string.
+`item_id` counts as the empty string. Each document is judged by its whole text alone, whatever its id, null or
+repeated, and its other columns. An empty benchmark hits nothing, and an empty corpus gives no rows.
 """
 
 from __future__ import annotations

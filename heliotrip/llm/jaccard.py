@@ -60,6 +60,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
     Rows are linked by their texts alone, so repeated rows get equal results and rows that only share an id are
     separate documents. A null id takes part but never names a group; a group of null ids has a null `component_id`.
+    Texts of any length count whole, other columns are ignored, and an empty table gives no rows.
     """
     component_id = F.when(F.col("size") > 0, F.col("leader.doc_id")).otherwise(F.col("doc_id"))
     members = _members(docs).join(_groups(docs, similarity), "digest", "left")

@@ -121,7 +121,8 @@ def scan_licences(
 
     A finding is a paragraph that the model gives to a family, confirmed or not: its number from 0 as `paragraph`,
     `family`, `probability`, `template_share` and `confirmed`. A paragraph has one family, the first listed of equally
-    likely ones. A null or empty text has no findings.
+    likely ones. A null or empty text has no findings, and a long one is read to its end. Null ids and repeated rows
+    pass through, other columns are ignored, and an empty table gives no rows.
     """
 
     def finding(paragraph: Column, number: Column) -> Column:

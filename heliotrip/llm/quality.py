@@ -1,7 +1,8 @@
 """Scoring documents for quality with an additive model over statistics of their whole texts.
 
 The model is fitted on a bounded sample of labelled documents, and only the text enters a score. Scoring is one pass
-without a shuffle. A null text scores as an empty one, and equal texts score alike.
+without a shuffle. A null text scores as an empty one, and equal texts score alike, whatever their ids, null or
+repeated, and their other columns. An empty table trains a model that scores every text a half.
 """
 
 from __future__ import annotations

@@ -5,7 +5,8 @@ are summed over all shards, which makes a score the same in whichever shard it i
 shards merge into exactly the best of the corpus. Queries visit the shards in blocks of bounded size.
 
 Terms are lower-cased runs of letters, marks and digits. A query counts each of its terms once, with the weight
-ln(1 + (N - df + 0.5) / (df + 0.5)).
+ln(1 + (N - df + 0.5) / (df + 0.5)). Texts and queries of any length count whole, other columns are ignored, and an
+empty index has no hits.
 """
 
 from __future__ import annotations

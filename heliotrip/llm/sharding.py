@@ -8,7 +8,8 @@ The hash is that of the text, so copies share a shard. If a slot alone outweighs
 does, the map marks it as spread, and its documents are dealt over all slots by their ids.
 
 A document weighs its UTF-8 bytes plus one. A null text is an empty one, a null id is hashed like any other, and
-repeated rows each take a place of their own.
+repeated rows each take a place of their own. A document is never cut, so one that outweighs a shard leaves the shards
+uneven. Other columns play no part, and an empty table gets a map that deals the slots in turn.
 """
 
 from __future__ import annotations

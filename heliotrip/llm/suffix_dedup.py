@@ -11,7 +11,8 @@ The windows are radix-sorted as `suffix_sort` describes, across the cluster:
 3. The first occurrences of each slice are dealt to their buckets and sorted through the full depth.
 
 Null is an empty text. Null ids come after all others, and different texts under one id are ordered by hash.
-Rows with the same id and text are one document, and each gets that document's result.
+Rows with the same id and text are one document, and each gets that document's result. A text shorter than a
+window loses nothing, a long one is searched whole, other columns play no part, and an empty table gives no rows.
 """
 
 from __future__ import annotations

@@ -46,7 +46,8 @@ def write_token_files(
     """Encode every row with a `tokenizers` JSON file, append `end_id` to each, and write them under a new `path`.
 
     A null or empty text is the end id alone. Null ids come last, rows that share an id are ordered by a hash of
-    their text, and repeated rows are all written. A file is closed soon after it has `tokens_per_file` ids.
+    their text, and repeated rows are all written. A file is closed soon after it has `tokens_per_file` ids,
+    never inside a document, however long. Other columns are ignored, and an empty table gives an empty manifest.
     """
     spark = docs.sparkSession
     root = Location(spark, path)

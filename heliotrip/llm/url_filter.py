@@ -2,7 +2,8 @@
 
 A URL's canonical form is its host followed by its path. The host runs from the first `://` to the next `/`, `?` or
 `#`, with A to Z lower-cased; a port or user name stays part of it. The path runs from there to `?` or `#`. A null
-URL, or one without `://`, has an empty host and path.
+URL, or one without `://`, has an empty host and path. Each row is judged by its whole URL alone, whatever its other
+columns and however often it is repeated. Without rules, every URL gets the default verdict.
 """
 
 from __future__ import annotations
