@@ -24,7 +24,7 @@ KEYS_PER_BUCKET = 1 << 20
 # One shuffle deals keys into at most 2 ** FAN_OUT_BITS ranges, so that rows stay well filled. Two reach 100 TB.
 FAN_OUT_BITS = 12
 
-_PACKED = "bucket long, keys array<long>, owners array<long>, counts array<int>"
+_PACKED = "bucket int, keys array<long>, owners array<long>, counts array<int>"
 
 KeysOf = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
@@ -41,10 +41,12 @@ def shared_keys(texts: DataFrame, keys_of: KeysOf, expected_keys: int) -> DataFr
     first, *finer = [*range(FAN_OUT_BITS, bits, FAN_OUT_BITS), bits]
 
     packed = map_batches(texts.select("owner", "text"), partial(_deal, keys_of, first), _PACKED)
+    # Buckets are equally full, so dealing them to tasks in turn balances better than hashing them again.
     for level in finer:
-        gathered = packed.repartition("bucket").sortWithinPartitions("bucket")
+        gathered = packed.repartitionById(partitions, "bucket").sortWithinPartitions("bucket")
         packed = map_batches(gathered, partial(_deal_again, level), _PACKED)
-    return packed.groupBy("bucket").applyInArrow(_count_bucket, "key long, owner long, total long")
+    buckets = packed.repartitionById(partitions, "bucket").groupBy("bucket")
+    return buckets.applyInArrow(_count_bucket, "key long, owner long, total long")
 
 
 def _deal(keys_of: KeysOf, bits: int, batches: Batches) -> Batches:
@@ -82,7 +84,7 @@ def _pack(bits: int, keys: np.ndarray, owners: np.ndarray, counts: np.ndarray) -
     order = np.argsort(buckets << 32 | owners & 0xFFFFFFFF)
     rows = run_offsets(run_heads(buckets[order]))
     lists = [pack_lists(column[order], rows) for column in (keys, owners, counts)]
-    return pa.record_batch([buckets[order[rows[:-1]]], *lists], ["bucket", "keys", "owners", "counts"])
+    return pa.record_batch([buckets[order[rows[:-1]]].astype(np.int32), *lists], ["bucket", "keys", "owners", "counts"])
 
 
 def _unpack(rows: pa.Table | pa.RecordBatch) -> list[np.ndarray]:
