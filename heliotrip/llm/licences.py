@@ -39,6 +39,9 @@ _MAY_BE_A_NOTICE = r"(?i)licen[sc]|copyright|rights reserved|public domain|creat
 _EXAMPLES_PER_FAMILY = 160
 _BACKGROUND_WORDS = 200
 _WEIGHT_BUCKETS = 2048
+# Held-out labels are trusted as far as their number per family warrants (Platt, 1999). Taken as certain, labels that
+# the model separates perfectly would push every probability to 0 or 1.
+_LABEL_DOUBT = 1 / (_EXAMPLES_PER_FAMILY / 4 + 2)
 
 
 @dataclass(frozen=True)
@@ -102,7 +105,7 @@ def train_licence_model(
     vocabulary = sorted({gram for grams in wording for gram in grams})
     vectoriser = CountVectorizerModel.from_vocabulary(vocabulary, "grams", "features", binary=True)
     regression = LogisticRegression(
-        family="multinomial", regParam=5e-4, elasticNetParam=0.5, standardization=False, maxIter=60
+        family="multinomial", regParam=1e-4, elasticNetParam=0.5, standardization=False, maxIter=60
     )
     fitted = regression.fit(vectoriser.transform(examples.where(~F.col("held_out"))))
     columns = fitted.coefficientMatrix.toArray().T.round(4).tolist()
@@ -180,7 +183,8 @@ def _calibrated(model: LicenceModel, held_out: DataFrame) -> LicenceModel:
     scored = held_out.select("label", model.logits(F.col("grams")).alias("logits"))
     trials = scored.select("*", F.inline(constant(grid, "array<struct<temperature double, bias double>>")))
     right = _softmax(F.col("logits"), F.col("temperature"), F.col("bias"))[F.col("label")]
-    losses = trials.groupBy("temperature", "bias").agg(F.avg(-F.log(right + 1e-12)).alias("loss"))
+    loss = _let(right, lambda p: -(1 - _LABEL_DOUBT) * F.log(p + 1e-12) - _LABEL_DOUBT * F.log(1 - p + 1e-12))
+    losses = trials.groupBy("temperature", "bias").agg(F.avg(loss).alias("loss"))
     best = losses.orderBy("loss", "temperature", "bias").first()
     return replace(model, temperature=best.temperature, unknown_bias=best.bias)
 
@@ -202,11 +206,11 @@ def _examples(families: Mapping[str, Family], background: list[list[str]]) -> It
         return draw.choice(CITATIONS).format(name + draw.choice(VERSIONS))
 
     def damaged(notice: str) -> str:
-        """A stretch of at least half of a long notice, less a few words. Capitalised names stay."""
+        """A stretch of at least a quarter of a long notice, less a few words. Capitalised names stay."""
         words = notice.split()
         if len(words) < 8:
             return notice
-        length = draw.randint(len(words) // 2, len(words))
+        length = draw.randint(max(len(words) // 4, 5), len(words))
         first = draw.randint(0, len(words) - length)
         kept = {at for at in range(first, first + length) if draw.random() > 0.1}
         return " ".join(word for at, word in enumerate(words) if at in kept or word[0].isupper())

@@ -12,8 +12,8 @@ from heliotrip.llm.wand import Searcher, TopK
 from tests.llm.corpora import cluttered, frame, odd_rows, prose
 
 ROWS = [*((n, prose(n, 5 + n % 90)) for n in range(1500)), *((2000 + n, prose(7, 12)) for n in range(15)), *odd_rows()]
-QUERIES = [*ROWS[:1500:97], (7000, prose(7, 12)), (7001, "ÜNÏCODE—one"), (7002, "unheard"), (7003, ""), (7004, None)]
-QUERIES += [(None, prose(910, 50)), (7005, "w3"), (7005, "x5 w3")]
+QUERIES = [*ROWS[:1500:97], (7000, prose(7, 12)), (7001, "ÜNÏCODE—one"), (7002, "unheard")]
+QUERIES += [(7003, ""), (7004, None), (None, prose(910, 50)), (7005, "w3"), (7005, "x5 w3")]
 
 
 def terms(text):
