@@ -111,7 +111,8 @@ class StoredReadings:
         return nearby
 
     def _timed(self, readings: DataFrame) -> DataFrame:
-        return _stored_columns(repair_durations(readings) if self.is_repaired else readings.withColumn("d", F.col("d_key")))
+        timed = repair_durations(readings) if self.is_repaired else readings.withColumn("d", F.col("d_key"))
+        return _stored_columns(timed)
 
 
 def _stored_columns(readings: DataFrame) -> DataFrame:
