@@ -21,6 +21,10 @@ _OPTIONS = {
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Quiet periods leave tiny files. Were each charged Spark's 4 MB, the busy periods' files would share a task.
+    "spark.sql.files.openCostInBytes": "128k",
+    # Readings shuffle at a few bytes each, so Spark's floor of 1 MB would give all windows of an event to two tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 _MAX_PARALLEL_ACTIONS = 8
 
