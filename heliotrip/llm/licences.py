@@ -5,7 +5,8 @@ Every paragraph is classified by a sparse logistic regression over its words and
 held-out examples. A prediction is confirmed only if the paragraph also contains most of one of that family's
 templates. The model is a literal in the plan, so a scan is one pass with no join and no shuffle.
 
-Spark ML fits the model on notices built from `licence_texts`, set among a bounded sample of the corpus's paragraphs.
+Spark ML fits the model on notices built from `licence_texts`, set among a bounded sample of the corpus's paragraphs,
+and on a bounded sample of any paragraphs that have been labelled by hand.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 import random
 import re
 import zlib
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, replace
 from itertools import pairwise, product
@@ -28,6 +30,7 @@ from heliotrip.sources.scratch import materialise
 
 UNKNOWN = "unknown"
 MAX_BACKGROUND_PARAGRAPHS = 1000
+MAX_LABELLED_PARAGRAPHS = 10_000
 MIN_PROBABILITY = 0.5
 MIN_TEMPLATE_SHARE = 0.7
 
@@ -37,7 +40,8 @@ _NOT_A_WORD = "[^a-z0-9\u00c0-\u1fff]+"
 # Paragraphs with these words may be notices, so they are not used as examples of ordinary text.
 _MAY_BE_A_NOTICE = r"(?i)licen[sc]|copyright|rights reserved|public domain|creative commons|permission|\bcc\b|gpl"
 _EXAMPLES_PER_FAMILY = 160
-_BACKGROUND_WORDS = 200
+_EXAMPLE_WORDS = 200
+_GRAMS_FROM_LABELS = 5000
 _WEIGHT_BUCKETS = 2048
 # Held-out labels are trusted as far as their number per family warrants (Platt, 1999). Taken as certain, labels that
 # the model separates perfectly would push every probability to 0 or 1.
@@ -89,12 +93,22 @@ class LicenceModel:
 
 
 def train_licence_model(
-    docs: DataFrame, families: Mapping[str, Family] = FAMILIES, max_paragraphs: int = MAX_BACKGROUND_PARAGRAPHS
+    docs: DataFrame,
+    families: Mapping[str, Family] = FAMILIES,
+    max_paragraphs: int = MAX_BACKGROUND_PARAGRAPHS,
+    labelled: DataFrame | None = None,
+    max_labelled: int = MAX_LABELLED_PARAGRAPHS,
 ) -> LicenceModel:
-    """Fit and calibrate a model, with at most `max_paragraphs` of `docs` as ordinary text. `docs` may be empty."""
+    """Fit and calibrate a model, with at most `max_paragraphs` of `docs` as ordinary text. `docs` may be empty.
+
+    `labelled` paragraphs (`text`, `family`) teach wording that no template has. At most `max_labelled` distinct ones
+    are used, each as an example of up to 200 words. A family that is not in `families` counts as `UNKNOWN`, and rows
+    with a null are left out.
+    """
     spark = docs.sparkSession
     classes = [UNKNOWN, *families]
-    made = _examples(families, _background(docs, max_paragraphs))
+    by_hand = [] if labelled is None else _labelled_examples(labelled, families, max_labelled)
+    made = [*_examples(families, _background(docs, max_paragraphs)), *by_hand]
     rows = [{"label": classes.index(name), "text": text, "held_out": n % 4 == 0} for n, (name, text) in enumerate(made)]
     listed = constant(rows, "array<struct<label int, text string, held_out boolean>>")
     examples = spark.range(1, numPartitions=1).select(F.inline(listed))
@@ -102,6 +116,8 @@ def train_licence_model(
 
     templates = {name: [_plain_grams(text) for text in (*each.names, *each.notices)] for name, each in families.items()}
     wording = [*map(_plain_grams, (*CITATIONS, *LOOKALIKES)), *(grams for each in templates.values() for grams in each)]
+    in_notices = Counter(gram for name, text in by_hand if name != UNKNOWN for gram in _plain_grams(text))
+    wording.append([gram for gram, count in in_notices.most_common(_GRAMS_FROM_LABELS) if count > 1])
     vocabulary = sorted({gram for grams in wording for gram in grams})
     vectoriser = CountVectorizerModel.from_vocabulary(vocabulary, "grams", "features", binary=True)
     regression = LogisticRegression(
@@ -194,8 +210,17 @@ def _background(docs: DataFrame, at_most: int) -> list[list[str]]:
     paragraphs = bounded_sample(ids_and_texts(docs), at_most, ["doc_id", "text"]).select(_paragraphs().alias("all"))
     chosen = paragraphs.select(F.col("all")[F.pmod(F.hash("all"), F.size("all"))].alias("text"))
     ordinary = chosen.where(~F.col("text").rlike(_MAY_BE_A_NOTICE))
-    words = F.slice(F.regexp_extract_all("text", F.lit(r"\S{1,40}"), 0), 1, _BACKGROUND_WORDS)
-    return sorted(row[0] for row in ordinary.select(words).collect())
+    return sorted(row[0] for row in ordinary.select(_example_words()).collect())
+
+
+def _labelled_examples(labelled: DataFrame, families: Mapping[str, Family], at_most: int) -> list[tuple[str, str]]:
+    rows = labelled.select(*(F.col(name).cast("string").alias(name) for name in ("family", "text")))
+    sample = bounded_sample(rows.dropna().distinct(), at_most, rows.columns).select("family", _example_words())
+    return sorted((name if name in families else UNKNOWN, " ".join(words)) for name, words in sample.collect())
+
+
+def _example_words() -> Column:
+    return F.slice(F.regexp_extract_all("text", F.lit(r"\S{1,40}"), 0), 1, _EXAMPLE_WORDS)
 
 
 def _examples(families: Mapping[str, Family], background: list[list[str]]) -> Iterator[tuple[str, str]]:
