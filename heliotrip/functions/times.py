@@ -83,7 +83,7 @@ def period_number(second: Column, length: int) -> Column:
     return F.floor((second - 1) / length)
 
 
-def periods_reached(second: Column, length: int, reach: int) -> Column:
+def periods_reached(second: Column, length: int, reach: Column | int) -> Column:
     """One row for each period that holds a second from `second` to `reach` seconds later.
 
     Partitioning a window by this number splits a long series over many tasks, while each task still

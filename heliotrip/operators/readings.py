@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from heliotrip.functions.equipment import power_kw
 from heliotrip.functions.nulls import finite
-from heliotrip.functions.times import DAY, Span, covering_spans, during, period_number, periods_reached
+from heliotrip.functions.times import DAY, MINUTE, Span, covering_spans, during, period_number, periods_reached
 from heliotrip.operators.keyed import HotKeys, join_lookup, latest_per_key
 from heliotrip.sources.schemas import ORDER
 
@@ -24,6 +24,9 @@ RELIABLE_DURATIONS = (30, 60)
 FAST_DURATION = 5
 SAMPLE_DURATIONS = (FAST_DURATION, *RELIABLE_DURATIONS)
 
+# Short beside a run, so that stored files prune well, and long beside the few seconds by which stretches overlap.
+_STRETCH_SECONDS = 5 * MINUTE
+
 
 def key_readings(delivered: DataFrame) -> DataFrame:
     """Give delivered readings their key: a missing duration is 0. Measures that are not finite go."""
@@ -42,7 +45,7 @@ def repair_durations(readings: DataFrame) -> DataFrame:
     Readings of a reliable duration are neither repaired nor counted as the previous one, so they bypass
     the shuffle.
     """
-    reliable = F.col("d_key").isin(*RELIABLE_DURATIONS)
+    reliable = _is_reliable()
     untouched = readings.where(reliable).withColumn("d", F.col("d_key"))
     return untouched.unionByName(repair_by_day(readings.where(~reliable)).drop("day"))
 
@@ -53,15 +56,30 @@ def repair_by_day(readings: DataFrame) -> DataFrame:
     The work is partitioned by circuit and `day`, which stays in the result, so that a busy circuit spreads
     over many tasks.
     """
-    second = F.unix_seconds("ts")
-    reliable = F.col("d_key").isin(*RELIABLE_DURATIONS)
-    reliable_last = Window.partitionBy("c_id", "day").orderBy(reliable, "ts", "d_key")
+    return _repair_within(readings.withColumn("day", _periods_affected(DAY)), "day", DAY)
+
+
+def repair_in_time_ranges(readings: DataFrame) -> DataFrame:
+    """`repair_durations` in one pass that leaves each task a range of time, ready to be stored without a shuffle."""
+    dealt = readings.withColumn("stretch", _periods_affected(_STRETCH_SECONDS)).repartitionByRange("stretch", "c_id")
+    return _repair_within(dealt, "stretch", _STRETCH_SECONDS).drop("stretch")
+
+
+def _is_reliable() -> Column:
+    return F.col("d_key").isin(*RELIABLE_DURATIONS)
+
+
+def _periods_affected(length: int) -> Column:
+    """A row for a reading's own period, and one for the next if a repair there can rest on it."""
+    return periods_reached(F.unix_seconds("ts"), length, F.when(_is_reliable(), 0).otherwise(FAST_DURATION))
+
+
+def _repair_within(readings: DataFrame, period: str, length: int) -> DataFrame:
+    second, reliable = F.unix_seconds("ts"), _is_reliable()
+    reliable_last = Window.partitionBy("c_id", period).orderBy(reliable, "ts", "d_key")
     is_fast = ~reliable & (second - F.unix_seconds(F.lag("ts").over(reliable_last)) == FAST_DURATION)
-    return (
-        readings.withColumn("day", periods_reached(second, DAY, FAST_DURATION))
-        .withColumn("d", F.when(is_fast, FAST_DURATION).otherwise(F.col("d_key")))
-        .where(F.col("day") == period_number(second, DAY))
-    )
+    repaired = readings.withColumn("d", F.when(is_fast, FAST_DURATION).otherwise(F.col("d_key")))
+    return repaired.where(F.col(period) == period_number(second, length))
 
 
 def with_day(readings: DataFrame) -> DataFrame:

@@ -15,7 +15,14 @@ from heliotrip.operators import edits
 from heliotrip.operators.circuit_cleaning import CLEANED_CIRCUIT_COLUMNS
 from heliotrip.operators.keyed import fits_broadcast, latest_per_key
 from heliotrip.operators.metadata import CIRCUIT_COLUMNS
-from heliotrip.operators.readings import FAST_DURATION, READING_COLUMNS, READING_KEY, key_readings, repair_durations
+from heliotrip.operators.readings import (
+    FAST_DURATION,
+    READING_COLUMNS,
+    READING_KEY,
+    key_readings,
+    repair_durations,
+    repair_in_time_ranges,
+)
 from heliotrip.operators.site_cleaning import CLEANED_SITE_COLUMNS
 from heliotrip.plans.dataset import CleanedTables, Dataset, first_date_of, with_repair_margin
 from heliotrip.sources.schemas import INPUTS, ORDER
@@ -83,6 +90,9 @@ class StoredReadings:
         arrivals = key_readings(delivered)
         if self.table.exists():
             self._revise(arrivals, spans, lambda nearby: latest_per_key(arrivals.unionByName(nearby), READING_KEY))
+        elif self.is_repaired:
+            repaired = repair_in_time_ranges(latest_per_key(arrivals, READING_KEY))
+            self.table.write(_stored_columns(repaired), as_stored=True)
         else:
             self.table.write(self._timed(latest_per_key(arrivals, READING_KEY)))
 

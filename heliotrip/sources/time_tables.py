@@ -84,7 +84,7 @@ class TimeTable:
     def write(self, rows: DataFrame, periods: Collection[int] | None = None, *, as_stored: bool = False) -> None:
         """Replace the whole table, or the given periods, by rows that fall in them.
 
-        Rows that are still partitioned `as_stored` in such a table need no shuffle.
+        Rows that are already partitioned `as_stored`, by ranges of time, need no shuffle.
         """
         # Ranges give each task few periods, and still spread a busy period or instant over many tasks.
         spread = rows if as_stored else rows.repartitionByRange(*self.key)

@@ -78,10 +78,19 @@ def test_readings_between_many_scattered_runs_do_not_reach_the_shuffle_by_circui
     assert delivery_in(spark, write_inputs(tmp_path, {"readings": busy})).readings(spans).count() == 2 * 40
 
 
-def test_repair_spreads_a_single_circuit(spark):
+@pytest.mark.parametrize("repair", [readings.repair_durations, readings.repair_in_time_ranges])
+def test_repair_spreads_a_single_circuit(spark, repair):
     one_circuit = spark.range(60_000).selectExpr("1L AS c_id", "timestamp_seconds(id * 900) AS ts", "0 AS d_key")
     with session_options(MANY_TASKS):
-        assert largest_task_share(readings.repair_durations(one_circuit).where("d = 0")) < 0.12
+        assert largest_task_share(repair(one_circuit).where("d = 0")) < 0.12
+
+
+def test_repair_in_time_ranges_takes_one_shuffle_and_reaches_across_its_seams(spark, plan_of):
+    seconds = spark.range(3000).selectExpr("id % 5 AS c_id", "timestamp_seconds(id) AS ts")
+    repaired = readings.repair_in_time_ranges(seconds.withColumn("d_key", F.explode(F.lit([0, 60]))))
+    assert len(re.findall(r"^\(\d+\) Exchange", plan_of(repaired), re.MULTILINE)) == 1
+    with session_options(MANY_TASKS):
+        assert dict(repaired.groupBy("d").count().collect()) == {0: 5, 5: 2995, 60: 3000}
 
 
 def test_a_busy_period_is_written_by_many_tasks_and_a_quiet_one_by_few(spark, tmp_path):
