@@ -30,6 +30,7 @@ def split_by_state(inputs: Inputs, output: str) -> Snapshot:
     A reading goes to every state that any delivered row of its circuit points to, so there can be more
     rows after the split than before. A state's folder is itself a delivery, from which a store can be built.
     """
+    inputs.check("readings", "circuits", "sites")
     spark, readings = inputs.spark, inputs["readings"]
     states = materialise(circuit_states(inputs["circuits"], inputs["sites"]), "circuit-states")
     known = states.where("s_state IS NOT NULL")

@@ -39,15 +39,16 @@ def _table_report(table: str, rows: DataFrame, unknown: Sequence[str]) -> DataFr
         numbers = (count.cast("bigint").alias(name) for name, count in zip(_COUNTS, counts))
         return F.struct(*(F.lit(text).alias(name) for name, text in labels.items()), *numbers)
 
+    kinds = dict(rows.dtypes)
     entries = [
-        entry(column, "ok", _cell_counts(F.col(column), kind)) if column in rows.columns else entry(column, "missing")
-        for column, kind in INPUTS[table].items()
+        entry(column, "ok", _cell_counts(F.col(column), kinds[column])) if column in kinds else entry(column, "missing")
+        for column in INPUTS[table]
     ]
     entries += [entry(column, "unknown") for column in unknown]
     return rows.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
 
 
 def _cell_counts(cell: Column, kind: str) -> list[Column]:
-    non_finite = F.count(cell) - F.count(finite(cell)) if kind == "double" else F.lit(0)
+    non_finite = F.count(cell) - F.count(finite(cell)) if kind in ("float", "double") else F.lit(0)
     blanks = F.count_if(F.trim(cell) == "") if kind == "string" else F.lit(0)
     return [F.count("*"), F.count("*") - F.count(cell), non_finite, blanks]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection, Mapping, Sequence
 from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +17,8 @@ from heliotrip.sources.schemas import INPUTS, ORDER, READING_HEADERS, ddl
 
 # Tables whose text may hold line breaks. Spark cannot split such CSV files, so the others do not allow it.
 _FREE_TEXT_TABLES = ("sites", "analyst_edits", "reading_files")
+# Tables so large that a pass over them is made only when a job asks for it.
+_BULKY_TABLES = ("readings", "reading_files")
 _CSV_ENDINGS = (".csv", ".csv.gz", ".csv.bz2")
 # A frequency log may lack a region, as long as no job asks for it.
 _OPTIONAL_COLUMNS = [region.lower() for region in REGIONS]
@@ -60,9 +63,14 @@ class Inputs:
         return self[name] if name in self else None
 
     def check(self, *names: str) -> None:
-        """Refuse now, before anything is written, any of these tables that would be refused when first used."""
+        """Refuse now, before anything is written, any of these tables that has the wrong columns.
+
+        This also finds a single Parquet file that lacks a column among the files of a bulky table, by a pass over it.
+        """
         for name in names:
-            self._tables[name] = self[name]
+            rows = self[name]
+            if name in _BULKY_TABLES and not _is_csv(self.location(name)):
+                self._check_each_file(name, rows)
 
     def with_table(self, name: str, path: str) -> Inputs:
         """The same inputs, but for one table that lies elsewhere."""
@@ -94,12 +102,14 @@ class Inputs:
         return reader.parquet(path).withColumn(_SOURCE_FILE, F.col("_metadata.file_path"))
 
     def inspect(self, name: str) -> tuple[DataFrame, list[str]]:
-        """Without refusing anything: the declared columns that a table has, and the names of its unknown ones."""
+        """Without refusing anything: the declared columns that a table has, and the names of its unknown ones.
+
+        Parquet columns keep the types that they were delivered with.
+        """
         location, declared = self.location(name), INPUTS[name]
         if not _is_csv(location):
             held = _held_columns(location) or list(declared)
-            known = {column: kind for column, kind in declared.items() if column in held}
-            rows = self.spark.read.schema(ddl(declared)).parquet(location.path).select(*known)
+            rows = _as_delivered(location, declared).select(*(column for column in declared if column in held))
             return rows, [column for column in held if column not in declared]
 
         meanings = {column: column for column in declared} | {h.lower(): to for h, to in self.headers_of(name).items()}
@@ -125,7 +135,10 @@ class Inputs:
     def _read(self, name: str) -> DataFrame:
         location = self.location(name)
         if not _is_csv(location):
-            return self.spark.read.schema(ddl(self._parquet_columns(name))).parquet(location.path)
+            rows = self.spark.read.schema(ddl(self._parquet_columns(name))).parquet(location.path)
+            if name not in _BULKY_TABLES:
+                self._check_each_file(name, rows)
+            return rows
         return read_input_csv(
             self.spark,
             location.path,
@@ -142,6 +155,18 @@ class Inputs:
         _require_columns(f"input {name!r} at {location.path}", held, declared, _OPTIONAL_COLUMNS)
         return {column: kind for column, kind in declared.items() if column in held}
 
+    def _check_each_file(self, name: str, rows: DataFrame) -> None:
+        """Refuse a folder in which some file lacks a column. Only files that read as all null in one are opened."""
+        if self.location(name).is_file():
+            return
+        all_null = F.array_compact(F.array(*(F.when(F.count(column) == 0, column) for column in rows.columns)))
+        suspects = rows.groupBy("_metadata.file_path").agg(all_null.alias("all_null")).where("size(all_null) > 0")
+        for file, columns in suspects.toLocalIterator():
+            held = Location(self.spark, unquote(file)).parquet_columns()
+            # A column that names partition folders is in no file.
+            if missing := [column for column in columns if column not in held and f"/{column}=" not in file]:
+                raise InputError(f"input {name!r} has missing columns {missing} in {file}")
+
 
 def checked_batch(batch: DataFrame) -> DataFrame:
     """A micro-batch, which is refused if it is of `Inputs.stream` and its files do not have the stream's columns."""
@@ -164,6 +189,14 @@ def _held_columns(location: Location) -> list[str]:
     return location.spark.read.parquet(location.path, mergeSchema=True).columns if location.first_name() else []
 
 
+def _as_delivered(location: Location, declared: Mapping[str, str]) -> DataFrame:
+    """A Parquet table with its own types, or with the declared ones where Spark can infer none."""
+    try:
+        return location.spark.read.parquet(location.path, mergeSchema=True)
+    except AnalysisException:
+        return location.spark.read.schema(ddl(declared)).parquet(location.path)
+
+
 def _require_columns(what: str, held: Sequence[str], declared: Collection[str], optional: Collection[str] = ()) -> None:
     unknown = [name for name in held if name not in declared]
     missing = [name for name in declared if name not in (*held, *optional)]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from unittest.mock import patch
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -51,6 +52,46 @@ def test_a_bad_file_that_lands_later_stops_a_stream_and_a_batch_job(spark, tmp_p
         inputs["readings"]
 
 
+@pytest.mark.parametrize(
+    ("query", "name", "column"),
+    [
+        (ingest.build_dataset, "readings", "e"),
+        (ingest.split_by_region, "readings", "v"),
+        (ingest.ingest_circuits, "circuits", "polarity"),
+    ],
+)
+def test_one_file_of_a_folder_that_lacks_a_column_is_refused(spark, tmp_path, query, name, column):
+    folder, rows = write_inputs(tmp_path, small_fleet.tables()), input_rows(name, small_fleet.tables()[name])
+    (files := tmp_path / f"{name}.parquet").unlink()
+    files.mkdir()
+    pq.write_table(rows, files / "a.parquet")
+    pq.write_table(rows.drop_columns(column), files / "b.parquet")
+    with pytest.raises(InputError, match=f"'{name}' has missing columns .'{column}'. in .*b.parquet"):
+        query(spark, folder)
+
+
+def test_a_column_of_nulls_or_of_partition_folders_is_not_a_missing_one(spark, tmp_path):
+    rows = spark.createDataFrame(input_rows("readings", [(0, 1, None, None), (60, 1, 60, 1.0)]))
+    rows.write.partitionBy("d").parquet(str(tmp_path / "by duration"))
+    inputs = Inputs(spark, paths={"readings": tmp_path / "by duration"})
+    inputs.check("readings")
+    assert inputs["readings"].count() == 2
+
+
+def test_the_column_report_is_not_stopped_by_other_types_or_an_empty_folder(spark, tmp_path):
+    columns = {"src_order": [1, 2], "postcode": ["5000", " "], "lon": pa.array([math.nan, None], pa.float32())}
+    pq.write_table(pa.table(columns), tmp_path / "postcodes.parquet")
+    (tmp_path / "off_grid_postcodes.parquet").mkdir()
+    report = validate.validate_delivery(Inputs(spark, tmp_path), tmp_path / "out").read(validate.COLUMN_REPORT)
+    assert set(map(tuple, report.collect())) == {
+        ("postcodes", "src_order", "ok", 2, 0, 0, 0),
+        ("postcodes", "postcode", "ok", 2, 0, 0, 1),
+        ("postcodes", "lon", "ok", 2, 1, 1, 0),
+        ("postcodes", "lat", "missing", None, None, None, None),
+        ("off_grid_postcodes", "postcode", "ok", 0, 0, 0, 0),
+    }
+
+
 def test_the_column_report_covers_faulty_empty_and_csv_tables(spark, tmp_path):
     postcodes = input_rows("postcodes", [(1, math.nan, 1.0), (None, math.inf, 1.0), (1, None, 1.0)])
     pq.write_table(postcodes.rename_columns({"lat": "Lat"}), tmp_path / "postcodes.parquet")
