@@ -19,7 +19,6 @@ from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,13 +27,10 @@ from heliotrip.errors import SettingsError
 from heliotrip.llm.bpe_ranks import Ranks
 from heliotrip.llm.frames import ids_and_texts
 from heliotrip.llm.piece_cache import LOOKUP_BYTES, PieceCache
+from heliotrip.llm.pre_tokens import Splitter
 from heliotrip.llm.tasks import Batches, column_function, map_batches, rebatch
 from heliotrip.sources.files import Location
 
-# The pre-tokeniser of the GPT-2 family of vocabularies.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-_SPLITTER = regex.compile(SPLIT_PATTERN)
 # Cutting a text short can move only the boundaries this near the cut, as when "'ll" becomes "'" and "l".
 _UNSURE_CHARS = 2
 
@@ -54,14 +50,14 @@ class Chunking:
         """The chunks of a text."""
         return [text[start : start + self.stride + self.overlap] for start in range(0, len(text), self.stride)]
 
-    def stitch(self, chunks: list[str], boundaries: list[list[int]]) -> list[str]:
+    def stitch(self, splitter: Splitter, chunks: list[str], boundaries: list[list[int]]) -> list[str]:
         """The pre-tokens of the text that was cut into `chunks`, given the `sure_boundaries` of each.
 
         Where two scans do not meet in their overlap, as in a pre-token longer than it, the earlier is carried on
         over the whole text until they do.
         """
         text = "".join(chunk[: self.stride] for chunk in chunks)
-        settled = [0]
+        pattern, settled = splitter.pattern_for(text), [0]
         while (reached := settled[-1]) < len(text):
             number, within = divmod(reached, self.stride)
             own = boundaries[number]
@@ -69,13 +65,13 @@ class Chunking:
             if at + 1 < len(own) and own[at] == within:
                 settled += [number * self.stride + boundary for boundary in own[at + 1 :]]
             else:
-                settled.append(_SPLITTER.match(text, reached).end())
+                settled.append(pattern.match(text, reached).end())
         return [text[start:end] for start, end in pairwise(settled)]
 
 
-def sure_boundaries(chunk: str) -> list[int]:
+def sure_boundaries(splitter: Splitter, chunk: str) -> list[int]:
     """Where the pre-tokens of a chunk start, as far as the text after the chunk cannot change that."""
-    boundaries = list(accumulate(map(len, _SPLITTER.findall(chunk)), initial=0))
+    boundaries = list(accumulate(map(len, splitter.split(chunk)), initial=0))
     return boundaries[: bisect_left(boundaries, len(chunk) - _UNSURE_CHARS)]
 
 
@@ -107,7 +103,7 @@ class BytePairCodec:
         dealt = chunks.groupBy("doc_id", "digest", "number").agg(
             F.first("text").alias("text"), F.count("*").alias("copies")
         )
-        scanned = dealt.withColumn("boundaries", column_function(_scan, "array<int>")("text"))
+        scanned = dealt.withColumn("boundaries", column_function(partial(_scan, self._encoder), "array<int>")("text"))
         gathered = scanned.groupBy("doc_id", "digest", "copies").agg(
             F.sort_array(F.collect_list(F.struct("number", "text", "boundaries"))).alias("chunks")
         )
@@ -121,10 +117,10 @@ class BytePairCodec:
 
 
 class _Encoder:
-    """The broadcast vocabulary. Each Python worker fills its own cache, which lasts from task to task."""
+    """The broadcast vocabulary and splitter. Each Python worker fills its own cache, which lasts from task to task."""
 
     def __init__(self, ranks: Ranks) -> None:
-        self.ranks = ranks
+        self.ranks, self.splitter = ranks, Splitter()
         self._cache = PieceCache()
 
     def encode(self, pieces_of_texts: Iterable[list[str]]) -> pa.Array:
@@ -138,7 +134,7 @@ def _strings(texts: pa.Array) -> Iterable[str]:
 
 def _encode_whole(encoder: Broadcast, batches: Batches) -> Batches:
     for batch in rebatch(batches, "text", LOOKUP_BYTES):
-        ids = encoder.value.encode(map(_SPLITTER.findall, _strings(batch["text"])))
+        ids = encoder.value.encode(map(encoder.value.splitter.split, _strings(batch["text"])))
         yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
 
 
@@ -150,14 +146,15 @@ def _cut(chunking: Chunking, batches: Batches) -> Batches:
             yield pa.record_batch({**keys, "number": np.arange(len(chunks)), "text": chunks})
 
 
-def _scan(chunks: pa.Array) -> pa.Array:
-    return pa.array(map(sure_boundaries, chunks.to_pylist()), pa.list_(pa.int32()))
+def _scan(encoder: Broadcast, chunks: pa.Array) -> pa.Array:
+    return pa.array(map(partial(sure_boundaries, encoder.value.splitter), chunks.to_pylist()), pa.list_(pa.int32()))
 
 
 def _encode_stitched(encoder: Broadcast, chunking: Chunking, batches: Batches) -> Batches:
+    stitch = partial(chunking.stitch, encoder.value.splitter)
     for batch in rebatch(batches, "chunks", LOOKUP_BYTES // chunking.stride + 1):
         ids = encoder.value.encode(
-            chunking.stitch(chunks.values.field("text").to_pylist(), chunks.values.field("boundaries").to_pylist())
+            stitch(chunks.values.field("text").to_pylist(), chunks.values.field("boundaries").to_pylist())
             for chunks in batch["chunks"]
         )
         encoded, copies = pa.record_batch({"doc_id": batch["doc_id"], "ids": ids}), batch["copies"].to_numpy()

@@ -12,9 +12,11 @@ from pathlib import Path
 import tiktoken
 from tokenizers import Tokenizer
 
-from heliotrip.llm.bpe import SPLIT_PATTERN
 from tests.llm.corpora import Docs, vocabulary_file
 
+# The pre-tokeniser of the GPT-2 family of vocabularies, as it is published.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 
 def shingles(text: str | None, width: int = 5) -> frozenset[tuple[bytes, ...]]:
     words = (text or "").encode().lower().split()

@@ -10,12 +10,20 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from heliotrip.errors import InputError
-from heliotrip.llm.bpe import SPLIT_PATTERN, BytePairCodec, Chunking, sure_boundaries
+from heliotrip.llm.bpe import BytePairCodec, Chunking, sure_boundaries
 from heliotrip.llm.bpe_ranks import Ranks
-from tests.llm.brute_force import tiktoken_encoding
+from heliotrip.llm.pre_tokens import Splitter
+from tests.llm.brute_force import SPLIT_PATTERN, tiktoken_encoding
 from tests.llm.corpora import bag, cluttered, frame, odd_rows, prose, vocabulary_file
 
 AWKWARD = ["we'll've  'd\n\n  x", " " * 300 + "a", "'s" * 200, "1" * 200 + "😀" * 90, "\x1c\x85 a  b", "\n" * 150]
+# Letters and digits so recent that regex engines disagree about them. What they are decides where "'s" is split.
+RECENT = ["a\u088f's \ua7ce's " * 20, "1\U00011de0's \U000323b0's " * 20]
+
+
+@pytest.fixture(scope="module")
+def splitter():
+    return Splitter()
 
 
 @pytest.fixture(scope="module")
@@ -27,7 +35,7 @@ def ranks():
     ("name", "chunking"), [("byte_bpe_50k.tiktoken", Chunking()), ("byte_bpe_multi_50k.tiktoken", Chunking(61, 9))]
 )
 def test_ids_are_those_of_tiktoken_and_decode_to_the_text(spark, name, chunking):
-    rows = [*enumerate([*AWKWARD, *(prose(n, 10 * n) for n in range(20))]), *odd_rows()]
+    rows = [*enumerate([*AWKWARD, *RECENT, *(prose(n, 10 * n) for n in range(20))]), *odd_rows()]
     codec = BytePairCodec.from_file(spark, vocabulary_file(name))
     encoded = codec.encode(cluttered(frame(spark, rows)), chunking).withColumn("bytes", codec.decode(F.col("ids")))
     texts = [(doc_id, text or "") for doc_id, text in rows]
@@ -44,10 +52,19 @@ def test_an_empty_table_null_ids_and_broken_bytes(spark, ranks):
 
 @settings(deadline=None, max_examples=1500)
 @given(st.text("'lres 1.\n", max_size=40), st.integers(1, 12), st.integers(0, 8))
-def test_stitching_gives_the_pieces_of_one_scan(text, stride, overlap):
+def test_stitching_gives_the_pieces_of_one_scan(splitter, text, stride, overlap):
     chunking = Chunking(stride, overlap)
     chunks = chunking.cut(text)
-    assert chunking.stitch(chunks, list(map(sure_boundaries, chunks))) == regex.findall(SPLIT_PATTERN, text)
+    boundaries = [sure_boundaries(splitter, chunk) for chunk in chunks]
+    assert chunking.stitch(splitter, chunks, boundaries) == regex.findall(SPLIT_PATTERN, text)
+
+
+@pytest.mark.parametrize("plane", [0, 1, 2, 3, 14])
+def test_every_character_is_split_as_in_tiktoken(ranks, splitter, plane):
+    points = (point for point in range(plane << 16, plane + 1 << 16) if not 0xD800 <= point < 0xE000)
+    text = "".join(f"a{char}1  {char}'s" for char in map(chr, points))
+    ids = ranks.encode_pieces(pa.array(splitter.split(text), pa.binary())).flatten()
+    assert ids.equals(pa.array(tiktoken_encoding().encode_ordinary(text), ids.type))
 
 
 @settings(deadline=None)
