@@ -53,6 +53,7 @@ def ingest_reading_files(spark: SparkSession, folder: str) -> DataFrame:
 def merge_late_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Store the readings, merge the late files in, and tell where each resulting reading came from."""
     inputs, path = Inputs(spark, folder), scratch_path(spark, "store")
+    inputs.check("readings", "reading_files")
     with commit(spark, path) as draft:
         stored = StoredReadings(draft)
         stored.repair()

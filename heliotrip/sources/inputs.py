@@ -17,8 +17,8 @@ from heliotrip.sources.schemas import INPUTS, ORDER, READING_HEADERS, ddl
 
 # Tables whose text may hold line breaks. Spark cannot split such CSV files, so the others do not allow it.
 _FREE_TEXT_TABLES = ("sites", "analyst_edits", "reading_files")
-# Tables so large that a pass over them is made only when a job asks for it.
-_BULKY_TABLES = ("readings", "reading_files")
+# Tables of which most jobs read a small part, so that a pass over them is made only when a job asks for it.
+_BULKY_TABLES = ("readings",)
 _CSV_ENDINGS = (".csv", ".csv.gz", ".csv.bz2")
 # A frequency log may lack a region, as long as no job asks for it.
 _OPTIONAL_COLUMNS = [region.lower() for region in REGIONS]

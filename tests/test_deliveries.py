@@ -70,6 +70,17 @@ def test_one_file_of_a_folder_that_lacks_a_column_is_refused(spark, tmp_path, qu
         query(spark, folder)
 
 
+@pytest.mark.parametrize("query", [ingest.ingest_reading_files, ingest.merge_late_deliveries])
+def test_late_files_without_their_content_are_refused_not_taken_for_empty(spark, tmp_path, query):
+    pq.write_table(input_rows("readings", [(0, 1, 60, 1.0)]), tmp_path / "readings.parquet")
+    rows = pa.table({"file_id": [1], "file_name": ["late.csv"], "content": ["ts,c_id,d,e,v,f"]})
+    (files := tmp_path / "reading_files.parquet").mkdir()
+    pq.write_table(rows, files / "a.parquet")
+    pq.write_table(rows.drop_columns("content"), files / "b.parquet")
+    with pytest.raises(InputError, match="'reading_files' has missing columns .'content'. in .*b.parquet"):
+        query(spark, str(tmp_path))
+
+
 def test_a_column_of_nulls_or_of_partition_folders_is_not_a_missing_one(spark, tmp_path):
     rows = spark.createDataFrame(input_rows("readings", [(0, 1, None, None), (60, 1, 60, 1.0)]))
     rows.write.partitionBy("d").parquet(str(tmp_path / "by duration"))
