@@ -2,16 +2,26 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the corpus folder. All but the last
 return the columns that they were given. Nulls, repeated rows and empty tables are treated as each operator describes.
+
+    spark-submit --py-files heliotrip.zip corpus_pipeline.py CORPUS OUTPUT
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+from urllib.parse import urlsplit
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from heliotrip.errors import StoreError
 from heliotrip.llm import decontamination, jaccard, quality, queries, suffix_dedup
 from heliotrip.llm.frames import read_table
+from heliotrip.session import short_lived_shuffles, start_session
+from heliotrip.sources.files import Location
 from heliotrip.sources.scratch import materialise, workspace
+from heliotrip.sources.snapshots import Snapshot, commit
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +70,38 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for name, stage in cleaning:
             docs = save(stage(spark, docs, sf_dir), name)
         return materialise(last_stage(spark, docs, sf_dir), last_name)
+
+
+def write_stages(spark: SparkSession, corpus: str, output: str) -> Snapshot:
+    """Like `run`, but every stage's result stays under `output`, as a table with the stage's name.
+
+    A job that was stopped goes on after its last finished stage, and a finished one does nothing. The corpus must not
+    change in between. An output that was begun from another folder is refused.
+    """
+    source, written = urlsplit(Location(spark, corpus).uri()).geturl(), Snapshot(spark, output)
+    if written.number and written.notes.get("corpus") != source:
+        raise StoreError(f"{output} holds tables that were not made from {source}")
+    docs = read_table(spark, corpus, "documents")
+    for name, stage in STAGES:
+        if name not in written:
+            with commit(spark, output) as draft, short_lived_shuffles(spark):
+                draft.notes["corpus"] = source
+                draft.write(name, stage(spark, docs, corpus))
+            written = Snapshot(spark, output)
+        docs = written.read(name)
+    return written
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Write every stage's table, and print how many documents it has and where it lies."""
+    parser = ArgumentParser(description="Filter, deduplicate, decontaminate and encode a corpus.")
+    parser.add_argument("corpus", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="the folder for the stages' tables; name it again to resume a stopped job")
+    args = parser.parse_args(argv)
+    written = write_stages(start_session(), args.corpus, args.output)
+    for name, _ in STAGES:
+        print(name, written.read(name).count(), *written.folders(name), sep="\t")
+
+
+if __name__ == "__main__":
+    main()
