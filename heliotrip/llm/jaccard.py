@@ -9,6 +9,9 @@
 
 Shingles are compared by hash. A false match needs 56 equal bits within one candidate pair.
 
+A group of copies, a common shingle or a hub can be a hot key. Each is aggregated map-side, and the aggregate is saved
+before it is joined back: adaptive execution splits a skewed join only if both its sides come straight from a shuffle.
+
 Xiao, Wang, Lin and Yu, "Efficient Similarity Joins for Near Duplicate Detection", WWW 2008.
 """
 

@@ -60,6 +60,20 @@ def test_a_large_group_of_near_copies_takes_linearly_many_checks(spark, monkeypa
     assert len(checked) == len(set(checked)) < 4 * len(rows)
 
 
+def test_a_third_of_the_corpus_in_copies_is_split_over_tasks(spark):
+    rows = [(n, prose(n if n % 3 else 0, 12)) for n in range(3000)]
+    session = spark.newSession()
+    found = jaccard.near_duplicate_groups(frame(session, rows, partitions=8))
+    # Sizes at which this small table is planned like a large one.
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.shuffle.partitions", 64)
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionFactor", 2)
+    assert {row.doc_id: row.component_id for row in found.collect()} == {n: n if n % 3 else 0 for n, _ in rows}
+    assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_one_document_of_each_group_stays_with_its_columns(spark):
     text, other = prose(1, 100), prose(2, 100)
     staying = [(3, edited(text, 1, 1)), (None, other), (8, ""), (9, ""), (10, None)]
