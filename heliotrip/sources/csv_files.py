@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from heliotrip.errors import InputError
 from heliotrip.functions.parsing import parse_decimal, parse_integer, parse_time
-from heliotrip.sources.numbering import number_rows
+from heliotrip.sources.numbering import number_rows, with_origin
 from heliotrip.sources.schemas import ORDER
 
 # A quote inside a field is doubled, and no other character escapes anything.
@@ -78,7 +78,8 @@ def read_input_csv(
         )
     )
     if ORDER in columns and ORDER not in table.columns:
-        table = number_rows(table).withColumn(ORDER, F.col("file_id") * _LINES_PER_FILE + F.col("line_no"))
+        order = F.col("file_id") * _LINES_PER_FILE + F.col("line_no")
+        table = number_rows(with_origin(table)).withColumn(ORDER, order)
     return table.select(*(name for name in columns if name in table.columns))
 
 

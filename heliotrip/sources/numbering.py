@@ -1,40 +1,56 @@
-"""Numbering the rows of text files in their written order, while the files are read in parallel."""
+"""Numbering rows, and the lines of text files, in order while many tasks share the work."""
 
 from __future__ import annotations
 
+import json
+from collections.abc import Sequence
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from heliotrip.sources.scratch import materialise
+from heliotrip.sources.scratch import Materialise, materialise
 
 _SPLIT = ["file_name", "split_start"]
+# `monotonically_increasing_id` counts a task's rows in its low bits, under the number of the task.
+_ROW_BITS = 33
+
+
+def with_position(rows: DataFrame, name: str, order: Sequence[str], save: Materialise = materialise) -> DataFrame:
+    """Add each row's position in `order`, from 0 and without gaps. `rows` is read twice.
+
+    Every task numbers one range of the order, and only the size of each range is gathered.
+    """
+    ranged = save(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()), "positions")
+    task = F.shiftright(name, _ROW_BITS).cast("int")
+    sizes = dict(ranged.groupBy(task).count().collect())
+    starts = list(accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=0))
+    start = F.from_json(F.lit(json.dumps(starts)), "array<bigint>")[task]
+    return ranged.withColumn(name, start + F.col(name) % 2**_ROW_BITS)
+
 
+def with_origin(scan: DataFrame) -> DataFrame:
+    """A file scan with what `number_rows` needs to know of each row's file. Such scans can be united."""
+    origin = {"file_name": F.col("_metadata.file_path"), "split_start": F.col("_metadata.file_block_start")}
+    return scan.withColumns(origin)
 
-def number_rows(scan: DataFrame) -> DataFrame:
-    """Add to a file scan each row's `file_name`, the `file_id` of that name in order, and its `line_no`.
+
+def number_rows(scanned: DataFrame) -> DataFrame:
+    """Give rows `with_origin` the `file_id` of their `file_name` in order, and their `line_no`. Both start at 1.
 
     Spark reads a large file as many splits. Rows are counted within their split, and only one row per
-    split passes through a window to find where each split starts.
+    split passes through a window, that of its own file, to find where the split starts.
     """
     # The ids depend on how the splits were packed into tasks, so they are fixed before being used twice.
-    rows = materialise(
-        scan.select(
-            "*",
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("row_id"),
-        ),
-        "numbered-rows",
-    )
+    rows = materialise(scanned.withColumn("row_id", F.monotonically_increasing_id()), "numbered-rows")
     last_line = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split_start"))
-    splits = (
+    files = (
         rows.groupBy(*_SPLIT)
         .agg(F.max("row_id").alias("last_id"), F.count("*").alias("lines"))
-        .select(
-            *_SPLIT,
-            F.dense_rank().over(Window.orderBy("file_name")).cast("bigint").alias("file_id"),
-            (last_line - F.col("last_id")).alias("shift"),
-        )
+        .withColumn("shift", last_line - F.col("last_id"))
+        .groupBy("file_name")
+        .agg(F.collect_list(F.struct("split_start", "shift")).alias("splits"))
     )
-    numbered = rows.join(materialise(splits, "file-splits"), _SPLIT)
-    return numbered.select("file_id", "file_name", F.expr("row_id + shift AS line_no"), *scan.columns)
+    splits = with_position(files, "earlier", ["file_name"]).select("file_name", "earlier", F.inline("splits"))
+    numbers = (F.expr("earlier + 1 AS file_id"), "file_name", F.expr("row_id + shift AS line_no"))
+    return rows.join(splits, _SPLIT).select(*numbers, *scanned.drop(*_SPLIT).columns)

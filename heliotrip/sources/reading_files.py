@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliotrip.functions.parsing import parse_decimal, parse_integer, parse_time
 from heliotrip.operators.keyed import join_lookup
-from heliotrip.sources.numbering import number_rows
+from heliotrip.sources.listing import files_of
+from heliotrip.sources.numbering import number_rows, with_origin
 from heliotrip.sources.schemas import READING_HEADERS
 from heliotrip.sources.scratch import materialise
 
@@ -59,11 +59,12 @@ class ReadingFiles:
     def from_folder(cls, spark: SparkSession, folder: str, headers: Headers = READING_HEADERS) -> ReadingFiles:
         """Parse the files in a folder. They are numbered by name, apart from empty ones, which get no id."""
         text = spark.read.text(folder, lineSep="\n")
-        lines = number_rows(text.select(F.regexp_replace("value", r"\r\z", "").alias("line")))
+        lines = number_rows(with_origin(text.select(F.regexp_replace("value", r"\r\z", "").alias("line"))))
         first_lines = lines.where("line_no = 1").select("file_id", "file_name", F.col("line").alias("header"))
         files = materialise(_with_layout(first_lines, headers), "file-layouts")
         laid_out = join_lookup(lines.drop("file_name"), files, "file_id", spread_by="line_no")
-        listed = files.select(*_FILE_COLUMNS).unionByName(_empty_files(text, files), allowMissingColumns=True)
+        empty = files_of(text).join(files, "file_name", "left_anti").withColumn("status", F.lit(EMPTY))
+        listed = files.select(*_FILE_COLUMNS).unionByName(empty, allowMissingColumns=True)
         return cls(listed, _parse(_data_lines(laid_out)))
 
     def readings(self) -> DataFrame:
@@ -97,13 +98,6 @@ class ReadingFiles:
         return self.files.select("file_id", "status").join(totals, "file_id", "left").fillna(0, list(counts))
 
 
-def _empty_files(scan: DataFrame, with_lines: DataFrame) -> DataFrame:
-    """The files that a scan lists but reads no line from. Its list spells 'file:/' with three slashes."""
-    names = pa.array([path.replace(":///", ":/", 1) for path in scan.inputFiles()], pa.string())
-    listed = scan.sparkSession.createDataFrame(pa.table({"file_name": names}))
-    return listed.join(with_lines, "file_name", "left_anti").withColumn("status", F.lit(EMPTY))
-
-
 def _with_layout(files: DataFrame, headers: Headers) -> DataFrame:
     """Add each file's `status`, its `field_count` and the `positions` of the needed columns."""
     meanings = F.map_from_arrays(F.lit(list(headers)), F.lit([name or "" for name in headers.values()]))
