@@ -79,7 +79,13 @@ def join_lookup(
     key = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, how)
+    return join_in_slices(rows, lookup, key, how, spread_by=spread_by, hot=hot)
 
+
+def join_in_slices(
+    rows: DataFrame, lookup: DataFrame, key: list[str], how: str, *, spread_by: str, hot: HotKeys | None = None
+) -> DataFrame:
+    """The shuffled form of `join_lookup`, also for a lookup that is far larger than its files suggest."""
     listed, others = (hot or HotKeys(rows, key)).slicing
     if listed is None:
         return rows.join(lookup, key, how)
