@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import base64
+import hashlib
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Sequence
 from functools import cache
-from itertools import combinations
+from itertools import combinations, groupby
 from pathlib import Path
 
 import tiktoken
@@ -91,3 +93,62 @@ def library_ids(texts: list[str | None], name: str = "byte_bpe_50k.json") -> lis
     tokenizer = Tokenizer.from_file(vocabulary_file(name))
     tokenizer.encode_special_tokens = True
     return [each.ids for each in tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)]
+
+
+def digest(*parts: str) -> str:
+    return hashlib.sha256("".join(parts).encode()).hexdigest()
+
+
+def merkle_leaf(row: Sequence[object]) -> str:
+    return digest(*("-" if value is None else f"{len(str(value).encode())}:{value}" for value in row))
+
+
+def merkle_tree(nodes: list[str], fan_in: int) -> tuple[str, list[list[tuple[str, str]]]]:
+    """The top of a tree, and for each node the siblings before and after it at every level."""
+    if len(nodes) == 1:
+        return nodes[0], [[]]
+    runs = [nodes[at : at + fan_in] for at in range(0, len(nodes), fan_in)]
+    top, above = merkle_tree([digest(*run) for run in runs], fan_in)
+    steps = [[("".join(run[:at]), "".join(run[at + 1 :])) for at in range(len(run))] for run in runs]
+    return top, [[step, *onward] for own, onward in zip(steps, above) for step in own]
+
+
+def merkle_manifest(rows: Sequence[tuple], fan_in: int = 3) -> tuple[str, list[tuple]]:
+    """From rows that start with an id and a source: the root, and in order each id, leaf, subroot and proof."""
+    rows = sorted(rows, key=lambda row: (row[0] is not None, row[0] or 0, merkle_leaf(row)))
+    rows.sort(key=lambda row: (row[1] is not None, (row[1] or "").encode()))
+    sources = [list(group) for _, group in groupby(rows, lambda row: row[1])]
+    trees = [merkle_tree([*map(merkle_leaf, source)], fan_in) for source in sources]
+    root, above = merkle_tree([subroot for subroot, _ in trees], fan_in)
+    return root, [
+        (row[0], merkle_leaf(row), subroot, proof + onward)
+        for source, (subroot, proofs), onward in zip(sources, trees, above)
+        for row, proof in zip(source, proofs)
+    ]
+
+
+def merkle_fold(leaf: str, proof: Iterable[tuple[str, str]]) -> str:
+    for before, after in proof:
+        leaf = digest(before, leaf, after)
+    return leaf
+
+
+def letter_runs(text: str | None) -> list[str]:
+    return re.findall("[a-z\u00c0-\u00ff]+", (text or "").encode().lower().decode())
+
+
+def spelling_variants(words: Iterable[str], min_length: int = 5, min_count: int = 3) -> list[tuple]:
+    """Each word's form, root, count, number of near words and its form's count, by trying every edit."""
+    counts = {word: n for word, n in Counter(words).items() if len(word) >= min_length and n >= min_count}
+    alphabet = ["", *set("".join(counts))]
+    near, forms = {}, {}
+    for word, n in counts.items():
+        cuts = [(word[:at], word[at + skip :]) for at in range(len(word) + 1) for skip in (0, 1)]
+        near[word] = {edit for a, b in cuts for letter in alphabet if (edit := a + letter + b) in counts} - {word}
+        best = min(near[word], key=lambda other: (-counts[other], other), default=None)
+        forms[word] = best if best and counts[best] >= 2 * n else None
+
+    def root(word: str) -> str:
+        return root(forms[word]) if forms[word] else word
+
+    return [(word, forms[word], root(word), n, len(near[word]), counts.get(forms[word])) for word, n in counts.items()]

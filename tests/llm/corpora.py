@@ -15,7 +15,8 @@ Docs = Sequence[tuple[int | None, str | None]]
 
 # Names that the operators use for their own working and result columns.
 CLASHING = (
-    "row key owner node size digest tokens cut hits spans ids score shard slot tie origin findings host rule a.b"
+    "row key owner node size digest tokens cut hits spans ids score shard slot tie origin findings host rule a.b "
+    "first level leaf proof position word n signature record paths layout formatted offset"
 ).split()
 
 
