@@ -22,10 +22,11 @@ _COUNTS = ("row_count", "nulls", "non_finite", "blanks")
 def validate_delivery(inputs: Inputs, output: str) -> Snapshot:
     """Write, for each column of each delivered table, whether it is 'ok', 'missing' or 'unknown', as CSV.
 
-    Columns that are ok get their counts of rows and of null, non-finite and blank cells, from one pass over their
-    table. A table that other jobs would refuse does not stop the report, and one that was not delivered is left out.
+    A column is missing if any file lacks it, and unknown if any file has it. Those that are ok get their counts of
+    rows and of null, non-finite and blank cells, from one pass in which files of one layout are read together. A table
+    that other jobs would refuse does not stop the report, and one that was not delivered is left out.
     """
-    reports = [_table_report(name, *inputs.inspect(name)) for name in INPUTS if name in inputs]
+    reports = [_table_report(name, inputs.inspect(name)) for name in INPUTS if name in inputs]
     if not reports:
         raise InputError(f"none of the input tables {list(INPUTS)} was found")
     with commit(inputs.spark, output) as draft:
@@ -33,19 +34,24 @@ def validate_delivery(inputs: Inputs, output: str) -> Snapshot:
     return Snapshot(inputs.spark, output)
 
 
-def _table_report(table: str, rows: DataFrame, unknown: Sequence[str]) -> DataFrame:
-    def entry(column: str, status: str, counts: Sequence[Column] = (F.lit(None),) * len(_COUNTS)) -> Column:
-        labels = {"table_name": table, "column_name": column, "status": status}
-        numbers = (count.cast("bigint").alias(name) for name, count in zip(_COUNTS, counts))
-        return F.struct(*(F.lit(text).alias(name) for name, text in labels.items()), *numbers)
-
-    kinds = dict(rows.dtypes)
-    entries = [
-        entry(column, "ok", _cell_counts(F.col(column), kinds[column])) if column in kinds else entry(column, "missing")
-        for column in INPUTS[table]
-    ]
-    entries += [entry(column, "unknown") for column in unknown]
-    return rows.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
+def _table_report(table: str, layouts: Sequence[tuple[DataFrame, Sequence[str]]]) -> DataFrame:
+    everywhere = set(INPUTS[table]).intersection(*(rows.columns for rows, _ in layouts))
+    statuses = {column: "ok" if column in everywhere else "missing" for column in INPUTS[table]}
+    statuses |= {column: "unknown" for _, unknown in layouts for column in unknown}
+
+    def counted(rows: DataFrame) -> DataFrame:
+        kinds, entries = dict(rows.dtypes), []
+        for column, status in statuses.items():
+            counts = _cell_counts(F.col(column), kinds[column]) if status == "ok" else [F.lit(None)] * len(_COUNTS)
+            numbers = (count.cast("bigint").alias(name) for name, count in zip(_COUNTS, counts))
+            entries.append(F.struct(F.lit(column).alias("column_name"), F.lit(status).alias("status"), *numbers))
+        return rows.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
+
+    return (
+        reduce(DataFrame.unionByName, (counted(rows) for rows, _ in layouts))
+        .groupBy(F.lit(table).alias("table_name"), "column_name", "status")
+        .agg(*(F.sum(name).alias(name) for name in _COUNTS))
+    )
 
 
 def _cell_counts(cell: Column, kind: str) -> list[Column]:

@@ -5,13 +5,16 @@ from __future__ import annotations
 import uuid
 from collections import Counter
 from collections.abc import Collection, Mapping
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from heliotrip.errors import InputError
 from heliotrip.functions.parsing import parse_decimal, parse_integer, parse_time
+from heliotrip.sources.files import Location
+from heliotrip.sources.layouts import layouts_at
 from heliotrip.sources.numbering import number_rows, with_origin
 from heliotrip.sources.schemas import ORDER
 
@@ -46,41 +49,49 @@ def read_result_csv(spark: SparkSession, paths: list[str], schema: StructType |
     )
 
 
-def read_header(spark: SparkSession, path: str) -> list[str]:
-    """The names in the first line of a delivered CSV file, or of the files in a folder."""
-    return spark.read.csv(path, header=True, **_QUOTING).columns
+def csv_scans(location: Location, *, multiline: bool = False) -> dict[str, DataFrame]:
+    """The text of a delivered file or folder: a scan for each header, by the name of the first file that has it."""
+
+    def reader() -> DataFrameReader:
+        options = {"header": True, "enforceSchema": False, "multiLine": multiline}
+        return location.spark.read.format("csv").options(**options, **_QUOTING)
+
+    scans = {layout.first_file: layout.load(reader()) for layout in layouts_at(location, "csv")}
+    return scans or {location.path: location.spark.range(0).select()}
 
 
 def read_input_csv(
-    spark: SparkSession,
-    path: str,
+    location: Location,
     columns: Mapping[str, str],
     *,
     aliases: Mapping[str, str | None] | None = None,
     optional: Collection[str] = (),
     multiline: bool = False,
 ) -> DataFrame:
-    """Read a delivered table from a CSV file, or from a folder of files that have the same header.
+    """Read a delivered table from a CSV file, or from a folder of files that each have a header of their own.
 
     Columns may come in any order and case, under their own name or one of `aliases`; an alias of None
-    discards its column. An unknown, missing or repeated column is an error, while a value that does not
+    discards its column. An unknown, missing or repeated column in any file is an error, while a value that does not
     fit its type becomes null. Unless the files give `src_order`, it follows their names and lines.
     """
     known = {name: name for name in columns} | {name.lower(): to for name, to in (aliases or {}).items()}
-    scan = spark.read.csv(path, header=True, enforceSchema=False, multiLine=multiline, **_QUOTING)
-    _check_header(path, scan.columns, known, required=set(columns) - {ORDER, *optional})
-
-    table = scan.select(
-        *(
-            _typed(F.col(f"`{header}`"), columns[name]).alias(name)
-            for header in scan.columns
-            if (name := known[header.lower()])
-        )
-    )
-    if ORDER in columns and ORDER not in table.columns:
-        order = F.col("file_id") * _LINES_PER_FILE + F.col("line_no")
-        table = number_rows(with_origin(table)).withColumn(ORDER, order)
-    return table.select(*(name for name in columns if name in table.columns))
+    scans = csv_scans(location, multiline=multiline)
+    anywhere = {known.get(header.lower()) for scan in scans.values() for header in scan.columns}
+    needed = [name for name in columns if name in anywhere or name not in (ORDER, *optional)]
+    tables = []
+    for file, scan in scans.items():
+        _check_header(file, scan.columns, known, set(needed))
+        headers = {known[header.lower()]: header for header in scan.columns}
+        tables.append(scan.select(*typed_columns({name: headers[name] for name in needed}, columns)))
+    if ORDER in needed or ORDER not in columns:
+        return reduce(DataFrame.union, tables)
+    numbered = number_rows(reduce(DataFrame.union, map(with_origin, tables)))
+    return numbered.select((F.col("file_id") * _LINES_PER_FILE + F.col("line_no")).alias(ORDER), *needed)
+
+
+def typed_columns(headers: Mapping[str, str], columns: Mapping[str, str]) -> list[Column]:
+    """Each column that `headers` gives a header for, parsed as its type in `columns`."""
+    return [_typed(F.col(f"`{header}`"), columns[name]).alias(name) for name, header in headers.items()]
 
 
 def _check_header(path: str, header: list[str], known: Mapping[str, str | None], required: set[str]) -> None:

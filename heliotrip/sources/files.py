@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import io
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 _HIDDEN = ("_", ".")
@@ -66,22 +68,17 @@ class Location:
         finally:
             stream.close()
 
-    def parquet_columns(self) -> list[str]:
-        """The names of the columns in a Parquet file's footer."""
-        parquet = self.spark._jvm.org.apache.parquet.hadoop
-        source = parquet.util.HadoopInputFile.fromPath(self._hadoop_path, self.spark._jsc.hadoopConfiguration())
-        reader = parquet.ParquetFileReader.open(source)
-        try:
-            return [field.getName() for field in reader.getFileMetaData().getSchema().getFields()]
-        finally:
-            reader.close()
+    def open(self) -> io.BufferedReader:
+        """The file, for reading parts of it."""
+        return io.BufferedReader(_HadoopReader(self._system.open(self._hadoop_path), self.size()))
 
-    def publish(self, name: str, content: bytes) -> None:
+    def publish(self, name: str, content: bytes | Iterable[bytes]) -> None:
         """Add a file to the folder by renaming a finished draft, so that nobody sees a part of it."""
         draft, target = self / f".{uuid.uuid4().hex}", self / name
         stream = self._system.create(draft._hadoop_path, False)
         try:
-            stream.write(content)
+            for piece in [content] if isinstance(content, bytes) else content:
+                stream.write(piece)
         finally:
             stream.close()
         if target.exists() or not self._system.rename(draft._hadoop_path, target._hadoop_path):
@@ -102,3 +99,31 @@ class Location:
             yield folder
         finally:
             self._system.delete(folder._hadoop_path, True)
+
+
+class _HadoopReader(io.RawIOBase):
+    """An open Hadoop stream as a Python file."""
+
+    def __init__(self, stream: JavaObject, size: int) -> None:
+        self._stream, self._size = stream, size
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        content = self._stream.readNBytes(len(buffer))
+        buffer[: len(content)] = content
+        return len(content)
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        position = offset + {io.SEEK_SET: 0, io.SEEK_CUR: self._stream.getPos(), io.SEEK_END: self._size}[whence]
+        self._stream.seek(position)
+        return position
+
+    def close(self) -> None:
+        if not self.closed:
+            self._stream.close()
+        super().close()

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
-from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -11,14 +10,13 @@ from pyspark.sql import functions as F
 
 from heliotrip.errors import InputError
 from heliotrip.labels import REGIONS
-from heliotrip.sources.csv_files import read_header, read_input_csv
+from heliotrip.sources.csv_files import csv_scans, read_input_csv, typed_columns
 from heliotrip.sources.files import Location
+from heliotrip.sources.layouts import Layout, layouts_at, parquet_columns
 from heliotrip.sources.schemas import INPUTS, ORDER, READING_HEADERS, ddl
 
 # Tables whose text may hold line breaks. Spark cannot split such CSV files, so the others do not allow it.
 _FREE_TEXT_TABLES = ("sites", "analyst_edits", "reading_files")
-# Tables of which most jobs read a small part, so that a pass over them is made only when a job asks for it.
-_BULKY_TABLES = ("readings",)
 _CSV_ENDINGS = (".csv", ".csv.gz", ".csv.bz2")
 # A frequency log may lack a region, as long as no job asks for it.
 _OPTIONAL_COLUMNS = [region.lower() for region in REGIONS]
@@ -28,7 +26,7 @@ _SOURCE_FILE = "_source_file"
 class Inputs:
     """Input tables by name, each read with its declared schema when it is first used.
 
-    A table with an unknown column, or without one that it needs, is refused.
+    A table is refused if any of its files has an unknown column, or lacks one that it needs.
 
     A table is at its entry in `paths`, or else at `<folder>/<name>.parquet` or `<folder>/<name>.csv`.
     Either may be a file or a folder of files; it is CSV if it, or the files in it, are named so.
@@ -63,14 +61,8 @@ class Inputs:
         return self[name] if name in self else None
 
     def check(self, *names: str) -> None:
-        """Refuse now, before anything is written, any of these tables that has the wrong columns.
-
-        This also finds a single Parquet file that lacks a column among the files of a bulky table, by a pass over it.
-        """
-        for name in names:
-            rows = self[name]
-            if name in _BULKY_TABLES and not _is_csv(self.location(name)):
-                self._check_each_file(name, rows)
+        """Refuse now, before anything is written, any of these tables that has the wrong columns."""
+        self._tables |= {name: self._read(name) for name in names if name not in self._tables}
 
     def with_table(self, name: str, path: str) -> Inputs:
         """The same inputs, but for one table that lies elsewhere."""
@@ -90,39 +82,49 @@ class Inputs:
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A Parquet table as a stream: the files that are there now, and those that land in it later.
 
-        Rows carry the name of their file, by which `checked_batch` checks the columns of the later ones.
+        The rows of a folder carry the name of their file, by which `checked_batch` checks the later ones.
         """
         location = self.location(name)
-        reader = self.spark.readStream.schema(ddl(self._parquet_columns(name)))
+        reader = self.spark.readStream.schema(self._read_parquet(name).schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        if not location.is_file():
+            return reader.parquet(location.path).withColumn(_SOURCE_FILE, F.col("_metadata.file_path"))
         # The file source refuses the path of a single file, but takes a pattern that matches only that file.
         folder, slash, file_name = location.path.rpartition("/")
-        path = f"{folder}{slash}{{{file_name}}}" if location.is_file() else location.path
-        return reader.parquet(path).withColumn(_SOURCE_FILE, F.col("_metadata.file_path"))
+        return reader.parquet(f"{folder}{slash}{{{file_name}}}")
 
-    def inspect(self, name: str) -> tuple[DataFrame, list[str]]:
-        """Without refusing anything: the declared columns that a table has, and the names of its unknown ones.
+    def inspect(self, name: str) -> list[tuple[DataFrame, list[str]]]:
+        """Without refusing anything, for each layout of a table's files: its declared columns, and its unknown names.
 
-        Parquet columns keep the types that they were delivered with.
+        Parquet columns keep the types that they were delivered with. A folder without files is an empty table.
         """
         location, declared = self.location(name), INPUTS[name]
-        if not _is_csv(location):
-            held = _held_columns(location) or list(declared)
-            rows = _as_delivered(location, declared).select(*(column for column in declared if column in held))
-            return rows, [column for column in held if column not in declared]
+        if _is_csv(location):
+            scans = csv_scans(location, multiline=name in _FREE_TEXT_TABLES)
+            return [self._inspect_csv(name, scan) for scan in scans.values()]
+
+        def inspected(layout: Layout) -> tuple[DataFrame, list[str]]:
+            held = _held(layout.first_file, layout.columns, scan.columns)
+            rows = _as_delivered(self.spark, layout, declared) if layout.columns else scan.limit(0)
+            return rows.select(*(c for c in declared if c in held)), [c for c in held if c not in declared]
+
+        scan = self.spark.read.schema(ddl(declared)).parquet(location.path)
+        return list(map(inspected, layouts_at(location, "parquet", scan))) or [(scan, [])]
 
+    def _inspect_csv(self, name: str, scan: DataFrame) -> tuple[DataFrame, list[str]]:
+        declared = INPUTS[name]
         meanings = {column: column for column in declared} | {h.lower(): to for h, to in self.headers_of(name).items()}
-        layout: dict[str, str | None] = {}
+        headers: dict[str, str] = {}
         unknown = []
-        for header in read_header(self.spark, location.path):
-            meaning = meanings.get(header.lower())
-            if header.lower() not in meanings or meaning and meaning in layout.values():
+        for header in scan.columns:
+            if header.lower() not in meanings or meanings[header.lower()] in headers:
                 unknown.append(header)
-            layout[header] = None if header in unknown else meaning
-        known = {column: kind for column, kind in declared.items() if column in (ORDER, *layout.values())}
-        rows = read_input_csv(self.spark, location.path, known, aliases=layout, multiline=name in _FREE_TEXT_TABLES)
-        return rows, unknown
+            elif meaning := meanings[header.lower()]:
+                headers[meaning] = header
+        rows = scan.select(*typed_columns(headers, declared))
+        # The reader numbers the rows of files that do not, so that column is never missing and never null.
+        return rows.withColumn(ORDER, F.lit(0)) if ORDER in declared.keys() - headers else rows, unknown
 
     def _find(self, name: str) -> Location | None:
         if name in self._paths:
@@ -135,37 +137,27 @@ class Inputs:
     def _read(self, name: str) -> DataFrame:
         location = self.location(name)
         if not _is_csv(location):
-            rows = self.spark.read.schema(ddl(self._parquet_columns(name))).parquet(location.path)
-            if name not in _BULKY_TABLES:
-                self._check_each_file(name, rows)
-            return rows
+            return self._read_parquet(name)
         return read_input_csv(
-            self.spark,
-            location.path,
+            location,
             INPUTS[name],
             aliases=self.headers_of(name),
             optional=_OPTIONAL_COLUMNS,
             multiline=name in _FREE_TEXT_TABLES,
         )
 
-    def _parquet_columns(self, name: str) -> dict[str, str]:
-        """The declared columns that the files have. Spark would read any other as nulls, and not say so."""
+    def _read_parquet(self, name: str) -> DataFrame:
+        """Check every file's footer. An optional column must be in all the files or in none."""
         location, declared = self.location(name), INPUTS[name]
-        held = _held_columns(location) or list(declared)
-        _require_columns(f"input {name!r} at {location.path}", held, declared, _OPTIONAL_COLUMNS)
-        return {column: kind for column, kind in declared.items() if column in held}
-
-    def _check_each_file(self, name: str, rows: DataFrame) -> None:
-        """Refuse a folder in which some file lacks a column. Only files that read as all null in one are opened."""
-        if self.location(name).is_file():
-            return
-        all_null = F.array_compact(F.array(*(F.when(F.count(column) == 0, column) for column in rows.columns)))
-        suspects = rows.groupBy("_metadata.file_path").agg(all_null.alias("all_null")).where("size(all_null) > 0")
-        for file, columns in suspects.toLocalIterator():
-            held = Location(self.spark, unquote(file)).parquet_columns()
-            # A column that names partition folders is in no file.
-            if missing := [column for column in columns if column not in held and f"/{column}=" not in file]:
-                raise InputError(f"input {name!r} has missing columns {missing} in {file}")
+        scan = self.spark.read.schema(ddl(declared)).parquet(location.path)
+        layouts = layouts_at(location, "parquet", scan)
+        held = {layout.first_file: _held(layout.first_file, layout.columns, scan.columns) for layout in layouts}
+        anywhere = set().union(*held.values()) if held else declared
+        needed = [column for column in declared if column in anywhere or column not in _OPTIONAL_COLUMNS]
+        for file, columns in held.items():
+            if faults := _faults(columns, needed):
+                raise InputError(f"input {name!r} has {faults} in {file}")
+        return scan.select(*needed)
 
 
 def checked_batch(batch: DataFrame) -> DataFrame:
@@ -173,8 +165,9 @@ def checked_batch(batch: DataFrame) -> DataFrame:
     if _SOURCE_FILE not in batch.columns:
         return batch
     rows = batch.drop(_SOURCE_FILE)
-    for (file,) in batch.select(_SOURCE_FILE).distinct().collect():
-        _require_columns(f"input {file}", Location(batch.sparkSession, unquote(file)).parquet_columns(), rows.columns)
+    for file, columns in parquet_columns(batch.select(F.col(_SOURCE_FILE).alias("file_name")).distinct()).items():
+        if faults := _faults(_held(file, columns, rows.columns), rows.columns):
+            raise InputError(f"input {file} has {faults}")
     return rows
 
 
@@ -182,23 +175,19 @@ def _is_csv(location: Location) -> bool:
     return location.path.endswith(_CSV_ENDINGS) or location.first_name().endswith(_CSV_ENDINGS)
 
 
-def _held_columns(location: Location) -> list[str]:
-    """The columns of a Parquet file, or of all files in a folder together. An empty folder has none."""
-    if location.is_file():
-        return location.parquet_columns()
-    return location.spark.read.parquet(location.path, mergeSchema=True).columns if location.first_name() else []
+def _held(file: str, in_footer: Sequence[str], scanned: Sequence[str]) -> list[str]:
+    """A file's columns, with those of a scan that name the partition folders above it."""
+    return [*in_footer, *(column for column in scanned if f"/{column}=" in file and column not in in_footer)]
 
 
-def _as_delivered(location: Location, declared: Mapping[str, str]) -> DataFrame:
-    """A Parquet table with its own types, or with the declared ones where Spark can infer none."""
+def _as_delivered(spark: SparkSession, layout: Layout, declared: Mapping[str, str]) -> DataFrame:
+    """Parquet files with their own types, or with the declared ones where Spark can infer none."""
     try:
-        return location.spark.read.parquet(location.path, mergeSchema=True)
+        return layout.load(spark.read.format("parquet"))
     except AnalysisException:
-        return location.spark.read.schema(ddl(declared)).parquet(location.path)
+        return layout.load(spark.read.format("parquet").schema(ddl(declared)))
 
 
-def _require_columns(what: str, held: Sequence[str], declared: Collection[str], optional: Collection[str] = ()) -> None:
-    unknown = [name for name in held if name not in declared]
-    missing = [name for name in declared if name not in (*held, *optional)]
-    if unknown or missing:
-        raise InputError(f"{what} has unknown columns {unknown} and missing columns {missing}")
+def _faults(held: Sequence[str], needed: Collection[str]) -> str:
+    faults = {"unknown": [c for c in held if c not in needed], "missing": [c for c in needed if c not in held]}
+    return " and ".join(f"{fault} columns {names}" for fault, names in faults.items() if names)

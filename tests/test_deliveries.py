@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import math
 from unittest.mock import patch
 
@@ -13,13 +14,14 @@ from pyspark.errors import StreamingQueryException
 from heliotrip.errors import InputError, StoreError
 from heliotrip.jobs import regions, validate
 from heliotrip.plans.store import READINGS
-from heliotrip.queries import ingest, streams
+from heliotrip.queries import events, fleet, ingest, quality, streams
 from heliotrip.sources.inputs import Inputs
+from heliotrip.sources.schemas import INPUTS
 from heliotrip.sources.snapshots import Snapshot
 from heliotrip.streaming.readings import ingest_readings
 from heliotrip.streaming.runner import Sink
 from tests import small_fleet
-from tests.rows import input_rows, rows_of, write_inputs
+from tests.rows import input_rows, rows_of, values_of, write_inputs
 
 
 @pytest.mark.parametrize(
@@ -58,6 +60,14 @@ def test_a_bad_file_that_lands_later_stops_a_stream_and_a_batch_job(spark, tmp_p
         (ingest.build_dataset, "readings", "e"),
         (ingest.split_by_region, "readings", "v"),
         (ingest.ingest_circuits, "circuits", "polarity"),
+        (ingest.ingest_frequency, "grid_frequency", "wa"),
+        (events.detect_disturbances, "readings", "e"),
+        (events.detect_load_shedding, "readings", "e"),
+        (events.export_event_results, "readings", "e"),
+        (quality.screen_run_sites, "readings", "e"),
+        (fleet.report_fleet_recovery, "readings", "e"),
+        (fleet.estimate_fleet_loss, "readings", "e"),
+        (fleet.upscale_by_class, "readings", "e"),
     ],
 )
 def test_one_file_of_a_folder_that_lacks_a_column_is_refused(spark, tmp_path, query, name, column):
@@ -124,6 +134,72 @@ def test_the_column_report_covers_faulty_empty_and_csv_tables(spark, tmp_path):
     ]
 
 
+def test_columns_are_checked_without_reading_a_row(spark, tmp_path):
+    for name in ("a.parquet", "b.parquet"):
+        pq.write_table(input_rows("readings", small_fleet.readings()), tmp_path / name)
+        # The pages are destroyed on purpose, and only the footer is left whole.
+        content, footer = (tmp_path / name).read_bytes(), pq.read_metadata(tmp_path / name).serialized_size + 8
+        (tmp_path / name).write_bytes(content[-footer:].rjust(len(content), b"\0"))
+    assert Inputs(spark, paths={"readings": tmp_path})["readings"].columns == list(INPUTS["readings"])
+
+
+def test_files_that_only_hadoop_can_open_are_checked_too(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.test.link./delivery", tmp_path.as_uri())
+    (tmp_path / "circuits.parquet").mkdir()
+    (tmp_path / "off_grid_postcodes.csv").mkdir()
+    (tmp_path / "off_grid_postcodes.csv" / "a.csv.gz").write_bytes(gzip.compress(b"postcode\n5000\n"))
+    rows = input_rows("circuits", [(1, 1, "load", 1)])
+    pq.write_table(rows, tmp_path / "circuits.parquet" / "a.parquet")
+    inputs = Inputs(spark, "viewfs://test/delivery")
+    assert inputs["circuits"].count() == inputs["off_grid_postcodes"].count() == 1
+    pq.write_table(rows.drop_columns("c_id"), tmp_path / "circuits.parquet" / "b.parquet")
+    with pytest.raises(InputError, match="missing columns .'c_id'. in viewfs:.*b.parquet"):
+        Inputs(spark, "viewfs://test/delivery")["circuits"]
+
+
+def test_files_that_disagree_or_are_broken_do_not_stop_the_report(spark, tmp_path):
+    folder = write_inputs(tmp_path / "in 1", small_fleet.tables())
+
+    def deliver(name: str, *changes) -> None:
+        (files := tmp_path / "in 1" / f"{name}.parquet").unlink()
+        files.mkdir()
+        for number, change in enumerate(changes):
+            pq.write_table(change(input_rows(name, small_fleet.tables()[name])), files / f"[{number}] + 5%.parquet")
+
+    deliver("circuits", pa.table, lambda rows: rows.set_column(4, "polarity", pa.nulls(len(rows), pa.int64())))
+    deliver("readings", pa.table, lambda rows: rows.drop_columns("e"))
+    deliver("sites", pa.table)
+    (tmp_path / "in 1" / "sites.parquet" / "cut off.parquet").write_bytes(b"PAR1 and no footer")
+    rows = quality.validate_delivery(spark, folder).collect()
+    report = {(row.table_name, row.column_name): row[2:5] for row in rows}
+    assert {name for name, _ in report} == set(INPUTS) and len(report) == len(rows)
+    assert report["circuits", "polarity"] == ("ok", 24, 12)
+    assert (report["readings", "e"], report["readings", "d"]) == (("missing", None, None), ("ok", 500, 2))
+    assert {report["sites", column][0] for column in INPUTS["sites"]} == {"missing"}
+    with pytest.raises(InputError, match="cut%20off.parquet"):
+        Inputs(spark, folder)["sites"]
+
+
+def test_each_csv_file_of_a_folder_is_read_and_judged_by_its_own_header(spark, tmp_path):
+    (files := tmp_path / "postcodes.csv").mkdir()
+    (files / "a.csv").write_text("postcode,lon,lat\n1,10,20\n")
+    (files / "b.csv.gz").write_bytes(gzip.compress(b"\nLAT,lon,postcode\r\n21,11,2\r\n"))
+    (files / "c.csv").write_text("postcode,lon,lat\n3,12,\n")
+    (files / "d.csv").touch()
+    assert values_of(Inputs(spark, tmp_path)["postcodes"], "lat", by="src_order") == [20, 21, None]
+
+    (files / "e.csv").write_text("postcode,long,lat\n4,13,23\n")
+    with pytest.raises(InputError, match="e.csv has the header.*unknown columns .'long'.; missing columns .'lon'"):
+        Inputs(spark, tmp_path)["postcodes"]
+    assert rows_of(quality.validate_delivery(spark, str(tmp_path)), "column_name", "status", "row_count", "nulls") == [
+        ("lat", "ok", 4, 1),
+        ("lon", "missing", None, None),
+        ("long", "unknown", None, None),
+        ("postcode", "ok", 4, 0),
+        ("src_order", "ok", 4, 0),
+    ]
+
+
 def test_regional_stores_are_built_from_the_split_files_also_after_a_stop(spark, tmp_path):
     resent = [(0, 1, 60, float(version)) for version in range(40)]
     sites = [(101, 1, "SA"), (101, 1, "VIC"), (102, 1, "SA"), (103, 1, "ACT")]

@@ -61,6 +61,20 @@ def test_csv_rows_keep_their_order_across_files_and_splits(spark, tmp_path):
         assert values_of(Inputs(spark, tmp_path)["circuits"], "c_id", by="src_order") == list(range(1500))
 
 
+def test_many_files_are_numbered_by_name_without_meeting_in_one_task(spark, tmp_path):
+    for n in range(300):
+        (tmp_path / f"{n:03d}.csv").write_text(f"c_id,site_id,con_type,polarity\n{n},1,load,1\n")
+    executions = spark._jsparkSession.sharedState().statusStore()
+    before = executions.executionsList().last().executionId() if executions.executionsCount() else -1
+    circuits = Inputs(spark, paths={"circuits": tmp_path})["circuits"]
+    assert rows_of(circuits, "c_id", "src_order") == [(n, (n + 1) * 2**40 + 1) for n in range(300)]
+
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    ran = map(executions.execution, range(before + 1, executions.executionsList().last().executionId() + 1))
+    plans = [each.get().physicalPlanDescription() for each in ran if each.isDefined()]
+    assert any("Window" in plan for plan in plans) and not any("SinglePartition" in plan for plan in plans)
+
+
 @pytest.mark.parametrize(
     ("header", "fault"),
     [("ts,c_id,d,e,volts,f", "unknown"), ("ts,c_id,d,e,v", "missing"), ("ts,c_id,d,e,energy,v,f", "repeated")],
