@@ -15,3 +15,7 @@ class SettingsError(HeliotripError, ValueError):
 
 class StoreError(HeliotripError):
     """A folder of tables is missing, already there, or not what the job expects."""
+
+
+class ConflictError(StoreError):
+    """Another job changed a folder of tables while this one was working on it."""

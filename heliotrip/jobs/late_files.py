@@ -14,7 +14,7 @@ from heliotrip.plans.store import READINGS, StoredReadings
 from heliotrip.sources.reading_files import ReadingFiles
 from heliotrip.sources.schemas import ORDER
 from heliotrip.sources.scratch import materialise
-from heliotrip.sources.snapshots import Snapshot, commit
+from heliotrip.sources.snapshots import Draft, Snapshot, commit
 
 TYPED_READINGS = "typed_readings"
 REFUSED_FILES = "refused_files"
@@ -42,17 +42,28 @@ def merge_files(path: str, typed_readings: DataFrame) -> Snapshot:
     Of several versions of a reading, the last line of the last file wins, and it replaces a stored one
     whole. In a cleaned store, durations are repaired again. Merging the same files twice changes nothing.
     """
-    spark, key = typed_readings.sparkSession, list(READING_KEY)
-    versions = typed_readings.select(*key, *MEASURES, F.struct("file_id", "line_no").alias(ORDER))
-    late = materialise(latest_per_key(versions, key).withColumn(ORDER, F.lit(_LATE_ORDER)), "late-readings")
+    spark, late = typed_readings.sparkSession, last_versions(typed_readings)
     with commit(spark, path) as draft:
-        if READINGS not in draft:
-            raise StoreError(f"{path} has no stored readings to merge into")
-        known = StoredReadings(draft).overrule(late).withColumn("origin", F.lit("updated"))
-        draft.write(LAST_MERGE, late.select(*key).join(known, key, "left").fillna("inserted"))
+        merge_into(draft, late)
+        StoredReadings(draft).ranges.refresh()
     return Snapshot(spark, path)
 
 
+def last_versions(typed_readings: DataFrame) -> DataFrame:
+    """The version of each typed reading that is on the last line of the last file."""
+    versions = typed_readings.select(*READING_KEY, *MEASURES, F.struct("file_id", "line_no").alias(ORDER))
+    return materialise(latest_per_key(versions, READING_KEY).withColumn(ORDER, F.lit(_LATE_ORDER)), "late-readings")
+
+
+def merge_into(draft: Draft, late: DataFrame) -> None:
+    """Upsert `last_versions` as part of a commit, and record which of them were new."""
+    if READINGS not in draft:
+        raise StoreError(f"{draft.root.path} has no stored readings to merge into")
+    key = list(READING_KEY)
+    known = StoredReadings(draft).overrule(late).withColumn("origin", F.lit("updated"))
+    draft.write(LAST_MERGE, late.select(*key).join(known, key, "left").fillna("inserted"))
+
+
 def merged_readings(store: Snapshot) -> DataFrame:
     """The stored readings with their `origin` in the last merge: 'inserted', 'updated' or 'kept'."""
     return StoredReadings(store).read().join(store.read(LAST_MERGE), list(READING_KEY), "left").fillna("kept")

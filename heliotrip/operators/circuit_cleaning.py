@@ -38,10 +38,10 @@ CIRCUIT_REPORT_COLUMNS = (
 CLEANED_CIRCUIT_COLUMNS = (*CIRCUIT_REPORT_COLUMNS, *MANUAL_LABELS)
 
 
-def circuit_totals(readings: DataFrame, circuits: DataFrame, busy: HotKeys | None = None) -> DataFrame:
-    """In one pass, the energy profile and the `power_ranges` of every circuit that has a reading, known or not.
+def circuit_totals(readings: DataFrame, circuits: DataFrame, *within: Column, busy: HotKeys | None = None) -> DataFrame:
+    """In one pass, the joules by day and night and the `power_ranges` of every circuit with a reading, known or not.
 
-    `circuits` carry their `dawn` and `dusk`; without those, both energies are 0.
+    `circuits` carry their `dawn` and `dusk`; without those, both energies are 0. `within` cuts histories into parts.
     """
     clock, has_power = local_clock(F.unix_seconds("ts")), F.isnotnull("power_kw")
     by_day = (clock > F.col("dawn")) & (clock < F.col("dusk"))
@@ -50,11 +50,10 @@ def circuit_totals(readings: DataFrame, circuits: DataFrame, busy: HotKeys | Non
     sunlit = circuits.select("c_id", "polarity", "dawn", "dusk")
     return (
         with_power(join_lookup(readings, sunlit, "c_id", "left", spread_by="ts", hot=busy))
-        .groupBy("c_id")
+        .groupBy("c_id", *within)
         .agg(
-            (day_joules / _JOULES_PER_KWH).alias("energy_day"),
-            (night_joules / _JOULES_PER_KWH).alias("energy_night"),
-            F.bround(F.try_divide(day_joules, day_joules + night_joules), 2).alias("frac_day"),
+            day_joules.alias("day_joules"),
+            night_joules.alias("night_joules"),
             F.min("power_kw").alias("min_power"),
             F.max("power_kw").alias("max_power"),
             *(measure.alias(name) for name, measure in range_measures().items()),
@@ -67,7 +66,15 @@ def energy_profiles(totals: DataFrame, circuits: DataFrame) -> DataFrame:
 
     Circuits that have no reading with a power are left out.
     """
-    return totals.where("min_power IS NOT NULL").drop(*range_measures()).join(circuits, "c_id")
+    day_joules, night_joules = F.sum("day_joules"), F.sum("night_joules")
+    profiles = totals.groupBy("c_id").agg(
+        (day_joules / _JOULES_PER_KWH).alias("energy_day"),
+        (night_joules / _JOULES_PER_KWH).alias("energy_night"),
+        F.bround(F.try_divide(day_joules, day_joules + night_joules), 2).alias("frac_day"),
+        F.min("min_power").alias("min_power"),
+        F.max("max_power").alias("max_power"),
+    )
+    return profiles.where("min_power IS NOT NULL").join(circuits, "c_id")
 
 
 def relabel_loads(profiles: DataFrame) -> DataFrame:

@@ -24,6 +24,9 @@ RELIABLE_DURATIONS = (30, 60)
 FAST_DURATION = 5
 SAMPLE_DURATIONS = (FAST_DURATION, *RELIABLE_DURATIONS)
 
+# The most circuit ids that are written into a scan's filter.
+PUSHED_CIRCUITS = 1000
+
 # Short beside a run, so that stored files prune well, and long beside the few seconds by which stretches overlap.
 _STRETCH_SECONDS = 5 * MINUTE
 
@@ -112,6 +115,17 @@ def readings_of_circuits(readings: DataFrame, circuit_ids: DataFrame, busy: HotK
     return join_lookup(readings, listed, "c_id", "left_semi", spread_by=spread_by, hot=busy)
 
 
+def seek_circuits(readings: DataFrame, circuit_ids: DataFrame, busy: HotKeys | None = None) -> DataFrame:
+    """`readings_of_circuits` for a scan of all history. A short list becomes a filter that Parquet skips row groups by.
+
+    A list of more than `PUSHED_CIRCUITS` would reach nearly every row group, and is joined instead.
+    """
+    ids = [c_id for (c_id,) in circuit_ids.select("c_id").dropna().distinct().take(PUSHED_CIRCUITS + 1)]
+    if len(ids) > PUSHED_CIRCUITS:
+        return readings_of_circuits(readings, circuit_ids, busy)
+    return readings.where(f"c_id IN ({', '.join(f'{c_id:d}L' for c_id in ids)})" if ids else "false")
+
+
 def with_power(readings: DataFrame) -> DataFrame:
     """Add `e_polarity` and `power_kw` to readings that carry their circuit's `polarity`."""
     joules = F.col("e") * F.col("polarity")
@@ -134,9 +148,20 @@ def range_measures() -> dict[str, Column]:
     }
 
 
-def power_ranges(readings: DataFrame) -> DataFrame:
+def merged_measures() -> list[Column]:
+    """The aggregates that give the `range_measures` of some readings from those of their parts."""
+    merges = {"lowest_kw": F.min, "highest_kw": F.max, "readings": F.sum, "readings_repaired": F.sum}
+    return [merge(name).alias(name) for name, merge in merges.items()]
+
+
+def power_ranges(readings: DataFrame, *within: Column) -> DataFrame:
     """Each circuit's extreme powers as wired, which give its maximum under any polarity, and its count of readings."""
-    return readings.groupBy("c_id").agg(*(measure.alias(name) for name, measure in range_measures().items()))
+    return readings.groupBy("c_id", *within).agg(*(measure.alias(name) for name, measure in range_measures().items()))
+
+
+def merge_ranges(parts: DataFrame) -> DataFrame:
+    """Each circuit's `power_ranges`, from those within parts of its history."""
+    return parts.groupBy("c_id").agg(*merged_measures())
 
 
 def with_max_power(rows: DataFrame, ranges: DataFrame) -> DataFrame:

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heliotrip.operators.circuit_cleaning import circuit_totals, clean_circuits, energy_profiles
 from heliotrip.operators.daylight import circuit_daylight, circuit_postcodes
+from heliotrip.operators.keyed import join_lookup
 from heliotrip.operators.readings import interval_power, range_measures
 from heliotrip.operators.site_cleaning import clean_sites, rollup_corrected_sites, site_peak_power
 from heliotrip.plans.dataset import CleanedTables, Dataset
 from heliotrip.session import computed_once, in_parallel
+from heliotrip.sources.schemas import ORDER
 from heliotrip.sources.scratch import materialise
 
 
@@ -20,21 +22,35 @@ class Cleaning:
     """The steps that clean a dataset's metadata.
 
     Day and night are told apart by the sun times of `daylight_date`, by default the first UTC date with
-    a reading.
+    a reading. Given that date, no site's result rests on another site, so `only_sites` may list the `site_id` of
+    those to clean. Power ranges are worked out within each `period`, a function of a reading's time.
     """
 
-    def __init__(self, dataset: Dataset, daylight_date: date | None = None) -> None:
+    def __init__(
+        self,
+        dataset: Dataset,
+        daylight_date: date | None = None,
+        *,
+        only_sites: DataFrame | None = None,
+        period: Column | None = None,
+    ) -> None:
         self.dataset = dataset
-        self.daylight_date = daylight_date
+        self._given_date = daylight_date
+        self._only_sites = only_sites
+        self._period = (F.lit(0) if period is None else period).alias("period")
+
+    @computed_once
+    def daylight_date(self) -> date | None:
+        """The date of the sun times."""
+        return self._given_date or self.dataset.first_date()
 
     def peaks(self) -> DataFrame:
         """The highest solar power of each site."""
-        dataset = self.dataset
-        return site_peak_power(interval_power(dataset.readings(), dataset.circuits, dataset.busy_circuits))
+        return site_peak_power(interval_power(self._readings, self._circuits, self.dataset.busy_circuits))
 
     def sites(self) -> DataFrame:
         """The cleaned sites."""
-        corrected = rollup_corrected_sites(self.dataset.inverters, self.dataset.manufacturer_map)
+        corrected = rollup_corrected_sites(self._inverters, self.dataset.manufacturer_map)
         return clean_sites(corrected, self.peaks())
 
     def profiles(self) -> DataFrame:
@@ -42,8 +58,8 @@ class Cleaning:
         return energy_profiles(self._totals, self._sunlit_circuits)
 
     def power_ranges(self) -> DataFrame:
-        """Every circuit's extreme powers as wired and its count of readings, which come with the profiles."""
-        return self._totals.select("c_id", *range_measures())
+        """Every circuit's extreme powers as wired and count of readings by `period`, which come with the profiles."""
+        return self._totals.select("c_id", "period", *range_measures())
 
     def tables(self) -> CleanedTables:
         """The cleaned sites and the cleaned circuits. Their two passes over the readings run side by side."""
@@ -52,12 +68,28 @@ class Cleaning:
 
     @computed_once
     def _sunlit_circuits(self) -> DataFrame:
-        dataset = self.dataset
-        day = F.lit(self.daylight_date or dataset.first_date()).cast("date")
-        located = circuit_postcodes(dataset.circuits, dataset.inverters)
-        return materialise(circuit_daylight(located, dataset.centres, day), "circuit-daylight")
+        day = F.lit(self.daylight_date).cast("date")
+        located = circuit_postcodes(self._circuits, self._inverters)
+        return materialise(circuit_daylight(located, self.dataset.centres, day), "circuit-daylight")
 
     @computed_once
     def _totals(self) -> DataFrame:
-        totals = circuit_totals(self.dataset.readings(), self._sunlit_circuits, self.dataset.busy_circuits)
+        totals = circuit_totals(self._readings, self._sunlit_circuits, self._period, busy=self.dataset.busy_circuits)
         return materialise(totals, "circuit-totals")
+
+    @computed_once
+    def _readings(self) -> DataFrame:
+        return self.dataset.readings() if self._only_sites is None else self.dataset.histories(self._circuits)
+
+    @computed_once
+    def _circuits(self) -> DataFrame:
+        return self._of_sites(self.dataset.circuits, "c_id")
+
+    @computed_once
+    def _inverters(self) -> DataFrame:
+        return self._of_sites(self.dataset.inverters, ORDER)
+
+    def _of_sites(self, rows: DataFrame, spread_by: str) -> DataFrame:
+        if self._only_sites is None:
+            return rows
+        return join_lookup(rows, self._only_sites, "site_id", "left_semi", spread_by=spread_by)

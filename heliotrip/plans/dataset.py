@@ -14,7 +14,7 @@ from heliotrip.functions.times import Span, utc_date
 from heliotrip.labels import Variant
 from heliotrip.operators import metadata
 from heliotrip.operators.keyed import HotKeys, join_lookup
-from heliotrip.operators.readings import FAST_DURATION, power_ranges, readings_of_circuits
+from heliotrip.operators.readings import FAST_DURATION, power_ranges, seek_circuits
 from heliotrip.session import computed_once
 from heliotrip.sources.scratch import materialise
 
@@ -94,7 +94,7 @@ class Dataset(ABC):
 
     def histories(self, circuits: DataFrame) -> DataFrame:
         """All the repaired readings of some circuits."""
-        return readings_of_circuits(self.readings(), circuits, self.busy_circuits)
+        return seek_circuits(self.readings(), circuits, self.busy_circuits)
 
     def power_ranges(self, circuits: DataFrame) -> DataFrame:
         """The lowest and highest power as wired, over the whole dataset, of at least these circuits."""

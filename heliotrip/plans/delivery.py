@@ -11,10 +11,10 @@ from heliotrip.labels import Variant
 from heliotrip.operators.metadata import latest_circuits
 from heliotrip.operators.readings import (
     dedupe_readings,
-    readings_of_circuits,
     readings_within,
     repair_by_day,
     repair_durations,
+    seek_circuits,
 )
 from heliotrip.plans.cleaning import Cleaning
 from heliotrip.plans.dataset import CleanedTables, Dataset, with_repair_margin
@@ -54,7 +54,7 @@ class Delivery(Dataset):
     def histories(self, circuits: DataFrame) -> DataFrame:
         if self._repaired is not None:
             return super().histories(circuits)
-        delivered = readings_of_circuits(self.inputs["readings"], circuits, self.busy_circuits)
+        delivered = seek_circuits(self.inputs["readings"], circuits, self.busy_circuits)
         return repair_durations(self._latest(delivered))
 
     def reading_times(self) -> DataFrame:

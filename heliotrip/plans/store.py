@@ -25,6 +25,7 @@ from heliotrip.operators.readings import (
 )
 from heliotrip.operators.site_cleaning import CLEANED_SITE_COLUMNS
 from heliotrip.plans.dataset import CleanedTables, Dataset, first_date_of, with_repair_margin
+from heliotrip.plans.power_ranges import StoredRanges
 from heliotrip.sources.schemas import INPUTS, ORDER
 from heliotrip.sources.scratch import materialise
 from heliotrip.sources.snapshots import Snapshot
@@ -37,7 +38,6 @@ POSTCODES = "postcodes"
 MANUFACTURER_MAP = "manufacturer_map"
 CLEANED_SITES = edits.CLEANED_SITES.name
 CLEANED_CIRCUITS = edits.CLEANED_CIRCUITS.name
-POWER_RANGES = "power_ranges"
 
 _BUILT_COLUMNS = {
     READINGS: (*READING_COLUMNS, ORDER),
@@ -57,7 +57,8 @@ class StoredReadings:
     """
 
     def __init__(self, snapshot: Snapshot, period_seconds: int | None = None) -> None:
-        self.table = TimeTable(snapshot, READINGS, period_seconds, other_keys=("c_id", "d_key"))
+        self.table = TimeTable(snapshot, READINGS, period_seconds, other_keys=("c_id", "d_key"), sought_by="c_id")
+        self.ranges = StoredRanges(self.table)
 
     @property
     def is_repaired(self) -> bool:
@@ -116,8 +117,7 @@ class StoredReadings:
         circuits = arrivals.select("c_id").distinct()
         nearby = self.table.read(with_repair_margin(affected)).join(circuits, "c_id", "left_semi")
         merged = self._timed(merge(nearby.drop("d")))
-        self.table.revise(nearby.where(during(affected)), merged.where(during(affected)))
-        self.table.draft.withdraw(POWER_RANGES)
+        self.ranges.outdate(self.table.revise(nearby.where(during(affected)), merged.where(during(affected))))
         return nearby
 
     def _timed(self, readings: DataFrame) -> DataFrame:
@@ -155,8 +155,9 @@ class Store(Dataset):
         return first_date_of(self.snapshot.read(READINGS, StoredReadings(self.snapshot).table.stored_periods()[:1]))
 
     def power_ranges(self, circuits: DataFrame) -> DataFrame:
-        """The ranges that cleaning stored, which spare each analysis a full scan until readings change."""
-        return self.snapshot.read(POWER_RANGES) if POWER_RANGES in self.snapshot else super().power_ranges(circuits)
+        """The ranges that cleaning stored. Only periods that have changed since are scanned."""
+        stored = StoredReadings(self.snapshot).ranges
+        return stored.read() if stored.exist() else super().power_ranges(circuits)
 
     @property
     def circuits(self) -> DataFrame:

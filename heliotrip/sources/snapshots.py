@@ -9,15 +9,17 @@ publishing a small manifest that names the current folders of every table:
 
 A job that stops early publishes nothing. Nothing is ever deleted; `superseded` lists what may be.
 
-An upsert adds a folder of just the changed rows, and readers take the latest row of each key until `compact`
-folds the changes in.
+An upsert adds a folder of just the changed rows, which readers lay over the part. Once a part has too many such
+folders, the same commit folds the newest ones of like size into one, or all of them into the part if they have
+outgrown it. So a table that is revised for ever keeps a bounded number of folders, and each row is rewritten only a
+few times.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
@@ -28,12 +30,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from heliotrip.errors import StoreError
+from heliotrip.errors import ConflictError, StoreError
 from heliotrip.session import in_parallel, prunable_timestamps
 from heliotrip.sources.csv_files import RESULT_OPTIONS, read_result_csv
 from heliotrip.sources.files import Location
 
+MAX_CHANGE_FOLDERS = 12
+# Changes of fewer bytes never have their part rewritten, as laying them over it costs next to nothing.
+LEAST_BYTES_TO_REWRITE = 8 << 20
+
 _MANIFESTS = "manifests"
+_FILE_LAYOUTS = "file_layouts"
 _REVISION, _REMOVED = "_revision", "_removed"
 _WRITE_OPTIONS = {"parquet": {}, "csv": RESULT_OPTIONS, "json": {"timeZone": "UTC"}}
 
@@ -90,19 +97,26 @@ class Snapshot:
         changes = [folder for part in wanted for folder in entry["changes"].get(part, ())]
         return [f"{self.root.path}/{folder}" for folder in written + changes]
 
-    def read(self, name: str, parts: Collection[object] | None = None) -> DataFrame:
-        """A table, or some of its parts."""
+    def read(self, name: str, parts: Collection[object] | None = None, where: Column | None = None) -> DataFrame:
+        """A table, or some of its parts. `where` is a filter on key columns, which prunes the changes too."""
+
+        def load(folders: Iterable[str], schema: StructType) -> DataFrame:
+            rows = self._load([f"{self.root.path}/{folder}" for folder in folders], entry["format"], schema)
+            return rows if where is None else rows.where(where)
+
+        def written(chosen: Collection[str]) -> DataFrame:
+            return load((entry["folders"][part] for part in sorted(chosen & entry["folders"].keys())), schema)
+
         entry, schema = self._entry(name), self.schema(name)
         wanted = set(self.parts(name) if parts is None else map(str, parts))
         revised = wanted & entry["changes"].keys()
-        settled = self._load(self.folders(name, sorted(wanted - revised)), entry["format"], schema)
         if not revised:
-            return settled
-        marked = self.schema(name).add(_REVISION, "long").add(_REMOVED, "boolean")
-        versions = self._load(self.folders(name, sorted(revised)), "parquet", marked).fillna({_REVISION: 0})
-        values = [column for column in (*schema.names, _REMOVED) if column not in entry["key"]]
-        latest = versions.groupBy(*entry["key"]).agg(*(F.max_by(value, _REVISION).alias(value) for value in values))
-        return settled.unionByName(latest.where(f"{_REMOVED} IS NOT TRUE").drop(_REMOVED))
+            return written(wanted)
+        changes = load((folder for part in sorted(revised) for folder in entry["changes"][part]), _marked(schema))
+        same_key = F.expr(" AND ".join(f"old.`{column}` <=> new.`{column}`" for column in entry["key"]))
+        unchanged = written(revised).alias("old").join(changes.alias("new"), same_key, "left_anti")
+        changed = _latest(changes, entry["key"]).where(~F.col(_REMOVED)).select(*schema.names)
+        return written(wanted - revised).union(unchanged).union(changed)
 
     def superseded(self) -> list[str]:
         """Folders of the current tables that earlier or failed jobs wrote and that are no longer in use."""
@@ -142,32 +156,37 @@ class Draft(Snapshot):
         layout = {"format": file_format, "schema": schema.jsonValue(), "parted_by": parts and parts.name}
         self._tables[name] = kept | layout | {"folders": folders}
 
-    def revise(self, name: str, old: DataFrame, new: DataFrame, key: Sequence[str], parts: Parts) -> None:
+    def revise(self, name: str, old: DataFrame, new: DataFrame, key: Sequence[str], parts: Parts) -> list[str]:
         """Replace the rows `old` of a Parquet table by `new`, writing only the rows that differ.
 
         Each side has one row per `key`, and a row's key decides its part. A table that is not there yet is made.
+        Returns the parts in which a row changed.
         """
         if name not in self:
-            return self.write(name, new, parts=parts)
+            self.write(name, new, parts=parts)
+            return self.parts(name)
         entry, values = self._entry(name), [column for column in new.columns if column not in key]
         sides = {"old": old, "new": new}
         before, after = (rows.select(*key, F.struct(*new.columns).alias(side)) for side, rows in sides.items())
         differences = before.join(after, list(key), "full").where("old IS DISTINCT FROM new")
         marks = (F.lit(entry["revision"] + 1).cast("long").alias(_REVISION), F.isnull("new").alias(_REMOVED))
         changes = differences.select(*key, *(f"new.{value}" for value in values), *marks)
-        changes = changes.withColumn(parts.name, parts.value).hint("rebalance", parts.name)
-        written = self._write_files(name, changes.sortWithinPartitions(parts.name, *key), "parquet", parts)
-        added = {part: [*entry["changes"].get(part, ()), folder] for part, folder in written.items()}
-        revised = {"key": list(key), "revision": entry["revision"] + 1, "changes": entry["changes"] | added}
-        self._tables[name] = entry | revised
+        self._tables[name] = entry | {"key": list(key), "revision": entry["revision"] + 1}
+        changed = self._append_changes(name, changes, parts)
+        self._fold(name, parts)
+        return changed
 
-    def compact(self, name: str) -> None:
-        """Rewrite each part of a table that has been revised, so that reading it is a plain scan again."""
+    def compact(self, name: str, parts: Collection[str] | None = None) -> None:
+        """Rewrite each part of a table that has been revised, or some of them, so that reading it is a plain scan."""
         entry = self._entry(name)
-        for part in entry["changes"]:
-            rows = self.read(name, [part]).orderBy(*entry["key"])
+        for part in entry["changes"] if parts is None else parts:
+            rows = self.read(name, [part]).repartitionByRange(*entry["key"]).sortWithinPartitions(*entry["key"])
             self.write(name, rows, parts=Parts(entry["parted_by"], F.lit(int(part)), [int(part)]))
 
+    def lay_out(self, name: str, order: Sequence[str], options: Mapping[str, str]) -> None:
+        """Have every later file of a table, whichever job writes it, follow these SQL sort keys and writer options."""
+        self.notes.setdefault(_FILE_LAYOUTS, {})[name] = {"order": list(order), "options": dict(options)}
+
     def write_all(
         self, tables: Mapping[str, DataFrame], file_format: str = "parquet", parts: Parts | None = None
     ) -> None:
@@ -195,17 +214,48 @@ class Draft(Snapshot):
         try:
             (self.root / _MANIFESTS).publish(_manifest_name(number), manifest.encode())
         except FileExistsError as error:
-            raise StoreError(f"another job changed {self.root.path} first; run this one again") from error
+            raise ConflictError(f"another job changed {self.root.path} first; run this one again") from error
         self.number = number
 
+    def _append_changes(self, name: str, changes: DataFrame, parts: Parts) -> list[str]:
+        """Add a folder of changes to each part that has any, and name those parts."""
+        entry = self._entry(name)
+        spread = changes.withColumn(parts.name, parts.value).hint("rebalance", parts.name)
+        written = self._write_files(name, spread.sortWithinPartitions(parts.name, *entry["key"]), "parquet", parts)
+        added = {part: [*entry["changes"].get(part, ()), folder] for part, folder in written.items()}
+        self._tables[name] = entry | {"changes": entry["changes"] | added}
+        return list(written)
+
+    def _fold(self, name: str, parts: Parts) -> None:
+        """Bring every part back to `MAX_CHANGE_FOLDERS`. Removals are kept until the part itself is rewritten."""
+        entry, kept, newest, outgrown = self._entry(name), {}, [], []
+        for part, folders in entry["changes"].items():
+            if len(folders) > MAX_CHANGE_FOLDERS:
+                sizes = [(self.root / folder).size() for folder in folders]
+                own_size = (self.root / entry["folders"][part]).size() if part in entry["folders"] else 0
+                if sum(sizes) >= max(own_size, LEAST_BYTES_TO_REWRITE):
+                    outgrown.append(part)
+                else:
+                    kept[part] = folders[: settled_tiers(sizes)]
+                    newest += [f"{self.root.path}/{folder}" for folder in folders[len(kept[part]) :]]
+        if newest:
+            self._tables[name] = entry | {"changes": entry["changes"] | kept}
+            versions = self._load(newest, "parquet", _marked(self.schema(name)))
+            self._append_changes(name, _latest(versions, entry["key"]), parts)
+        self.compact(name, outgrown)
+
     def _write_files(self, name: str, rows: DataFrame, file_format: str, parts: Parts | None) -> dict[str, str]:
         """Write to a new folder, and give the folder of each part that has rows."""
         relative = self.new_folder(name)
         target = self.root / relative
         if parts and parts.name not in rows.columns:
             rows = rows.withColumn(parts.name, parts.value)
+        options = _WRITE_OPTIONS[file_format]
+        if layout := self.notes.get(_FILE_LAYOUTS, {}).get(name):
+            rows = rows.sortWithinPartitions(*([parts.name] if parts else []), *map(F.expr, layout["order"]))
+            options = options | layout["options"]
         with prunable_timestamps(rows.sparkSession):
-            rows.write.save(target.path, file_format, partitionBy=parts and parts.name, **_WRITE_OPTIONS[file_format])
+            rows.write.save(target.path, file_format, partitionBy=parts and parts.name, **options)
         if not parts:
             return {"": relative}
         return {unquote(entry.partition("=")[2]): f"{relative}/{entry}" for entry in target.names()}
@@ -216,6 +266,21 @@ class Draft(Snapshot):
         return entry | {kind: {part: held for part, held in entry[kind].items() if part not in gone} for kind in lists}
 
 
+def settled_tiers(sizes: Sequence[int]) -> int:
+    """How many of a part's change folders, oldest first, a fold leaves alone: those that outweigh all later ones."""
+    limit = MAX_CHANGE_FOLDERS - 1
+    return next((at for at, size in enumerate(sizes[:limit]) if size <= sum(sizes[at + 1 :])), limit)
+
+
+def _marked(schema: StructType) -> StructType:
+    return StructType(list(schema)).add(_REVISION, "long").add(_REMOVED, "boolean")
+
+
+def _latest(changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    values = (F.max_by(column, _REVISION).alias(column) for column in changes.columns if column not in key)
+    return changes.groupBy(*key).agg(*values)
+
+
 def _manifest_name(number: int) -> str:
     return f"{number:08d}.json"
 

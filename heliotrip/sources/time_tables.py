@@ -13,6 +13,8 @@ from heliotrip.sources.snapshots import Draft, Parts, Snapshot
 
 # Files hold disjoint ranges of time, so a scan skips most of a period too, and periods can be long.
 DEFAULT_PERIOD = 30 * DAY
+# A row group is the least that a Bloom filter can skip, so tables that are sought by id have small ones.
+ROW_GROUP_BYTES = 16 << 20
 
 _PERIOD_NOTE = "period_seconds"
 
@@ -29,6 +31,9 @@ class TimeTable:
 
     A row is identified by its time and `other_keys`. All tables of a folder share a period length, which is fixed
     by the first write. It is a whole number of hours, so that a minute or an hour never straddles two periods.
+
+    Every id of a busy table occurs at every time, so in time order no row group could be skipped for it. If the
+    table is `sought_by` an id, each file holds each of its hours in the order of that id, with Bloom filters on it.
     """
 
     def __init__(
@@ -38,11 +43,13 @@ class TimeTable:
         period_seconds: int | None = None,
         time_column: str = "ts",
         other_keys: Sequence[str] = (),
+        sought_by: str | None = None,
     ) -> None:
         self.snapshot = snapshot
         self.name = name
         self.time_column = time_column
         self.key = [time_column, *other_keys]
+        self.sought_by = sought_by
         wanted = DEFAULT_PERIOD if period_seconds is None else period_seconds
         if wanted <= 0 or wanted % HOUR:
             raise SettingsError(f"a period must be a whole number of hours, not {wanted} seconds")
@@ -63,7 +70,7 @@ class TimeTable:
 
     def periods_of(self, rows: DataFrame) -> list[int]:
         """The periods that hold the rows. The calendar bounds their number."""
-        return sorted(period for (period,) in rows.select(self._period()).dropna().distinct().collect())
+        return sorted(period for (period,) in rows.select(self.period()).dropna().distinct().collect())
 
     def stored_periods(self) -> list[int]:
         """The periods that hold rows, in order."""
@@ -75,7 +82,7 @@ class TimeTable:
             return self.snapshot.read(self.name)
         length, wanted = self.period_seconds, covering_spans(spans, at_most=len(spans))
         needed = [n for n in self.stored_periods() if any(map(Span(n * length + 1, (n + 1) * length).meets, wanted))]
-        return self.snapshot.read(self.name, needed).where(during(spans, self.time_column))
+        return self.snapshot.read(self.name, needed, during(spans, self.time_column))
 
     def read_or_empty(self, spans: Sequence[Span], like: DataFrame) -> DataFrame:
         """`read`, or before the first write an empty table with the columns of `like`."""
@@ -88,16 +95,31 @@ class TimeTable:
         """
         # Ranges give each task few periods, and still spread a busy period or instant over many tasks.
         spread = rows if as_stored else rows.repartitionByRange(*self.key)
-        in_order = spread.sortWithinPartitions(self._period(), self.time_column)
+        in_order = spread.sortWithinPartitions(self.period(), self.time_column)
         self.draft.notes[_PERIOD_NOTE] = self.period_seconds
-        self.draft.write(self.name, in_order, parts=Parts("period", self._period(), periods))
+        if self.sought_by:
+            self._cluster_by(self.sought_by)
+        self.draft.write(self.name, in_order, parts=Parts("period", self.period(), periods))
 
-    def revise(self, old: DataFrame, new: DataFrame) -> None:
-        """Replace the stored rows `old` by `new`, writing only what differs."""
+    def revise(self, old: DataFrame, new: DataFrame) -> list[int]:
+        """Replace the stored rows `old` by `new`, writing only what differs. Returns the periods that changed."""
         if self.exists():
-            self.draft.revise(self.name, old, new, self.key, Parts("period", self._period()))
-        else:
-            self.write(new)
+            return list(map(int, self.draft.revise(self.name, old, new, self.key, Parts("period", self.period()))))
+        self.write(new)
+        return self.stored_periods()
 
-    def _period(self) -> Column:
+    def period(self) -> Column:
+        """The number of a row's period."""
         return period_number(F.unix_seconds(self.time_column), self.period_seconds)
+
+    def _cluster_by(self, column: str) -> None:
+        options = {
+            "parquet.block.size": str(ROW_GROUP_BYTES),
+            f"parquet.bloom.filter.enabled#{column}": "true",
+            # Each filter takes the smallest of these halving sizes that suits its ids, so small files stay small.
+            "parquet.bloom.filter.adaptive.enabled": "true",
+            "parquet.bloom.filter.max.bytes": str(ROW_GROUP_BYTES // 16),
+            f"parquet.bloom.filter.candidates.number#{column}": "10",
+        }
+        hour = f"(unix_seconds({self.time_column}) - 1) div {HOUR}"
+        self.draft.lay_out(self.name, [hour, column, self.time_column], options)

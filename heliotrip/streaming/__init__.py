@@ -4,5 +4,5 @@ Meters re-send and correct readings days later, so nothing here drops a row for
 watermark could bound a state store. Instead the state is kept in tables that are cut by time. Each
 micro-batch reads the minutes or circuits that it touches, and appends only the rows that change. All tables
 of a stream change in one commit, and applying a batch twice changes nothing, so a stream can stop anywhere
-and resume.
+and resume. The same commit folds earlier changes together, so a stream need never pause for upkeep.
 """

@@ -9,12 +9,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from heliotrip.errors import ConflictError
 from heliotrip.functions.times import Span
 from heliotrip.operators.keyed import latest_per_key
 from heliotrip.sources.inputs import checked_batch
 from heliotrip.sources.snapshots import Draft
 from heliotrip.sources.time_tables import TimeTable
 
+_ATTEMPTS = 5
+
 
 @dataclass(frozen=True)
 class Sink:
@@ -29,14 +32,24 @@ class Sink:
     every_seconds: int | None = None
 
     def start(self, name: str, feed: DataFrame, update: Callable[[Draft, DataFrame], None]) -> StreamingQuery:
-        """Commit `update` for each batch. Progress is kept beside the tables, so a restart resumes there."""
+        """Commit `update` for each batch. Progress is kept beside the tables, so a restart resumes there.
+
+        If another job publishes to the folder during a batch, the batch is applied again to what that job left.
+        """
         published = 0
 
         def commit_batch(batch: DataFrame, _batch_id: int) -> None:
             nonlocal published
-            draft = Draft(batch.sparkSession, self.path, at_least=published)
-            update(draft, checked_batch(batch))
-            draft.publish()
+            rows = checked_batch(batch)
+            for attempts_left in reversed(range(_ATTEMPTS)):
+                draft = Draft(batch.sparkSession, self.path, at_least=published)
+                update(draft, rows)
+                try:
+                    draft.publish()
+                    break
+                except ConflictError:
+                    if not attempts_left:
+                        raise
             published = draft.number
 
         writer = feed.writeStream.foreachBatch(commit_batch)

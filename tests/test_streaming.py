@@ -18,7 +18,7 @@ from heliotrip.labels import Response, Variant
 from heliotrip.plans.store import READINGS
 from heliotrip.queries.folders import raw_study
 from heliotrip.sources.inputs import Inputs
-from heliotrip.sources.snapshots import Draft, Snapshot
+from heliotrip.sources.snapshots import MAX_CHANGE_FOLDERS, Draft, Snapshot
 from heliotrip.streaming import episodes, readings, responses, sessions, state_power
 from heliotrip.streaming.runner import Sink
 from tests import small_fleet
@@ -148,3 +148,35 @@ def test_episodes_that_arrive_in_time_order_are_linked_without_the_settled_past(
     for rows in np.array_split(np.arange(len(log)), 4):
         tables = feed.deliver(log.take(rows))
     assert_same_table(tables.read(episodes.EPISODES), sql.result("stream_frequency_episodes"))
+
+
+def test_a_long_stream_keeps_few_folders_and_never_rewrites_a_period_for_a_row(spark, tmp_path):
+    feed = Feed(tmp_path, "readings", readings.ingest_readings)
+    (period,) = feed.deliver(input_rows("readings", [(60, c_id, 60, 0.0) for c_id in range(50)])).folders(READINGS)
+    n_batches = MAX_CHANGE_FOLDERS + 3
+    for n in range(n_batches):
+        pq.write_table(input_rows("readings", [(60, n % 5, 60, n)], 100 + n), feed.landing / f"late-{n}.parquet")
+    one_by_one = Inputs(spark, paths={"readings": feed.landing}).stream("readings", files_per_batch=1)
+    readings.ingest_readings(one_by_one, feed.sink).awaitTermination()
+
+    tables = Snapshot(spark, feed.sink.path)
+    assert rows_of(tables.read(READINGS).where("e > 0"), "e") == [(n,) for n in range(n_batches - 5, n_batches)]
+    assert tables.folders(READINGS)[0] == period and len(tables.folders(READINGS)) <= 1 + MAX_CHANGE_FOLDERS
+    manifests = [file.read_text() for file in Path(feed.sink.path, "manifests").glob("*.json")]
+    assert len(manifests) == 1 + n_batches
+    assert max(text.count("period=") for text in manifests) <= 1 + MAX_CHANGE_FOLDERS
+
+
+def test_a_batch_is_applied_again_if_another_job_publishes_first(spark, tmp_path):
+    feed, publish = Feed(tmp_path, "readings", readings.ingest_readings), Draft.publish
+
+    def overtaken_once(draft: Draft) -> None:
+        if not draft.number:
+            other = Draft(spark, feed.sink.path)
+            other.notes["by"] = "another job"
+            publish(other)
+        publish(draft)
+
+    with patch.object(Draft, "publish", overtaken_once):
+        tables = feed.deliver(input_rows("readings", [(60, 1, 60, 1.0)]))
+    assert tables.notes["by"] == "another job" and tables.read(READINGS).count() == 1
