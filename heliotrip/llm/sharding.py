@@ -4,8 +4,9 @@ A document hashes into one of some thousands of slots, and a small versioned map
 bytes per slot leave the executors. When the corpus or the number of shards changes, the map is edited: a few whole
 slots move, and every other document stays where it is.
 
-The hash is that of the text, so copies share a shard. If a slot alone outweighs a shard, as a huge group of copies
-does, the map marks it as spread, and its documents are dealt over all slots by their ids.
+The hash is that of the text, so copies share a shard. If a slot outweighs a shard, the map lists its large groups of
+copies by digest. One that alone outweighs a shard is dealt over all slots by its ids. Of the others the largest stays,
+and the rest each move whole to a light slot. Every small group keeps its slot.
 
 A document weighs its UTF-8 bytes plus one. A null text is an empty one, a null id is hashed like any other, and
 repeated rows each take a place of their own. A document is never cut, so one that outweighs a shard leaves the shards
@@ -16,7 +17,8 @@ from __future__ import annotations
 
 import heapq
 import json
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field, replace
+from itertools import cycle
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,6 +32,8 @@ N_SLOTS = 4096
 MAX_SLOTS = 1 << 20
 # Slots stop moving once the shards' sizes differ by no more than this share of their mean.
 TOLERANCE = 0.01
+# In place of a slot, for a group of copies that no shard could hold.
+SPLIT = -1
 
 # Each shard's rows are numbered in this many independent lanes.
 _LANES = 1024
@@ -37,17 +41,30 @@ _LANES = 1024
 
 @dataclass(frozen=True)
 class SlotMap:
-    """One version of the map, with the weights that it was balanced on."""
+    """One version of the map, with the weights that it was balanced on.
+
+    `large_groups` gives some texts, by SHA-256, another slot or `SPLIT`. They all hash into one of `heavy_slots`.
+    """
 
     version: int
     n_shards: int
     shard_of_slot: list[int]
     slot_bytes: list[int]
-    spread_slots: list[int]
+    heavy_slots: list[int] = field(default_factory=list)
+    large_groups: dict[str, int] = field(default_factory=dict)
 
     def virtual_slot(self) -> Column:
         """The slot of a row with `doc_id` and `text`."""
-        return _virtual_slot(len(self.shard_of_slot), self.spread_slots)
+
+        def hashed(*columns: Column) -> Column:
+            return F.pmod(F.xxhash64(*columns), F.lit(len(self.shard_of_slot))).cast("int")
+
+        own = hashed(_text())
+        if not self.large_groups:
+            return own
+        listed = F.try_element_at(constant(self.large_groups, "map<string, int>"), F.sha2(_text(), 256))
+        slot = F.when(listed == SPLIT, hashed(_text(), F.col("doc_id").cast("long"))).otherwise(listed)
+        return F.coalesce(F.when(own.isin(self.heavy_slots), slot), own)
 
     def shard(self) -> Column:
         """The shard of a row with `doc_id` and `text`. The map is part of the expression, so nothing is joined."""
@@ -73,7 +90,7 @@ def plan_shards(docs: DataFrame, n_shards: int, n_slots: int = N_SLOTS) -> SlotM
     """Version 1 of a map. `n_slots` is fixed for good, so make it many times the most shards you will want."""
     if n_slots > MAX_SLOTS:
         raise SettingsError(f"a map has at most {MAX_SLOTS} slots")
-    return rebalance(docs, SlotMap(0, 0, [-1] * n_slots, [0] * n_slots, []), n_shards)
+    return rebalance(docs, SlotMap(0, 0, [-1] * n_slots, [0] * n_slots), n_shards)
 
 
 def rebalance(docs: DataFrame, current: SlotMap, n_shards: int | None = None) -> SlotMap:
@@ -82,12 +99,8 @@ def rebalance(docs: DataFrame, current: SlotMap, n_shards: int | None = None) ->
     n_shards = current.n_shards if n_shards is None else n_shards
     if not 0 < n_shards <= n_slots:
         raise SettingsError(f"{n_slots} slots can fill 1 to {n_slots} shards, not {n_shards}")
-    spread, weights = current.spread_slots, _bytes_per_slot(docs, n_slots, current.spread_slots)
-    fair_share = sum(weights) / n_shards
-    if heavy := {slot for slot, weight in enumerate(weights) if weight > fair_share} - set(spread):
-        spread = sorted({*spread, *heavy})
-        weights = _bytes_per_slot(docs, n_slots, spread)
-    return SlotMap(current.version + 1, n_shards, _edit(current.shard_of_slot, weights, n_shards), weights, spread)
+    weighed = _relieved(docs, _weighed(docs, replace(current, version=current.version + 1, n_shards=n_shards)))
+    return replace(weighed, shard_of_slot=_edit(current.shard_of_slot, weighed.slot_bytes, n_shards))
 
 
 def place_documents(docs: DataFrame, slot_map: SlotMap) -> DataFrame:
@@ -134,17 +147,36 @@ def _lane() -> Column:
     return F.pmod(F.xxhash64("doc_id", _text()), F.lit(_LANES))
 
 
-def _virtual_slot(n_slots: int, spread_slots: list[int]) -> Column:
-    slot = F.pmod(F.xxhash64(_text()), F.lit(n_slots))
-    if spread_slots:
-        by_id = F.pmod(F.xxhash64(_text(), F.col("doc_id").cast("long")), F.lit(n_slots))
-        slot = F.when(slot.isin(spread_slots), by_id).otherwise(slot)
-    return slot.cast("int")
-
-
-def _bytes_per_slot(docs: DataFrame, n_slots: int, spread_slots: list[int]) -> list[int]:
-    filled = dict(docs.groupBy(_virtual_slot(n_slots, spread_slots)).agg(F.sum(_size())).collect())
-    return [filled.get(slot, 0) for slot in range(n_slots)]
+def _weighed(docs: DataFrame, slot_map: SlotMap) -> SlotMap:
+    filled = dict(docs.groupBy(slot_map.virtual_slot()).agg(F.sum(_size())).collect())
+    return replace(slot_map, slot_bytes=[filled.get(slot, 0) for slot in range(len(slot_map.slot_bytes))])
+
+
+def _relieved(docs: DataFrame, slot_map: SlotMap) -> SlotMap:
+    """The map with the large groups of overweight slots listed. There are under 1 / `TOLERANCE` of them per shard."""
+    weights = slot_map.slot_bytes
+    fair_share = sum(weights) / slot_map.n_shards
+    heavy = [slot for slot, weight in enumerate(weights) if weight > fair_share]
+    if not heavy:
+        return slot_map
+    rows = ids_and_texts(docs).withColumn("slot", slot_map.virtual_slot()).where(F.col("slot").isin(heavy))
+    groups = rows.groupBy("slot", F.sha2(_text(), 256)).agg(F.sum(_size()).alias("bytes"), F.count("*"))
+    large = groups.where(F.col("bytes") > TOLERANCE * fair_share).collect()
+
+    listed, occupied = {}, set()
+    lightest = cycle(sorted(range(len(weights)), key=weights.__getitem__))
+    for slot, digest, size, copies in sorted(large, key=lambda group: (-group.bytes, *group)):
+        if size > fair_share and copies > 1:
+            listed[digest] = SPLIT
+        elif slot in occupied:
+            listed[digest] = next(lightest)
+        else:
+            occupied.add(slot)
+    split_before = {digest: slot for digest, slot in slot_map.large_groups.items() if slot == SPLIT}
+    listed = slot_map.large_groups | listed | split_before
+    if listed == slot_map.large_groups:
+        return slot_map
+    return _weighed(docs, replace(slot_map, heavy_slots=sorted({*slot_map.heavy_slots, *heavy}), large_groups=listed))
 
 
 def _edit(shard_of_slot: list[int], weights: list[int], n_shards: int) -> list[int]:

@@ -2,8 +2,10 @@
 
 import zlib
 from collections import Counter, defaultdict
+from itertools import count
 
 import pytest
+from xxhash import xxh64_intdigest
 
 from heliotrip.errors import SettingsError, StoreError
 from heliotrip.llm import sharding
@@ -39,10 +41,34 @@ def test_every_row_gets_one_gapless_place_and_copies_share_a_shard(spark):
 def test_a_third_of_the_corpus_in_copies_is_spread(spark):
     docs = frame(spark, [*ROWS, *((10_000 + n, prose(1, 35)) for n in range(1500))])
     slot_map = sharding.plan_shards(docs, 16)
-    assert len(slot_map.spread_slots) == 1
+    assert list(slot_map.large_groups.values()) == [sharding.SPLIT]
     assert spread_of(sharding.place_documents(docs, slot_map).collect()) == (16, pytest.approx(1, abs=0.02))
 
 
+def test_only_a_group_that_outweighs_a_shard_is_split_and_placement_is_that_of_plain_python(spark):
+    def hashed(text):
+        return xxh64_intdigest(text.encode(), seed=42)
+
+    in_one_slot = (text for n in count() if hashed(text := f"text {n:015d}") % sharding.N_SLOTS == 7)
+    huge, large, less, small = (next(in_one_slot) for _ in range(4))
+    copies = [huge] * 9000 + [large] * 1500 + [less] * 1400 + [small] * 4
+    rows = dict([*ROWS, *enumerate(copies, 10_000)])
+    docs = frame(spark, list(rows.items()))
+    slot_map = sharding.plan_shards(docs, 16)
+    (other_slot,) = set(slot_map.large_groups.values()) - {sharding.SPLIT}
+
+    def place(doc_id, text):
+        by_id = xxh64_intdigest(doc_id.to_bytes(8, "little"), seed=hashed(text))
+        slot = {huge: by_id, less: other_slot}.get(text, hashed(text)) % sharding.N_SLOTS
+        return doc_id, slot, slot_map.shard_of_slot[slot]
+
+    placed = sharding.place_documents(docs, slot_map).collect()
+    assert bag((row.doc_id, row.virtual_slot, row.shard) for row in placed) == bag(place(*row) for row in rows.items())
+    assert {row.virtual_slot for row in placed if rows[row.doc_id] in (large, small)} == {7}
+    assert spread_of(placed) == (16, pytest.approx(1, abs=0.02))
+    assert sharding.moved_documents(docs, slot_map, sharding.rebalance(docs, slot_map)).isEmpty()
+
+
 def test_rebalancing_moves_only_what_it_must(spark):
     docs = frame(spark, ROWS)
     eight = sharding.plan_shards(docs, 8)
