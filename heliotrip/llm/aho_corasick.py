@@ -1,6 +1,6 @@
-"""An Aho-Corasick automaton whose symbols are numbered words, held in four flat arrays.
+"""An Aho-Corasick automaton whose symbols are numbered words, held in three flat arrays.
 
-A state per word rather than per character, at 20 bytes each, keeps a large benchmark small enough to broadcast.
+A state per word rather than per character, at 16 bytes each, keeps that of a large benchmark small enough to share.
 States are numbered level by level, so the edges sort by (state, symbol) and edge n leads to state n + 1.
 
 Aho and Corasick, "Efficient String Matching: An Aid to Bibliographic Search", CACM 1975.
@@ -8,6 +8,8 @@ Aho and Corasick, "Efficient String Matching: An Aid to Bibliographic Search", C
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 
 from heliotrip.llm.arrays import ranges
@@ -35,16 +37,22 @@ class Automaton:
             levels.append(edges)
             bounds.append(bounds[-1] + len(edges))
         self._edges = np.concatenate([*levels, [np.iinfo(np.int64).max]])
-        self.depths = np.repeat(np.arange(self._longest + 1, dtype=np.int32), np.diff(bounds))
+        self._level_ends = np.array(bounds[1:])
+        del levels
 
         # A state's fallback spells its longest proper suffix, and its output the longest pattern that it ends with.
         self._fallbacks, self._outputs = np.zeros(bounds[-1], np.int32), np.zeros(bounds[-1], np.int32)
         self._outputs[self.pattern_states] = self.pattern_states
-        for edges, first, end in zip(levels[1:], bounds[2:], bounds[3:]):
+        for first, end in pairwise(bounds[2:]):
+            edges = self._edges[first - 1 : end - 1]
             fallbacks = self._fallbacks[first:end] = self._step(self._fallbacks[edges >> 32], edges & 0xFFFFFFFF)
             own = self._outputs[first:end]
             self._outputs[first:end] = np.where(own != _ROOT, own, self._outputs[fallbacks])
 
+    def depths(self, states: np.ndarray) -> np.ndarray:
+        """The number of symbols that each state spells."""
+        return np.searchsorted(self._level_ends, states, "right")
+
     def scan(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The last position and the pattern's state of each occurrence. A negative symbol is in no pattern."""
         outputs = self._outputs[self._states(symbols)]

@@ -2,8 +2,8 @@
 
 Texts are normalised to words: runs of digits, letters (A to Z lower-cased) and non-ASCII characters. Every window of
 `window_words` consecutive words of an item is a pattern, and so is a shorter item as a whole. All patterns go into one
-Aho-Corasick automaton, each document is scanned once where it is read, and the hits are mapped back to characters of
-the original text. Nothing is shuffled.
+Aho-Corasick automaton, which the workers of a machine share as a mapped file. Each document is scanned once where it
+is read, and the hits are mapped back to characters of the original text. No document is shuffled or written.
 
 A null text has no words. An item without words matches nothing. Rows that share an `item_id` are one item, and a null
 `item_id` counts as the empty string. Each document is judged by its whole text alone, whatever its id, null or
@@ -12,22 +12,22 @@ repeated, and its other columns. An empty benchmark hits nothing, and an empty c
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heliotrip.errors import SettingsError
 from heliotrip.llm import arrays
 from heliotrip.llm.aho_corasick import Automaton
-from heliotrip.llm.frames import ids_and_texts, with_total_before
+from heliotrip.llm.frames import ids_and_texts
+from heliotrip.llm.shared_files import SharedFile
 from heliotrip.llm.tasks import column_function
 from heliotrip.llm.words import ALPHANUMERIC, Words
-from heliotrip.sources.scratch import materialise
 
 _SPANS = "array<struct<first_word: long, last_word: long, start: long, end: long>>"
 _HITS = f"n_words long, spans {_SPANS}, item_ids array<string>"
@@ -37,33 +37,28 @@ _HITS = f"n_words long, spans {_SPANS}, item_ids array<string>"
 class Benchmark:
     """Test items: a table with an `item_id`, and the columns that hold their questions and answers.
 
-    An automaton takes up to 40 times the bytes of its items. One holds at most `max_bytes` of them, plus one item.
-    A larger benchmark gives the same result, at the cost of a pass over the corpus for each such part.
+    Their automaton takes up to 30 times their bytes: in memory while the application builds it, and on each
+    executor's disk. So items of more than `max_bytes` are refused until that limit is raised on purpose.
     """
 
     items: DataFrame
     columns: Sequence[str] = ("text",)
     window_words: int = 10
-    max_bytes: int = 4 << 20
+    max_bytes: int = 256 << 20
 
     def __post_init__(self) -> None:
         if self.window_words < 1:
             raise SettingsError("a window needs at least one word")
 
-    def parts(self) -> Iterator[pa.Table]:
-        """The distinct (`item_id`, `text`) pairs, in tables of bounded size. There is always at least one."""
+    def texts(self) -> pa.Table:
+        """The distinct (`item_id`, `text`) pairs."""
         item_id = F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id")
         text = F.explode(F.array(*(self.items[name].cast("string") for name in self.columns))).alias("text")
         texts = self.items.select(item_id, text).where(F.col("text").isNotNull()).distinct()
-        size = F.octet_length("text") + F.octet_length("item_id")
-        total = texts.agg(F.sum(size)).first()[0] or 0
-        if total <= self.max_bytes:
-            yield texts.toArrow()
-            return
-        placed = with_total_before(texts, "before", size, F.pmod(F.xxhash64("text"), F.lit(1024)), texts.columns)
-        placed = materialise(placed, "benchmark")
-        for start in range(0, total, self.max_bytes):
-            yield placed.where(F.col("before").between(start, start + self.max_bytes - 1)).toArrow()
+        size = texts.agg(F.sum(F.octet_length("text") + F.octet_length("item_id"))).first()[0] or 0
+        if size > self.max_bytes:
+            raise SettingsError(f"the benchmark has {size} bytes; raise max_bytes if there is memory for its automaton")
+        return texts.toArrow()
 
 
 def find_contamination(docs: DataFrame, benchmark: Benchmark) -> DataFrame:
@@ -83,28 +78,9 @@ def drop_contaminated(docs: DataFrame, benchmark: Benchmark) -> DataFrame:
 
 
 def _with_hits(docs: DataFrame, benchmark: Benchmark) -> DataFrame:
-    def hits_of(part: pa.Table) -> Column:
-        matcher = docs.sparkSession.sparkContext.broadcast(_Matcher(part, benchmark.window_words))
-        return column_function(lambda texts: matcher.value.match(texts), _HITS)(F.col("row.text").cast("string"))
-
-    parts = benchmark.parts()
-    rows = docs.select(F.struct("*").alias("row")).withColumn("hits", hits_of(next(parts)))
-    for part in parts:
-        spans = _merged(F.concat("hits.spans", "more.spans")).alias("spans")
-        both = F.struct("hits.n_words", spans, F.array_union("hits.item_ids", "more.item_ids").alias("item_ids"))
-        rows = materialise(rows, "scanned").withColumn("more", hits_of(part)).select("row", both.alias("hits"))
-    return rows
-
-
-def _merged(spans: Column) -> Column:
-    def add(done: Column, span: Column) -> Column:
-        last = F.try_element_at(done, F.lit(-1))
-        longer = last.withField("last_word", F.greatest(last.last_word, span.last_word))
-        longer = longer.withField("end", F.greatest(last.end, span.end))
-        extended = F.array_append(F.slice(done, 1, F.size(done) - 1), longer)
-        return F.when(span.first_word <= last.last_word, extended).otherwise(F.array_append(done, span))
-
-    return F.aggregate(F.sort_array(spans), F.array().cast(_SPANS), add)
+    matcher = SharedFile(docs.sparkSession, _Matcher(benchmark.texts(), benchmark.window_words), "automaton")
+    hits = column_function(lambda texts: matcher.mapped().match(texts), _HITS)(F.col("row.text").cast("string"))
+    return docs.select(F.struct("*").alias("row")).withColumn("hits", hits)
 
 
 class _Matcher:
@@ -126,7 +102,7 @@ class _Matcher:
         # An unknown word after each text keeps a match from running into the next.
         ends, states = self._automaton.scan(np.insert(symbols, words.offsets[1:], -1))
         rows = np.searchsorted(words.offsets + np.arange(len(texts) + 1), ends, "right") - 1
-        first, last = arrays.merge_spans(ends - rows - self._automaton.depths[states] + 1, ends - rows)
+        first, last = arrays.merge_spans(ends - rows - self._automaton.depths(states) + 1, ends - rows)
         return arrays.structs(
             n_words=np.diff(words.offsets),
             spans=_in_original(words, first, last),

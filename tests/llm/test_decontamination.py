@@ -1,13 +1,18 @@
 """Benchmark passages, against looking up every window."""
 
+import pickle
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from heliotrip.errors import SettingsError
 from heliotrip.llm import arrays
 from heliotrip.llm.aho_corasick import Automaton
 from heliotrip.llm.decontamination import Benchmark, drop_contaminated, find_contamination
+from heliotrip.llm.shared_files import SharedFile
 from tests.llm import brute_force
 from tests.llm.corpora import bag, cluttered, frame, odd_rows, prose
 
@@ -20,14 +25,37 @@ def benchmark(spark, items=ITEMS, **options):
     return Benchmark(cluttered(frame(spark, items, ["item_id", "text"])), **options)
 
 
-def test_hits_match_brute_force_whether_one_automaton_or_several(spark):
+def test_hits_match_brute_force(spark):
     texts = [f"{prose(50, 9)} {prose(1, 30).replace('w', 'W').replace(' ', ', ')} end", prose(1, 9), prose(2, 300)]
     texts += [f"{prose(3, 10)} {prose(3, 10)}", "a tiny", "item", "tiny items", "a TINY\n\titem."]
     rows = [*enumerate(texts), *odd_rows()]
     docs = cluttered(frame(spark, rows, partitions=1))
-    whole, parted = (find_contamination(docs, benchmark(spark, max_bytes=size)).collect() for size in (1 << 20, 600))
-    assert bag(row[:4] for row in whole) == bag(brute_force.contamination(rows, ITEMS))
-    assert bag(parted) == bag(whole)
+    found = find_contamination(docs, benchmark(spark)).collect()
+    assert bag(row[:4] for row in found) == bag(brute_force.contamination(rows, ITEMS))
+
+
+def test_a_benchmark_of_megabytes_takes_one_scan_and_writes_no_document(spark, tmp_path):
+    items = [(n, prose(n, 100, 10**18)) for n in range(4500)]
+    assert sum(len(text) for _, text in items) > 4 << 20
+    rows = [(n, f"{prose(-n, 20)} {prose(50 * n, n % 20, 10**18)}") for n in range(120)]
+    frame(spark, rows).write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    found = find_contamination(docs, benchmark(spark, items))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Scan") == plan.count("ArrowEvalPython") == 1 and found.inputFiles() == docs.inputFiles()
+    assert bag(row[:4] for row in found.collect()) == bag(brute_force.contamination(rows, items))
+
+
+def test_a_benchmark_beyond_its_limit_is_refused(spark):
+    with pytest.raises(SettingsError, match="raise max_bytes"):
+        find_contamination(frame(spark, []), benchmark(spark, max_bytes=600))
+
+
+def test_a_shared_file_is_mapped_and_its_handle_is_small(spark):
+    shared = SharedFile(spark, {"numbers": np.arange(1_000_001), "words": pa.array(["a", None, "é"])}, "test")
+    value = shared.mapped()
+    assert value["numbers"][-1] == 1_000_000 and value["words"].to_pylist() == ["a", None, "é"]
+    assert not value["numbers"].flags.writeable and len(pickle.dumps(shared)) < 2000
 
 
 def test_spans_point_into_the_original_text_and_answers_count(spark):
