@@ -2,7 +2,8 @@
 
 Each task indexes the documents that it reads, so building shuffles no text. Document frequencies and the mean length
 are summed over all shards, which makes a score the same in whichever shard it is computed, and the best hits of the
-shards merge into exactly the best of the corpus. Queries visit the shards in blocks of bounded size.
+shards merge into exactly the best of the corpus. A search is one job: the weighted queries are written to the cluster's
+shared folder, and each task holds a few shards while it reads the queries from there, a block at a time, with PyArrow.
 
 Terms are lower-cased runs of letters, marks and digits. A query counts each of its terms once, with the weight
 ln(1 + (N - df + 0.5) / (df + 0.5)). Texts and queries of any length count whole, other columns are ignored, and an
@@ -13,28 +14,35 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+from pyarrow import fs, parquet
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliotrip.errors import SettingsError
 from heliotrip.llm import arrays
-from heliotrip.llm.frames import ids_and_texts, with_total_before
+from heliotrip.llm.frames import ids_and_texts
 from heliotrip.llm.tasks import Batches, column_function, map_batches, rebatch
-from heliotrip.llm.wand import Searcher, TopK
+from heliotrip.llm.wand import Postings, Searcher, TopK
 from heliotrip.llm.words import ALPHANUMERIC, Words
+from heliotrip.sources.files import Location
 from heliotrip.sources.scratch import materialise, scratch_path
 
 SHARD_BYTES = 16 << 20
-# A broadcast block of queries has at most this many bytes of terms and weights, plus one query.
-QUERY_BLOCK_BYTES = 24 << 20
-
-_SHARDS = "doc_ids array<long>, lengths array<int>, terms array<binary>, list_sizes array<int>, docs binary, tfs binary"
+# A block of queries has at most this many terms, plus one query.
+QUERY_BLOCK_TERMS = 1 << 19
+
+# Each query's threshold carries over through the shards that a task holds together.
+_SHARDS_AT_ONCE = 4
+_QUERIES_PER_READ = 256
+# The arrays of `Postings` that are stored as raw bytes.
+_PACKED = {"docs": "<i4", "tfs": "<i4", "block_docs": "<u8", "block_tfs": "<i4"}
+_SHARDS = "doc_ids array<long>, lengths array<int>, terms array<binary>, list_sizes array<int>"
+_SHARDS += "".join(f", {name} binary" for name in _PACKED)
 _HITS = "query_id long, hits array<struct<cost: double, doc_id: long>>"
 # A shard is one large row, so Parquet must look at the size of its row group after every row.
 _ROW_GROUP_PER_SHARD = {
@@ -61,7 +69,7 @@ class Bm25:
 
 
 class SearchIndex:
-    """An index in a folder: `shards` holds the posting lists, and `terms` the corpus's document frequencies."""
+    """An index in a folder: `shards` holds the posting blocks, and `terms` the corpus's document frequencies."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.shards = spark.read.schema(_SHARDS).parquet(f"{path}/shards")
@@ -82,7 +90,7 @@ class SearchIndex:
         return cls(spark, path)
 
     def search(
-        self, queries: DataFrame, k: int = 10, scoring: Bm25 = Bm25(), block_bytes: int = QUERY_BLOCK_BYTES
+        self, queries: DataFrame, k: int = 10, scoring: Bm25 = Bm25(), block_terms: int = QUERY_BLOCK_TERMS
     ) -> DataFrame:
         """The `k` best documents for each of `queries` (`query_id`, `text`): `query_id`, `rank`, `doc_id`, `score`.
 
@@ -92,40 +100,18 @@ class SearchIndex:
         """
         if k < 1:
             raise SettingsError("a search must ask for at least one hit")
-        spark = queries.sparkSession
-        weighted = self._weighted_queries(queries, block_bytes)
-        found = scratch_path(spark, "hits")
-        for block in range((weighted.agg(F.max("block")).first()[0] or 0) + 1):
-            shared = spark.sparkContext.broadcast(_QueryBlock(weighted.where(F.col("block") == block).toArrow()))
-            work = partial(_search_shards, shared, k, scoring, self.mean_length or 1.0)
-            map_batches(self.shards, work, _HITS).write.parquet(found, mode="append")
-            shared.destroy()
-        return _merge_hits(spark.read.schema(_HITS).parquet(found), k)
-
-    def _weighted_queries(self, queries: DataFrame, block_bytes: int) -> DataFrame:
+        folder = Location(queries.sparkSession, scratch_path(queries.sparkSession, "queries"))
+        self._weighted_queries(queries, scoring).write.parquet(folder.path)
+        work = partial(_search_shards, folder.uri(), block_terms, k, scoring, self.mean_length or 1.0)
+        return _merge_hits(materialise(map_batches(self.shards, work, _HITS), "hits"), k)
+
+    def _weighted_queries(self, queries: DataFrame, scoring: Bm25) -> DataFrame:
         terms_of = column_function(lambda texts: arrays.pack_lists(*_terms(texts)), "array<binary>")
         term = F.explode(F.array_distinct(terms_of(_valid_text()))).alias("term")
         terms = queries.select(F.col("query_id").cast("long").alias("query_id"), term).join(self.terms, "term")
-        weight = F.log1p((self.n_docs - F.col("df") + 0.5) / (F.col("df") + 0.5)).alias("weight")
-        weighted = terms.groupBy("query_id").agg(
-            F.collect_set(F.struct(F.col("term").cast("string").alias("term"), weight)).alias("terms"),
-            F.sum(F.length("term") + 12).alias("bytes"),
-        )
-        part = F.pmod(F.xxhash64("query_id"), F.lit(_FAN_IN))
-        placed = with_total_before(materialise(weighted, "queries"), "before", F.col("bytes"), part, ["query_id"])
-        return materialise(placed.withColumn("block", F.expr(f"before div {block_bytes}")), "query-blocks")
-
-
-class _QueryBlock:
-    """Some queries, with their terms as positions in one vocabulary."""
-
-    def __init__(self, queries: pa.Table) -> None:
-        lists = queries["terms"].combine_chunks()
-        terms = pc.dictionary_encode(lists.flatten().field("term").cast(pa.binary()))
-        self.ids = queries["query_id"].combine_chunks()
-        self.offsets = arrays.offsets_of(arrays.lengths_of(lists))
-        self.vocabulary, self.terms = terms.dictionary, terms.indices.to_numpy()
-        self.weights = lists.flatten().field("weight").to_numpy()
+        weight = F.log1p((self.n_docs - F.col("df") + 0.5) / (F.col("df") + 0.5)) * (scoring.k1 + 1)
+        weighted = F.struct(F.col("term").cast("string").alias("term"), weight.alias("weight"))
+        return terms.groupBy("query_id").agg(F.collect_set(weighted).alias("terms"))
 
 
 def _valid_text() -> Column:
@@ -153,45 +139,60 @@ def _build_shards(shard_bytes: int, batches: Batches) -> Batches:
         occurrences.sort()
         runs = arrays.run_offsets(arrays.run_heads(occurrences)).astype(np.int32)
         docs, term_of = occurrences[runs[:-1]].astype("<i8", copy=False).view("<i4").reshape(-1, 2).T
+        postings = Postings.of(len(batch), np.bincount(term_of).astype(np.int32), docs, np.diff(runs))
         lists = {
             "doc_ids": batch["doc_id"],
             "lengths": lengths,
             "terms": terms.dictionary,
-            "list_sizes": np.bincount(term_of).astype(np.int32),
+            "list_sizes": postings.list_sizes,
         }
         yield pa.record_batch(
             {name: arrays.pack_lists(values, np.array([0, len(values)])) for name, values in lists.items()}
-            | {"docs": [docs.tobytes()], "tfs": [np.diff(runs).astype("<i4").tobytes()]}
+            | {name: [getattr(postings, name).astype(kind).tobytes()] for name, kind in _PACKED.items()}
         )
 
 
-def _search_shards(shared: Broadcast, k: int, scoring: Bm25, mean_length: float, batches: Batches) -> Batches:
-    """Each query's best hits in all shards of a task. Its threshold carries over from one shard to the next."""
-    queries: _QueryBlock = shared.value
-    tops = [TopK(k) for _ in range(len(queries.ids))]
-    for shard in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
-        _search_shard(shard, queries, tops, scoring, mean_length)
-    if tops:
-        costs = np.concatenate([-top.scores for top in tops])
-        hits = arrays.structs(cost=costs, doc_id=np.concatenate([top.doc_ids for top in tops]))
-        counts = np.array([len(top.scores) for top in tops])
-        found = pa.record_batch({"query_id": queries.ids, "hits": arrays.pack_lists(hits, arrays.offsets_of(counts))})
-        yield found.filter(counts > 0)
-
-
-def _search_shard(
-    shard: pa.RecordBatch, queries: _QueryBlock, tops: list[TopK], scoring: Bm25, mean_length: float
-) -> None:
+def open_shard(shard: pa.RecordBatch, scoring: Bm25, mean_length: float) -> tuple[pa.Array, Searcher]:
+    """The terms of one row of an index's `shards`, and a searcher that knows each by its position among them."""
     doc_ids, lengths, sizes = (shard[name].flatten().to_numpy() for name in ("doc_ids", "lengths", "list_sizes"))
-    docs, tfs = (np.frombuffer(shard[name][0].as_buffer(), "<i4") for name in ("docs", "tfs"))
-    damping = scoring.k1 * (1 - scoring.b + scoring.b * lengths / mean_length)
-    searcher = Searcher(doc_ids, sizes, docs, tfs / (damping[docs] + tfs) * (scoring.k1 + 1))
-
-    local_terms = pc.index_in(queries.vocabulary, shard["terms"].flatten().cast(pa.binary())).fill_null(-1).to_numpy()
-    for top, (start, end) in zip(tops, pairwise(queries.offsets.tolist())):
-        terms = local_terms[queries.terms[start:end]]
-        known = terms >= 0
-        searcher.search(terms[known], queries.weights[start:end][known], top)
+    packed = {name: np.frombuffer(shard[name][0].as_buffer(), kind) for name, kind in _PACKED.items()}
+    dampings = scoring.k1 * (1 - scoring.b + scoring.b * lengths / mean_length)
+    return shard["terms"].flatten().cast(pa.binary()), Searcher(doc_ids, dampings, Postings(sizes, **packed))
+
+
+def _search_shards(
+    queries_uri: str, block_terms: int, k: int, scoring: Bm25, mean_length: float, batches: Batches
+) -> Batches:
+    rows = (batch[row : row + 1] for batch in batches for row in range(len(batch)))
+    while shards := [open_shard(row, scoring, mean_length) for row in islice(rows, _SHARDS_AT_ONCE)]:
+        for queries in rebatch(_read_queries(queries_uri), "terms", block_terms):
+            yield _best_hits(queries, shards, k)
+        shards.clear()
+
+
+def _read_queries(uri: str) -> Batches:
+    system, folder = fs.FileSystem.from_uri(uri.replace("s3a:", "s3:", 1))
+    for file in system.get_file_info(fs.FileSelector(folder)):
+        if file.extension == "parquet":
+            with parquet.ParquetFile(file.path, filesystem=system, buffer_size=1 << 20) as reader:
+                yield from reader.iter_batches(_QUERIES_PER_READ, use_threads=False)
+
+
+def _best_hits(queries: pa.RecordBatch, shards: list[tuple[pa.Array, Searcher]], k: int) -> pa.RecordBatch:
+    """The best `hits` in some shards, for each query of a block that has any."""
+    weighted, offsets = queries["terms"].flatten(), arrays.offsets_of(arrays.lengths_of(queries["terms"]))
+    asked, weights = pc.dictionary_encode(weighted.field("term").cast(pa.binary())), weighted.field("weight").to_numpy()
+    tops = [TopK(k) for _ in range(len(queries))]
+    for vocabulary, searcher in shards:
+        terms = pc.index_in(asked.dictionary, vocabulary).fill_null(-1).take(asked.indices).to_numpy()
+        for top, (start, end) in zip(tops, pairwise(offsets.tolist())):
+            known = start + np.flatnonzero(terms[start:end] >= 0)
+            searcher.search(terms[known], weights[known], top)
+
+    costs, counts = np.concatenate([-top.scores for top in tops]), np.array([len(top.scores) for top in tops])
+    hits = arrays.structs(cost=costs, doc_id=np.concatenate([top.doc_ids for top in tops]))
+    found = {"query_id": queries["query_id"], "hits": arrays.pack_lists(hits, arrays.offsets_of(counts))}
+    return pa.record_batch(found).filter(counts > 0)
 
 
 def _merge_hits(found: DataFrame, k: int) -> DataFrame:

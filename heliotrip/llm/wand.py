@@ -1,34 +1,37 @@
 """Block-max WAND over one shard of an inverted index, a window of documents at a time.
 
-Documents are numbered by length and cut into blocks, and each long posting list knows its highest impact in every
-block. A query walks the blocks in growing windows, with its k-th best score so far as the threshold:
+Documents are numbered by length and cut into blocks. For every list of more postings than a block has documents, the
+index stores each block's highest count and a bitmap of its documents. A query walks the blocks in growing windows,
+with its k-th best score so far as the threshold:
 
 - A block whose maxima together stay under the threshold is skipped.
 - In the others, the longest lists lag behind as the tail, and the rest lead. A document is a pivot if its leading
   score plus the tail's block maxima reaches the threshold.
-- The tail is advanced to the pivots only. Their full scores raise the threshold for the next window.
+- The tail is advanced to the pivots only, through the bitmaps. Their full scores raise the threshold.
 
-Lists too short to be worth skipping always lead. Nothing that could enter the top k is left out.
+Lists that fit in one block always lead. Nothing that could enter the top k is left out.
 
 Ding and Suel, "Faster Top-k Document Retrieval Using Block-Max Indexes", SIGIR 2011.
 """
 
 from __future__ import annotations
 
+from itertools import pairwise
+from typing import NamedTuple
+
 import numpy as np
 
-from heliotrip.llm.arrays import offsets_of, ranges
+from heliotrip.llm.arrays import offsets_of, ranges, run_heads
 
 BLOCK_DOCS = 64
 # Scores are rounded, so that the order in which a shard adds terms does not decide a tie.
 SCORE_DECIMALS = 6
 
-# A list that holds this share of a shard's documents is long, and is laid out so that advancing costs one lookup.
-_LONG_LIST_SHARE = 1 / 16
 _WINDOW_GROWTH = 12
 _FIRST_WINDOW_BLOCKS = 8
 # A tail that could reach the threshold almost alone would make a pivot of every document.
-_TAIL_SHARE = 0.5
+_TAIL_SHARE = 0.6
+_FEW_LOOKUPS = 2048
 
 
 class TopK:
@@ -52,56 +55,100 @@ class TopK:
             self.threshold = max(self.threshold, self.scores[-1] - 10.0**-SCORE_DECIMALS)
 
 
+class Postings(NamedTuple):
+    """A shard's posting lists end to end, with a row of block bitmaps and highest counts for each long one."""
+
+    list_sizes: np.ndarray
+    docs: np.ndarray
+    tfs: np.ndarray
+    block_docs: np.ndarray
+    block_tfs: np.ndarray
+
+    @classmethod
+    def of(cls, n_docs: int, list_sizes: np.ndarray, docs: np.ndarray, tfs: np.ndarray) -> Postings:
+        """Cut lists into blocks. `docs` are positions in the shard, ascending within each list."""
+        is_long, n_blocks = list_sizes > BLOCK_DOCS, -(-n_docs // BLOCK_DOCS)
+        in_long = np.repeat(is_long, list_sizes)
+        block, bit = np.divmod(docs[in_long], BLOCK_DOCS)
+        cells = np.repeat(np.arange(is_long.sum()) * n_blocks, list_sizes[is_long]) + block
+        firsts = np.flatnonzero(run_heads(cells))
+        bitmaps, highest = (np.zeros(is_long.sum() * n_blocks, kind) for kind in (np.uint64, np.int32))
+        bitmaps[cells[firsts]] = np.bitwise_or.reduceat(np.uint64(1) << bit.astype(np.uint64), firsts)
+        highest[cells[firsts]] = np.maximum.reduceat(tfs[in_long], firsts)
+        return cls(list_sizes, docs, tfs, bitmaps, highest)
+
+
 class Searcher:
-    """A shard's posting lists, ready for queries. `scored` counts the documents that were scored in full."""
+    """A shard's posting lists, ready for queries. The impact of a count `tf` is `tf / (tf + damping)`.
 
-    def __init__(self, doc_ids: np.ndarray, list_sizes: np.ndarray, docs: np.ndarray, impacts: np.ndarray) -> None:
-        """Take the postings (`docs`, `impacts`) of all terms end to end. `docs` are positions in `doc_ids`."""
-        self.scored = 0
-        self._doc_ids, self._docs, self._impacts = doc_ids, docs, impacts
-        self._sizes, self._starts = list_sizes, offsets_of(list_sizes)
+    `scored` counts the documents scored in full, and `read` every posting, block maximum and bitmap looked at.
+    """
+
+    def __init__(self, doc_ids: np.ndarray, dampings: np.ndarray, postings: Postings) -> None:
+        self.scored = self.read = 0
+        self._doc_ids, self._docs = doc_ids, postings.docs
+        self._impacts = postings.tfs / (postings.tfs + dampings[postings.docs])
+        self._sizes, self._starts = postings.list_sizes, offsets_of(postings.list_sizes)
         self._n_blocks = -(-len(doc_ids) // BLOCK_DOCS)
 
-        long = np.flatnonzero(list_sizes > max(BLOCK_DOCS, _LONG_LIST_SHARE * len(doc_ids)))
-        long = long[np.argsort(-list_sizes[long])]
-        self._long_rank = np.full(len(list_sizes), -1, np.int32)
-        self._long_rank[long] = np.arange(len(long))
-        self._by_doc = np.zeros((len(long), self._n_blocks * BLOCK_DOCS))
-        for row, start, end in zip(self._by_doc, self._starts[long], self._starts[long + 1]):
-            row[docs[start:end]] = impacts[start:end]
-        self._by_block = self._by_doc.reshape(len(long), self._n_blocks, BLOCK_DOCS)
-        self._block_maxima = self._by_block.max(axis=2)
+        is_long = postings.list_sizes > BLOCK_DOCS
+        self._row_of = np.cumsum(is_long, dtype=np.int32) - 1
+        self._bitmaps = postings.block_docs.reshape(-1, self._n_blocks)
+        in_blocks = np.column_stack([self._starts[:-1][is_long], np.bitwise_count(self._bitmaps)])
+        self._block_starts = np.cumsum(in_blocks, axis=1)
+        highest = postings.block_tfs.reshape(-1, self._n_blocks)
+        least_damping = np.minimum.reduceat(dampings, np.arange(0, len(doc_ids), BLOCK_DOCS))
+        self._block_maxima = highest / (np.maximum(highest, 1) + least_damping)
 
         ends = _FIRST_WINDOW_BLOCKS * _WINDOW_GROWTH ** np.arange(4)
-        self._windows = np.split(np.arange(self._n_blocks), ends[ends < self._n_blocks])
+        self._windows = list(pairwise([0, *ends[ends < self._n_blocks], self._n_blocks]))
 
     def search(self, terms: np.ndarray, weights: np.ndarray, top: TopK) -> None:
         """Offer `top` every document that might belong in it. A score is the sum of weight times impact."""
-        ranks = self._long_rank[terms]
-        short = ranks < 0
-        short_scores = self._short_list_scores(terms[short], weights[short])
-        longest_first = np.argsort(ranks[~short])
-        lists, weights = ranks[~short][longest_first], weights[~short][longest_first]
+        sizes = self._sizes[terms]
+        long, short = np.split(np.argsort(-sizes), [np.count_nonzero(sizes > BLOCK_DOCS)])
+        short_scores = self._sum(self._starts[terms[short]], sizes[short], weights[short])
+        rows, weights = self._row_of[terms[long]], weights[long]
         # Row n bounds, in each block, what a tail of the n longest lists can add.
-        tail_bounds = np.zeros((len(lists) + 1, self._n_blocks))
-        np.cumsum(self._block_maxima[lists] * weights[:, None], axis=0, out=tail_bounds[1:])
+        tail_bounds = np.zeros((len(rows) + 1, self._n_blocks))
+        np.cumsum(self._block_maxima[rows] * weights[:, None], axis=0, out=tail_bounds[1:])
         block_bounds = short_scores.max(axis=1) + tail_bounds[-1]
-
-        for window in self._windows:
-            blocks = window[block_bounds[window] >= top.threshold]
-            if not len(blocks):
+        self.read += len(rows) * self._n_blocks
+
+        # Small windows serve only to find a first threshold.
+        for first, end in self._windows if len(top.scores) < top.k else [(0, self._n_blocks)]:
+            live = np.zeros(self._n_blocks + 2, bool)
+            live[first + 1 : end + 1] = block_bounds[first:end] >= top.threshold
+            edges, live = np.flatnonzero(live[1:] != live[:-1]), live[1:-1]
+            if not len(edges):
                 continue
-            tail = int(np.searchsorted(tail_bounds[1:, blocks].max(axis=1), _TAIL_SHARE * top.threshold))
-            leading = np.einsum("t,tbd->bd", weights[tail:], self._by_block[lists[tail:, None], blocks])
-            leading += short_scores[blocks]
-            block, within = np.nonzero(leading >= top.threshold - tail_bounds[tail, blocks, None])
-            pivots = blocks[block] * BLOCK_DOCS + within
-            lagging = np.einsum("t,tp->p", weights[:tail], self._by_doc[lists[:tail, None], pivots])
-            top.offer(self._doc_ids[pivots], leading[block, within] + lagging)
+            tail = int(np.searchsorted(tail_bounds[1:] @ live, _TAIL_SHARE * top.threshold * live.sum()))
+            cuts = self._block_starts[rows[tail:, None], edges].reshape(-1, 2)
+            leading = self._sum(cuts[:, 0], cuts[:, 1] - cuts[:, 0], np.repeat(weights[tail:], len(edges) // 2))
+            leading += short_scores
+            pivots = np.flatnonzero(leading >= np.where(live, top.threshold - tail_bounds[tail], np.inf)[:, None])
+            scores = leading.ravel()[pivots]
+            while tail and len(pivots):
+                # The weightier half of the tail goes first, as it leaves most pivots without hope.
+                rest = tail // 2 if tail * len(pivots) > _FEW_LOOKUPS else 0
+                scores += weights[rest:tail] @ self._impacts_at(rows[rest:tail], pivots)
+                hopeful = scores + tail_bounds[rest, pivots // BLOCK_DOCS] >= top.threshold
+                tail, pivots, scores = rest, pivots[hopeful], scores[hopeful]
+            top.offer(self._doc_ids[pivots], scores)
             self.scored += len(pivots)
 
-    def _short_list_scores(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        sizes = self._sizes[terms]
-        postings = ranges(self._starts[terms], sizes)
-        gains = self._impacts[postings] * np.repeat(weights, sizes)
-        return np.bincount(self._docs[postings], gains, self._n_blocks * BLOCK_DOCS).reshape(-1, BLOCK_DOCS)
+    def _sum(self, starts: np.ndarray, sizes: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """Every document's score from some ranges of postings, by block."""
+        postings = ranges(starts, sizes)
+        self.read += len(postings)
+        scores = np.zeros(self._n_blocks * BLOCK_DOCS)
+        np.add.at(scores, self._docs.take(postings), self._impacts.take(postings) * np.repeat(weights, sizes))
+        return scores.reshape(-1, BLOCK_DOCS)
+
+    def _impacts_at(self, rows: np.ndarray, docs: np.ndarray) -> np.ndarray:
+        """The impact of each long list on each document. The bits up to a document's own count off its posting."""
+        self.read += len(rows) * len(docs)
+        blocks, bits = np.divmod(docs, BLOCK_DOCS)
+        up_to = self._bitmaps[rows[:, None], blocks] << (BLOCK_DOCS - 1 - bits).astype(np.uint64)
+        postings = self._block_starts[rows[:, None], blocks] + np.bitwise_count(up_to) - 1
+        return self._impacts[postings] * (up_to.view(np.int64) < 0)

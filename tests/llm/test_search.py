@@ -7,8 +7,9 @@ import numpy as np
 import pytest
 import regex
 
-from heliotrip.llm.search import Bm25, SearchIndex
-from heliotrip.llm.wand import Searcher, TopK
+from heliotrip.llm.frames import read_table
+from heliotrip.llm.search import Bm25, SearchIndex, open_shard
+from heliotrip.llm.wand import Postings, Searcher, TopK
 from tests.llm.corpora import cluttered, frame, odd_rows, prose
 
 ROWS = [*((n, prose(n, 5 + n % 90)) for n in range(1500)), *((2000 + n, prose(7, 12)) for n in range(15)), *odd_rows()]
@@ -37,15 +38,15 @@ def best_hits(k, scoring):
 
 
 @pytest.mark.parametrize(
-    ("partitions", "shard_bytes", "block_bytes", "k", "scoring"),
-    [(1, 1 << 24, 1 << 24, 10, Bm25()), (3, 30_000, 5000, 3, Bm25(0.9, 0.4))],
+    ("partitions", "shard_bytes", "block_terms", "k", "scoring"),
+    [(1, 1 << 24, 1 << 24, 10, Bm25()), (3, 30_000, 300, 3, Bm25(0.9, 0.4))],
 )
 def test_hits_are_exact_however_documents_and_queries_are_cut(
-    spark, tmp_path, partitions, shard_bytes, block_bytes, k, scoring
+    spark, tmp_path, partitions, shard_bytes, block_terms, k, scoring
 ):
     SearchIndex.build(cluttered(frame(spark, ROWS, partitions=partitions)), str(tmp_path), shard_bytes)
     queries = cluttered(frame(spark, QUERIES, ["query_id", "text"]))
-    hits = SearchIndex(spark, str(tmp_path)).search(queries, k, scoring, block_bytes).collect()
+    hits = SearchIndex(spark, str(tmp_path)).search(queries, k, scoring, block_terms).collect()
     expected = dict(best_hits(k, scoring))
     assert len(hits) == len(expected)
     assert {(hit.query_id, hit.rank): (hit.doc_id, pytest.approx(hit.score, abs=2e-6)) for hit in hits} == expected
@@ -60,10 +61,38 @@ def test_an_index_without_terms_has_no_hits(spark, tmp_path, rows):
 
 def test_pruning_scores_few_documents_and_misses_none():
     draw = np.random.default_rng(0)
-    impacts = draw.uniform(0.5, 2, (60, 20_000)) * (draw.random((60, 20_000)) < 1 / np.arange(1, 61)[:, None])
-    searcher = Searcher(np.arange(20_000), (impacts > 0).sum(axis=1), impacts.nonzero()[1], impacts[impacts > 0])
+    tfs = draw.integers(1, 6, (60, 20_000)) * (draw.random((60, 20_000)) < 1 / np.arange(1, 61)[:, None])
+    dampings = np.linspace(3, 0.5, 20_000)
+    impacts = tfs / (tfs + dampings)
+    postings = Postings.of(20_000, (tfs > 0).sum(axis=1), tfs.nonzero()[1], tfs[tfs > 0])
+    searcher = Searcher(np.arange(20_000), dampings, postings)
     for _ in range(20):
         chosen, top = np.append(0, draw.choice(np.arange(1, 60), 8, replace=False)), TopK(10)
         searcher.search(chosen, np.log(chosen + 1.1), top)
         assert top.doc_ids.tolist() == np.argsort(-np.log(chosen + 1.1) @ impacts[chosen])[:10].tolist()
     assert searcher.scored < 0.05 * 20 * 20_000
+
+
+def test_whole_documents_as_queries_read_fewer_values_than_exhaustive_scoring(spark, data_root, tmp_path):
+    docs = read_table(spark, str(data_root / "sf0.1"), "documents")
+    index = SearchIndex.build(docs, str(tmp_path))
+    queries = [set(terms(row.text)) for row in docs.where("doc_id % 100 = 0").collect()]
+    df = {term.decode(): count for term, count in zip(*index.terms.toArrow().to_pydict().values())}
+    tops, read, shards = [TopK(10) for _ in queries], 0, index.shards.toArrow()
+    for shard in shards.to_batches(max_chunksize=1):
+        vocabulary, searcher = open_shard(shard, Bm25(), index.mean_length)
+        position = {term.decode(): at for at, term in enumerate(vocabulary.to_pylist())}
+        for query, top in zip(queries, tops):
+            found = np.array([(position[term], df[term]) for term in query if term in position], int).reshape(-1, 2)
+            searcher.search(found[:, 0], np.log1p((index.n_docs - found[:, 1] + 0.5) / (found[:, 1] + 0.5)), top)
+        read += searcher.read
+    assert read < 0.75 * sum(df[term] for query in queries for term in query)
+
+
+def test_no_query_is_gathered_or_broadcast(spark, tmp_path, monkeypatch):
+    index = SearchIndex.build(frame(spark, ROWS[:50]), str(tmp_path))
+    with monkeypatch.context() as patched:
+        for owner, name in ((index.shards, "collect"), (index.shards, "toArrow"), (spark.sparkContext, "broadcast")):
+            patched.setattr(type(owner), name, None)
+        hits = index.search(frame(spark, ROWS[:50], ["query_id", "text"]), k=1)
+    assert hits.count() == 50
