@@ -4,8 +4,9 @@
 2. Every shingle is counted over all nodes, and each set is put in one global order, rarest first. Shingles that
    occur once come first and can match nothing, so only their number is kept.
 3. Two similar sets must share a shingle in their short prefixes. Nodes are joined on those shingles, under the
-   length and positional filters.
-4. Each candidate pair is verified once: by the suffix filter, and then by counting.
+   length and positional filters. A shingle that many prefixes hold is cut into tiles, and inside the join a small
+   bitmap of each set rules out most pairs that merely follow one template (Sandes, Teodoro and Melo, 2017).
+4. Only then does a candidate pair meet its two sets. It is verified once: by the suffix filter, and then by counting.
 
 Shingles are compared by hash. A false match needs 56 equal bits within one candidate pair.
 
@@ -26,15 +27,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heliotrip.errors import SettingsError
-from heliotrip.llm.arrays import unpack_lists
+from heliotrip.llm import arrays
 from heliotrip.llm.census import shared_keys
 from heliotrip.llm.components import connected_components, relabel
 from heliotrip.llm.frames import ids_and_texts
+from heliotrip.llm.overlaps import HASH_BITS, Sets, overlaps_if_enough
 from heliotrip.llm.tasks import Batches, column_function, map_batches
+from heliotrip.llm.tiles import tiled_self_join
 from heliotrip.llm.words import NON_SPACE, Words, shingle_sets
 from heliotrip.sources.scratch import Materialise, materialise, workspace
 
-_SUFFIX_DEPTH = 2
+_BITMAP = [f"bits{number}" for number in range(8)]
 
 
 @dataclass(frozen=True)
@@ -92,7 +95,7 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> tupl
     with workspace(docs.sparkSession, "jaccard") as save:
         nodes, sets = _ordered_sets(docs, similarity, save)
         prefixes = _prefixes(sets, similarity).withColumn("component", F.col("node"))
-        links = _verify(_pairs_across_components(prefixes, similarity, save), sets, similarity).where("linked")
+        links = _verify(_pairs_across_components(prefixes, sets, similarity, save), sets, similarity).where("linked")
         for end in "ab":
             links = links.join(nodes.select(F.col("node").alias(end), F.col("doc_id").alias(f"{end}_id")), end)
         ids = F.array_sort(F.array("a_id", "b_id"))
@@ -123,7 +126,7 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
         labels = connected_components(tried.where("linked"), save)
         nodes = relabel(nodes.withColumn("component", F.col("node")), "component", labels)
 
-        rest = _pairs_across_components(relabel(prefixes, "component", labels), similarity, save)
+        rest = _pairs_across_components(relabel(prefixes, "component", labels), sets, similarity, save)
         bridges = _verify(rest.join(tried, ["a", "b"], "left_anti"), sets, similarity).where("linked")
         bridges = save(relabel(relabel(bridges, "a", labels), "b", labels), "bridges")
         if not bridges.isEmpty():
@@ -151,7 +154,7 @@ def _ordered_sets(docs: DataFrame, similarity: Similarity, save: Materialise) ->
         contenders = contenders.where(100 * F.col("count") >= similarity.percent * F.col("size"))
 
         # A token sorts by its shingle's frequency, in thirds of a doubling, and then by the rest of its hash.
-        token = F.shiftleft(F.floor(3 * F.log2("total")), 56) + F.shiftrightunsigned("key", 8)
+        token = F.shiftleft(F.floor(3 * F.log2("total")), HASH_BITS) + F.shiftrightunsigned("key", 64 - HASH_BITS)
         tokens = shared.where(F.col("total").isNotNull()).select("key", token.alias("token"))
         held = shared.select("node", "key").join(contenders.select("node", "size"), "node").join(tokens, "key")
         sets = held.groupBy("node", "size").agg(F.sort_array(F.collect_list("token")).alias("tokens"))
@@ -186,21 +189,54 @@ def _pairs_with_hubs(prefixes: DataFrame, similarity: Similarity, save: Material
     return _distinct_pairs(pairs, "x.node", "y.node")
 
 
-def _pairs_across_components(prefixes: DataFrame, similarity: Similarity, save: Materialise) -> DataFrame:
+def _pairs_across_components(
+    prefixes: DataFrame, sets: DataFrame, similarity: Similarity, save: Materialise
+) -> DataFrame:
     """All candidates whose nodes are in different components.
 
     Nodes that the filters cannot tell apart are joined as one cohort, so a token that a large component shares has
     few rows, and only cohorts that pass are expanded. The smaller side needs only its shorter, indexing prefix.
     """
+    is_contested = (F.min("component") != F.max("component")) & F.bool_or(F.col("reach") >= F.col("size"))
+    contested = save(prefixes.groupBy("token").agg(is_contested.alias("contested")).where("contested"), "contested")
+    entries = save(prefixes.join(contested, "token", "left_semi"), "prefixes")
+    entries = save(entries.join(_bitmaps(sets), "node"), "prefixes")
+
     cohort = ["token", "component", "size", "reach"]
-    cohorts = save(prefixes.select(*cohort).distinct(), "cohorts")
-    matched = cohorts.alias("x").join(cohorts.where("reach >= size").alias("y"), F.expr("x.token = y.token"))
+    bits = (F.expr(f"bit_{fold}({name}) AS {name}_{fold}") for name in _BITMAP for fold in ("and", "or"))
+    cohorts = entries.groupBy(*cohort).agg(F.min("node").alias("node"), F.min("lone").alias("lone"), *bits)
+    matched = tiled_self_join(save(cohorts, "cohorts"), "token", F.expr("reach >= size"), "node", save)
     ordered = F.expr("x.component != y.component AND (y.size, y.component) < (x.size, x.component)")
-    pairs = matched.where(ordered & _pass_filters(similarity))
-    pairs = pairs.select(F.struct("x.*").alias("larger"), F.struct("y.*").alias("smaller"))
-    for side in ("larger", "smaller"):
-        pairs = pairs.join(prefixes.select(F.struct(*cohort).alias(side), F.col("node").alias(f"{side}_node")), side)
-    return _distinct_pairs(pairs, "larger_node", "smaller_node")
+    pairs = matched.where(ordered & _pass_filters(similarity) & _pass_bitmaps(similarity, "_and", "_or"))
+
+    pairs = pairs.select(*(F.struct(*(f"{side}.{name}" for name in cohort)).alias(f"{side}_cohort") for side in "xy"))
+    for side in "xy":
+        members = entries.select(F.struct(*cohort).alias(f"{side}_cohort"), F.struct("*").alias(side))
+        pairs = pairs.join(members, f"{side}_cohort")
+    return _distinct_pairs(pairs.where(_pass_bitmaps(similarity)), "x.node", "y.node")
+
+
+def _bitmaps(sets: DataFrame) -> DataFrame:
+    """Each node's bitmap, in which every shared token flips one bit, and the number of its `lone` shingles."""
+
+    def flipped(lists: pa.Array) -> pa.Array:
+        tokens, offsets = arrays.unpack_lists(lists)
+        words = np.zeros((len(_BITMAP), len(lists)), np.int64)
+        np.bitwise_xor.at(words, ((tokens >> 6) % len(_BITMAP), arrays.rows_of(offsets)), 1 << (tokens & 63))
+        return arrays.structs(**dict(zip(_BITMAP, words)))
+
+    bitmap = column_function(flipped, ", ".join(f"{name} long" for name in _BITMAP))("tokens").alias("bitmap")
+    return sets.select("node", F.expr("size - size(tokens) AS lone"), bitmap).select("node", "lone", "bitmap.*")
+
+
+def _pass_bitmaps(similarity: Similarity, in_all: str = "", in_any: str = "") -> Column:
+    """Whether `x` and `y` may still be similar, as each differing bit proves a token that only one of them has.
+
+    Between cohorts, a bit differs if it is set in all the nodes of one and in none of the other.
+    """
+    differing = (f"bit_count(x.{n}{in_all} & ~y.{n}{in_any} | y.{n}{in_all} & ~x.{n}{in_any})" for n in _BITMAP)
+    apart = F.expr(f"x.lone + y.lone + {' + '.join(differing)}")
+    return apart * (100 + similarity.percent) <= F.expr("x.size + y.size") * (100 - similarity.percent)
 
 
 def _verify(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -213,33 +249,9 @@ def _verify(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFr
 
 def _verify_batches(percent: int, batches: Batches) -> Batches:
     for batch in batches:
-        (xs, x_at), (ys, y_at) = unpack_lists(batch["a_tokens"]), unpack_lists(batch["b_tokens"])
         sizes = batch["a_size"].to_numpy() + batch["b_size"].to_numpy()
         needed = -(-sizes * percent // (100 + percent))
-        pairs = zip(np.split(xs, x_at[1:-1]), np.split(ys, y_at[1:-1]), needed.tolist())
-        overlaps = np.array([_overlap_if_enough(*pair) for pair in pairs], np.int64)
+        overlaps = overlaps_if_enough(Sets.of(batch["a_tokens"]), Sets.of(batch["b_tokens"]), needed)
         linked = overlaps >= needed
         jaccard = pa.array(overlaps / (sizes - overlaps), mask=~linked)
         yield pa.record_batch({"a": batch["a"], "b": batch["b"], "linked": linked, "jaccard": jaccard})
-
-
-def _overlap_if_enough(x: np.ndarray, y: np.ndarray, needed: int) -> int:
-    """The number of tokens that two sorted sets share, or 0 if the suffix filter shows it to be under `needed`."""
-    if min(len(x), len(y)) < needed:
-        return 0
-    last_in_prefix = min(x[-needed], y[-needed])
-    i, j = x.searchsorted(last_in_prefix, "right"), y.searchsorted(last_in_prefix, "right")
-    in_prefix = len(np.intersect1d(x[:i], y[:j], assume_unique=True))
-    if in_prefix + suffix_bound(x[i:], y[j:], _SUFFIX_DEPTH) < needed:
-        return 0
-    return in_prefix + len(np.intersect1d(x[i:], y[j:], assume_unique=True))
-
-
-def suffix_bound(x: np.ndarray, y: np.ndarray, depth: int) -> int:
-    """An upper bound on the overlap of two sorted sets: cut both at a token, and add up the smaller halves."""
-    if depth == 0 or not len(x) or not len(y):
-        return min(len(x), len(y))
-    j = len(y) // 2
-    i = int(x.searchsorted(y[j]))
-    common = int(i < len(x) and x[i] == y[j])
-    return suffix_bound(x[:i], y[:j], depth - 1) + common + suffix_bound(x[i + common :], y[j + 1 :], depth - 1)

@@ -3,13 +3,15 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from heliotrip.errors import SettingsError
-from heliotrip.llm import jaccard
+from heliotrip.llm import jaccard, tiles
 from heliotrip.llm.jaccard import Similarity
+from heliotrip.llm.overlaps import Sets, overlaps_if_enough, suffix_bounds
 from tests.llm import brute_force
 from tests.llm.corpora import bag, cluttered, edited, frame, odd_rows, prose
 
@@ -47,7 +49,8 @@ def test_the_join_gives_every_link_once_and_the_threshold_is_inclusive(spark):
     assert bag(members) == bag((doc_id, text_ids[text]) for doc_id, text in rows)
 
 
-def test_a_large_group_of_near_copies_takes_linearly_many_checks(spark, monkeypatch):
+def recorded_checks(monkeypatch):
+    """Gathers the pairs that are joined to their sets."""
     checked, verify = [], jaccard._verify
 
     def recording(pairs, *others):
@@ -55,6 +58,11 @@ def test_a_large_group_of_near_copies_takes_linearly_many_checks(spark, monkeypa
         return verify(pairs, *others)
 
     monkeypatch.setattr(jaccard, "_verify", recording)
+    return checked
+
+
+def test_a_large_group_of_near_copies_takes_linearly_many_checks(spark, monkeypatch):
+    checked = recorded_checks(monkeypatch)
     rows = [(n, edited(prose(1, 150), n, 1)) for n in range(600)]
     assert {row.component_id for row in jaccard.near_duplicate_groups(frame(spark, rows)).collect()} == {0}
     assert len(checked) == len(set(checked)) < 4 * len(rows)
@@ -87,10 +95,39 @@ def test_an_empty_table_has_no_groups(spark):
     assert jaccard.near_duplicate_groups(frame(spark, [])).collect() == []
 
 
-@given(st.sets(st.integers(0, 40)), st.sets(st.integers(0, 40)), st.integers(0, 7))
-def test_the_suffix_filter_never_underestimates_and_converges(x, y, depth):
-    bound = jaccard.suffix_bound(np.array(sorted(x)), np.array(sorted(y)), depth)
-    assert len(x & y) <= bound <= (len(x & y) if depth == 7 else min(len(x), len(y)))
+def test_pages_of_one_template_are_grouped_exactly_and_few_failing_pairs_are_verified(spark, monkeypatch):
+    def page(seed):
+        draw, words = random.Random(seed), prose(7, 200, 10**9).split()
+        words[8::12] = [f"field{at}value{draw.randrange(3)}" for at in range(16)]
+        return " ".join(words)
+
+    monkeypatch.setattr(tiles, "BAND_ROWS", 16)
+    checked, rows = recorded_checks(monkeypatch), [(n, page(n)) for n in range(300)]
+    expected = brute_force.near_duplicate_groups(rows)
+    assert bag(jaccard.near_duplicate_groups(frame(spark, rows))) == bag(expected)
+    assert 1 < len({leader for *_, leader in expected}) < 290 and len(checked) < 0.15 * 300 * 299 / 2
+
+
+def as_sets(sets):
+    return Sets.of(pa.array(list(map(sorted, sets)), pa.list_(pa.int64())))
+
+
+TOKENS = st.sets(st.integers(0, 40).map(lambda n: (n % 3 << 56) + n))
+
+
+@settings(deadline=None)
+@given(st.lists(st.tuples(TOKENS, TOKENS), min_size=1, max_size=5), st.integers(0, 7))
+def test_the_suffix_filter_never_underestimates_and_converges(pairs, depth):
+    for (x, y), bound in zip(pairs, suffix_bounds(*map(as_sets, zip(*pairs)), depth)):
+        assert len(x & y) <= bound <= (len(x & y) if depth == 7 else min(len(x), len(y)))
+
+
+@settings(deadline=None)
+@given(st.lists(st.tuples(TOKENS, TOKENS, st.integers(1, 8)), min_size=1, max_size=5))
+def test_every_sufficient_overlap_in_a_batch_is_counted_exactly(cases):
+    xs, ys, needed = zip(*cases * 150)
+    for x, y, least, found in zip(xs, ys, needed, overlaps_if_enough(as_sets(xs), as_sets(ys), np.array(needed))):
+        assert found == len(x & y) or (found == 0 and len(x & y) < least)
 
 
 def test_an_impossible_similarity_is_refused():
