@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import string
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,6 +32,11 @@ def constant(value: object, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)` with the value computed once, which Spark does not arrange by itself inside a lambda."""
+    return F.transform(F.array(value), lambda once: body(once))[0]
+
+
 def bounded_sample(rows: DataFrame, at_most: int, by: Sequence[str]) -> DataFrame:
     """The `at_most` rows with the lowest hashes of the columns `by`: a sample that no partitioning changes."""
     draw = F.pmod(F.xxhash64(*by), F.lit(_HASH_RANGE))

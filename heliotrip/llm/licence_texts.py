@@ -4,18 +4,27 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
+UNKNOWN = "unknown"
+PROPRIETARY = "proprietary"
+
 
 class Family(NamedTuple):
-    """The names by which a family's licences are cited, and sentences from their standard notices."""
+    """A family's names, sentences from its standard notices, and abbreviations that also mean other things."""
 
     names: tuple[str, ...]
     notices: tuple[str, ...] = ()
+    abbreviations: tuple[str, ...] = ()
 
 
 FAMILIES = {
     "AGPL": Family(
-        ("GNU Affero General Public License", "Affero GPL", "AGPL", "AGPLv3"),
-        ("You should have received a copy of the GNU Affero General Public License along with this program.",),
+        ("GNU Affero General Public License", "Affero GPL", "GNU AGPL", "AGPLv3"),
+        (
+            "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+            "Affero General Public License as published by the Free Software Foundation.",
+            "You should have received a copy of the GNU Affero General Public License along with this program.",
+        ),
+        ("AGPL",),
     ),
     "Apache": Family(
         ("Apache License", "Apache Software License", "Apache-2.0"),
@@ -24,6 +33,7 @@ FAMILIES = {
             "compliance with the License.",
             "Licensed to the Apache Software Foundation (ASF) under one or more contributor license agreements.",
         ),
+        ("Apache",),
     ),
     "BSD": Family(
         ("BSD License", "BSD-style license", "BSD-2-Clause", "BSD-3-Clause"),
@@ -33,61 +43,72 @@ FAMILIES = {
             "Redistributions of source code must retain the above copyright notice, this list of conditions and the "
             "following disclaimer.",
         ),
+        ("BSD",),
     ),
-    "CC-BY": Family(("CC BY 4.0", "CC BY 3.0", "CC BY 2.0", "CC BY license", "Creative Commons Attribution")),
+    "CC-BY": Family(("Creative Commons Attribution",), abbreviations=("CC BY",)),
     "CC-BY-NC": Family(
         (
-            "CC BY-NC",
-            "CC BY-NC-ND",
-            "CC BY-NC-SA",
             "Creative Commons Attribution-NonCommercial",
             "Creative Commons Attribution-NonCommercial-NoDerivatives",
             "Creative Commons Attribution-NonCommercial-ShareAlike",
             "Creative Commons Attribution Non-Commercial",
-        )
+        ),
+        abbreviations=("CC BY-NC", "CC BY-NC-ND", "CC BY-NC-SA"),
     ),
     "CC-BY-ND": Family(
-        ("CC BY-ND", "Creative Commons Attribution-NoDerivatives", "Creative Commons Attribution-NoDerivs")
+        ("Creative Commons Attribution-NoDerivatives", "Creative Commons Attribution-NoDerivs"),
+        abbreviations=("CC BY-ND",),
     ),
     "CC-BY-SA": Family(
-        ("CC BY-SA", "Creative Commons Attribution-ShareAlike", "Creative Commons Attribution Share-Alike")
+        ("Creative Commons Attribution-ShareAlike", "Creative Commons Attribution Share-Alike"),
+        abbreviations=("CC BY-SA",),
     ),
     "GPL": Family(
-        ("GNU General Public License", "GNU GPL", "GPL", "GPLv2", "GPLv3"),
+        ("GNU General Public License", "GNU GPL", "GPL License", "GPLv2", "GPLv3"),
         (
             "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
             "General Public License as published by the Free Software Foundation.",
             "You should have received a copy of the GNU General Public License along with this program.",
         ),
+        ("GPL",),
     ),
     "ISC": Family(
-        ("ISC License", "SPDX-License-Identifier: ISC"),
+        ("ISC License",),
         (
             "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
             "hereby granted.",
         ),
+        ("ISC",),
     ),
     "LGPL": Family(
-        ("GNU Lesser General Public License", "GNU Library General Public License", "LGPL", "LGPLv3"),
+        ("GNU Lesser General Public License", "GNU Library General Public License", "GNU LGPL", "LGPLv2", "LGPLv3"),
         (
             "This library is free software; you can redistribute it and/or modify it under the terms of the GNU "
             "Lesser General Public License as published by the Free Software Foundation.",
+            "You should have received a copy of the GNU Lesser General Public License along with this library.",
+            "This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3.",
         ),
+        ("LGPL",),
     ),
     "MIT": Family(
-        ("MIT License", "Expat License", "SPDX-License-Identifier: MIT"),
+        ("MIT License", "Expat License", "MIT-style license"),
         (
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             'associated documentation files (the "Software"), to deal in the Software without restriction.',
             "The above copyright notice and this permission notice shall be included in all copies or substantial "
             "portions of the Software.",
         ),
+        ("MIT",),
     ),
     "MPL": Family(
         ("Mozilla Public License", "MPL-2.0", "MPL-1.1"),
-        ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
+        (
+            "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+            "The contents of this file are subject to the Mozilla Public License Version 1.1.",
+        ),
+        ("MPL",),
     ),
-    "proprietary": Family(
+    PROPRIETARY: Family(
         (),
         (
             "All rights reserved.",
@@ -104,19 +125,60 @@ FAMILIES = {
     ),
 }
 
-# Ways to cite a licence, and what may follow its name. They are the same for every family, known or not.
-CITATIONS = (
+# Phrases that put a work under the licence named next. The loose ones also occur in other senses.
+_GRANTING_VERBS = ("licensed", "released", "distributed", "published", "available", "provided", "offered", "shared")
+GRANTS = (
+    *(f"{verb} under" for verb in _GRANTING_VERBS),
+    "under the terms of",
+    "licensed as",
+    "license is",
+    "SPDX-License-Identifier:",
+)
+# A label such as "License:" reads as "license is".
+LABEL = r"(?i)\blicen[sc]es?[\"'*]*+\s*+[:=]"
+LOOSE_GRANTS = ("under", "covered by", "governed by", "subject to", "comes with", "shared as", "uses", "see")
+# Words that may stand between a granting phrase and a name, or between two names.
+FILLERS = (
+    "the a an and or either both of terms conditions version v license licenses later only any at your option two "
+    "three clause new modified revised simplified permissive open source international"
+).split()
+# Words that take a granting phrase back, and those that may stand between them and it.
+NEGATIONS = ("not", "never", "no longer", "cannot", "isn't", "aren't", "wasn't", "neither", "nor", "formerly")
+AUXILIARIES = (*_GRANTING_VERBS, "covered", "be", "been", "being", "yet", "currently", "made", "dual", "it", "fall")
+# A Creative Commons mark with its version grants the licence by itself, as in a photo credit.
+MARK = r"\b(cc0|cc by(?: (?:nc|nd|sa)){0,2}) \d \d\b"
+
+# Words that say nothing about a licence unless they stand beside another.
+STOP_WORDS = frozenset(
+    "a an and are as at be by for from has have in is it no of on or that the they this to was we were with you".split()
+)
+
+# Sentences around a citation, and what may follow a name. They are the same for every family, known or not.
+FRAMES = (
     "{}",
-    "License: {}",
-    "Licensed under {}.",
-    "Released under the {}.",
-    "Distributed under the terms of the {}.",
-    "This work is licensed under a {}.",
-    "Text is available under the {}; additional terms may apply.",
-    "Copyright 2020 the authors. Use of this source code is governed by the {}.",
+    "This work is {}.",
+    "Text is {}; additional terms may apply.",
+    "The package and its documentation are {}.",
+    "Copyright 2020 the authors. Use of this source code is {}.",
+    "This project is {} - details are in the LICENSE file.",
+    "{}. All rights reserved.",
+    "Unless noted otherwise, all content on this site is {}.",
+    "This software is free, {}, and you may use and copy it.",
 )
 VERSIONS = ("", "", ", version 2", ", Version 2.0", ", version 3", " 3.0", " 4.0", " 4.0 International License")
 
+# Sentences that name a licence without granting it.
+MENTIONS = (
+    "The {} was written by lawyers many years ago.",
+    "Critics say that the {} is hard to enforce.",
+    "What is the difference between the {} and others?",
+    "A court has ruled on the meaning of the {}.",
+    "The {} team won the match on Saturday.",
+    "Some licenses are incompatible with the {}.",
+    "A talk about the history of the {} starts at noon.",
+    "Many companies dislike licenses such as the {}.",
+)
+
 # Sentences that use the words of licences without being about one.
 LOOKALIKES = (
     "They studied at MIT and later got a license to practise.",

@@ -1,21 +1,20 @@
 """Finding licence notices in documents, in DataFrame functions only.
 
-Every paragraph is classified by a sparse logistic regression over its words and word pairs, into a licence family or
-`unknown`, which covers ordinary text and licences that the model has not learnt. The probabilities are calibrated on
-held-out examples. A prediction is confirmed only if the paragraph also contains most of one of that family's
-templates. The model is a literal in the plan, so a scan is one pass with no join and no shuffle.
-
-Spark ML fits the model on notices built from `licence_texts`, set among a bounded sample of the corpus's paragraphs,
-and on a bounded sample of any paragraphs that have been labelled by hand.
+Every paragraph is classified by a sparse logistic regression over its words and word pairs, into licence families or
+`unknown`, which covers ordinary text, mere mentions and licences that the model has not learnt. The probabilities are
+calibrated on held-out wording. A prediction counts only if one of that family's templates confirms it, and the
+evidence of all confirmed paragraphs is summed per document. The model is a literal in the plan, so a scan is one pass
+with no join and no shuffle.
+
+Spark ML fits the model on examples built from `licence_texts`, set among a bounded sample of the corpus's paragraphs,
+and on a bounded sample of any paragraphs that have been labelled by hand. Every paragraph counts whole.
 """
 
 from __future__ import annotations
 
-import random
-import re
 import zlib
 from collections import Counter
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from itertools import pairwise, product
 
@@ -24,28 +23,30 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heliotrip.llm.frames import bounded_sample, constant, ids_and_texts
-from heliotrip.llm.licence_texts import CITATIONS, FAMILIES, LOOKALIKES, VERSIONS, Family
+from heliotrip.llm.frames import bounded_sample, constant, ids_and_texts, let
+from heliotrip.llm.licence_examples import HELD_OUT_EVERY, examples, share_of
+from heliotrip.llm.licence_templates import Templates, pairs_of, plain_words, words_of
+from heliotrip.llm.licence_texts import FAMILIES, PROPRIETARY, STOP_WORDS, UNKNOWN, Family
 from heliotrip.sources.scratch import materialise
 
-UNKNOWN = "unknown"
 MAX_BACKGROUND_PARAGRAPHS = 1000
 MAX_LABELLED_PARAGRAPHS = 10_000
 MIN_PROBABILITY = 0.5
 MIN_TEMPLATE_SHARE = 0.7
+# A citation is as much evidence as this many aligned word pairs of a notice.
+CITATION_PAIRS = 5
+# A family with less than this share of the best one's evidence is only mentioned in passing.
+MIN_EVIDENCE_SHARE = 1 / 8
 
 # A line break ends a paragraph, unless it follows a word or a comma and the next line starts with a word.
 _PARAGRAPH_BREAK = r"\n(?:(?<![\p{L},]\r?\n)|(?![ \t#*/]*\p{L}))\s*"
-_NOT_A_WORD = "[^a-z0-9\u00c0-\u1fff]+"
 # Paragraphs with these words may be notices, so they are not used as examples of ordinary text.
 _MAY_BE_A_NOTICE = r"(?i)licen[sc]|copyright|rights reserved|public domain|creative commons|permission|\bcc\b|gpl"
 _EXAMPLES_PER_FAMILY = 160
-_EXAMPLE_WORDS = 200
-_GRAMS_FROM_LABELS = 5000
 _WEIGHT_BUCKETS = 2048
 # Held-out labels are trusted as far as their number per family warrants (Platt, 1999). Taken as certain, labels that
 # the model separates perfectly would push every probability to 0 or 1.
-_LABEL_DOUBT = 1 / (_EXAMPLES_PER_FAMILY / 4 + 2)
+_LABEL_DOUBT = 1 / (_EXAMPLES_PER_FAMILY / HELD_OUT_EVERY + 2)
 
 
 @dataclass(frozen=True)
@@ -55,26 +56,30 @@ class LicenceModel:
     classes: list[str]
     intercepts: list[float]
     weights: dict[str, list[float]]
-    templates: dict[str, list[list[str]]]
+    templates: Templates
     temperature: float = 1.0
     unknown_bias: float = 0.0
 
-    def classify(self, paragraph: Column) -> Column:
-        """A struct of the likeliest `family`, its `probability`, and its best `template_share` (null if unknown)."""
+    def has_weight(self, words: Column) -> Column:
+        """False only for words among which no weighted n-gram occurs. It spares most paragraphs their word pairs."""
+        telling = sorted({max(filter(_is_telling, gram.split()), key=len) for gram in self.weights})
+        return F.exists(words, lambda word: word.isin(telling))
+
+    def likely_families(self, grams: Column) -> Column:
+        """Each `family` that is likelier than `UNKNOWN`, the likeliest first, with its `probability` against that.
 
-        def verdict(grams: Column, probabilities: Column) -> Column:
-            best = F.array_max(probabilities)
-            family = constant(self.classes, "array<string>")[F.array_position(probabilities, best) - 1]
-            templates = F.try_element_at(constant(self.templates, "map<string, array<array<string>>>"), family)
-            shares = F.transform(templates, lambda each: F.size(F.array_intersect(grams, each)) / F.size(each))
-            share = F.array_max(shares).alias("template_share")
-            return F.struct(family.alias("family"), best.alias("probability"), share)
+        Families are not weighed against each other, since one paragraph may offer a choice of several.
+        """
 
-        def from_grams(grams: Column) -> Column:
-            probabilities = _softmax(self.logits(grams), F.lit(self.temperature), F.lit(self.unknown_bias))
-            return _let(probabilities, lambda known: verdict(grams, known))
+        def ranked(logits: Column) -> Column:
+            def doubted(logit: Column, family: Column) -> Column:
+                doubt = (logits[0] - logit) / self.temperature + self.unknown_bias
+                return F.struct(doubt.alias("doubt"), family.alias("family"), _logistic(-doubt).alias("probability"))
 
-        return _let(_grams(paragraph), from_grams)
+            every = F.zip_with(logits, constant(self.classes, "array<string>"), doubted)
+            return F.sort_array(F.filter(every, lambda each: (each.doubt < 0) & (each.family != UNKNOWN)))
+
+        return let(self.logits(grams), ranked)
 
     def logits(self, grams: Column) -> Column:
         """Each class's intercept plus the weights of the distinct n-grams present."""
@@ -102,32 +107,29 @@ def train_licence_model(
     """Fit and calibrate a model, with at most `max_paragraphs` of `docs` as ordinary text. `docs` may be empty.
 
     `labelled` paragraphs (`text`, `family`) teach wording that no template has. At most `max_labelled` distinct ones
-    are used, each as an example of up to 200 words. A family that is not in `families` counts as `UNKNOWN`, and rows
-    with a null are left out.
+    are used. A family that is not in `families` counts as `UNKNOWN`, and rows with a null are left out.
     """
-    spark = docs.sparkSession
-    classes = [UNKNOWN, *families]
+    classes, background = [UNKNOWN, *families], _background(docs, max_paragraphs)
     by_hand = [] if labelled is None else _labelled_examples(labelled, families, max_labelled)
-    made = [*_examples(families, _background(docs, max_paragraphs)), *by_hand]
-    rows = [{"label": classes.index(name), "text": text, "held_out": n % 4 == 0} for n, (name, text) in enumerate(made)]
-    listed = constant(rows, "array<struct<label int, text string, held_out boolean>>")
-    examples = spark.range(1, numPartitions=1).select(F.inline(listed))
-    examples = materialise(examples.select("label", "held_out", _grams(F.col("text")).alias("grams")), "notices")
-
-    templates = {name: [_plain_grams(text) for text in (*each.names, *each.notices)] for name, each in families.items()}
-    wording = [*map(_plain_grams, (*CITATIONS, *LOOKALIKES)), *(grams for each in templates.values() for grams in each)]
-    in_notices = Counter(gram for name, text in by_hand if name != UNKNOWN for gram in _plain_grams(text))
-    wording.append([gram for gram, count in in_notices.most_common(_GRAMS_FROM_LABELS) if count > 1])
-    vocabulary = sorted({gram for grams in wording for gram in grams})
-    vectoriser = CountVectorizerModel.from_vocabulary(vocabulary, "grams", "features", binary=True)
+    wording = [*examples(families, [], _EXAMPLES_PER_FAMILY, held_out=False), *(x for x in by_hand if x[0] != UNKNOWN)]
+    counts = Counter(gram for _, text in wording for gram in _plain_grams(text))
+    vocabulary = {gram for gram, count in counts.items() if count > 1 and any(map(_is_telling, gram.split()))}
+
+    def table(per_family: int, *, held_out: bool) -> DataFrame:
+        made = [*examples(families, background, per_family, held_out=held_out), *share_of(by_hand, held_out=held_out)]
+        rows = [{"label": classes.index(name), "grams": sorted(_plain_grams(text) & vocabulary)} for name, text in made]
+        listed = constant(rows, "array<struct<label int, grams array<string>>>")
+        return materialise(docs.sparkSession.range(1, numPartitions=1).select(F.inline(listed)), "notices")
+
+    vectoriser = CountVectorizerModel.from_vocabulary(sorted(vocabulary), "grams", "features", binary=True)
     regression = LogisticRegression(
         family="multinomial", regParam=1e-4, elasticNetParam=0.5, standardization=False, maxIter=60
     )
-    fitted = regression.fit(vectoriser.transform(examples.where(~F.col("held_out"))))
+    fitted = regression.fit(vectoriser.transform(table(_EXAMPLES_PER_FAMILY, held_out=False)))
     columns = fitted.coefficientMatrix.toArray().T.round(4).tolist()
-    weights = {gram: column for gram, column in zip(vocabulary, columns) if any(column)}
-    model = LicenceModel(classes, fitted.interceptVector.toArray().round(4).tolist(), weights, templates)
-    return _calibrated(model, examples.where("held_out"))
+    weights = {gram: column for gram, column in zip(sorted(vocabulary), columns) if any(column)}
+    model = LicenceModel(classes, fitted.interceptVector.toArray().round(4).tolist(), weights, Templates(families))
+    return _calibrated(model, table(_EXAMPLES_PER_FAMILY // HELD_OUT_EVERY, held_out=True))
 
 
 def scan_licences(
@@ -136,50 +138,89 @@ def scan_licences(
     min_probability: float = MIN_PROBABILITY,
     min_template_share: float = MIN_TEMPLATE_SHARE,
 ) -> DataFrame:
-    """One row per input row: `doc_id`, the sorted families of its confirmed notices as `licences`, and `findings`.
+    """One row per input row: `doc_id`, its main `licence`, all its `licences` in order, `evidence` and `findings`.
+
+    A finding is a paragraph's likeliest family, confirmed or not, or a further one that is confirmed. It has the
+    number from 0 of its `paragraph`, `family`, `probability`, `template_share` (1 for a citation), `confirmed`, and a
+    `weight`: its probability times the word pairs that confirm it. `evidence` sums those weights per `family`, the
+    heaviest first and equal ones by name. Its first family is the `licence`, or else that is `UNKNOWN`. Reserved
+    rights count only where nothing is granted, and `licences` leaves out families that are mentioned in passing.
 
-    A finding is a paragraph that the model gives to a family, confirmed or not: its number from 0 as `paragraph`,
-    `family`, `probability`, `template_share` and `confirmed`. A paragraph has one family, the first listed of equally
-    likely ones. A null or empty text has no findings, and a long one is read to its end. Null ids and repeated rows
-    pass through, other columns are ignored, and an empty table gives no rows.
+    A null or empty text has no findings, and a long one is read to its end. Null ids and repeated rows pass through,
+    other columns are ignored, and an empty table gives no rows.
     """
 
-    def finding(paragraph: Column, number: Column) -> Column:
-        def described(verdict: Column) -> Column:
-            confirmed = (verdict.probability >= min_probability) & (verdict.template_share >= min_template_share)
-            fields = (verdict[name].alias(name) for name in ("family", "probability", "template_share"))
-            return F.struct(number.alias("paragraph"), *fields, confirmed.alias("confirmed"))
+    def finding(number: Column, likely: Column, wording: Column) -> Column:
+        cited = F.array_contains(wording.cited, likely.family)
+
+        def weighed(notices: Column) -> Column:
+            whole = F.filter(notices, lambda notice: notice.share >= min_template_share)
+            n_pairs = F.aggregate(whole.n_pairs, cited.cast("int") * CITATION_PAIRS, lambda a, b: a + b)
+            return F.struct(
+                number.alias("paragraph"),
+                *(likely[name].alias(name) for name in ("family", "probability")),
+                F.greatest(cited.cast("double"), F.array_max(notices.share)).alias("template_share"),
+                ((likely.probability >= min_probability) & (n_pairs > 0)).alias("confirmed"),
+                (likely.probability * n_pairs).alias("weight"),
+            )
 
-        return _let(model.classify(paragraph), described)
+        return let(model.templates.aligned(likely.family, wording.pairs, wording.named), weighed)
 
-    findings = F.filter(F.transform(_paragraphs(), finding), lambda found: found.family != UNKNOWN)
+    def findings_in(text: Column, number: Column) -> Column:
+        def checked(words: Column, families: Column) -> Column:
+            named, cited = model.templates.named(words), model.templates.cited(text)
+            wording = F.struct(pairs_of(words).alias("pairs"), named.alias("named"), cited.alias("cited"))
+            found = let(wording, lambda once: F.transform(families, lambda likely: finding(number, likely, once)))
+            return F.when(F.size(families) > 0, F.filter(found, lambda each, rank: each.confirmed | (rank == 0)))
+
+        def classified(words: Column) -> Column:
+            families = model.likely_families(F.concat(words, pairs_of(words)))
+            return F.when(model.has_weight(words), let(families, lambda once: checked(words, once)))
+
+        return let(words_of(text), classified)
+
+    findings = F.flatten(F.array_compact(F.transform(_paragraphs(), findings_in)))
     # A generator keeps a later filter on the findings from computing them a second time.
     scanned = ids_and_texts(docs).select("doc_id", F.explode_outer(F.array(findings)).alias("findings"))
-    confirmed = F.filter("findings", lambda found: found.confirmed)
-    return scanned.select("doc_id", F.sort_array(F.array_distinct(confirmed.family)).alias("licences"), "findings")
+    best = F.get("evidence", 0)
+    weighty = F.filter("evidence", lambda each: each.weight >= MIN_EVIDENCE_SHARE * best.weight)
+    return scanned.withColumn("evidence", _evidence(F.col("findings"))).select(
+        "doc_id",
+        F.coalesce(best.family, F.lit(UNKNOWN)).alias("licence"),
+        F.sort_array(weighty.family).alias("licences"),
+        "evidence",
+        "findings",
+    )
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)` with the value computed once, which Spark does not arrange by itself inside a lambda."""
-    return F.transform(F.array(value), lambda once: body(once))[0]
+def _evidence(findings: Column) -> Column:
+    confirmed = F.filter(findings, lambda found: found.confirmed)
+
+    def summed(family: Column) -> Column:
+        own = F.filter(confirmed, lambda found: found.family == family)
+        return F.struct(F.aggregate(own.weight, F.lit(0.0), lambda a, b: a - b).alias("cost"), family.alias("family"))
+
+    families = F.array_distinct(confirmed.family)
+    granted = F.when(F.size(families) > 1, F.array_remove(families, PROPRIETARY)).otherwise(families)
+    ranked = F.sort_array(F.transform(granted, summed))
+    return F.transform(ranked, lambda each: F.struct(each.family.alias("family"), (-each.cost).alias("weight")))
 
 
 def _paragraphs() -> Column:
     return F.split(F.coalesce("text", F.lit("")), _PARAGRAPH_BREAK)
 
 
-def _grams(text: Column) -> Column:
-    def with_pairs(words: Column) -> Column:
-        following = F.slice(words, 2, F.size(words))
-        pairs = F.zip_with(words, following, lambda word, after: F.concat(word, F.lit(" "), after))
-        return F.concat(words, F.slice(pairs, 1, F.size(words) - 1))
+def _plain_grams(text: str) -> set[str]:
+    words = plain_words(text)
+    return {*words, *map(" ".join, pairwise(words))}
+
 
-    return _let(F.split(F.replace(F.lower(text), F.lit("licence"), F.lit("license")), _NOT_A_WORD), with_pairs)
+def _is_telling(word: str) -> bool:
+    return word not in STOP_WORDS and not word.isdigit()
 
 
-def _plain_grams(text: str) -> list[str]:
-    words = re.sub(_NOT_A_WORD, " ", text.lower().replace("licence", "license")).split()
-    return sorted({*words, *map(" ".join, pairwise(words))})
+def _logistic(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))
 
 
 def _softmax(logits: Column, temperature: Column, unknown_bias: Column) -> Column:
@@ -188,9 +229,9 @@ def _softmax(logits: Column, temperature: Column, unknown_bias: Column) -> Colum
 
     def shares(values: Column) -> Column:
         total = F.aggregate(values, F.lit(0.0), lambda a, b: a + b)
-        return _let(total, lambda once: F.transform(values, lambda value: value / once))
+        return let(total, lambda once: F.transform(values, lambda value: value / once))
 
-    return _let(F.transform(logits, odds), shares)
+    return let(F.transform(logits, odds), shares)
 
 
 def _calibrated(model: LicenceModel, held_out: DataFrame) -> LicenceModel:
@@ -199,60 +240,20 @@ def _calibrated(model: LicenceModel, held_out: DataFrame) -> LicenceModel:
     scored = held_out.select("label", model.logits(F.col("grams")).alias("logits"))
     trials = scored.select("*", F.inline(constant(grid, "array<struct<temperature double, bias double>>")))
     right = _softmax(F.col("logits"), F.col("temperature"), F.col("bias"))[F.col("label")]
-    loss = _let(right, lambda p: -(1 - _LABEL_DOUBT) * F.log(p + 1e-12) - _LABEL_DOUBT * F.log(1 - p + 1e-12))
+    loss = let(right, lambda p: -(1 - _LABEL_DOUBT) * F.log(p + 1e-12) - _LABEL_DOUBT * F.log(1 - p + 1e-12))
     losses = trials.groupBy("temperature", "bias").agg(F.avg(loss).alias("loss"))
     best = losses.orderBy("loss", "temperature", "bias").first()
     return replace(model, temperature=best.temperature, unknown_bias=best.bias)
 
 
-def _background(docs: DataFrame, at_most: int) -> list[list[str]]:
-    """Words of one paragraph from each of a sample of documents."""
+def _background(docs: DataFrame, at_most: int) -> list[str]:
+    """One paragraph from each of a sample of documents."""
     paragraphs = bounded_sample(ids_and_texts(docs), at_most, ["doc_id", "text"]).select(_paragraphs().alias("all"))
     chosen = paragraphs.select(F.col("all")[F.pmod(F.hash("all"), F.size("all"))].alias("text"))
-    ordinary = chosen.where(~F.col("text").rlike(_MAY_BE_A_NOTICE))
-    return sorted(row[0] for row in ordinary.select(_example_words()).collect())
+    return sorted(row.text for row in chosen.where(~F.col("text").rlike(_MAY_BE_A_NOTICE)).collect())
 
 
 def _labelled_examples(labelled: DataFrame, families: Mapping[str, Family], at_most: int) -> list[tuple[str, str]]:
     rows = labelled.select(*(F.col(name).cast("string").alias(name) for name in ("family", "text")))
-    sample = bounded_sample(rows.dropna().distinct(), at_most, rows.columns).select("family", _example_words())
-    return sorted((name if name in families else UNKNOWN, " ".join(words)) for name, words in sample.collect())
-
-
-def _example_words() -> Column:
-    return F.slice(F.regexp_extract_all("text", F.lit(r"\S{1,40}"), 0), 1, _EXAMPLE_WORDS)
-
-
-def _examples(families: Mapping[str, Family], background: list[list[str]]) -> Iterator[tuple[str, str]]:
-    """Labelled paragraphs: citations and damaged notices, unknown licences, look-alikes and ordinary text."""
-    draw = random.Random(0)
-
-    def cited(name: str) -> str:
-        return draw.choice(CITATIONS).format(name + draw.choice(VERSIONS))
-
-    def damaged(notice: str) -> str:
-        """A stretch of at least a quarter of a long notice, less a few words. Capitalised names stay."""
-        words = notice.split()
-        if len(words) < 8:
-            return notice
-        length = draw.randint(max(len(words) // 4, 5), len(words))
-        first = draw.randint(0, len(words) - length)
-        kept = {at for at in range(first, first + length) if draw.random() > 0.1}
-        return " ".join(word for at, word in enumerate(words) if at in kept or word[0].isupper())
-
-    def in_context(text: str) -> str:
-        words = draw.choice(background)[:60] if background and draw.random() < 0.5 else []
-        cut = draw.randint(0, len(words))
-        return " ".join([*words[:cut], text, *words[cut:]])
-
-    for name, family in families.items():
-        for _ in range(_EXAMPLES_PER_FAMILY):
-            source = draw.choice([*family.names, *family.notices])
-            yield name, in_context(cited(source) if source in family.names else damaged(source))
-    for _ in range(2 * _EXAMPLES_PER_FAMILY):
-        kind = draw.choice(["License", "Public License", "Software License", "General License"])
-        yield UNKNOWN, in_context(cited(f"Other {kind}"))
-        yield UNKNOWN, in_context(damaged(draw.choice(LOOKALIKES)))
-        yield UNKNOWN, in_context("")
-    for words in background:
-        yield UNKNOWN, " ".join(words)
+    sample = bounded_sample(rows.dropna().distinct(), at_most, rows.columns)
+    return sorted((name if name in families else UNKNOWN, text) for name, text in sample.collect())

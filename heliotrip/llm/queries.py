@@ -125,15 +125,14 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's confirmed licence families, and the surest of its notices; `unknown` if it has none."""
+    """Each document's licence families, the one with most evidence (`unknown` if none), and where that first occurs."""
     docs = read_table(spark, folder, "documents")
     confirmed = F.filter("findings", lambda found: found.confirmed)
-    ranked = F.transform(confirmed, lambda found: F.struct(found.probability.alias("by"), found.alias("found")))
-    surest = F.array_max(ranked).found
+    first = F.get(F.filter(confirmed, lambda found: found.family == F.col("licence")), 0)
     return licences.scan_licences(docs, licences.train_licence_model(docs)).select(
         "doc_id",
-        F.coalesce(surest.family, F.lit(licences.UNKNOWN)).alias("licence"),
-        *(surest[name].alias(name) for name in ("paragraph", "probability", "template_share")),
+        "licence",
+        *(first[name].alias(name) for name in ("paragraph", "probability", "template_share")),
         F.array_join("licences", ",").alias("licences"),
         (F.size("findings") - F.size(confirmed)).alias("n_unconfirmed"),
     )
