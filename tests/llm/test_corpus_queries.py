@@ -2,19 +2,22 @@
 
 import hashlib
 import re
+import shutil
 import zlib
 from collections import Counter
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from heliotrip.llm import queries
+from heliotrip.llm import quality, queries
 from heliotrip.llm.frames import read_table
 from heliotrip.sources.scratch import materialise
 from tests.llm import brute_force
-from tests.llm.corpora import bag, cluttered, frame, odd_rows
+from tests.llm.corpora import bag, cluttered, frame, odd_rows, prose
 
 
 @pytest.fixture(scope="module")
@@ -60,6 +63,13 @@ def test_quality_is_predicted_for_held_out_documents(spark, folder, sql):
     assert np.mean(right) > 0.97
 
 
+def test_flipping_every_held_out_label_changes_no_score(spark, folder, tmp_path):
+    shutil.copy(f"{folder}/documents.parquet", tmp_path)
+    flipped = F.expr("if(crc32(binary(string(doc_id))) % 5 = 0, 1 - quality, quality)")
+    read_table(spark, folder, "labels").withColumn("quality", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    assert bag(queries.quality_scores(spark, str(tmp_path))) == bag(queries.quality_scores(spark, folder))
+
+
 def test_token_files_hold_the_librarys_ids(spark, folder, docs):
     ids = [np.array([*each, 0], "<u4") for each in brute_force.library_ids([text for _, text in docs])]
     expected = zip(dict(docs), np.cumsum([0, *map(len, ids)]).tolist(), map(len, ids), map(zlib.crc32, ids))
@@ -107,9 +117,32 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, folder, sql):
     assert bag(corpus_pipeline.run(spark, folder).select("doc_id", "ids")) == encoded
 
 
-def test_odd_rows_pass_through_every_stage(spark, folder):
-    docs = cluttered(frame(spark, odd_rows()))
-    for _, stage in corpus_pipeline.STAGES[:-1]:
-        result = stage(spark, docs, folder)
-        assert result.dtypes == docs.dtypes and bag(result.select("doc_id")) <= bag(docs.select("doc_id"))
-    assert corpus_pipeline.encode(spark, docs, folder).count() == len(odd_rows())
+def test_every_stage_keeps_exactly_the_right_odd_rows_and_their_other_columns(spark, folder, sql, docs):
+    items = sql("SELECT item_id, text FROM benchmark")
+    rows = [*odd_rows(), *docs[:20], (800_000, f"{prose(1, 30)} {items[0][1]}")]
+    features = quality.text_features(pa.array([text for _, text in rows]))
+    scores = queries.quality_model(spark, folder).probability(features)
+    removed = brute_force.removed_bytes(rows)
+    cut = [(*row, brute_force.kept_bytes(row[1], removed[row]).decode(errors="ignore")) for row in rows]
+    followers = [(900_005, "ONE"), (None, prose(908, 50))]
+    followers += [docs[n] for n, _, leader in brute_force.near_duplicate_groups(docs[:20]) if leader != n]
+    expected = [
+        [row for row, score in zip(rows, scores) if score >= quality.THRESHOLD],
+        list(set(rows) - set(followers)),
+        [(doc_id, text and kept) for doc_id, text, kept in cut if kept or not text],
+        [row for row, (_, _, n_hit, _) in zip(rows, brute_force.contamination(rows, items)) if not n_hit],
+    ]
+
+    def table(kept):
+        return cluttered(frame(spark, kept)).withColumn("n_chars", F.lit("not a count"))
+
+    for (_, stage), kept in zip(corpus_pipeline.STAGES, expected):
+        result = stage(spark, table(rows), folder)
+        assert 0 < len(kept) < len(rows) and result.dtypes == table([]).dtypes and bag(result) == bag(table(kept))
+    ids = ((doc_id, brute_force.tiktoken_encoding().encode_ordinary(text or "")) for doc_id, text in rows)
+    assert bag(corpus_pipeline.encode(spark, table(rows), folder).select("doc_id", "ids")) == bag(ids)
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_every_stage_takes_an_empty_table(spark, folder, name, stage):
+    assert stage(spark, cluttered(frame(spark, [])), folder).collect() == [], name

@@ -1,5 +1,8 @@
 """The additive model and the quality classifier, on held-out rows."""
 
+import math
+from bisect import bisect_left
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -41,6 +44,17 @@ def test_every_odd_row_gets_a_score_and_null_scores_as_empty(spark, model):
     assert dict(scores)[None] == dict(scores)[""]
 
 
+def test_scores_are_those_of_plain_table_lookups(spark, model):
+    def score(text):
+        (row,) = quality.text_features(pa.array([text or ""]))
+        cells = (tuple(bisect_left(edges, row[at]) for at, edges in zip(t.features, t.edges)) for t in model.terms)
+        return 1 / (1 + math.exp(-model.intercept - sum(term.table[cell] for term, cell in zip(model.terms, cells))))
+
+    docs = frame(spark, [*map(example, range(500, 560)), *odd_rows()])
+    scores = dict(docs.select("text", quality.quality_score(F.col("text"), model)).collect())
+    assert scores == pytest.approx({text: score(text) for text in scores})
+
+
 def test_without_labelled_documents_every_score_is_a_half(spark):
     blank = quality.train_quality_model(frame(spark, []), spark.createDataFrame([], "doc_id long, quality int"))
     assert blank.probability(quality.text_features(pa.array(["text"]))).tolist() == [0.5]

@@ -10,7 +10,7 @@ from threading import Event
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from heliotrip.llm import jaccard, sharding, suffix_dedup, token_files
+from heliotrip.llm import chat_format, chat_layouts, jaccard, merkle, sharding, spelling, suffix_dedup, token_files
 from heliotrip.llm.bpe import BytePairCodec, Chunking
 from heliotrip.llm.search import SearchIndex
 from heliotrip.sources.scratch import materialise, scratch_path
@@ -66,18 +66,33 @@ def encode_in_chunks(docs: DataFrame) -> DataFrame:
     return codec.encode(docs, Chunking(stride=100, overlap=20))
 
 
-@pytest.mark.parametrize(
-    "operator",
-    [search, shard, jaccard.near_duplicate_groups, store_tokens, suffix_dedup.remove_repeats, encode_in_chunks],
-)
+def prove(docs: DataFrame) -> DataFrame:
+    sourced, shape = docs.selectExpr("*", "doc_id % 2 AS source"), merkle.TreeShape(("doc_id", "text"), fan_in=8)
+    return merkle.Manifest.write(sourced, scratch_path(docs.sparkSession, "manifest"), shape).proofs
+
+
+def format_chats(docs: DataFrame) -> DataFrame:
+    records = docs.selectExpr("doc_id div 3 AS conv_id", "text AS prompt", "text AS completion")
+    return chat_format.format_chats(chat_layouts.canonical_turns(records))
+
+
+def group_spellings(docs: DataFrame) -> DataFrame:
+    rules = spelling.SpellingRules("a-z0-9", min_length=2)
+    return spelling.group_variants(spelling.word_occurrences(docs, rules), rules)
+
+
+OPERATORS = [search, shard, jaccard.near_duplicate_groups, store_tokens, suffix_dedup.remove_repeats, encode_in_chunks]
+
+
+@pytest.mark.parametrize("operator", [*OPERATORS, prove, format_chats, group_spellings])
 def test_lost_shuffle_files_change_no_result(spark, operator):
     texts = [edited(prose(n, 80), 10 * n + edits, edits) for n in range(30) for edits in (0, 0, 1, 5)]
     docs = materialise(frame(spark, [*enumerate(texts), (0, texts[0]), (None, None)]), "docs")
     expected = bag(operator(docs))
     # Only a task that starts after the loss notices it, so quick stages need many tasks.
-    for tasks_per_core in (3, 30):
+    for tasks_per_core in (3, 30, 100):
         with losing_shuffle_files(spark, tasks_per_core) as rerun:
             assert bag(operator(docs)) == expected
         if rerun:
             return
-    pytest.skip("every stage ended before its files were lost")
+    pytest.fail("every stage ended before its files were lost")
