@@ -1,7 +1,8 @@
 """From raw documents to token ids: filter by quality, deduplicate, decontaminate and encode.
 
 Each stage takes a session, the documents that the stage before it kept, and the corpus folder. All but the last
-return the columns that they were given. Nulls, repeated rows and empty tables are treated as each operator describes.
+return the columns that they were given, whatever their names. Every stage reads texts whole, however long, and makes
+an empty table of an empty one.
 
     spark-submit --py-files heliotrip.zip corpus_pipeline.py CORPUS OUTPUT
 """
@@ -25,31 +26,46 @@ from heliotrip.sources.snapshots import Snapshot, commit
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the model of the folder's labelled documents rejects."""
+    """Drop the documents that the model of the folder's labelled documents rejects.
+
+    A null text scores as an empty one, and a score equal to the threshold stays. Ids play no part, so repeated rows
+    stay or go together.
+    """
     return quality.drop_low_quality(docs, queries.quality_model(spark, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of copies and near copies."""
+    """Keep the document with the smallest id of each group of copies and near copies.
+
+    A null id counts as the largest, equal ids are ranked by the text's digest, and of repeated rows one stays. Null
+    and empty texts are copies of nothing.
+    """
     return jaccard.drop_near_duplicates(docs)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every later occurrence of a 100-byte string, and bring `n_chars` up to date if it is there."""
+    """Cut out every later occurrence of a 100-byte string, and bring `n_chars` up to date if that is a count.
+
+    Later means a larger id, or further on in one text. Repeated rows are cut alike, null and empty texts stay, and a
+    document of which nothing is left goes.
+    """
     trimmed = suffix_dedup.remove_repeats(docs)
-    if "n_chars" not in docs.columns:
+    if dict(docs.dtypes).get("n_chars") not in ("int", "bigint"):
         return trimmed
     n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
     return trimmed.withColumn("n_chars", F.coalesce(n_chars, "n_chars"))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of an item of the folder's benchmark."""
+    """Drop the documents that hold ten consecutive words of an item of the folder's benchmark.
+
+    Null and empty texts stay. Ids play no part, so repeated rows stay or go together.
+    """
     return decontamination.drop_contaminated(docs, decontamination.Benchmark(read_table(spark, sf_dir, "benchmark")))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's `doc_id`, byte-level BPE `ids` and `n_tokens`."""
+    """Each row's `doc_id`, byte-level BPE `ids` and `n_tokens`, repeated rows included. A null text has no ids."""
     return queries.byte_pair_codec(spark).encode(docs).withColumn("n_tokens", F.size("ids").cast("long"))
 
 
