@@ -11,7 +11,21 @@ from pathlib import Path
 from typing import Any
 
 from heliotrip.errors import HeliotripError, SettingsError
-from heliotrip.jobs import analyse, build, clean, edit, fleet, late_files, learn, regions, registry, split, validate
+from heliotrip.jobs import (
+    analyse,
+    build,
+    clean,
+    edit,
+    extract,
+    fleet,
+    late_files,
+    learn,
+    refresh,
+    regions,
+    registry,
+    split,
+    validate,
+)
 from heliotrip.labels import REGIONS, Variant
 from heliotrip.operators.checks import MIN_SHARED_IDS
 from heliotrip.plans.dataset import Dataset
@@ -61,6 +75,7 @@ _OUTPUT = _option("--output", required=True, help="folder for the results")
 _SETTINGS = _option("--settings", type=Path, help="JSON file of thresholds, filters and grouping")
 _VARIANT = _option("--variant", choices=Variant.ALL, default=Variant.CLEAN, help="metadata to use")
 _PERIOD = _option("--period", type=int, metavar="SECONDS", help="time per folder of a new table; by default 30 days")
+_FILES = _option("--files", metavar="FOLDER", help="folder of CSV files; by default the table reading_files")
 _SAVED = _option("--saved", required=True, help="output folder of an earlier job, or CSV files from one")
 
 _parser = ArgumentParser("heliotrip", description="Analyse rooftop solar in grid disturbances.")
@@ -133,24 +148,35 @@ def _edit(inputs: Inputs, args: Namespace) -> Snapshot:
     return edit.edit_store(args.store, inputs["analyst_edits"])
 
 
-@_command(
-    "ingest-files",
-    _OUTPUT,
-    _option("--files", metavar="FOLDER", help="folder of CSV files; by default the table reading_files"),
-    _option("--store", help="folder of a store to merge the readings into"),
-)
+@_command("ingest-files", _OUTPUT, _FILES, _option("--store", help="folder of a store to merge the readings into"))
 def _ingest_files(inputs: Inputs, args: Namespace) -> Snapshot:
     """Turn delivered CSV files into typed readings, and merge those into the store if one is named."""
-    if args.files:
-        delivery = ReadingFiles.from_folder(inputs.spark, args.files, inputs.headers_of("readings"))
-    else:
-        delivery = ReadingFiles.from_table(inputs["reading_files"], inputs.headers_of("readings"))
-    written = late_files.ingest_files(delivery, args.output)
+    written = late_files.ingest_files(_reading_files(inputs, args), args.output)
     if args.store:
         late_files.merge_files(args.store, written.read(late_files.TYPED_READINGS))
     return written
 
 
+@_command("refresh", _STORE, _OUTPUT, _FILES, _SETTINGS)
+def _refresh(inputs: Inputs, args: Namespace) -> Snapshot:
+    """Merge late files into a cleaned store, renew the results saved in the output, and list changed verdicts."""
+    late, runs = _reading_files(inputs, args).readings(), Runs(inputs["event_runs"])
+    return refresh.refresh_analyses(args.store, late, runs, args.output, inputs, _settings(args))
+
+
+@_command("history", _ANY_STORE, _OUTPUT, _option("circuits", type=int, nargs="+", metavar="C_ID"))
+def _history(inputs: Inputs, args: Namespace) -> Snapshot:
+    """Write all the readings of some circuits."""
+    circuits = inputs.spark.createDataFrame([(c_id,) for c_id in args.circuits], "c_id bigint")
+    return extract.write_histories(_dataset(inputs, args), circuits, args.output)
+
+
+@_command("resample", _ANY_STORE, _OUTPUT)
+def _resample(inputs: Inputs, args: Namespace) -> Snapshot:
+    """Put the readings of every duration and offset on one grid of whole minutes."""
+    return extract.write_resampled(_dataset(inputs, args), args.output)
+
+
 @_command("split", _OUTPUT)
 def _split(inputs: Inputs, args: Namespace) -> Snapshot:
     """Split a delivery of readings into one folder per state."""
@@ -264,6 +290,20 @@ def _recovery(inputs: Inputs, args: Namespace) -> Snapshot:
     return fleet.report_recovery(_dataset(inputs, args), runs, args.output, inputs, _settings(args))
 
 
+@_command("shortfall", _ANY_STORE, _OUTPUT, _SETTINGS)
+def _shortfall(inputs: Inputs, args: Namespace) -> Snapshot:
+    """Estimate the kW that the fleet should have cut while frequency was high, and those that it did cut."""
+    runs = Runs(inputs["event_runs"])
+    return fleet.estimate_droop_shortfall(_dataset(inputs, args), runs, args.output, inputs, _settings(args))
+
+
+@_command("scorecard", _ANY_STORE, _OUTPUT, _SETTINGS)
+def _scorecard(inputs: Inputs, args: Namespace) -> Snapshot:
+    """Rate each manufacturer over all runs, against equally exposed circuits."""
+    runs = Runs(inputs["event_runs"])
+    return analyse.write_scorecard(_dataset(inputs, args), runs, args.output, inputs, _settings(args))
+
+
 @_command("learn", _ANY_STORE, _OUTPUT, _SETTINGS, _VARIANT, _option("model", choices=("risk", "verdicts", "shapes")))
 def _learn(inputs: Inputs, args: Namespace) -> Snapshot:
     """Fit a model of disconnection risk, of analysts' verdicts or of response shapes."""
@@ -331,6 +371,12 @@ def _tables(inputs: Inputs, args: Namespace) -> Snapshot:
     return snapshot
 
 
+def _reading_files(inputs: Inputs, args: Namespace) -> ReadingFiles:
+    if args.files:
+        return ReadingFiles.from_folder(inputs.spark, args.files, inputs.headers_of("readings"))
+    return ReadingFiles.from_table(inputs["reading_files"], inputs.headers_of("readings"))
+
+
 def _study(inputs: Inputs, args: Namespace) -> Study:
     return Study(Event(_dataset(inputs, args), Runs(inputs["event_runs"]), inputs, _settings(args)), args.variant)
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from heliotrip.errors import InputError
 from heliotrip.jobs import analyse
 from heliotrip.labels import Variant
-from heliotrip.operators import fleet_loss, recovery, registry, upscaling
+from heliotrip.operators import fleet_loss, recovery, registry, shortfall, upscaling
+from heliotrip.operators.selection import TRACE
 from heliotrip.plans.dataset import Dataset
 from heliotrip.plans.event import Event
 from heliotrip.plans.runs import Runs
@@ -30,6 +31,7 @@ MISSING_FROM_SAMPLE = "missing_from_sample"
 GENERATION_BY_CLASS = "generation_by_class"
 FLEET_RECOVERY = "fleet_recovery"
 FLEET_SERIES = "fleet_series"
+DROOP_SHORTFALL = "droop_shortfall"
 
 
 def read_circuit_summary(spark: SparkSession, path: str, variant: str = Variant.CLEAN) -> DataFrame:
@@ -133,3 +135,23 @@ def report_recovery(
     with commit(dataset.spark, output) as draft:
         draft.write_all({FLEET_RECOVERY: figures, FLEET_SERIES: series}, "csv", runs.parts())
     return Snapshot(dataset.spark, output)
+
+
+def estimate_droop_shortfall(
+    dataset: Dataset, runs: Runs, output: str, lookups: Inputs, settings: Settings = Settings()
+) -> Snapshot:
+    """Write each run's series of the kW that the fleet should have cut, and did cut, as CSV.
+
+    It rests on cleaned metadata, and `lookups` must hold `grid_frequency` and `registry_by_size`. Runs that fail a
+    check are skipped.
+    """
+    lookups.check("grid_frequency", "registry_by_size")
+    event = Event(dataset, runs, lookups, settings, skip_failed=True)
+    study = Study(event, Variant.CLEAN)
+    readings = study.normalised.join(study.circuits("response_category"), TRACE)
+    fleet = recovery.fleet_recovery(recovery.fleet_series(study.upscaled_power(), runs.table), runs.table)
+    series = shortfall.droop_shortfall(readings, event.downsampled_curves, fleet)
+    analyse.warn_of_skipped_runs(event.checks)
+    with commit(dataset.spark, output) as draft:
+        draft.write(DROOP_SHORTFALL, series, "csv", runs.parts())
+    return Snapshot(dataset.spark, output)

@@ -47,6 +47,8 @@ class Response:
     NOT_ENOUGH_DATA = "6 Not enough data"
     DROPOUT = "UFLS Dropout"
     UNDEFINED = "Undefined"
+    # Those of a circuit that was running and went on reporting, so that its inverter's behaviour was seen.
+    OBSERVED = (RIDE_THROUGH, CURTAIL, DROP_TO_ZERO, DISCONNECT)
 
 
 class Shedding:

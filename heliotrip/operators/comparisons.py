@@ -12,6 +12,10 @@ from heliotrip.operators.selection import TRACE
 
 _ABSENT = "Absent"
 
+SAME = "same"
+
+_VERDICTS = ("response_category", "compliance_status", "reconnection_compliance_status")
+
 
 def cleaning_impact(raw: DataFrame, clean: DataFrame) -> DataFrame:
     """Circuits per run and pair of categories before and after cleaning; 'Absent' means not studied."""
@@ -65,3 +69,16 @@ def repeat_disconnectors(responses: DataFrame, runs: DataFrame) -> DataFrame:
         )
         .where("events_tripped > 0")
     )
+
+
+def verdict_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Two circuit summaries side by side, with each row's `change`: 'added', 'removed', 'regraded' or `SAME`.
+
+    A circuit is regraded if any of its three verdicts differs, a null being equal only to a null.
+    """
+    key, shown = ["run_id", "variant", "c_id"], ("max_power", *_VERDICTS)
+    before, after = old.select(*key, F.struct(*shown).alias("old")), new.select(*key, F.struct(*shown).alias("new"))
+    regraded = F.expr(" OR ".join(f"old.{name} IS DISTINCT FROM new.{name}" for name in _VERDICTS))
+    change = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").when(regraded, "regraded")
+    values = (column for name in shown for column in (F.col(f"old.{name}").alias(f"old_{name}"), f"new.{name}"))
+    return before.join(after, key, "full").select(*key, change.otherwise(SAME).alias("change"), *values)

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from heliotrip.jobs import analyse
-from heliotrip.operators import location, metadata, selection
+from heliotrip.jobs import analyse, refresh
+from heliotrip.operators import comparisons, location, metadata, selection
 from heliotrip.operators.response import is_disconnected, is_usable
 from heliotrip.operators.selection import TRACE
 from heliotrip.plans.delivery import Delivery
 from heliotrip.plans.runs import Runs
 from heliotrip.queries.folders import cleaned_store, delivery_in, event_in, raw_study
 from heliotrip.sources.inputs import Inputs
+from heliotrip.sources.reading_files import ReadingFiles
 from heliotrip.sources.schemas import CIRCUIT_SUMMARY
 from heliotrip.sources.scratch import scratch_path
 
@@ -42,6 +43,23 @@ def reanalyse_after_edits(spark: SparkSession, folder: str) -> DataFrame:
     return results.read(analyse.CIRCUIT_SUMMARY)
 
 
+def refresh_analyses(spark: SparkSession, folder: str) -> DataFrame:
+    """Each circuit's saved verdicts before and after the late files are merged in, and how they changed."""
+    inputs, output = Inputs(spark, folder), scratch_path(spark, "results")
+    late, runs = ReadingFiles.from_table(inputs["reading_files"]).readings(), Runs(inputs["event_runs"])
+    store = cleaned_store(inputs)
+    old = analyse.analyse_runs(store, runs, output, inputs)
+    new = refresh.refresh_analyses(store.snapshot.root.path, late, runs, output, inputs)
+    return comparisons.verdict_changes(*(saved.read(analyse.CIRCUIT_SUMMARY) for saved in (old, new))).drop("variant")
+
+
+def manufacturer_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Each manufacturer's disconnections against those of equally exposed circuits, and its compliance."""
+    delivery, output = delivery_in(spark, folder), scratch_path(spark, "scorecard")
+    results = analyse.write_scorecard(delivery, Runs(delivery.inputs["event_runs"]), output, delivery.inputs)
+    return results.read(analyse.SCORECARD)
+
+
 def export_event_results(spark: SparkSession, folder: str) -> DataFrame:
     """Every studied reading with all its measures and labels, as read back from the exported CSV files."""
     inputs, output = Inputs(spark, folder), scratch_path(spark, "export")

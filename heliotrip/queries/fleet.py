@@ -111,3 +111,10 @@ def report_fleet_recovery(spark: SparkSession, folder: str) -> DataFrame:
     delivery, output = delivery_in(spark, folder), scratch_path(spark, "recovery")
     results = fleet_jobs.report_recovery(delivery, Runs(delivery.inputs["event_runs"]), output, delivery.inputs)
     return results.read(fleet_jobs.FLEET_RECOVERY)
+
+
+def estimate_droop_shortfall(spark: SparkSession, folder: str) -> DataFrame:
+    """The kW that the installed fleet should have cut while frequency was high, and what it curtailed and tripped."""
+    delivery, output = delivery_in(spark, folder), scratch_path(spark, "shortfall")
+    runs = Runs(delivery.inputs["event_runs"])
+    return fleet_jobs.estimate_droop_shortfall(delivery, runs, output, delivery.inputs).read(fleet_jobs.DROOP_SHORTFALL)

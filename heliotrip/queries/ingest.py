@@ -7,11 +7,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heliotrip.jobs import build, late_files, regions, split
+from heliotrip.jobs import build, extract, late_files, regions, split
 from heliotrip.operators import frequency, metadata, readings
 from heliotrip.operators.readings import MEASURES, READING_COLUMNS, READING_KEY
-from heliotrip.plans.store import READINGS, StoredReadings
-from heliotrip.queries.folders import delivery_in, event_in
+from heliotrip.plans.store import READINGS, Store, StoredReadings
+from heliotrip.queries.folders import cleaned_store, delivery_in, event_in
 from heliotrip.sources.inputs import Inputs
 from heliotrip.sources.reading_files import ReadingFiles
 from heliotrip.sources.scratch import scratch_path
@@ -62,6 +62,19 @@ def merge_late_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return late_files.merged_readings(store).select(*READING_COLUMNS, "origin")
 
 
+def max_power_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each circuit's highest power before and after the late files, from the ranges that a store keeps per period."""
+
+    def highest(store: Store, name: str) -> DataFrame:
+        powers = readings.with_max_power(store.circuits, store.power_ranges(store.circuits))
+        return powers.select("c_id", F.col("max_power").alias(name))
+
+    inputs = Inputs(spark, folder)
+    late, old = ReadingFiles.from_table(inputs["reading_files"]).readings(), cleaned_store(inputs)
+    new = Store(late_files.merge_files(old.snapshot.root.path, late))
+    return highest(old, "old_max_power").join(highest(new, "max_power"), "c_id", "right")
+
+
 def split_by_region(spark: SparkSession, folder: str) -> DataFrame:
     """Split the readings into a folder per state, and reconcile the row counts."""
     return split.split_by_state(Inputs(spark, folder), scratch_path(spark, "states")).read(split.ROW_COUNTS)
@@ -85,6 +98,19 @@ def scan_circuits(spark: SparkSession, folder: str) -> DataFrame:
     return delivery.histories(delivery.inputs["analyst_edits"]).select(*READING_COLUMNS)
 
 
+def corrected_histories(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole stored history of the circuits whose type or polarity cleaning changed, to check that by eye."""
+    store = cleaned_store(Inputs(spark, folder))
+    corrected = store.cleaned.circuits.where("con_type_changed = 1 OR polarity_changed = 1")
+    return extract.write_histories(store, corrected, scratch_path(spark, "histories")).read(extract.HISTORIES)
+
+
+def resample_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every circuit's energy, power, voltage and frequency on one common grid of whole minutes."""
+    delivery = delivery_in(spark, folder, energy_only=False)
+    return extract.write_resampled(delivery, scratch_path(spark, "minutes")).read(extract.RESAMPLED_READINGS)
+
+
 def scan_event_window(spark: SparkSession, folder: str) -> DataFrame:
     """Each run's readings, selected by region, sample duration and time range."""
     selected = event_in(spark, folder, energy_only=False).select_readings()

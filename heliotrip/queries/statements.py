@@ -3,6 +3,7 @@
 Each file in `sql/` holds one SELECT over the input tables and over the other statements that it names in
 a first line of the form `-- uses: a, b`. Those in `sql/steps/` are only there to be used by others. A step
 `variant_x` is a template for `raw_x`, `clean_x` and `edited_x`, which differ only in their metadata.
+`merged_x` is any statement `x` on the readings as they stand after the late files.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pathlib import Path
 
 _FOLDER = Path(__file__).with_name("sql")
 _USES = "-- uses:"
+_READINGS = ("dedupe_readings", "repair_durations")
 
 
 def names() -> set[str]:
@@ -37,7 +39,11 @@ def with_dependencies(name: str) -> dict[str, str]:
 
 def standalone(name: str) -> str:
     """A statement as one query that needs nothing but the input tables."""
-    steps = ",\n".join(f"{step} AS MATERIALIZED (\n{text})" for step, text in with_dependencies(name).items())
+    return _as_one_query(with_dependencies(name), name)
+
+
+def _as_one_query(statements: dict[str, str], name: str) -> str:
+    steps = ",\n".join(f"{step} AS MATERIALIZED (\n{text})" for step, text in statements.items())
     return f"WITH {steps}\nSELECT * FROM {name}"
 
 
@@ -46,5 +52,8 @@ def _text(name: str) -> str:
         if path.exists():
             return path.read_text(encoding="utf-8")
     variant, _, step = name.partition("_")
+    if variant == "merged":
+        merged = dict.fromkeys(_READINGS, "SELECT * EXCLUDE (origin) FROM merge_late_deliveries\n")
+        return f"{_USES} merge_late_deliveries\n{_as_one_query(with_dependencies(step) | merged, step)}\n"
     template = (_FOLDER / "steps" / f"variant_{step}.sql").read_text(encoding="utf-8")
     return template.replace("variant_", f"{variant}_")
