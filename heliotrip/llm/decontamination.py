@@ -37,8 +37,8 @@ _HITS = f"n_words long, spans {_SPANS}, item_ids array<string>"
 class Benchmark:
     """Test items: a table with an `item_id`, and the columns that hold their questions and answers.
 
-    Their automaton takes up to 30 times their bytes: in memory while the application builds it, and on each
-    executor's disk. So items of more than `max_bytes` are refused until that limit is raised on purpose.
+    Their automaton takes up to 40 times their bytes in memory while the application builds it, and half of that on
+    each executor's disk. So items of more than `max_bytes` are refused until that limit is raised on purpose.
     """
 
     items: DataFrame
