@@ -1,4 +1,4 @@
-"""The same circuits' responses compared: between variants, between durations, and between disturbances."""
+"""The same circuits' responses compared: between variants, durations, disturbances and analyses."""
 
 from __future__ import annotations
 
@@ -10,10 +10,9 @@ from heliotrip.operators.keyed import join_lookup
 from heliotrip.operators.response import is_disconnected, is_usable
 from heliotrip.operators.selection import TRACE
 
-_ABSENT = "Absent"
-
 SAME = "same"
 
+_ABSENT = "Absent"
 _VERDICTS = ("response_category", "compliance_status", "reconnection_compliance_status")
 
 

@@ -5,11 +5,13 @@ from __future__ import annotations
 import math
 from datetime import date
 from itertools import product
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from heliotrip.errors import InputError, StoreError
+from heliotrip.sources import scratch
 from heliotrip.sources.inputs import Inputs
 from heliotrip.sources.reading_files import ReadingFiles
 from heliotrip.sources.schemas import READING_HEADERS
@@ -64,14 +66,11 @@ def test_csv_rows_keep_their_order_across_files_and_splits(spark, tmp_path):
 def test_many_files_are_numbered_by_name_without_meeting_in_one_task(spark, tmp_path):
     for n in range(300):
         (tmp_path / f"{n:03d}.csv").write_text(f"c_id,site_id,con_type,polarity\n{n},1,load,1\n")
-    executions = spark._jsparkSession.sharedState().statusStore()
-    before = executions.executionsList().last().executionId() if executions.executionsCount() else -1
-    circuits = Inputs(spark, paths={"circuits": tmp_path})["circuits"]
+    with patch.object(scratch, "_write_table", wraps=scratch._write_table) as saved:
+        circuits = Inputs(spark, paths={"circuits": tmp_path})["circuits"]
     assert rows_of(circuits, "c_id", "src_order") == [(n, (n + 1) * 2**40 + 1) for n in range(300)]
-
-    spark._jsc.sc().listenerBus().waitUntilEmpty()
-    ran = map(executions.execution, range(before + 1, executions.executionsList().last().executionId() + 1))
-    plans = [each.get().physicalPlanDescription() for each in ran if each.isDefined()]
+    steps = [circuits, *(call.args[2] for call in saved.call_args_list)]
+    plans = [step._jdf.queryExecution().executedPlan().toString() for step in steps]
     assert any("Window" in plan for plan in plans) and not any("SinglePartition" in plan for plan in plans)
 
 
