@@ -118,9 +118,9 @@ def readings_of_circuits(readings: DataFrame, circuit_ids: DataFrame, busy: HotK
 def seek_circuits(readings: DataFrame, circuit_ids: DataFrame, busy: HotKeys | None = None) -> DataFrame:
     """`readings_of_circuits` for a scan of all history. A short list becomes a filter that Parquet skips row groups by.
 
-    A list of more than `PUSHED_CIRCUITS` would reach nearly every row group, and is joined instead.
+    A list of more than `PUSHED_CIRCUITS` rows would reach nearly every row group, and is joined instead.
     """
-    ids = [c_id for (c_id,) in circuit_ids.select("c_id").dropna().distinct().take(PUSHED_CIRCUITS + 1)]
+    ids = [c_id for (c_id,) in circuit_ids.select("c_id").dropna().take(PUSHED_CIRCUITS + 1)]
     if len(ids) > PUSHED_CIRCUITS:
         return readings_of_circuits(readings, circuit_ids, busy)
     return readings.where(f"c_id IN ({', '.join(f'{c_id:d}L' for c_id in ids)})" if ids else "false")

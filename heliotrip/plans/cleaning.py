@@ -50,12 +50,11 @@ class Cleaning:
 
     def sites(self) -> DataFrame:
         """The cleaned sites."""
-        corrected = rollup_corrected_sites(self._inverters, self.dataset.manufacturer_map)
-        return clean_sites(corrected, self.peaks())
+        return clean_sites(self.corrected_sites, self.peaks())
 
     def profiles(self) -> DataFrame:
         """Each circuit's energy by day and by night, and its power range."""
-        return energy_profiles(self._totals, self._sunlit_circuits)
+        return energy_profiles(self._totals, self.sunlit_circuits)
 
     def power_ranges(self) -> DataFrame:
         """Every circuit's extreme powers as wired and count of readings by `period`, which come with the profiles."""
@@ -67,14 +66,20 @@ class Cleaning:
         return CleanedTables(sites, clean_circuits(profiles, sites))
 
     @computed_once
-    def _sunlit_circuits(self) -> DataFrame:
+    def sunlit_circuits(self) -> DataFrame:
+        """The circuits with their sun times. These do not rest on durations, so they need not wait for a repair."""
         day = F.lit(self.daylight_date).cast("date")
         located = circuit_postcodes(self._circuits, self._inverters)
         return materialise(circuit_daylight(located, self.dataset.centres, day), "circuit-daylight")
 
+    @computed_once
+    def corrected_sites(self) -> DataFrame:
+        """One row per site, with the corrections that need no readings."""
+        return materialise(rollup_corrected_sites(self._inverters, self.dataset.manufacturer_map), "corrected-sites")
+
     @computed_once
     def _totals(self) -> DataFrame:
-        totals = circuit_totals(self._readings, self._sunlit_circuits, self._period, busy=self.dataset.busy_circuits)
+        totals = circuit_totals(self._readings, self.sunlit_circuits, self._period, busy=self.dataset.busy_circuits)
         return materialise(totals, "circuit-totals")
 
     @computed_once
