@@ -2,21 +2,30 @@
 
 from __future__ import annotations
 
+import logging
+import re
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heliotrip.errors import InputError
 from heliotrip.functions.nulls import finite
+from heliotrip.session import as_delivered, in_parallel
 from heliotrip.sources.inputs import Inputs
 from heliotrip.sources.schemas import INPUTS
+from heliotrip.sources.scratch import materialise
 from heliotrip.sources.snapshots import Snapshot, commit
 
 COLUMN_REPORT = "column_report"
 
 _COUNTS = ("row_count", "nulls", "non_finite", "blanks")
+_UNREADABLE_FILE = re.compile(r"\[FAILED_READ_FILE\b.*")
+
+log = logging.getLogger(__name__)
 
 
 def validate_delivery(inputs: Inputs, output: str) -> Snapshot:
@@ -24,9 +33,11 @@ def validate_delivery(inputs: Inputs, output: str) -> Snapshot:
 
     A column is missing if any file lacks it, and unknown if any file has it. Those that are ok get their counts of
     rows and of null, non-finite and blank cells, from one pass in which files of one layout are read together. A table
-    that other jobs would refuse does not stop the report, and one that was not delivered is left out.
+    that other jobs would refuse does not stop the report, and one that was not delivered is left out. A file that
+    cannot be read to its end lacks every column, as no count would be exact.
     """
-    reports = [_table_report(name, inputs.inspect(name)) for name in INPUTS if name in inputs]
+    with as_delivered(inputs.spark):
+        reports = in_parallel(inputs.spark, *(partial(_report_of, inputs, name) for name in INPUTS if name in inputs))
     if not reports:
         raise InputError(f"none of the input tables {list(INPUTS)} was found")
     with commit(inputs.spark, output) as draft:
@@ -34,6 +45,17 @@ def validate_delivery(inputs: Inputs, output: str) -> Snapshot:
     return Snapshot(inputs.spark, output)
 
 
+def _report_of(inputs: Inputs, table: str) -> DataFrame:
+    """One table's report, from a job of its own, since damage behind a whole footer or header shows only in the pass."""
+    try:
+        return materialise(_table_report(table, inputs.inspect(table)), "column-report")
+    except (Py4JJavaError, PySparkException) as error:
+        if not (fault := _UNREADABLE_FILE.search(str(error))):
+            raise
+        log.warning("input %r has a file that cannot be read: %s", table, fault[0])
+        return _table_report(table, [(inputs.spark.range(0).select(), [])])
+
+
 def _table_report(table: str, layouts: Sequence[tuple[DataFrame, Sequence[str]]]) -> DataFrame:
     everywhere = set(INPUTS[table]).intersection(*(rows.columns for rows, _ in layouts))
     statuses = {column: "ok" if column in everywhere else "missing" for column in INPUTS[table]}

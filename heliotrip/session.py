@@ -68,6 +68,14 @@ def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     return _option(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
 
 
+@contextmanager
+def as_delivered(spark: SparkSession) -> Iterator[None]:
+    """Read Parquet files that Spark would refuse: those with names that differ only in case, or with nanoseconds."""
+    with _option(spark, "spark.sql.caseSensitive", "true"):
+        with _option(spark, "spark.sql.legacy.parquet.nanosAsLong", "true"):
+            yield
+
+
 def in_parallel(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions at once, so that small ones do not leave the cluster idle."""
     with ThreadPoolExecutor(_MAX_PARALLEL_ACTIONS) as pool:

@@ -7,14 +7,14 @@ from collections import Counter
 from collections.abc import Collection, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from heliotrip.errors import InputError
 from heliotrip.functions.parsing import parse_decimal, parse_integer, parse_time
 from heliotrip.sources.files import Location
-from heliotrip.sources.layouts import layouts_at
+from heliotrip.sources.layouts import Layout, layouts_at
 from heliotrip.sources.numbering import number_rows, with_origin
 from heliotrip.sources.schemas import ORDER
 
@@ -50,14 +50,17 @@ def read_result_csv(spark: SparkSession, paths: list[str], schema: StructType |
 
 
 def csv_scans(location: Location, *, multiline: bool = False) -> dict[str, DataFrame]:
-    """The text of a delivered file or folder: a scan for each header, by the name of the first file that has it."""
+    """The text of a delivered file or folder: a scan for each header, by the name of the first file that has it.
 
-    def reader() -> DataFrameReader:
-        options = {"header": True, "enforceSchema": False, "multiLine": multiline}
-        return location.spark.read.format("csv").options(**options, **_QUOTING)
+    Files that cannot be unpacked have a scan without columns.
+    """
+    nothing = location.spark.range(0).select()
+
+    def scan(layout: Layout) -> DataFrame:
+        options = {"header": True, "enforceSchema": False, "multiLine": multiline, **_QUOTING}
+        return nothing if layout.broken else layout.load(location.spark.read.format("csv").options(**options))
 
-    scans = {layout.first_file: layout.load(reader()) for layout in layouts_at(location, "csv")}
-    return scans or {location.path: location.spark.range(0).select()}
+    return {layout.first_file: scan(layout) for layout in layouts_at(location, "csv")} or {location.path: nothing}
 
 
 def read_input_csv(

@@ -26,7 +26,7 @@ _SOURCE_FILE = "_source_file"
 class Inputs:
     """Input tables by name, each read with its declared schema when it is first used.
 
-    A table is refused if any of its files has an unknown column, or lacks one that it needs.
+    A table is refused if any of its files has an unknown or a repeated column, or lacks one that it needs.
 
     A table is at its entry in `paths`, or else at `<folder>/<name>.parquet` or `<folder>/<name>.csv`.
     Either may be a file or a folder of files; it is CSV if it, or the files in it, are named so.
@@ -97,7 +97,8 @@ class Inputs:
     def inspect(self, name: str) -> list[tuple[DataFrame, list[str]]]:
         """Without refusing anything, for each layout of a table's files: its declared columns, and its unknown names.
 
-        Parquet columns keep the types that they were delivered with. A folder without files is an empty table.
+        Parquet columns keep the types that they were delivered with, and one that a file has twice is of no use. A
+        folder without files is an empty table.
         """
         location, declared = self.location(name), INPUTS[name]
         if _is_csv(location):
@@ -106,8 +107,8 @@ class Inputs:
 
         def inspected(layout: Layout) -> tuple[DataFrame, list[str]]:
             held = _held(layout.first_file, layout.columns, scan.columns)
-            rows = _as_delivered(self.spark, layout, declared) if layout.columns else scan.limit(0)
-            return rows.select(*(c for c in declared if c in held)), [c for c in held if c not in declared]
+            rows = scan.limit(0) if layout.broken else _as_delivered(self.spark, layout, declared)
+            return rows.select(*(c for c in declared if held.count(c) == 1)), [c for c in held if c not in declared]
 
         scan = self.spark.read.schema(ddl(declared)).parquet(location.path)
         return list(map(inspected, layouts_at(location, "parquet", scan))) or [(scan, [])]
@@ -189,5 +190,9 @@ def _as_delivered(spark: SparkSession, layout: Layout, declared: Mapping[str, st
 
 
 def _faults(held: Sequence[str], needed: Collection[str]) -> str:
-    faults = {"unknown": [c for c in held if c not in needed], "missing": [c for c in needed if c not in held]}
+    faults = {
+        "unknown": [column for column in held if column not in needed],
+        "missing": [column for column in needed if column not in held],
+        "repeated": [column for column in needed if held.count(column) > 1],
+    }
     return " and ".join(f"{fault} columns {names}" for fault, names in faults.items() if names)

@@ -7,10 +7,13 @@ through PyArrow. Files that it cannot reach, as on a file system that only Hadoo
 
 from __future__ import annotations
 
+import bz2
+import gzip
 import json
+import zlib
 from collections.abc import Callable, Iterator
 from functools import partial
-from io import BufferedReader
+from io import SEEK_END, BufferedReader, BytesIO
 from typing import BinaryIO, NamedTuple
 from urllib.parse import unquote, urlsplit
 
@@ -24,16 +27,23 @@ from heliotrip.sources.listing import files_of, load_listed
 from heliotrip.sources.scratch import materialise
 
 _LONGEST_HEADER = 1 << 16
+# Enough of a compressed file to unpack its first line, which in bzip2 takes a whole block.
+_PACKED_HEAD_BYTES = 1 << 20
+# A Parquet file ends with its footer, the footer's length in four bytes, and this mark.
+_PARQUET_MARK = b"PAR1"
+_BROKEN = json.dumps({"broken": True})
 
 
 class Layout(NamedTuple):
     """Files that declare the same columns, named after the first of them. `load` applies a reader to just those.
 
-    `columns` are those of a Parquet footer, and none if the files are broken. A CSV header is left to the reader.
+    `columns` are those of a Parquet footer, while a CSV header is left to the reader. `broken` files have a footer or
+    a first line that cannot be made out.
     """
 
     first_file: str
     columns: list[str]
+    broken: bool
     load: Callable[[DataFrameReader], DataFrame]
 
 
@@ -44,19 +54,19 @@ def layouts_at(location: Location, file_format: str, scan: DataFrame | None = No
         return reader.load(location.path)
 
     if location.is_file():
-        columns = [] if file_format == "csv" else _columns(_read_by_session(location, file_format))
-        return [Layout(location.path, columns, load_all)]
+        layout = _read_by_session(location, file_format)
+        return [_layout(location.path, layout, load_all)] if layout else []
 
     files = files_of(location.spark.read.text(location.path) if scan is None else scan)
     described, first_files = _described(files, file_format)
     if len(first_files) < 2:
-        return [Layout(file, _columns(layout), load_all) for file, layout in first_files]
+        return [_layout(file, layout, load_all) for file, layout in first_files]
     described = materialise(described, "file-layouts")
 
     def load_alike(layout: str, reader: DataFrameReader) -> DataFrame:
         return load_listed(reader.option("basePath", location.path), described.where(F.col("layout") == layout))
 
-    return [Layout(file, _columns(layout), partial(load_alike, layout)) for file, layout in first_files]
+    return [_layout(file, layout, partial(load_alike, layout)) for file, layout in first_files]
 
 
 def parquet_columns(files: DataFrame) -> dict[str, list[str]]:
@@ -80,6 +90,10 @@ def _described(files: DataFrame, file_format: str) -> tuple[DataFrame, list[tupl
     return described, sorted((file, layout) for layout, file in found.items() if layout)
 
 
+def _layout(first_file: str, layout: str, load: Callable[[DataFrameReader], DataFrame]) -> Layout:
+    return Layout(first_file, _columns(layout), layout == _BROKEN, load)
+
+
 def _columns(layout: str) -> list[str]:
     return json.loads(layout).get("names", [])
 
@@ -90,21 +104,40 @@ def _read_by_session(file: Location, file_format: str) -> str:
 
 
 def _describer(file_format: str) -> Callable[[str, BinaryIO], str]:
-    """A function from an open file to its layout. Being local, it reaches executors that lack this library."""
+    """A function from an open file to its layout. Being local, it reaches executors that lack this library.
+
+    Bytes are fetched first and made sense of after, so that a failing file system is not taken for a broken file.
+    """
+
+    def last_bytes(stream: BinaryIO, count: int) -> bytes:
+        stream.seek(max(0, stream.seek(0, SEEK_END) - count))
+        return stream.read(count)
 
     def footer(_path: str, stream: BinaryIO) -> str:
+        ending = last_bytes(stream, 8)
+        length = int.from_bytes(ending[:4], "little") + 8
+        if ending[4:] != _PARQUET_MARK or length > stream.tell():
+            return _BROKEN
+        content = last_bytes(stream, length)
         try:
-            schema = parquet.read_schema(stream)
-        except pa.ArrowInvalid:
-            return json.dumps({"broken": True})
+            schema = parquet.read_schema(pa.BufferReader(_PARQUET_MARK + content))
+        except (OSError, ValueError, pa.ArrowException):
+            return _BROKEN
         return json.dumps({"names": schema.names, "types": list(map(str, schema.types))})
 
-    def header(path: str, stream: BinaryIO) -> str:
-        packing = {"gz": "gzip", "bz2": "bz2"}.get(path.rpartition(".")[2])
-        text = BufferedReader(pa.input_stream(stream, compression=packing))
+    def first_line(text: BinaryIO) -> str:
         lines = (line.rstrip(b"\r\n") for line in iter(lambda: text.readline(_LONGEST_HEADER), b""))
         return next((json.dumps({"header": line.decode("latin-1")}) for line in lines if line.strip()), "")
 
+    def header(path: str, stream: BinaryIO) -> str:
+        if not (unpack := {"gz": gzip.open, "bz2": bz2.open}.get(path.rpartition(".")[2])):
+            return first_line(BufferedReader(pa.input_stream(stream, compression=None)))
+        content = stream.read(_PACKED_HEAD_BYTES)
+        try:
+            return first_line(unpack(BytesIO(content)))
+        except (OSError, EOFError, zlib.error):
+            return _BROKEN
+
     return header if file_format == "csv" else footer
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import bz2
 import gzip
 import math
 from unittest.mock import patch
@@ -15,6 +16,7 @@ from heliotrip.errors import InputError, StoreError
 from heliotrip.jobs import regions, validate
 from heliotrip.plans.store import READINGS
 from heliotrip.queries import events, fleet, ingest, quality, streams
+from heliotrip.sources import files as file_system
 from heliotrip.sources.inputs import Inputs
 from heliotrip.sources.schemas import INPUTS
 from heliotrip.sources.snapshots import Snapshot
@@ -180,6 +182,79 @@ def test_files_that_disagree_or_are_broken_do_not_stop_the_report(spark, tmp_pat
         Inputs(spark, folder)["sites"]
 
 
+def parquet_bytes(rows: pa.Table) -> bytes:
+    pq.write_table(rows, sink := pa.BufferOutputStream())
+    return sink.getvalue().to_pybytes()
+
+
+POSTCODES = input_rows("postcodes", [(n, 1.0, None) for n in range(100)])
+PARQUET = parquet_bytes(POSTCODES)
+FOOTER = int.from_bytes(PARQUET[-8:-4], "little") + 8
+CSV = b"postcode,lon,lat\n" + b"".join(b"%d,1,\n" % n for n in range(50_000))
+# Made-up files that are damaged on purpose: in their footer or first line, and behind it.
+UNOPENABLE = {
+    "garbled footer.parquet": PARQUET[:-FOOTER] + b"\xff" * (FOOTER - 8) + PARQUET[-8:],
+    "endless footer.parquet": PARQUET[:-8] + b"\xff\xff\xff\xffPAR1",
+    "not packed.csv.gz": CSV,
+    "cut off.csv.bz2": bz2.compress(CSV)[:-100],
+}
+UNREADABLE = {
+    "blank pages.parquet": PARQUET[-FOOTER:].rjust(len(PARQUET), b"\0"),
+    "cut off.csv.gz": gzip.compress(CSV)[:-100],
+}
+
+
+def postcode_report(spark, folder, file_name: str, content: bytes) -> dict[str, tuple]:
+    """The report on postcodes that come as a sound file and this one. That of another table must be whole."""
+    kind = file_name.split(".")[1]
+    (files := folder / f"postcodes.{kind}").mkdir()
+    (files / f"a.{kind}").write_bytes(PARQUET if kind == "parquet" else CSV)
+    (files / file_name).write_bytes(content)
+    (folder / "off_grid_postcodes.csv").write_text("postcode\n5999\n")
+    rows = rows_of(quality.validate_delivery(spark, str(folder)))
+    assert rows[0] == ("off_grid_postcodes", "postcode", "ok", 1, 0, 0, 0)
+    return {column: (status, row_count, nulls) for _, column, status, row_count, nulls, *_ in rows[1:]}
+
+
+@pytest.mark.parametrize("name", UNOPENABLE | UNREADABLE)
+def test_a_damaged_file_lacks_its_columns_and_spares_the_other_tables(spark, tmp_path, name):
+    report = postcode_report(spark, tmp_path, name, (UNOPENABLE | UNREADABLE)[name])
+    assert {report[column] for column in ("postcode", "lon", "lat")} == {("missing", None, None)}
+
+
+@pytest.mark.parametrize("name", UNOPENABLE)
+def test_a_file_that_cannot_be_opened_is_refused_alone_or_in_a_folder(spark, tmp_path, name):
+    (tmp_path / name).write_bytes(UNOPENABLE[name])
+    for path in (tmp_path, tmp_path / name):
+        with pytest.raises(InputError, match=name.split()[1]):
+            Inputs(spark, paths={"postcodes": path})["postcodes"]
+
+
+def test_a_failing_file_system_is_not_taken_for_a_broken_file(spark, tmp_path):
+    (tmp_path / "postcodes.parquet").write_bytes(PARQUET)
+    with patch.object(file_system._HadoopReader, "readinto", side_effect=TimeoutError), pytest.raises(TimeoutError):
+        quality.validate_delivery(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize(
+    ("rows", "expected"),
+    [
+        (POSTCODES.append_column("LAT", POSTCODES["lon"]), {"lat": ("ok", 200, 200), "LAT": ("unknown", None, None)}),
+        (POSTCODES.append_column("lat", POSTCODES["lon"]), {"lat": ("missing", None, None)}),
+        (POSTCODES.set_column(3, "lat", pa.array(range(100), pa.timestamp("ns"))), {"lat": ("ok", 200, 100)}),
+    ],
+)
+def test_columns_that_spark_would_refuse_are_reported(spark, tmp_path, rows, expected):
+    sound = dict.fromkeys(("src_order", "postcode", "lon"), ("ok", 200, 0))
+    assert postcode_report(spark, tmp_path, "b.parquet", parquet_bytes(rows)) == sound | expected
+
+
+def test_a_parquet_file_with_a_column_twice_is_refused(spark, tmp_path):
+    pq.write_table(POSTCODES.append_column("lat", POSTCODES["lon"]), tmp_path / "postcodes.parquet")
+    with pytest.raises(InputError, match="repeated columns .'lat'"):
+        Inputs(spark, tmp_path)["postcodes"]
+
+
 def test_each_csv_file_of_a_folder_is_read_and_judged_by_its_own_header(spark, tmp_path):
     (files := tmp_path / "postcodes.csv").mkdir()
     (files / "a.csv").write_text("postcode,lon,lat\n1,10,20\n")
