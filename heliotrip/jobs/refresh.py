@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import logging
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,17 +15,21 @@ from heliotrip.jobs.late_files import last_versions, merge_into
 from heliotrip.operators.comparisons import SAME, verdict_changes
 from heliotrip.plans.analysis import Analysis
 from heliotrip.plans.event import Event
+from heliotrip.plans.impact import changed_circuits, reached_runs
 from heliotrip.plans.runs import Runs
 from heliotrip.plans.store import Store
 from heliotrip.settings import Settings
 from heliotrip.sources.inputs import Inputs
-from heliotrip.sources.snapshots import Snapshot, commit
+from heliotrip.sources.snapshots import Draft, Snapshot, commit
 
 VERDICT_CHANGES = "verdict_changes"
+CHANGED_CIRCUITS = "last_refresh_circuits"
 
 _LAST_REFRESH = "last_refresh"
 _LOOKUPS = ("grid_frequency", "off_grid_postcodes")
 
+log = logging.getLogger(__name__)
+
 
 def refresh_analyses(
     store_path: str,
@@ -32,39 +39,65 @@ def refresh_analyses(
     lookups: Inputs | None = None,
     settings: Settings = Settings(),
 ) -> Snapshot:
-    """Merge late readings, clean again, replace the runs' saved results, and report each verdict that changed.
+    """Merge late readings, clean again, replace the results of the runs that this reaches, and report what changed.
+
+    A run is also analysed again if it was saved from another state of the store, or with other settings. The results
+    of the rest stay as they are. `lookups` are taken to be those of the saved analysis; after they change, analyse.
 
     The store changes in one commit, and the results and their report in another. Until that second one the old results
     stand, so a job that was stopped finds the same changes when it is run again. A finished one does nothing.
     """
     spark = typed_readings.sparkSession
-    store, saved = Store.open(spark, store_path), Snapshot(spark, results)
+    store, saved = Store.open(spark, store_path), Draft(spark, results)
     if not store.is_cleaned or analyse.CIRCUIT_SUMMARY not in saved:
         raise StoreError(f"a refresh needs a cleaned store at {store_path} and its saved analysis at {results}")
     if lookups:
         lookups.check(*(name for name in _LOOKUPS if name in lookups))
 
     late = last_versions(typed_readings)
-    job = {"readings": _checksum(late), "runs": _checksum(runs.table), "settings": settings.to_json()}
-    if saved.notes.get(_LAST_REFRESH) == job | {"store": store.snapshot.number, "results": saved.number}:
-        return saved
-    with commit(spark, store_path) as draft:
+    store = _with_readings(store, late)
+    outdated = analyse.outdated_runs(saved, runs, store.version, settings)
+    if not outdated and VERDICT_CHANGES in saved:
+        return Snapshot(spark, results)
+
+    before = store.snapshot.notes[_LAST_REFRESH]["version_before"]
+    reached = reached_runs(store, runs, late, store.snapshot.read(CHANGED_CIRCUITS), settings.shedding)
+    renewed = outdated & (reached | analyse.outdated_runs(saved, runs, before, settings))
+    log.info("%d of %d runs are analysed again", len(renewed), len(runs.ids))
+
+    old = saved.read(analyse.CIRCUIT_SUMMARY, renewed)
+    if renewed:
+        analysis = Analysis(Event(store, runs.only(renewed), lookups, settings, skip_failed=True))
+        analyse.write_analysis(saved, analysis, partial(_tables_like, saved, analysis))
+    changes = verdict_changes(old, saved.read(analyse.CIRCUIT_SUMMARY, renewed))
+    saved.write(VERDICT_CHANGES, changes.where(F.col("change") != SAME), "csv", runs.parts())
+    analyse.note_origins(saved, runs, store.version, settings)
+    saved.publish()
+    return Snapshot(spark, results)
+
+
+def _with_readings(store: Store, late: DataFrame) -> Store:
+    """The store with late readings merged in and cleaned for. If that was its last change, it is left as it is."""
+    checksum, last = _checksum(late), store.snapshot.notes.get(_LAST_REFRESH, {})
+    if (last.get("readings"), last.get("snapshot")) == (checksum, store.snapshot.number):
+        return store
+    with commit(store.spark, store.snapshot.root.path) as draft:
         merge_into(draft, late)
         clean_again(draft, late)
+        merged = Store(draft)
+        draft.write(CHANGED_CIRCUITS, changed_circuits(store, merged))
+        # Had another job changed the store since it was opened, these readings would not be all that is new.
+        before = store.version if draft.number == store.snapshot.number else None
+        draft.notes[_LAST_REFRESH] = {"readings": checksum, "snapshot": draft.number + 1, "version_before": before}
+    return merged
 
-    analysis = Analysis(Event(Store(draft), runs, lookups, settings, skip_failed=True))
-
-    def tables() -> dict[str, DataFrame]:
-        changes = verdict_changes(saved.read(analyse.CIRCUIT_SUMMARY, runs.ids), analysis.summary)
-        made = {VERDICT_CHANGES: changes.where(F.col("change") != SAME)}
-        if analyse.IDEAL_RESPONSE in saved:
-            made |= analyse.analysis_tables(analysis)
-        if analyse.UNDERLYING_DATA in saved:
-            made[analyse.UNDERLYING_DATA] = analysis.underlying_data()
-        return made
 
-    done = job | {"store": draft.number, "results": saved.number + 1}
-    return analyse.save_analysis(analysis, tables, results, {_LAST_REFRESH: done})
+def _tables_like(saved: Snapshot, analysis: Analysis) -> dict[str, DataFrame]:
+    """The tables of an analysis, of an export or of both, whichever were saved."""
+    tables = analyse.analysis_tables(analysis) if analyse.IDEAL_RESPONSE in saved else {}
+    if analyse.UNDERLYING_DATA in saved:
+        tables[analyse.UNDERLYING_DATA] = analysis.underlying_data()
+    return tables
 
 
 def _checksum(rows: DataFrame) -> list[int | None]:

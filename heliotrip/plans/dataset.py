@@ -73,6 +73,11 @@ class Dataset(ABC):
         """The variants of the metadata that the dataset can give."""
         return Variant.ALL
 
+    @property
+    def version(self) -> str | None:
+        """What tells this state of the dataset from every other, or None if it may change unnoticed."""
+        return None
+
     @computed_once
     def centres(self) -> DataFrame:
         """One usable centre per postcode."""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +35,8 @@ class Runs:
         self.table = table
         times = (f"unix_seconds({name}) AS {name}" for name in ("load_start", "load_end", "t0"))
         most = int(table.sparkSession.conf.get(MAX_RUNS, str(_DEFAULT_MAX_RUNS)))
-        self._rows = table.selectExpr("run_id", "region", *times).take(most + 1)
+        digest = f"xxhash64({', '.join(name for name in INPUTS['event_runs'] if name in table.columns)}) AS digest"
+        self._rows = table.selectExpr("run_id", "region", *times, digest).take(most + 1)
         if len(self._rows) > most:
             raise SettingsError(f"analyse at most {most} runs at a time, or raise {MAX_RUNS}")
         self.ids = [row.run_id for row in self._rows]
@@ -77,8 +78,15 @@ class Runs:
     def meeting(self, spans: Sequence[Span], before: int, after: int) -> Runs:
         """The runs whose range, or so many seconds before and after whose t0, meet one of the spans."""
         reaches = zip(self.ids, self.load_spans(), self.spans_around_t0(before, after))
-        ids = [run_id for run_id, load, near in reaches if any(load.meets(s) or near.meets(s) for s in spans)]
-        return Runs(self.table.where(F.col("run_id").isin(ids)))
+        return self.only([n for n, load, near in reaches if any(load.meets(s) or near.meets(s) for s in spans)])
+
+    def only(self, ids: Collection[int]) -> Runs:
+        """Those of the runs that have these ids."""
+        return Runs(self.table.where(F.col("run_id").isin(sorted(ids))))
+
+    def digests(self) -> dict[int, int]:
+        """For each run's id, a hash of all its settings."""
+        return {row.run_id: row.digest for row in self._rows}
 
     def parts(self) -> Parts:
         """A folder per run, replacing the earlier results of these runs and keeping those of others."""

@@ -184,3 +184,7 @@ class Store(Dataset):
     @property
     def variants(self) -> tuple[str, ...]:
         return Variant.ALL if self.is_cleaned else (Variant.RAW,)
+
+    @property
+    def version(self) -> str:
+        return self.snapshot.version()

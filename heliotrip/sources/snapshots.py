@@ -17,6 +17,7 @@ few times.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
 from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
@@ -81,6 +82,10 @@ class Snapshot:
         """The names of the tables."""
         return sorted(self._tables)
 
+    def version(self) -> str:
+        """A digest of which files make up the tables. No two writes share a folder, so it changes with any row."""
+        return hashlib.sha256(json.dumps(self._tables, sort_keys=True).encode()).hexdigest()
+
     def schema(self, name: str) -> StructType:
         """The columns with which a table was written."""
         return StructType.fromJson(self._entry(name)["schema"])
