@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import product
 
 from heliotrip.llm import licence_texts as texts
 from heliotrip.llm.licence_texts import UNKNOWN, Family
@@ -12,6 +13,8 @@ from heliotrip.llm.licence_texts import UNKNOWN, Family
 HELD_OUT_EVERY = 4
 
 _GRANTS_PER_MENTION = 4
+# However many notices a family has, they make this share of its examples, so that they do not crowd out its names.
+_NOTICE_SHARE = 0.3
 
 
 def share_of(wording: Sequence, *, held_out: bool) -> list:
@@ -39,10 +42,15 @@ def examples(
     def labelled(name: str) -> str:
         return f"{draw.choice(['License:', 'SPDX-License-Identifier:'])} {name}"
 
+    def unheard_of() -> str:
+        """A name that never comes again, so that no word is learnt as the sign of an unknown licence."""
+        return f"Q{draw.getrandbits(48):x}"
+
     def granting(family: Family) -> str:
-        source = draw.choice([*family.names, *family.abbreviations, *family.notices])
-        if source in family.notices:
-            return _damaged(source, draw)
+        names = [*family.names, *family.abbreviations]
+        if not names or (family.notices and draw.random() < _NOTICE_SHARE):
+            return _damaged(draw.choice(family.notices), draw)
+        source = draw.choice(names)
         if source.startswith("CC") and draw.random() < 0.4:
             return f"{source} {draw.randint(1, 4)}.0"
         if draw.random() < 0.25:
@@ -55,15 +63,19 @@ def examples(
 
     for name, family in families.items():
         yield from ((name, in_context(granting(family))) for _ in range(per_family))
+        # In the barest citations, each name has to carry the family without help from a frame or a version.
+        bare = product(share_of(texts.GRANTS, held_out=held_out), (*family.names, *family.abbreviations))
+        yield from ((name, " ".join(citation)) for citation in bare)
     for number in range(per_family):
         kind = draw.choice(["License", "Public License", "Software License", "General License"])
-        yield from ((UNKNOWN, in_context(cited(f"Other {kind}", each))) for each in (texts.GRANTS, texts.LOOSE_GRANTS))
+        for grants in (texts.GRANTS, texts.LOOSE_GRANTS):
+            yield UNKNOWN, in_context(cited(f"{unheard_of()} {kind}", grants))
         yield from ((UNKNOWN, in_context(_damaged(draw.choice(lookalikes), draw))) for _ in range(2))
         yield from ((UNKNOWN, in_context("")) for _ in range(2))
         # Templates reject what slips through, but cannot bring back a grant that was taken for a mention.
         if number % _GRANTS_PER_MENTION == 0:
             yield UNKNOWN, in_context(cited(draw.choice(all_names), texts.GRANTS, draw.choice(texts.NEGATIONS)))
-            yield UNKNOWN, in_context(labelled("Other"))
+            yield UNKNOWN, in_context(labelled(unheard_of()))
             yield UNKNOWN, in_context(draw.choice(mentions).format(draw.choice(all_names)))
     yield from ((UNKNOWN, paragraph) for paragraph in background)
 

@@ -57,7 +57,8 @@ class Templates:
         names = _any_of(self._names(short=True))
         listing = rf"((?: (?:{names}|{_any_of(texts.FILLERS)}|v?\d+\b))++)"
         grant = _any_of([*texts.GRANTS, *texts.LOOSE_GRANTS])
-        denial = rf"{_any_of(texts.NEGATIONS)}(?: {_any_of(texts.AUXILIARIES)}){{0,3}} {grant}{listing}"
+        disowning = _any_of([*texts.NEGATIONS, *texts.OTHER_WORKS])
+        denial = rf"{disowning}(?: {_any_of(texts.AUXILIARIES)}){{0,3}} {grant}{listing}"
 
         def in_line(line: Column) -> Column:
             def listed(pattern: str, *, short: bool) -> Column:

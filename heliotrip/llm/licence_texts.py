@@ -32,6 +32,8 @@ FAMILIES = {
             'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
             "compliance with the License.",
             "Licensed to the Apache Software Foundation (ASF) under one or more contributor license agreements.",
+            "Each Contributor hereby grants to You a perpetual, worldwide, non-exclusive, no-charge, royalty-free, "
+            "irrevocable copyright license to reproduce, prepare Derivative Works of, publicly display the Work.",
         ),
         ("Apache",),
     ),
@@ -72,6 +74,16 @@ FAMILIES = {
         ),
         ("GPL",),
     ),
+    "HPND": Family(
+        ("Historical Permission Notice and Disclaimer",),
+        (
+            "Permission to use, copy, modify, distribute, and sell this software and its documentation for any purpose "
+            "is hereby granted without fee.",
+            "provided that the above copyright notice appear in all copies and that both that copyright notice and "
+            "this permission notice appear in supporting documentation.",
+        ),
+        ("HPND",),
+    ),
     "ISC": Family(
         ("ISC License",),
         (
@@ -87,6 +99,9 @@ FAMILIES = {
             "Lesser General Public License as published by the Free Software Foundation.",
             "You should have received a copy of the GNU Lesser General Public License along with this library.",
             "This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3.",
+            'As used herein, "this License" refers to version 3 of the GNU Lesser General Public License.',
+            "The Free Software Foundation may publish revised and/or new versions of the GNU Lesser General Public "
+            "License from time to time.",
         ),
         ("LGPL",),
     ),
@@ -123,6 +138,21 @@ FAMILIES = {
             "The author has waived all copyright and related or neighboring rights to this work.",
         ),
     ),
+    "PSF": Family(
+        ("Python Software Foundation License", "PSF License", "PSF-2.0"),
+        (
+            "PSF hereby grants Licensee a nonexclusive, royalty-free, world-wide license to reproduce, analyze, test, "
+            "perform and/or display publicly, prepare derivative works, distribute, and otherwise use Python.",
+        ),
+    ),
+    "Zlib": Family(
+        ("zlib License", "zlib/libpng License"),
+        (
+            "Permission is granted to anyone to use this software for any purpose, including commercial applications, "
+            "and to alter it and redistribute it freely.",
+        ),
+        ("Zlib",),
+    ),
 }
 
 # Phrases that put a work under the licence named next. The loose ones also occur in other senses.
@@ -145,6 +175,8 @@ FILLERS = (
 # Words that take a granting phrase back, and those that may stand between them and it.
 NEGATIONS = ("not", "never", "no longer", "cannot", "isn't", "aren't", "wasn't", "neither", "nor", "formerly")
 AUXILIARIES = (*_GRANTING_VERBS, "covered", "be", "been", "being", "yet", "currently", "made", "dual", "it", "fall")
+# Phrases after which a grant is that of some other work.
+OTHER_WORKS = ("other software that is", "other code that is", "other works that are", "other programs that are")
 # A Creative Commons mark with its version grants the licence by itself, as in a photo credit.
 MARK = r"\b(cc0|cc by(?: (?:nc|nd|sa)){0,2}) \d \d\b"
 

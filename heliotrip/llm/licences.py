@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from heliotrip.llm.frames import bounded_sample, constant, ids_and_texts, let
 from heliotrip.llm.licence_examples import HELD_OUT_EVERY, examples, share_of
 from heliotrip.llm.licence_templates import Templates, pairs_of, plain_words, words_of
-from heliotrip.llm.licence_texts import FAMILIES, PROPRIETARY, STOP_WORDS, UNKNOWN, Family
+from heliotrip.llm.licence_texts import FAMILIES, NEGATIONS, PROPRIETARY, STOP_WORDS, UNKNOWN, Family
 from heliotrip.sources.scratch import materialise
 
 MAX_BACKGROUND_PARAGRAPHS = 1000
@@ -39,9 +39,12 @@ CITATION_PAIRS = 5
 MIN_EVIDENCE_SHARE = 1 / 8
 
 # A line break ends a paragraph, unless it follows a word or a comma and the next line starts with a word.
-_PARAGRAPH_BREAK = r"\n(?:(?<![\p{L},]\r?\n)|(?![ \t#*/]*\p{L}))\s*"
-# Paragraphs with these words may be notices, so they are not used as examples of ordinary text.
+_PARAGRAPH_BREAK = r"\n(?:(?<![\p{L},][ \t\r]{0,4}\n)|(?![ \t#*/]*[(\"]?\p{L}))\s*"
+# Paragraphs with these words, or with a run of so many words of a known notice, are no examples of ordinary text.
 _MAY_BE_A_NOTICE = r"(?i)licen[sc]|copyright|rights reserved|public domain|creative commons|permission|\bcc\b|gpl"
+_NOTICE_RUN_WORDS = 5
+# A denial counts only in a pair with the word beside it. By itself it would veto every grant in its paragraph.
+_MUTE_WORDS = STOP_WORDS.union(*map(plain_words, NEGATIONS))
 _EXAMPLES_PER_FAMILY = 160
 _WEIGHT_BUCKETS = 2048
 # Held-out labels are trusted as far as their number per family warrants (Platt, 1999). Taken as certain, labels that
@@ -109,7 +112,7 @@ def train_licence_model(
     `labelled` paragraphs (`text`, `family`) teach wording that no template has. At most `max_labelled` distinct ones
     are used. A family that is not in `families` counts as `UNKNOWN`, and rows with a null are left out.
     """
-    classes, background = [UNKNOWN, *families], _background(docs, max_paragraphs)
+    classes, background = [UNKNOWN, *families], _background(docs, families, max_paragraphs)
     by_hand = [] if labelled is None else _labelled_examples(labelled, families, max_labelled)
     wording = [*examples(families, [], _EXAMPLES_PER_FAMILY, held_out=False), *(x for x in by_hand if x[0] != UNKNOWN)]
     counts = Counter(gram for _, text in wording for gram in _plain_grams(text))
@@ -216,7 +219,7 @@ def _plain_grams(text: str) -> set[str]:
 
 
 def _is_telling(word: str) -> bool:
-    return word not in STOP_WORDS and not word.isdigit()
+    return word not in _MUTE_WORDS and not word.isdigit()
 
 
 def _logistic(log_odds: Column) -> Column:
@@ -246,11 +249,18 @@ def _calibrated(model: LicenceModel, held_out: DataFrame) -> LicenceModel:
     return replace(model, temperature=best.temperature, unknown_bias=best.bias)
 
 
-def _background(docs: DataFrame, at_most: int) -> list[str]:
-    """One paragraph from each of a sample of documents."""
+def _background(docs: DataFrame, families: Mapping[str, Family], at_most: int) -> list[str]:
+    """One paragraph from each of a sample of documents, unless it would teach the model to overlook a notice."""
+
+    def runs(text: str) -> set[tuple[str, ...]]:
+        words = plain_words(text)
+        return set(zip(*(words[skip:] for skip in range(_NOTICE_RUN_WORDS))))
+
+    known = set().union(*(runs(notice) for family in families.values() for notice in family.notices))
     paragraphs = bounded_sample(ids_and_texts(docs), at_most, ["doc_id", "text"]).select(_paragraphs().alias("all"))
     chosen = paragraphs.select(F.col("all")[F.pmod(F.hash("all"), F.size("all"))].alias("text"))
-    return sorted(row.text for row in chosen.where(~F.col("text").rlike(_MAY_BE_A_NOTICE)).collect())
+    plain = chosen.where(~F.col("text").rlike(_MAY_BE_A_NOTICE)).collect()
+    return sorted(text for (text,) in plain if known.isdisjoint(runs(text)))
 
 
 def _labelled_examples(labelled: DataFrame, families: Mapping[str, Family], at_most: int) -> list[tuple[str, str]]:
