@@ -46,7 +46,7 @@ def validate_delivery(inputs: Inputs, output: str) -> Snapshot:
 
 
 def _report_of(inputs: Inputs, table: str) -> DataFrame:
-    """One table's report, from a job of its own, since damage behind a whole footer or header shows only in the pass."""
+    """One table's report, from a job of its own, as damage behind a whole footer or header shows only in the pass."""
     try:
         return materialise(_table_report(table, inputs.inspect(table)), "column-report")
     except (Py4JJavaError, PySparkException) as error:
