@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from heliotrip.labels import REGIONS
 from heliotrip.sources.csv_files import csv_scans, read_input_csv, typed_columns
 from heliotrip.sources.files import Location
 from heliotrip.sources.layouts import Layout, layouts_at, parquet_columns
+from heliotrip.sources.parquet_types import differing_types, read_converted, unusable_types
 from heliotrip.sources.schemas import INPUTS, ORDER, READING_HEADERS, ddl
 
 # Tables whose text may hold line breaks. Spark cannot split such CSV files, so the others do not allow it.
@@ -26,7 +28,8 @@ _SOURCE_FILE = "_source_file"
 class Inputs:
     """Input tables by name, each read with its declared schema when it is first used.
 
-    A table is refused if any of its files has an unknown or a repeated column, or lacks one that it needs.
+    A table is refused if any of its files has an unknown or a repeated column, lacks one that it needs, or stores one
+    with a type that cannot be converted to the declared one.
 
     A table is at its entry in `paths`, or else at `<folder>/<name>.parquet` or `<folder>/<name>.csv`.
     Either may be a file or a folder of files; it is CSV if it, or the files in it, are named so.
@@ -82,10 +85,11 @@ class Inputs:
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A Parquet table as a stream: the files that are there now, and those that land in it later.
 
-        The rows of a folder carry the name of their file, by which `checked_batch` checks the later ones.
+        The rows of a folder carry the name of their file, by which `checked_batch` checks the later ones. A stream has
+        one schema for all its files, so it converts no types and refuses files that would need it.
         """
         location = self.location(name)
-        reader = self.spark.readStream.schema(self._read_parquet(name).schema)
+        reader = self.spark.readStream.schema(self._read_parquet(name, convert=False).schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         if not location.is_file():
@@ -147,7 +151,7 @@ class Inputs:
             multiline=name in _FREE_TEXT_TABLES,
         )
 
-    def _read_parquet(self, name: str) -> DataFrame:
+    def _read_parquet(self, name: str, *, convert: bool = True) -> DataFrame:
         """Check every file's footer. An optional column must be in all the files or in none."""
         location, declared = self.location(name), INPUTS[name]
         scan = self.spark.read.schema(ddl(declared)).parquet(location.path)
@@ -158,6 +162,12 @@ class Inputs:
         for file, columns in held.items():
             if faults := _faults(columns, needed):
                 raise InputError(f"input {name!r} has {faults} in {file}")
+        for layout in layouts:
+            if wrong := (unusable_types if convert else differing_types)(layout, declared):
+                types = ", ".join(f"{column!r} ({kind}, not {declared[column]})" for column, kind in wrong.items())
+                raise InputError(f"input {name!r} has mistyped columns {types} in {layout.first_file}")
+        if any(differing_types(layout, declared) for layout in layouts):
+            scan = reduce(DataFrame.union, (read_converted(self.spark, layout, declared) for layout in layouts))
         return scan.select(*needed)
 
 

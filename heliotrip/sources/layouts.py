@@ -37,12 +37,13 @@ _BROKEN = json.dumps({"broken": True})
 class Layout(NamedTuple):
     """Files that declare the same columns, named after the first of them. `load` applies a reader to just those.
 
-    `columns` are those of a Parquet footer, while a CSV header is left to the reader. `broken` files have a footer or
-    a first line that cannot be made out.
+    `columns` and their Arrow `types` are those of a Parquet footer, while a CSV header is left to the reader. `broken`
+    files have a footer or a first line that cannot be made out.
     """
 
     first_file: str
     columns: list[str]
+    types: list[str]
     broken: bool
     load: Callable[[DataFrameReader], DataFrame]
 
@@ -91,7 +92,7 @@ def _described(files: DataFrame, file_format: str) -> tuple[DataFrame, list[tupl
 
 
 def _layout(first_file: str, layout: str, load: Callable[[DataFrameReader], DataFrame]) -> Layout:
-    return Layout(first_file, _columns(layout), layout == _BROKEN, load)
+    return Layout(first_file, _columns(layout), json.loads(layout).get("types", []), layout == _BROKEN, load)
 
 
 def _columns(layout: str) -> list[str]:
@@ -118,12 +119,14 @@ def _describer(file_format: str) -> Callable[[str, BinaryIO], str]:
         length = int.from_bytes(ending[:4], "little") + 8
         if ending[4:] != _PARQUET_MARK or length > stream.tell():
             return _BROKEN
-        content = last_bytes(stream, length)
+        content = pa.BufferReader(_PARQUET_MARK + last_bytes(stream, length))
         try:
-            schema = parquet.read_schema(pa.BufferReader(_PARQUET_MARK + content))
+            # Spark reads its own INT96 times as they are, so they must not pass for 64-bit nanoseconds.
+            schema = parquet.ParquetFile(content, coerce_int96_timestamp_unit="us").schema_arrow
         except (OSError, ValueError, pa.ArrowException):
             return _BROKEN
-        return json.dumps({"names": schema.names, "types": list(map(str, schema.types))})
+        types = [str(kind.value_type if pa.types.is_dictionary(kind) else kind) for kind in schema.types]
+        return json.dumps({"names": schema.names, "types": types})
 
     def first_line(text: BinaryIO) -> str:
         lines = (line.rstrip(b"\r\n") for line in iter(lambda: text.readline(_LONGEST_HEADER), b""))
