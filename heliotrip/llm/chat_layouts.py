@@ -3,11 +3,13 @@
 A layout declares which fields make which turns. A record's fingerprint is the hash of the nested field paths that it
 holds, of all that the layouts know, and a table of fingerprints that is part of the plan selects its layout. A record
 with a fingerprint that is not listed, such as a row of a table that unites several layouts' columns, takes the first
-layout whose required fields it fills. So one pass converts a mix of layouts, with no join and no shuffle.
+layout whose required fields it fills, or else the first whose required fields it has and partly fills. So one pass
+converts a mix of layouts, with no join and no shuffle.
 
 Records are the rows of a table, or JSON texts in one column. Fields that no layout names are ignored. A record that
 fits no layout, broken JSON included, gives no turns, and `layout_census` counts it. A null role or text is empty, a
-null id or turn number stays null, repeated records give their turns again, and an empty table gives no rows.
+null id or turn number stays null, repeated records give their turns again, and an empty table gives no rows. Of
+columns with one name the first counts, and a value of a type that JSON lacks counts as its text.
 """
 
 from __future__ import annotations
@@ -18,10 +20,11 @@ from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 from itertools import combinations
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, NumericType, StringType, StructField, StructType, VariantType
 
 from heliotrip.errors import SettingsError
 from heliotrip.llm.frames import constant
@@ -152,24 +155,49 @@ def _identified(records: DataFrame, layouts: Sequence[Layout], json_column: str
         """A list is known by its first element. A field that holds null gives a variant, and an absent one none."""
         return F.try_variant_get("record", f"$.{path.replace('[]', '[0]')}", "variant")
 
+    def filled(path: str) -> Column:
+        return value(path).isNotNull() & ~F.is_variant_null(value(path))
+
     def if_filled(layout: Layout) -> Column:
-        filled = (value(path).isNotNull() & ~F.is_variant_null(value(path)) for path in layout.required)
-        return F.when(reduce(and_, filled), layout.name)
+        return F.when(reduce(and_, map(filled, layout.required)), layout.name)
+
+    def if_partly_filled(layout: Layout) -> Column:
+        has_all = reduce(and_, (value(path).isNotNull() for path in layout.required))
+        return F.when(has_all & reduce(or_, map(filled, filter(None, [*layout.required, layout.order]))), layout.name)
 
     selected = F.try_element_at(constant(listed, "map<string, string>"), F.col("fingerprint"))
     return (
-        records.select("conv_id", _as_variant(records, known, json_column).alias("record"))
+        _as_variants(records, known, json_column)
         .withColumn("paths", F.concat_ws(" ", *(F.when(value(path).isNotNull(), path) for path in known)))
         .withColumn("fingerprint", F.substring(F.sha2("paths", 256), 1, _FINGERPRINT_DIGITS))
-        .withColumn("layout", F.coalesce(selected, *map(if_filled, layouts)))
+        .withColumn("layout", F.coalesce(selected, *map(if_filled, layouts), *map(if_partly_filled, layouts)))
     )
 
 
-def _as_variant(records: DataFrame, known: Collection[str], json_column: str | None) -> Column:
+def _as_variants(records: DataFrame, known: Collection[str], json_column: str | None) -> DataFrame:
+    """Each `conv_id` and `record`. Columns that play no part are renamed first, so that no name is ambiguous."""
+    named, columns = {json_column} if json_column else {re.split(r"[.\[]", path)[0] for path in known}, records.columns
+    used = {columns.index(name) for name in columns if name in {"conv_id", *named}}
+    records = records.toDF(*(name if at in used else f"_unused_{at}" for at, name in enumerate(columns)))
     if json_column:
-        return F.try_parse_json(F.col(json_column))
-    named = {re.split(r"[.\[]", path)[0] for path in known}
-    return F.to_variant_object(F.struct(*(name for name in records.columns if name in named)))
+        return records.select("conv_id", F.try_parse_json(F.col(json_column)).alias("record"))
+    fields = (F.col(f.name).cast(_storable(f.dataType)).alias(f.name) for f in records.schema if f.name in named)
+    return records.select("conv_id", F.to_variant_object(F.struct(*fields)).alias("record"))
+
+
+def _storable(kind: DataType) -> DataType:
+    """The nearest type that a variant can hold: map keys, and all single values but numbers, are text."""
+    match kind:
+        case StructType():
+            return StructType([StructField(member.name, _storable(member.dataType)) for member in kind])
+        case ArrayType():
+            return ArrayType(_storable(kind.elementType))
+        case MapType():
+            return MapType(StringType(), _storable(kind.valueType))
+        case NumericType() | VariantType():
+            return kind
+        case _:
+            return StringType()
 
 
 def _text(record: Column, path: str) -> Column:

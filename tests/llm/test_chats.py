@@ -65,6 +65,18 @@ def test_a_typed_table_may_unite_layouts_and_nest_its_fields(spark):
     assert bag(canonical_turns(cluttered(records), layouts)) == bag([(1, 0, "user", "Q"), (2, 0, "x", "R")])
 
 
+def test_columns_named_like_fields_of_other_layouts_cost_no_turn():
+    rows = [(1, 0, "user", "Q"), (1, 1, "assistant", None), (1, 2, None, "A"), (1, 3, None, None)]
+    extra = ["map(1, 2) AS context", "array(struct(interval 1 day, NULL)) AS response", "1 AS input", "2 AS input"]
+    records = table(TURNS, rows).selectExpr("*", *extra, "'other' AS TEXT", "'other' AS role")
+    assert bag(canonical_turns(records)) == bag((1, at, role or "", text or "") for _, at, role, text in rows)
+
+
+def test_a_column_of_untyped_nulls_holds_empty_texts():
+    records = table(TURNS, [(1, 0, "user")]).withColumn("text", F.lit(None))
+    assert bag(canonical_turns(records)) == bag([(1, 0, "user", "")])
+
+
 def test_the_template_and_its_mask():
     turns = table(TURNS, [(1, 1, "assistant", "😀 </turn>"), (1, 0, "user", "Q")])
     (chat,) = format_chats(turns, ChatTemplate(learn_closing=True)).collect()
