@@ -16,12 +16,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heliotrip.errors import SettingsError
+from heliotrip.llm.frames import let
 from heliotrip.operators.keyed import HotKeys, join_lookup
 from heliotrip.sources.scratch import materialise
 
 # The most rendered bytes that are gathered into one row: about a million tokens.
 MAX_CHAT_BYTES = 4 << 20
 
+_BLOCK_CHARS = 512
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -67,8 +70,19 @@ class ChatTemplate:
         return F.transform(F.array_remove(F.split(formatted, re.escape(self.closing) + "\n"), ""), parsed)
 
     def masked_text(self, formatted: Column, loss_spans: Column) -> Column:
-        """All that lies under the loss mask of a formatted text, unescaped."""
-        pieces = F.transform(loss_spans, lambda span: F.substr(formatted, span.start + 1, span.end - span.start))
+        """All that lies under the loss mask of a formatted text, unescaped.
+
+        Spark finds a code point by counting from the start of its string, which for every span of a long conversation
+        would be quadratic. So the text is cut once into blocks of equal length, and a span counts only within its own.
+        """
+
+        def piece(blocks: Column, span: Column) -> Column:
+            reached = F.sequence(*((end / _BLOCK_CHARS).cast("int") for end in (span.start, span.end)))
+            around = F.array_join(F.transform(reached, lambda number: F.get(blocks, number)), "")
+            return F.substr(around, span.start % _BLOCK_CHARS + 1, span.end - span.start)
+
+        cut = F.regexp_extract_all(formatted, F.lit(f"(?s).{{1,{_BLOCK_CHARS}}}"), 0)
+        pieces = let(cut, lambda blocks: F.transform(loss_spans, lambda span: piece(blocks, span)))
         return self.unescaped(F.array_join(pieces, ""))
 
     def _codes(self) -> list[tuple[str, str]]:

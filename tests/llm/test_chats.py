@@ -109,6 +109,13 @@ def test_nulls_ties_repeats_and_long_texts():
     }
 
 
+def test_the_mask_of_a_conversation_of_many_turns_is_read_back_whole():
+    texts = [f"é😀\r\n{n}" * (n % 3) for n in range(40_000)] + ["Q", "a😀" * 5000]
+    turns = [(EXCHANGE[n % 2][0], text) for n, text in enumerate(texts)]
+    chats = format_chats(table(TURNS, [(1, n, *turn) for n, turn in enumerate(turns)]))
+    assert read_back(chats) == {1: (turns, "".join(texts[1::2]))}
+
+
 def test_an_oversized_conversation_is_not_gathered_and_spells_the_same_text():
     turns = table(TURNS, [(n if n % 3 else None, n, EXCHANGE[n % 2][0], prose(n, 5)) for n in range(300)])
     whole = {row.conv_id: row for row in format_chats(turns).collect()}
