@@ -13,6 +13,7 @@ from heliotrip.jobs import analyse
 from heliotrip.jobs.clean import clean_again
 from heliotrip.jobs.late_files import last_versions, merge_into
 from heliotrip.operators.comparisons import SAME, verdict_changes
+from heliotrip.operators.keyed import checksum
 from heliotrip.plans.analysis import Analysis
 from heliotrip.plans.event import Event
 from heliotrip.plans.impact import changed_circuits, reached_runs
@@ -41,8 +42,8 @@ def refresh_analyses(
 ) -> Snapshot:
     """Merge late readings, clean again, replace the results of the runs that this reaches, and report what changed.
 
-    A run is also analysed again if it was saved from another state of the store, or with other settings. The results
-    of the rest stay as they are. `lookups` are taken to be those of the saved analysis; after they change, analyse.
+    A run is also analysed again if it was saved from another state of the store, with other settings, or with
+    `lookups` that gave it other off-grid postcodes or another ideal response. The results of the rest stay as they are.
 
     The store changes in one commit, and the results and their report in another. Until that second one the old results
     stand, so a job that was stopped finds the same changes when it is run again. A finished one does nothing.
@@ -56,13 +57,14 @@ def refresh_analyses(
 
     late = last_versions(typed_readings)
     store = _with_readings(store, late)
-    outdated = analyse.outdated_runs(saved, runs, store.version, settings)
+    current = Event(store, runs, lookups, settings)
+    outdated = analyse.outdated_runs(saved, current, store.version)
     if not outdated and VERDICT_CHANGES in saved:
         return Snapshot(spark, results)
 
     before = store.snapshot.notes[_LAST_REFRESH]["version_before"]
     reached = reached_runs(store, runs, late, store.snapshot.read(CHANGED_CIRCUITS), settings.shedding)
-    renewed = outdated & (reached | analyse.outdated_runs(saved, runs, before, settings))
+    renewed = outdated & (reached | analyse.outdated_runs(saved, current, before))
     log.info("%d of %d runs are analysed again", len(renewed), len(runs.ids))
 
     old = saved.read(analyse.CIRCUIT_SUMMARY, renewed)
@@ -71,15 +73,15 @@ def refresh_analyses(
         analyse.write_analysis(saved, analysis, partial(_tables_like, saved, analysis))
     changes = verdict_changes(old, saved.read(analyse.CIRCUIT_SUMMARY, renewed))
     saved.write(VERDICT_CHANGES, changes.where(F.col("change") != SAME), "csv", runs.parts())
-    analyse.note_origins(saved, runs, store.version, settings)
+    analyse.note_origins(saved, current, store.version)
     saved.publish()
     return Snapshot(spark, results)
 
 
 def _with_readings(store: Store, late: DataFrame) -> Store:
     """The store with late readings merged in and cleaned for. If that was its last change, it is left as it is."""
-    checksum, last = _checksum(late), store.snapshot.notes.get(_LAST_REFRESH, {})
-    if (last.get("readings"), last.get("snapshot")) == (checksum, store.snapshot.number):
+    digest, last = late.agg(checksum(late.columns)).first()[0], store.snapshot.notes.get(_LAST_REFRESH, {})
+    if (last.get("readings"), last.get("snapshot")) == (digest, store.snapshot.number):
         return store
     with commit(store.spark, store.snapshot.root.path) as draft:
         merge_into(draft, late)
@@ -88,7 +90,7 @@ def _with_readings(store: Store, late: DataFrame) -> Store:
         draft.write(CHANGED_CIRCUITS, changed_circuits(store, merged))
         # Had another job changed the store since it was opened, these readings would not be all that is new.
         before = store.version if draft.number == store.snapshot.number else None
-        draft.notes[_LAST_REFRESH] = {"readings": checksum, "snapshot": draft.number + 1, "version_before": before}
+        draft.notes[_LAST_REFRESH] = {"readings": digest, "snapshot": draft.number + 1, "version_before": before}
     return merged
 
 
@@ -98,8 +100,3 @@ def _tables_like(saved: Snapshot, analysis: Analysis) -> dict[str, DataFrame]:
     if analyse.UNDERLYING_DATA in saved:
         tables[analyse.UNDERLYING_DATA] = analysis.underlying_data()
     return tables
-
-
-def _checksum(rows: DataFrame) -> list[int | None]:
-    """A fingerprint of distinct rows that does not depend on their order."""
-    return list(rows.agg(F.count("*"), F.bit_xor(F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)))).first())

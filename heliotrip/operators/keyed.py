@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heliotrip.session import computed_once
@@ -61,6 +61,12 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: str = ORDER) -> D
     )
 
 
+def checksum(columns: Sequence[str]) -> Column:
+    """An aggregate that fingerprints rows, whatever their order. It tells which of their columns are null."""
+    hashes = F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(28, 0)")
+    return F.concat_ws(" ", F.count("*").cast("string"), F.sum(hashes).cast("string"))
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,

@@ -12,6 +12,7 @@ from heliotrip.operators.checks import check_runs, screen_sites
 from heliotrip.operators.coverage import detect_load_shedding
 from heliotrip.operators.droop import droop_targets
 from heliotrip.operators.frequency import downsample_curves, frequency_series, run_curves
+from heliotrip.operators.keyed import checksum
 from heliotrip.operators.readings import with_power
 from heliotrip.operators.selection import TRACE, offset_counts, select_cohort, select_run_readings, with_alignment
 from heliotrip.plans.dataset import Dataset
@@ -139,6 +140,26 @@ class Event:
         """The downsampled curves, with the times at which circuits are assessed against them."""
         return materialise(droop_targets(self.curves, self.downsampled_curves, self.settings.droop), "targets")
 
+    @computed_once
+    def lookup_digests(self) -> dict[int, str]:
+        """For each run's id, a fingerprint of all that its results take from the lookups.
+
+        The frequency log counts only through the run's own ideal response, so a log that grows outdates no other run.
+        """
+
+        def whole(name: str) -> str | None:
+            table = self.lookups.get(name)
+            return None if table is None else table.agg(checksum(table.columns)).first()[0]
+
+        def by_run() -> dict[int, str]:
+            return dict(self.curves.groupBy("run_id").agg(checksum(self.curves.columns)).collect())
+
+        names = ["off_grid_postcodes"]
+        if "upscaled_series" in self.settings.extra_tables:
+            names.append("registry_by_size")
+        curves, *shared = in_parallel(self.dataset.spark, by_run, *(partial(whole, name) for name in names))
+        return {run_id: f"{curves.get(run_id)} {shared}" for run_id in self.runs.ids}
+
     @computed_once
     def _run_facts(self) -> DataFrame:
         """Every run's checks and time grid, from one job."""
