@@ -105,6 +105,16 @@ def join_in_slices(
     return sliced.join(copied, [*key, "_slice"], how).drop("_slice")
 
 
+def set_apart(rows: DataFrame, keys: DataFrame, on: str) -> tuple[DataFrame, DataFrame]:
+    """Without a shuffle, the rows that may have one of the `keys`, and the others, which surely have none.
+
+    If the keys are too many to broadcast, any row may have one.
+    """
+    if not fits_broadcast(keys):
+        return rows, rows.limit(0)
+    return rows.join(F.broadcast(keys), on, "left_semi"), rows.join(F.broadcast(keys), on, "left_anti")
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the planner's size for a table is within `spark.sql.autoBroadcastJoinThreshold`."""
     size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

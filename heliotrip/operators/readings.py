@@ -37,6 +37,11 @@ def key_readings(delivered: DataFrame) -> DataFrame:
     return delivered.select("c_id", "ts", d_key, *(finite(name).alias(name) for name in MEASURES), ORDER)
 
 
+def reading_versions(delivered: DataFrame) -> DataFrame:
+    """Every delivered version of each reading that has a time and a circuit."""
+    return key_readings(delivered).where("c_id IS NOT NULL AND ts IS NOT NULL")
+
+
 def dedupe_readings(delivered: DataFrame) -> DataFrame:
     """The last delivered version of each reading that has a time and a circuit."""
     return latest_per_key(key_readings(delivered), READING_KEY)
@@ -53,19 +58,19 @@ def repair_durations(readings: DataFrame) -> DataFrame:
     return untouched.unionByName(repair_by_day(readings.where(~reliable)).drop("day"))
 
 
-def repair_by_day(readings: DataFrame) -> DataFrame:
+def repair_by_day(readings: DataFrame, latest_by: str | None = None) -> DataFrame:
     """`repair_durations` in one pass, for later steps that can reuse its partitioning.
 
     The work is partitioned by circuit and `day`, which stays in the result, so that a busy circuit spreads
-    over many tasks.
+    over many tasks. With `latest_by`, the same pass keeps of each reading only the version in which that is highest.
     """
-    return _repair_within(readings.withColumn("day", _periods_affected(DAY)), "day", DAY)
+    return _repair_within(readings.withColumn("day", _periods_affected(DAY)), "day", DAY, latest_by)
 
 
-def repair_in_time_ranges(readings: DataFrame) -> DataFrame:
-    """`repair_durations` in one pass that leaves each task a range of time, ready to be stored without a shuffle."""
+def repair_in_time_ranges(readings: DataFrame, latest_by: str | None = None) -> DataFrame:
+    """`repair_by_day` in a pass that leaves each task a range of time, ready to be stored without a shuffle."""
     dealt = readings.withColumn("stretch", _periods_affected(_STRETCH_SECONDS)).repartitionByRange("stretch", "c_id")
-    return _repair_within(dealt, "stretch", _STRETCH_SECONDS).drop("stretch")
+    return _repair_within(dealt, "stretch", _STRETCH_SECONDS, latest_by).drop("stretch")
 
 
 def _is_reliable() -> Column:
@@ -77,12 +82,22 @@ def _periods_affected(length: int) -> Column:
     return periods_reached(F.unix_seconds("ts"), length, F.when(_is_reliable(), 0).otherwise(FAST_DURATION))
 
 
-def _repair_within(readings: DataFrame, period: str, length: int) -> DataFrame:
-    second, reliable = F.unix_seconds("ts"), _is_reliable()
-    reliable_last = Window.partitionBy("c_id", period).orderBy(reliable, "ts", "d_key")
-    is_fast = ~reliable & (second - F.unix_seconds(F.lag("ts").over(reliable_last)) == FAST_DURATION)
-    repaired = readings.withColumn("d", F.when(is_fast, FAST_DURATION).otherwise(F.col("d_key")))
-    return repaired.where(F.col(period) == period_number(second, length))
+def _repair_within(readings: DataFrame, period: str, length: int, latest_by: str | None) -> DataFrame:
+    second, reliable = F.unix_seconds("ts"), F.col("is_reliable")
+    latest_first = [F.desc(latest_by)] if latest_by else []
+    reliable_last = Window.partitionBy("c_id", period).orderBy(reliable, "ts", "d_key", *latest_first)
+    previous = {f"previous_{name}": F.lag(name).over(reliable_last) for name in ("ts", "d_key")}
+    is_fast = ~reliable & (second - F.unix_seconds("previous_ts") == FAST_DURATION)
+    is_kept = F.col(period) == period_number(second, length)
+    if latest_by:
+        is_kept &= F.expr("previous_ts IS DISTINCT FROM ts OR previous_d_key != d_key")
+    return (
+        readings.withColumn("is_reliable", _is_reliable())
+        .withColumns(previous)
+        .where(is_kept)
+        .withColumn("d", F.when(is_fast, FAST_DURATION).otherwise(F.col("d_key")))
+        .drop("is_reliable", *previous)
+    )
 
 
 def with_day(readings: DataFrame) -> DataFrame:

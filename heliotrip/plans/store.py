@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,13 +13,13 @@ from heliotrip.functions.times import Span, during
 from heliotrip.labels import Variant
 from heliotrip.operators import edits
 from heliotrip.operators.circuit_cleaning import CLEANED_CIRCUIT_COLUMNS
-from heliotrip.operators.keyed import fits_broadcast, latest_per_key
+from heliotrip.operators.keyed import fits_broadcast, latest_per_key, set_apart
 from heliotrip.operators.metadata import CIRCUIT_COLUMNS
 from heliotrip.operators.readings import (
     FAST_DURATION,
     READING_COLUMNS,
     READING_KEY,
-    key_readings,
+    reading_versions,
     repair_durations,
     repair_in_time_ranges,
 )
@@ -53,7 +53,7 @@ _REPAIRED = "durations_repaired"
 class StoredReadings:
     """The readings of a store. Until they are repaired, `d` equals `d_key`; from then on it is kept right.
 
-    Changes need a draft. An upsert appends only the rows that it changes.
+    Changes need a draft. An upsert appends only the rows that it changes, unless they are corrections in bulk.
     """
 
     def __init__(self, snapshot: Snapshot, period_seconds: int | None = None) -> None:
@@ -88,43 +88,73 @@ class StoredReadings:
 
     def add(self, delivered: DataFrame, spans: Sequence[Span] | None = None) -> None:
         """Upsert delivered rows, the highest `src_order` winning. Pass their `spans_of` if it is known already."""
-        arrivals = key_readings(delivered)
-        if self.table.exists():
-            self._revise(arrivals, spans, lambda nearby: latest_per_key(arrivals.unionByName(nearby), READING_KEY))
-        elif self.is_repaired:
-            repaired = repair_in_time_ranges(latest_per_key(arrivals, READING_KEY))
-            self.table.write(_stored_columns(repaired), as_stored=True)
-        else:
-            self.table.write(self._timed(latest_per_key(arrivals, READING_KEY)))
+        arrivals = reading_versions(delivered)
+        if not self.table.exists():
+            self.table.write(self._in_time_ranges(arrivals, ORDER), as_stored=True)
+            return
+        affected = _affected_by(spans or spans_of(arrivals))
+        nearby = self._near(affected, arrivals.select("c_id").distinct())
+        self._revise(affected, nearby, latest_per_key(arrivals.unionByName(nearby.drop("d")), READING_KEY))
 
     def overrule(self, corrections: DataFrame) -> DataFrame:
-        """Upsert readings that replace stored ones whatever their order. Returns the keys that they replaced."""
-        key = list(READING_KEY)
-
-        def corrected(nearby: DataFrame) -> DataFrame:
-            return nearby.join(corrections, key, "left_anti").unionByName(corrections)
-
-        return self._revise(corrections, None, corrected).select(*key).join(corrections, key, "left_semi")
+        """Upsert readings that replace stored ones whatever their order. Returns the keys that they replaced.
 
-    def _revise(
-        self, arrivals: DataFrame, spans: Sequence[Span] | None, merge: Callable[[DataFrame], DataFrame]
-    ) -> DataFrame:
-        """Replace the stored readings near the arrivals by their `merge`, and return them as they were.
-
-        An arrival can change the repair of a reading up to 5 s after it, and a repair rests on the 5 s before.
+        Appended changes that are too many to broadcast would have every later reader shuffle the periods that they
+        lie over. So many corrections are written into their periods instead.
         """
-        affected = [span.widened(0, FAST_DURATION) for span in spans or spans_of(arrivals)]
-        circuits = arrivals.select("c_id").distinct()
-        nearby = self.table.read(with_repair_margin(affected)).join(circuits, "c_id", "left_semi")
-        merged = self._timed(merge(nearby.drop("d")))
-        self.ranges.outdate(self.table.revise(nearby.where(during(affected)), merged.where(during(affected))))
-        return nearby
+        key, affected = list(READING_KEY), _affected_by(spans_of(corrections))
+        circuits = circuits_of(corrections)
+        nearby = self._near(affected, circuits)
+        if fits_broadcast(corrections):
+            kept = nearby.drop("d").join(corrections, key, "left_anti")
+            self._revise(affected, nearby, kept.unionByName(corrections))
+        else:
+            reached = F.array("ts", F.timestamp_seconds(F.unix_seconds("ts") + FAST_DURATION))
+            periods = self.table.periods_of(corrections.select(F.explode(reached).alias("ts")))
+            self._rewrite(periods, circuits, corrections)
+        return nearby.select(*key).join(corrections, key, "left_semi")
+
+    def _near(self, affected: Sequence[Span], circuits: DataFrame) -> DataFrame:
+        """The circuits' stored readings within the spans, and those on which a repair there rests."""
+        return self.table.read(with_repair_margin(affected)).join(circuits, "c_id", "left_semi")
+
+    def _revise(self, affected: Sequence[Span], nearby: DataFrame, merged: DataFrame) -> None:
+        """Within the spans, replace the stored readings `nearby` by the `merged` ones."""
+        old, new = (rows.where(during(affected)) for rows in (nearby, self._timed(merged)))
+        self.ranges.outdate(self.table.revise(old, new))
+
+    def _rewrite(self, periods: Collection[int], circuits: DataFrame, corrections: DataFrame | None = None) -> None:
+        """Write periods again, with some circuits corrected and repaired. The other circuits bypass the shuffle."""
+        # The extra second holds any reading that is stamped within a period's last one.
+        spans = [self.table.span_of(period).widened(FAST_DURATION, 1) for period in periods]
+        touched, others = set_apart(self.table.read(spans), circuits, "c_id")
+        versions = touched.drop("d").withColumn("is_correction", F.lit(False))
+        if corrections is not None:
+            versions = versions.unionByName(corrections.withColumn("is_correction", F.lit(True)))
+        rows = self._in_time_ranges(versions, "is_correction").unionByName(others)
+        self.table.write(rows.where(self.table.period().isin(*periods)), periods, as_stored=True)
+        self.ranges.outdate(periods)
+
+    def _in_time_ranges(self, versions: DataFrame, latest_by: str) -> DataFrame:
+        """The latest version of each reading as it is to be stored, from a single shuffle."""
+        latest = repair_in_time_ranges(versions, latest_by)
+        return _stored_columns(latest if self.is_repaired else latest.withColumn("d", F.col("d_key")))
 
     def _timed(self, readings: DataFrame) -> DataFrame:
         timed = repair_durations(readings) if self.is_repaired else readings.withColumn("d", F.col("d_key"))
         return _stored_columns(timed)
 
 
+def circuits_of(readings: DataFrame) -> DataFrame:
+    """The distinct `c_id` of some readings, as a table whose true size tells a join whether to broadcast it."""
+    return materialise(readings.select("c_id").distinct(), "circuit-ids")
+
+
+def _affected_by(arrivals: Sequence[Span]) -> list[Span]:
+    """An arrival can change the repair of a reading up to 5 s after it."""
+    return [span.widened(0, FAST_DURATION) for span in arrivals]
+
+
 def _stored_columns(readings: DataFrame) -> DataFrame:
     return readings.select(*_BUILT_COLUMNS[READINGS])
 

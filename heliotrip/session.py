@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from functools import wraps
 from threading import Lock
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
@@ -28,9 +27,20 @@ _OPTIONS = {
 }
 _MAX_PARALLEL_ACTIONS = 8
 
+# Session option: the most bytes of files or of a shuffle that one task of a write takes on. Readings take ten to
+# twenty times that room while they are sorted or grouped, so tasks of Spark's usual size would spill.
+TASK_BYTES = "spark.heliotrip.taskBytes"
+_DEFAULT_TASK_BYTES = 16 << 20
+_MOST_PARTITIONS = 20_000
+_TASK_SIZE_OPTIONS = (
+    "spark.sql.files.maxPartitionBytes",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize",
+)
+
 _options_lock = Lock()
-_holders: Counter[tuple[SparkSession, str]] = Counter()
-_values_before: dict[tuple[SparkSession, str], str] = {}
+_held: dict[tuple[SparkSession, str], list[str | int]] = {}
+_values_before: dict[tuple[SparkSession, str], str | None] = {}
 
 
 def start_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
@@ -40,22 +50,59 @@ def start_session(master: str | None = None, options: Mapping[str, str] | None =
 
 
 @contextmanager
-def _option(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Hold a session option that writers cannot take directly. The last thread to leave restores it."""
+def _option(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Hold a session option that writers cannot take directly.
+
+    Of the values that threads hold at once the highest counts, and the last thread to leave restores the option.
+    """
     key = (spark, name)
     with _options_lock:
-        if not _holders[key]:
-            _values_before[key] = spark.conf.get(name)
-            spark.conf.set(name, value)
-        _holders[key] += 1
+        if key not in _held:
+            _values_before[key] = spark.conf.get(name, None)
+        _held.setdefault(key, []).append(value)
+        spark.conf.set(name, max(_held[key]))
     try:
         yield
     finally:
         with _options_lock:
-            _holders[key] -= 1
-            if not _holders[key]:
-                del _holders[key]
-                spark.conf.set(name, _values_before.pop(key))
+            _held[key].remove(value)
+            if _held[key]:
+                spark.conf.set(name, max(_held[key]))
+            else:
+                del _held[key]
+                if (before := _values_before.pop(key)) is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, before)
+
+
+@contextmanager
+def bounded_tasks(rows: DataFrame) -> Iterator[None]:
+    """While `rows` are computed from meter data, let more of that make more tasks instead of larger ones.
+
+    A session that already cuts its work finer than `TASK_BYTES` keeps its own sizes.
+    """
+    spark = rows.sparkSession
+    most = int(spark.conf.get(TASK_BYTES, str(_DEFAULT_TASK_BYTES)))
+    # Rows take two to three times the room in a shuffle that they take in Parquet.
+    partitions = min(3 * _meter_bytes(rows) // most, _MOST_PARTITIONS)
+    with ExitStack() as held:
+        if partitions:
+            as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+            options = {name: min(as_bytes(spark.conf.get(name)), most) for name in _TASK_SIZE_OPTIONS}
+            options["spark.sql.shuffle.partitions"] = max(spark._jconf.defaultNumShufflePartitions(), partitions)
+            for name, value in options.items():
+                held.enter_context(_option(spark, name, value))
+        yield
+
+
+def _meter_bytes(rows: DataFrame) -> int:
+    """The known size of the tables with a `c_id` behind a plan. One that is read twice counts once."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    tables = map(leaves.apply, range(leaves.size()))
+    sizes = {table.stats().sizeInBytes() for table in tables if table.schema().getFieldIndex("c_id").isDefined()}
+    unknown = rows.sparkSession._jconf.defaultSizeInBytes()
+    return sum(size for size in sizes if size < unknown)
 
 
 def prunable_timestamps(spark: SparkSession) -> AbstractContextManager[None]:

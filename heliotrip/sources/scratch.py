@@ -13,7 +13,7 @@ from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from heliotrip.errors import SettingsError
-from heliotrip.session import prunable_timestamps, short_lived_shuffles
+from heliotrip.session import bounded_tasks, prunable_timestamps, short_lived_shuffles
 from heliotrip.sources.files import Location
 
 Materialise = Callable[[DataFrame, str], DataFrame]
@@ -32,7 +32,8 @@ def materialise(rows: DataFrame, label: str) -> DataFrame:
     Unlike a cache, the table survives lost executors, lets each reader prune columns and push filters
     down, and gives the planner its true size.
     """
-    return _write_table(_own_folder(rows.sparkSession), "snappy", rows, label)
+    with bounded_tasks(rows):
+        return _write_table(_own_folder(rows.sparkSession), "snappy", rows, label)
 
 
 @contextmanager

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from heliotrip.errors import ConflictError, StoreError
-from heliotrip.session import in_parallel, prunable_timestamps
+from heliotrip.session import bounded_tasks, in_parallel, prunable_timestamps
 from heliotrip.sources.csv_files import RESULT_OPTIONS, read_result_csv
 from heliotrip.sources.files import Location
 
@@ -259,7 +259,7 @@ class Draft(Snapshot):
         if layout := self.notes.get(_FILE_LAYOUTS, {}).get(name):
             rows = rows.sortWithinPartitions(*([parts.name] if parts else []), *map(F.expr, layout["order"]))
             options = options | layout["options"]
-        with prunable_timestamps(rows.sparkSession):
+        with prunable_timestamps(rows.sparkSession), bounded_tasks(rows):
             rows.write.save(target.path, file_format, partitionBy=parts and parts.name, **options)
         if not parts:
             return {"": relative}

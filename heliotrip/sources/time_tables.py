@@ -76,12 +76,16 @@ class TimeTable:
         """The periods that hold rows, in order."""
         return sorted(int(part) for part in self.snapshot.parts(self.name))
 
+    def span_of(self, period: int) -> Span:
+        """The seconds of a period."""
+        return Span(period * self.period_seconds + 1, (period + 1) * self.period_seconds)
+
     def read(self, spans: Sequence[Span] | None = None) -> DataFrame:
         """The whole table, or at least its rows within the spans. Other periods are not even listed."""
         if spans is None:
             return self.snapshot.read(self.name)
-        length, wanted = self.period_seconds, covering_spans(spans, at_most=len(spans))
-        needed = [n for n in self.stored_periods() if any(map(Span(n * length + 1, (n + 1) * length).meets, wanted))]
+        wanted = covering_spans(spans, at_most=len(spans))
+        needed = [n for n in self.stored_periods() if any(map(self.span_of(n).meets, wanted))]
         return self.snapshot.read(self.name, needed, during(spans, self.time_column))
 
     def read_or_empty(self, spans: Sequence[Span], like: DataFrame) -> DataFrame:
@@ -114,6 +118,7 @@ class TimeTable:
 
     def _cluster_by(self, column: str) -> None:
         options = {
+            "compression": "zstd",
             "parquet.block.size": str(ROW_GROUP_BYTES),
             f"parquet.bloom.filter.enabled#{column}": "true",
             # Each filter takes the smallest of these halving sizes that suits its ids, so small files stay small.
