@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heliotrip.errors import StoreError
-from heliotrip.operators.keyed import latest_per_key
+from heliotrip.operators.keyed import latest_per_key, set_apart
 from heliotrip.operators.readings import MEASURES, READING_KEY
-from heliotrip.plans.store import READINGS, StoredReadings
+from heliotrip.plans.store import READINGS, StoredReadings, circuits_of
 from heliotrip.sources.reading_files import ReadingFiles
 from heliotrip.sources.schemas import ORDER
 from heliotrip.sources.scratch import materialise
@@ -37,7 +37,7 @@ def ingest_files(delivery: ReadingFiles, output: str) -> Snapshot:
 
 
 def merge_files(path: str, typed_readings: DataFrame) -> Snapshot:
-    """Upsert typed readings into a store, writing only the rows that change.
+    """Upsert typed readings into a store, writing only the rows that change or, if they are many, their periods.
 
     Of several versions of a reading, the last line of the last file wins, and it replaces a stored one
     whole. In a cleaned store, durations are repaired again. Merging the same files twice changes nothing.
@@ -66,4 +66,7 @@ def merge_into(draft: Draft, late: DataFrame) -> None:
 
 def merged_readings(store: Snapshot) -> DataFrame:
     """The stored readings with their `origin` in the last merge: 'inserted', 'updated' or 'kept'."""
-    return StoredReadings(store).read().join(store.read(LAST_MERGE), list(READING_KEY), "left").fillna("kept")
+    origins = store.read(LAST_MERGE)
+    touched, others = set_apart(StoredReadings(store).read(), circuits_of(origins), "c_id")
+    marked = touched.join(origins, list(READING_KEY), "left")
+    return marked.unionByName(others, allowMissingColumns=True).fillna("kept")

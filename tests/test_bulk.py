@@ -87,3 +87,13 @@ def test_many_corrections_give_the_same_readings_as_few_and_leave_a_plain_scan(s
             many = merged(tmp_path / "many", lines)
         assert rows_of(late_files.merged_readings(many)) == rows_of(late_files.merged_readings(few))
     assert "Join" not in plan_of(many.read(READINGS))
+
+
+def test_only_readings_of_merged_circuits_are_joined_to_their_origin(spark, tmp_path):
+    new_store(spark, tmp_path)
+    snapshot, frame = merged(tmp_path, CORRECTIONS), type(spark.range(0))
+    with patch.object(frame, "join", autospec=True, side_effect=frame.join) as join:
+        origins = late_files.merged_readings(snapshot)
+    (joined,) = (call.args[0] for call in join.call_args_list if "origin" in call.args[1].columns)
+    assert rows_of(joined.select("c_id").distinct()) == [(1,), (2,), (4,)]
+    assert rows_of(origins.groupBy("origin").count()) == [("inserted", 3), ("kept", 50), ("updated", 1)]
