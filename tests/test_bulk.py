@@ -97,3 +97,17 @@ def test_only_readings_of_merged_circuits_are_joined_to_their_origin(spark, tmp_
     (joined,) = (call.args[0] for call in join.call_args_list if "origin" in call.args[1].columns)
     assert rows_of(joined.select("c_id").distinct()) == [(1,), (2,), (4,)]
     assert rows_of(origins.groupBy("origin").count()) == [("inserted", 3), ("kept", 50), ("updated", 1)]
+
+
+def test_many_corrections_lower_a_stored_maximum_and_append_nothing(spark, tmp_path):
+    new_store(spark, tmp_path)
+    with commit(spark, tmp_path) as draft:
+        stored = StoredReadings(draft)
+        stored.ranges.write(readings.power_ranges(stored.read(), stored.table.period().alias("period")))
+    assert rows_of(stored.ranges.read().where("c_id = 1"), "highest_kw") == [(100.0,)]
+    with as_if_many():
+        snapshot = merged(tmp_path, CORRECTIONS)
+    ranges = StoredReadings(snapshot).ranges.read()
+    assert rows_of(ranges) == rows_of(readings.power_ranges(snapshot.read(READINGS)))
+    assert ranges.where("c_id = 1").first().highest_kw < 1
+    assert len(snapshot.folders(READINGS)) == len(snapshot.parts(READINGS))
