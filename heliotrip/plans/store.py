@@ -80,11 +80,13 @@ class StoredReadings:
             return
         key = list(READING_KEY)
         repairs = materialise(repair_durations(self.table.read().select(*key)).where("d != d_key"), "repairs")
-        if periods := self.table.periods_of(repairs):
-            few, stored = fits_broadcast(repairs), self.table.snapshot.read(READINGS, periods).drop("d")
-            repaired = stored.join(F.broadcast(repairs) if few else repairs, key, "left")
+        periods = self.table.periods_of(repairs)
+        if periods and fits_broadcast(repairs):
+            repaired = self.table.snapshot.read(READINGS, periods).drop("d").join(F.broadcast(repairs), key, "left")
             timed = _stored_columns(repaired.withColumn("d", F.coalesce("d", "d_key")))
-            self.table.write(timed, periods, as_stored=few)
+            self.table.write(timed, periods, as_stored=True)
+        elif periods:
+            self._rewrite(periods, circuits_of(repairs))
 
     def add(self, delivered: DataFrame, spans: Sequence[Span] | None = None) -> None:
         """Upsert delivered rows, the highest `src_order` winning. Pass their `spans_of` if it is known already."""

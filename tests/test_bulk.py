@@ -17,7 +17,7 @@ from heliotrip.operators import readings
 from heliotrip.plans import store
 from heliotrip.plans.store import READINGS, StoredReadings
 from heliotrip.sources.snapshots import Draft, Snapshot, commit
-from tests.rows import input_table, rows_of, table
+from tests.rows import input_table, rows_of, session_options, table
 
 # Readings on both sides of the seams of periods, some sent again, and some without a time or a circuit.
 DELIVERED = [
@@ -111,3 +111,14 @@ def test_many_corrections_lower_a_stored_maximum_and_append_nothing(spark, tmp_p
     assert rows_of(ranges) == rows_of(readings.power_ranges(snapshot.read(READINGS)))
     assert ranges.where("c_id = 1").first().highest_kw < 1
     assert len(snapshot.folders(READINGS)) == len(snapshot.parts(READINGS))
+
+
+def test_many_repairs_are_stored_through_one_shuffle(spark, tmp_path):
+    new_store(spark, tmp_path, repaired=False)
+    with as_if_many(), written() as tables, commit(spark, tmp_path) as draft:
+        StoredReadings(draft).repair()
+    stored = draft.read(READINGS)
+    expected = readings.repair_durations(readings.dedupe_readings(input_table("readings", DELIVERED)))
+    assert rows_of(stored) == rows_of(expected, *stored.columns)
+    with session_options({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert shuffles(tables[READINGS]) == 1
