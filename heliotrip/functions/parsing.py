@@ -9,11 +9,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from heliotrip.functions.nulls import finite
+from heliotrip.functions.times import DAY, HOUR, MINUTE
 
 _INTEGER = r"\A *[+-]?[0-9]+ *\z"
 _DECIMAL = r"\A *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 _DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 
 def parse_integer(text: Column, kind: str = "int") -> Column:
@@ -33,5 +34,8 @@ def parse_date(text: Column) -> Column:
 
 def parse_time(text: Column, utc_offset_hours: int = 0) -> Column:
     """The instant of a real wall-clock time written exactly yyyy-MM-dd HH:mm:ss."""
-    zoned = F.concat(text, F.lit(f"{utc_offset_hours:+03d}:00"))
-    return F.when(text.rlike(_TIME), zoned.try_cast("timestamp"))
+    # A cast of text with an offset would parse that offset again for every row.
+    day = F.unix_date(F.substring(text, 1, 10).try_cast("date")).cast("bigint")
+    hours, minutes, seconds = (F.substring(text, start, 2).try_cast("int") for start in (12, 15, 18))
+    second = day * DAY + (hours - utc_offset_hours) * HOUR + minutes * MINUTE + seconds
+    return F.when(text.rlike(_TIME), F.timestamp_seconds(second))

@@ -67,7 +67,9 @@ def local_clock(second: Column) -> Column:
 def clock_text(clock: Column) -> Column:
     """Seconds since midnight as HH:mm:ss."""
     parts = (F.floor(clock / HOUR), F.floor(clock % HOUR / MINUTE), clock % MINUTE)
-    return F.when(clock.isNotNull(), F.format_string("%02d:%02d:%02d", *parts))
+    # `format_string` would parse its pattern again for every row.
+    hours, minutes, seconds = (F.lpad(part.cast("string"), 2, "0") for part in parts)
+    return F.concat(hours, F.lit(":"), minutes, F.lit(":"), seconds)
 
 
 def utc_text(ts: Column | str) -> Column:
