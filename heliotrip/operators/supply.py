@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heliotrip.functions.times import HOUR, MINUTE, period_number, periods_reached
+from heliotrip.functions.times import MINUTE, period_number
 from heliotrip.labels import Response
 from heliotrip.operators.keyed import HotKeys, join_lookup
 from heliotrip.operators.readings import SAMPLE_DURATIONS
@@ -21,16 +21,22 @@ def meter_frequency_errors(
 ) -> DataFrame:
     """Per circuit and duration, how its frequency differs from the mean of its region's log over the same seconds.
 
-    A large error marks a meter that is faulty, mistimed or placed in the wrong region.
+    A large error marks a meter that is faulty, mistimed or placed in the wrong region. The `series` has at most one
+    value per region and second.
     """
     sampled = readings.where(F.isnotnull("f") & F.col("d").isin(*SAMPLE_DURATIONS))
     regions = described_circuits.select("c_id", F.col("s_state").alias("region"))
-    grid_f = F.coalesce(*(F.when(F.col("d") == d, F.col(f"mean_{d}")) for d in SAMPLE_DURATIONS))
+    end, count, grid_f = F.unix_seconds("ts"), F.col("samples_covered"), F.col("grid_f")
+    covered = F.slice("samples", F.col("samples_before") + 1, count)
     error = F.col("f") - grid_f
     return (
         join_lookup(sampled, regions, "c_id", spread_by="ts", hot=busy)
-        .join(_trailing_means(series), ["region", "ts"])
-        .where(grid_f.isNotNull())
+        .withColumn("minute", period_number(end, MINUTE))
+        .join(_samples_by_minute(series), ["region", "minute"])
+        .withColumn("samples_before", _samples_until(end - F.col("d")))
+        .withColumn("samples_covered", _samples_until(end) - F.col("samples_before"))
+        .where(count > 0)
+        .withColumn("grid_f", F.aggregate(covered, F.lit(0.0), lambda total, f: total + f) / count)
         .groupBy("c_id", "d", "region")
         .agg(
             F.count("*").alias("readings"),
@@ -42,24 +48,41 @@ def meter_frequency_errors(
     )
 
 
-def _trailing_means(series: DataFrame) -> DataFrame:
-    """For every second within a minute of a sample, logged or not, the mean frequency over each duration up to it."""
-    second, reach = F.col("second"), max(SAMPLE_DURATIONS) - 1
-    samples = series.select("region", F.unix_seconds("ts").alias("second"), "f")
-    minutes = samples.select("region", periods_reached(second, MINUTE, reach).alias("minute")).distinct()
-    each_second = F.explode(F.sequence(F.col("minute") * MINUTE + 1, (F.col("minute") + 1) * MINUTE))
-    in_hour = Window.partitionBy("region", "hour").orderBy("second")
-    means = {f"mean_{d}": F.avg("f").over(in_hour.rangeBetween(1 - d, 0)) for d in SAMPLE_DURATIONS}
+def _samples_by_minute(series: DataFrame) -> DataFrame:
+    """Per region and minute, the `samples` of the minute before and of its own. No sample duration reaches further.
+
+    They are in time order, and `earlier_mask` and `own_mask` have a bit for each second that has one.
+    """
+    second, is_own = F.unix_seconds("ts"), F.col("minute") == F.col("logged_in")
     return (
-        minutes.select("region", each_second.alias("second"))
-        .join(samples, ["region", "second"], "left")
-        .withColumn("hour", periods_reached(second, HOUR, reach))
-        .withColumns(means)
-        .where(F.col("hour") == period_number(second, HOUR))
-        .select("region", F.timestamp_seconds(second).alias("ts"), *means)
+        series.where("f IS NOT NULL")
+        .groupBy("region", period_number(second, MINUTE).alias("logged_in"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("ts", "f")))["f"].alias("samples"),
+            F.bit_or(_bit(F.pmod(second - 1, F.lit(MINUTE)))).alias("mask"),
+        )
+        .withColumn("minute", F.explode(F.array("logged_in", F.col("logged_in") + 1)))
+        .groupBy("region", "minute")
+        .agg(
+            F.flatten(F.sort_array(F.collect_list(F.struct("logged_in", "samples")))["samples"]).alias("samples"),
+            F.bit_or(F.when(is_own, 0).otherwise(F.col("mask"))).alias("earlier_mask"),
+            F.bit_or(F.when(is_own, F.col("mask")).otherwise(0)).alias("own_mask"),
+        )
     )
 
 
+def _samples_until(second: Column) -> Column:
+    """How many of a minute's `samples` were logged up to a second of that minute or of the one before."""
+    into_minute = second - F.col("minute") * MINUTE
+    earlier = F.col("earlier_mask").bitwiseAND(_bit(F.least(into_minute, F.lit(0)) + MINUTE) - 1)
+    own = F.col("own_mask").bitwiseAND(_bit(F.greatest(into_minute, F.lit(0))) - 1)
+    return F.bit_count(earlier) + F.bit_count(own)
+
+
+def _bit(position: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), position.cast("int"))
+
+
 def voltage_dip_response(aligned: DataFrame, responses: DataFrame, rules: ResponseRules = ResponseRules()) -> DataFrame:
     """Per run, standard and whole percent by which voltage fell in the response window, the disconnection rate.
 

@@ -11,9 +11,9 @@ from heliotrip.labels import Variant
 from heliotrip.operators.metadata import latest_circuits
 from heliotrip.operators.readings import (
     dedupe_readings,
+    reading_versions,
     readings_within,
     repair_by_day,
-    repair_durations,
     seek_circuits,
 )
 from heliotrip.plans.cleaning import Cleaning
@@ -46,7 +46,7 @@ class Delivery(Dataset):
         if self._repaired is not None:
             return self._repaired if spans is None else self._repaired.where(during(spans))
         if spans is None:
-            return repair_durations(self._latest(self.inputs["readings"]))
+            return self._latest_repaired(self.inputs["readings"])
         # Within spans a circuit has few distinct readings, so one shuffle can serve all work on circuits.
         nearby = readings_within(self.inputs["readings"], with_repair_margin(spans))
         return repair_by_day(self._latest(nearby).repartition("c_id"))
@@ -55,7 +55,7 @@ class Delivery(Dataset):
         if self._repaired is not None:
             return super().histories(circuits)
         delivered = seek_circuits(self.inputs["readings"], circuits, self.busy_circuits)
-        return repair_durations(self._latest(delivered))
+        return self._latest_repaired(delivered)
 
     def reading_times(self) -> DataFrame:
         return self.inputs["readings"].select("c_id", "ts").where("c_id IS NOT NULL AND ts IS NOT NULL")
@@ -83,3 +83,7 @@ class Delivery(Dataset):
 
     def _latest(self, delivered: DataFrame) -> DataFrame:
         return dedupe_readings(delivered).drop(*self._unused)
+
+    def _latest_repaired(self, delivered: DataFrame) -> DataFrame:
+        """Over all history, one shuffle and one sort serve both to choose a version and to repair it."""
+        return repair_by_day(reading_versions(delivered), ORDER).drop("day", *self._unused)
