@@ -16,8 +16,9 @@ from heliotrip.jobs import late_files
 from heliotrip.operators import readings
 from heliotrip.plans import store
 from heliotrip.plans.store import READINGS, StoredReadings
+from heliotrip.queries import streams
 from heliotrip.sources.snapshots import Draft, Snapshot, commit
-from tests.rows import input_table, rows_of, session_options, table
+from tests.rows import input_table, rows_of, session_options, table, write_inputs
 
 # Readings on both sides of the seams of periods, some sent again, and some without a time or a circuit.
 DELIVERED = [
@@ -122,3 +123,10 @@ def test_many_repairs_are_stored_through_one_shuffle(spark, tmp_path):
     assert rows_of(stored) == rows_of(expected, *stored.columns)
     with session_options({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert shuffles(tables[READINGS]) == 1
+
+
+def test_a_streams_backlog_is_stored_through_one_shuffle(spark, tmp_path):
+    with written() as tables:
+        stored = streams.stream_ingest_readings(spark, write_inputs(tmp_path, {"readings": DELIVERED}))
+    assert rows_of(stored) == rows_of(readings.dedupe_readings(input_table("readings", DELIVERED)))
+    assert shuffles(tables[READINGS]) == 1
