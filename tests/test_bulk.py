@@ -17,6 +17,7 @@ from heliotrip.operators import readings
 from heliotrip.plans import store
 from heliotrip.plans.store import READINGS, StoredReadings
 from heliotrip.queries import streams
+from heliotrip.queries.folders import delivery_in
 from heliotrip.sources.snapshots import Draft, Snapshot, commit
 from tests.rows import input_table, rows_of, session_options, table, write_inputs
 
@@ -130,3 +131,10 @@ def test_a_streams_backlog_is_stored_through_one_shuffle(spark, tmp_path):
         stored = streams.stream_ingest_readings(spark, write_inputs(tmp_path, {"readings": DELIVERED}))
     assert rows_of(stored) == rows_of(readings.dedupe_readings(input_table("readings", DELIVERED)))
     assert shuffles(tables[READINGS]) == 1
+
+
+def test_a_deliverys_history_is_deduplicated_and_repaired_in_one_shuffle(spark, tmp_path):
+    repaired = delivery_in(spark, write_inputs(tmp_path, {"readings": DELIVERED}), energy_only=False).readings()
+    expected = readings.repair_durations(readings.dedupe_readings(input_table("readings", DELIVERED)))
+    assert shuffles(repaired) == 1
+    assert rows_of(repaired) == rows_of(expected.drop("src_order"))
