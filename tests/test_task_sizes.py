@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from heliotrip.queries import ingest
+from heliotrip.queries.folders import delivery_in
+from heliotrip.sources.scratch import materialise
 from tests.rows import T0, input_table, session_options
 
 ROWS = 40_000
@@ -34,3 +36,10 @@ def test_no_task_resamples_much_of_a_large_delivery(spark, folder):
             assert spark.conf.getAll.get(f"spark.sql.{name}") == before.get(f"spark.sql.{name}")
     sizes = [size for _, size in minutes.groupBy(F.input_file_name()).count().collect()]
     assert sum(sizes) == ROWS and max(sizes) < ROWS / 4
+
+
+def test_no_task_scans_much_of_a_large_delivery_for_an_intermediate_table(spark, folder):
+    with session_options(COARSE_SESSION):
+        scanned = delivery_in(spark, folder).inputs["readings"].withColumn("task", F.spark_partition_id())
+        sizes = [size for _, size in materialise(scanned, "readings").groupBy("task").count().collect()]
+    assert sum(sizes) == ROWS and max(sizes) < ROWS / 4
