@@ -100,7 +100,8 @@ def join_in_slices(
         counted = side.join(F.broadcast(listed), F.struct(*key) == F.col("_hot_key"), "left")
         return counted.drop("_hot_key").fillna({"_slice": others})
 
-    sliced = with_slices(rows).withColumn("_slice", F.pmod(F.xxhash64(spread_by), "_slice"))
+    # A slice that cannot be null draws no filter from an inner join, so joins of any kind can share this shuffle.
+    sliced = with_slices(rows).withColumn("_slice", F.coalesce(F.pmod(F.xxhash64(spread_by), "_slice"), F.lit(0)))
     copied = with_slices(lookup).withColumn("_slice", F.explode(F.sequence(F.lit(0), F.col("_slice") - 1)))
     return sliced.join(copied, [*key, "_slice"], how).drop("_slice")
 

@@ -38,6 +38,7 @@ class Cleaning:
         self._given_date = daylight_date
         self._only_sites = only_sites
         self._period = (F.lit(0) if period is None else period).alias("period")
+        self._known_totals: DataFrame | None = None
 
     @computed_once
     def daylight_date(self) -> date | None:
@@ -61,9 +62,18 @@ class Cleaning:
         return self._totals.select("c_id", "period", *range_measures())
 
     def tables(self) -> CleanedTables:
-        """The cleaned sites and the cleaned circuits. Their two passes over the readings run side by side."""
-        sites, profiles = in_parallel(self.dataset.spark, lambda: materialise(self.sites(), "sites"), self.profiles)
-        return CleanedTables(sites, clean_circuits(profiles, sites))
+        """The cleaned sites and the cleaned circuits.
+
+        Their two passes over the readings are one plan. So if the circuits are too many to broadcast, Spark shuffles
+        the readings once for both joins.
+        """
+        totals, peaks, corrected = in_parallel(
+            self.dataset.spark, self._plan_totals, self.peaks, lambda: self.corrected_sites
+        )
+        both = materialise(totals.unionByName(peaks, allowMissingColumns=True), "totals-and-peaks")
+        self._known_totals = both.where("site_id IS NULL").select(*totals.columns)
+        sites = materialise(clean_sites(corrected, both.where("site_id IS NOT NULL").select(*peaks.columns)), "sites")
+        return CleanedTables(sites, clean_circuits(self.profiles(), sites))
 
     @computed_once
     def sunlit_circuits(self) -> DataFrame:
@@ -79,12 +89,16 @@ class Cleaning:
 
     @computed_once
     def _totals(self) -> DataFrame:
-        totals = circuit_totals(self._readings, self.sunlit_circuits, self._period, busy=self.dataset.busy_circuits)
-        return materialise(totals, "circuit-totals")
+        return materialise(self._plan_totals(), "circuit-totals") if self._known_totals is None else self._known_totals
+
+    def _plan_totals(self) -> DataFrame:
+        return circuit_totals(self._readings, self.sunlit_circuits, self._period, busy=self.dataset.busy_circuits)
 
     @computed_once
     def _readings(self) -> DataFrame:
-        return self.dataset.readings() if self._only_sites is None else self.dataset.histories(self._circuits)
+        readings = self.dataset.readings() if self._only_sites is None else self.dataset.histories(self._circuits)
+        # No reading lacks a circuit, but an inner join adds this filter, and only equal plans share a shuffle.
+        return readings.where("c_id IS NOT NULL")
 
     @computed_once
     def _circuits(self) -> DataFrame:
