@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heliotrip.session import computed_once
+from heliotrip.session import computed_once, dealt_by
 from heliotrip.sources.schemas import ORDER
 from heliotrip.sources.scratch import materialise
 
@@ -106,6 +106,11 @@ def join_in_slices(
     return sliced.join(copied, [*key, "_slice"], how).drop("_slice")
 
 
+def join_in_bounded_tasks(readings: DataFrame, lookup: DataFrame, on: str) -> DataFrame:
+    """Inner join on a key that no great share of the readings has. If it takes a shuffle, no task sorts many."""
+    return (readings if fits_broadcast(lookup) else dealt_by(readings, on)).join(lookup, on)
+
+
 def set_apart(rows: DataFrame, keys: DataFrame, on: str) -> tuple[DataFrame, DataFrame]:
     """Without a shuffle, the rows that may have one of the `keys`, and the others, which surely have none.
 

@@ -12,7 +12,7 @@ from heliotrip.operators.checks import check_runs, screen_sites
 from heliotrip.operators.coverage import detect_load_shedding
 from heliotrip.operators.droop import droop_targets
 from heliotrip.operators.frequency import downsample_curves, frequency_series, run_curves
-from heliotrip.operators.keyed import checksum
+from heliotrip.operators.keyed import checksum, join_in_bounded_tasks
 from heliotrip.operators.readings import with_power
 from heliotrip.operators.selection import TRACE, offset_counts, select_cohort, select_run_readings, with_alignment
 from heliotrip.plans.dataset import Dataset
@@ -66,7 +66,7 @@ class Event:
         readings, *variants = in_parallel(
             dataset.spark, lambda: self.readings, *(partial(describe, variant) for variant in dataset.variants)
         )
-        described = with_power(readings.join(reduce(DataFrame.unionByName, variants), "c_id"))
+        described = with_power(join_in_bounded_tasks(readings, reduce(DataFrame.unionByName, variants), "c_id"))
         return described.withColumn("time_offset", time_offset("ts", "d"))
 
     @computed_once

@@ -83,9 +83,7 @@ def bounded_tasks(rows: DataFrame) -> Iterator[None]:
     A session that already cuts its work finer than `TASK_BYTES` keeps its own sizes.
     """
     spark = rows.sparkSession
-    most = int(spark.conf.get(TASK_BYTES, str(_DEFAULT_TASK_BYTES)))
-    # Rows take two to three times the room in a shuffle that they take in Parquet.
-    partitions = min(3 * _meter_bytes(rows) // most, _MOST_PARTITIONS)
+    most, partitions = _task_bytes(spark), _partitions_for(rows)
     with ExitStack() as held:
         if partitions:
             as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
@@ -96,6 +94,27 @@ def bounded_tasks(rows: DataFrame) -> Iterator[None]:
         yield
 
 
+def dealt_by(rows: DataFrame, *key: str) -> DataFrame:
+    """Meter data shuffled by a key into tasks of bounded size, for joins, groups and windows on that key to reuse.
+
+    The number of tasks is part of the plan. So unlike `bounded_tasks`, it also holds for a result that the caller
+    computes later. Rows that would not fill one task are left as they are.
+    """
+    partitions = _partitions_for(rows)
+    if not partitions:
+        return rows
+    return rows.repartition(max(partitions, rows.sparkSession.sparkContext.defaultParallelism), *key)
+
+
+def _task_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(TASK_BYTES, str(_DEFAULT_TASK_BYTES)))
+
+
+def _partitions_for(rows: DataFrame) -> int:
+    # Rows take two to three times the room in a shuffle that they take in Parquet.
+    return min(3 * _meter_bytes(rows) // _task_bytes(rows.sparkSession), _MOST_PARTITIONS)
+
+
 def _meter_bytes(rows: DataFrame) -> int:
     """The known size of the tables with a `c_id` behind a plan. One that is read twice counts once."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from heliotrip.plans.cleaning import Cleaning
 from heliotrip.plans.delivery import Delivery
-from heliotrip.queries import folders
+from heliotrip.queries import events, folders
 from heliotrip.sources import scratch
 from heliotrip.sources.schemas import INPUTS, ORDER
 from tests.rows import rows_of, session_options, write_inputs
@@ -19,6 +19,7 @@ from tests.rows import rows_of, session_options, write_inputs
 CIRCUITS, SECONDS = range(1, 201), range(-120, 180, 5)
 READINGS = len(CIRCUITS) * len(SECONDS)
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+COARSE_SESSION = {"spark.heliotrip.taskBytes": "4096", "spark.sql.shuffle.partitions": "1"}
 
 
 def row(name: str, **values) -> tuple:
@@ -64,6 +65,11 @@ def shuffles(rows: DataFrame) -> list[tuple[int, int]]:
     return [(moved, parts) for moved, parts in below(rows._jdf.queryExecution().executedPlan()) if moved > READINGS / 4]
 
 
+def largest_share(rows: DataFrame) -> float:
+    """The share of all readings that a partition gets on average, in the shuffle where that is highest."""
+    return max(moved / parts for moved, parts in shuffles(rows)) / READINGS
+
+
 @contextmanager
 def intermediate_shuffles() -> Iterator[list[tuple[int, int]]]:
     """Once the block has ended, the `shuffles` of all the intermediate tables that it wrote."""
@@ -81,3 +87,10 @@ def test_cleaning_shuffles_the_readings_to_their_circuits_once(spark, folder, re
             cleaned = Cleaning(repaired).tables()
         assert len(moved) == len(shuffles(Cleaning(repaired).peaks()))
     assert list(map(rows_of, cleaned)) == list(map(rows_of, expected))
+
+
+def test_loaded_readings_meet_their_metadata_in_small_tasks(spark, folder):
+    with session_options(NO_BROADCAST | COARSE_SESSION):
+        loaded = events.load_event(spark, folder)
+        assert largest_share(loaded) < 0.25
+    assert loaded.count() == 2 * READINGS
