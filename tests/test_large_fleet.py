@@ -94,3 +94,21 @@ def test_loaded_readings_meet_their_metadata_in_small_tasks(spark, folder):
         loaded = events.load_event(spark, folder)
         assert largest_share(loaded) < 0.25
     assert loaded.count() == 2 * READINGS
+
+
+@pytest.mark.parametrize("rows_per_slice", [40, 1000])
+def test_readings_of_a_sites_only_solar_circuit_are_not_shuffled_again_for_its_peak(repaired, rows_per_slice):
+    with session_options(NO_BROADCAST | {"spark.heliotrip.join.rowsPerSlice": str(rows_per_slice)}):
+        assert len(shuffles(Cleaning(repaired).peaks())) == 1
+
+
+@pytest.mark.parametrize("options", [{}, NO_BROADCAST, NO_BROADCAST | {"spark.heliotrip.join.rowsPerSlice": "1"}])
+def test_peaks_count_each_circuits_shortest_reading_however_they_are_joined(spark, tmp_path, options):
+    lone = [(0, 1, 30, 3e4), (0, 1, 60, 54e4), (60, 1, 30, None), (60, 1, 60, 12e4), (0, 2, 60, 6e6)]
+    shared = [(0, 3, 30, 3e4), (0, 3, 60, 54e4), (0, 4, 60, -18e4), (60, 3, 60, 18e4), (61, 4, 60, -18e4)]
+    idle = [(0, 5, 60, 0.0), (60, 5, 60, 6e4), (0, 6, 60, 6e4)]
+    solar = [(1, 1, "pv_site", 1), (3, 2, "pv_site", 1), (4, 2, "pv_site", -1), (5, 3, "pv_site", -1)]
+    tables = {"readings": lone + shared + idle, "circuits": [*solar, (2, 1, "load", 1), (6, None, "pv_site", 1)]}
+    with session_options(options):
+        peaks = rows_of(Cleaning(folders.delivery_in(spark, write_inputs(tmp_path, tables))).peaks())
+    assert repr(peaks) == "[(1, 2.0), (2, 4.0), (3, 0.0)]"
