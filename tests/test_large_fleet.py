@@ -13,6 +13,7 @@ from heliotrip.plans.cleaning import Cleaning
 from heliotrip.plans.delivery import Delivery
 from heliotrip.queries import events, folders
 from heliotrip.sources import scratch
+from heliotrip.sources.inputs import Inputs
 from heliotrip.sources.schemas import INPUTS, ORDER
 from tests.rows import rows_of, session_options, write_inputs
 
@@ -112,3 +113,10 @@ def test_peaks_count_each_circuits_shortest_reading_however_they_are_joined(spar
     with session_options(options):
         peaks = rows_of(Cleaning(folders.delivery_in(spark, write_inputs(tmp_path, tables))).peaks())
     assert repr(peaks) == "[(1, 2.0), (2, 4.0), (3, 0.0)]"
+
+
+def test_a_store_is_cleaned_for_analysis_through_one_shuffle_of_its_readings(spark, folder):
+    with session_options(NO_BROADCAST), intermediate_shuffles() as moved:
+        store = folders.cleaned_store(Inputs(spark, folder))
+    assert [rows for rows, _ in moved] == [READINGS]
+    assert store.cleaned.circuits.count() == len(CIRCUITS)
