@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from heliotrip.functions.equipment import power_kw
 from heliotrip.functions.nulls import finite
 from heliotrip.functions.times import DAY, MINUTE, Span, covering_spans, during, period_number, periods_reached
-from heliotrip.operators.keyed import HotKeys, join_lookup, latest_per_key
+from heliotrip.operators.keyed import HotKeys, fits_broadcast, join_lookup, latest_per_key
 from heliotrip.sources.schemas import ORDER
+from heliotrip.sources.scratch import materialise
 
 # A meter may report several durations at one instant, so the delivered duration is part of the key.
 READING_KEY = ("c_id", "ts", "d_key")
@@ -127,6 +128,9 @@ def readings_of_circuits(readings: DataFrame, circuit_ids: DataFrame, busy: HotK
     """The readings whose `c_id` is listed, each once however often it is listed."""
     spread_by = ORDER if ORDER in readings.columns else "ts"
     listed = circuit_ids.select("c_id").distinct()
+    if not fits_broadcast(listed):
+        # The planner takes a filtered list to be as long as its whole table. Written out, it has its true size.
+        listed = materialise(listed, "circuit-ids")
     return join_lookup(readings, listed, "c_id", "left_semi", spread_by=spread_by, hot=busy)
 
 

@@ -9,6 +9,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import DataFrame
 
+from heliotrip.operators.readings import readings_of_circuits
 from heliotrip.plans.cleaning import Cleaning
 from heliotrip.plans.delivery import Delivery
 from heliotrip.queries import events, folders
@@ -120,3 +121,11 @@ def test_a_store_is_cleaned_for_analysis_through_one_shuffle_of_its_readings(spa
         store = folders.cleaned_store(Inputs(spark, folder))
     assert [rows for rows, _ in moved] == [READINGS]
     assert store.cleaned.circuits.count() == len(CIRCUITS)
+
+
+def test_a_few_circuits_chosen_from_a_large_table_need_no_shuffle_of_the_readings(spark, repaired):
+    fleet = scratch.materialise(spark.range(100_000).selectExpr("id AS c_id", "id < 50 AS changed"), "fleet")
+    with session_options({"spark.sql.autoBroadcastJoinThreshold": "4096"}):
+        histories = readings_of_circuits(repaired.readings(), fleet.where("changed"))
+        assert shuffles(histories) == []
+    assert rows_of(histories) == rows_of(repaired.readings().where("c_id < 50"), *histories.columns)
