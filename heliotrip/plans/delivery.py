@@ -11,6 +11,7 @@ from heliotrip.labels import Variant
 from heliotrip.operators.metadata import latest_circuits
 from heliotrip.operators.readings import (
     dedupe_readings,
+    power_ranges,
     reading_versions,
     readings_within,
     repair_by_day,
@@ -57,6 +58,12 @@ class Delivery(Dataset):
         delivered = seek_circuits(self.inputs["readings"], circuits, self.busy_circuits)
         return self._latest_repaired(delivered)
 
+    def power_ranges(self, circuits: DataFrame) -> DataFrame:
+        """Readings that are kept repaired are reduced as they are scanned, and only their ranges meet the circuits."""
+        if self._repaired is None:
+            return super().power_ranges(circuits)
+        return materialise(power_ranges(self._repaired).join(circuits, "c_id", "left_semi"), "power-ranges")
+
     def reading_times(self) -> DataFrame:
         return self.inputs["readings"].select("c_id", "ts").where("c_id IS NOT NULL AND ts IS NOT NULL")
 

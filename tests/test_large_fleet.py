@@ -129,3 +129,11 @@ def test_a_few_circuits_chosen_from_a_large_table_need_no_shuffle_of_the_reading
         histories = readings_of_circuits(repaired.readings(), fleet.where("changed"))
         assert shuffles(histories) == []
     assert rows_of(histories) == rows_of(repaired.readings().where("c_id < 50"), *histories.columns)
+
+
+def test_power_ranges_of_a_repaired_delivery_need_no_shuffle_of_the_readings(spark, folder, repaired):
+    circuits = spark.range(5, 2000).toDF("c_id")
+    with session_options(NO_BROADCAST), intermediate_shuffles() as moved:
+        ranges = repaired.power_ranges(circuits)
+    assert moved == []
+    assert rows_of(ranges) == rows_of(folders.delivery_in(spark, folder).power_ranges(circuits))
