@@ -15,7 +15,7 @@ from heliotrip.operators.metadata import NAME_COLUMNS
 from heliotrip.operators.readings import with_max_power, with_power
 from heliotrip.operators.selection import TRACE, keep_listed, select_cohort
 from heliotrip.plans.event import Event
-from heliotrip.session import computed_once, in_parallel
+from heliotrip.session import computed_once, dealt_by, in_parallel
 from heliotrip.sources.scratch import materialise
 
 # Columns of `Study.circuits`, by the step that they need.
@@ -81,7 +81,7 @@ class Study:
     @computed_once
     def normalised(self) -> DataFrame:
         """The aligned readings, with their power as a fraction of that at t0."""
-        return normalise.with_norm_power(self.aligned)
+        return normalise.with_norm_power(dealt_by(self.aligned, *TRACE))
 
     @computed_once
     def daily_normalised(self) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from heliotrip.operators.readings import readings_of_circuits
 from heliotrip.plans.cleaning import Cleaning
 from heliotrip.plans.delivery import Delivery
-from heliotrip.queries import events, folders
+from heliotrip.queries import cohorts, events, folders
 from heliotrip.sources import scratch
 from heliotrip.sources.inputs import Inputs
 from heliotrip.sources.schemas import INPUTS, ORDER
@@ -137,3 +137,11 @@ def test_power_ranges_of_a_repaired_delivery_need_no_shuffle_of_the_readings(spa
         ranges = repaired.power_ranges(circuits)
     assert moved == []
     assert rows_of(ranges) == rows_of(folders.delivery_in(spark, folder).power_ranges(circuits))
+
+
+def test_response_bands_normalise_their_readings_in_small_tasks(spark, folder):
+    with session_options(COARSE_SESSION):
+        bands = cohorts.approx_response_bands(spark, folder)
+        moved, parts = max(shuffles(bands))
+    assert moved == READINGS and parts > 4
+    assert rows_of(bands, "ts", "circuits") == [(second, len(CIRCUITS)) for second in SECONDS]
