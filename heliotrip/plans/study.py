@@ -10,7 +10,7 @@ from heliotrip.errors import SettingsError
 from heliotrip.labels import Variant
 from heliotrip.operators import cohorts, droop, location, normalise, reconnection, registry, response, upscaling
 from heliotrip.operators.coverage import SHEDDING_COLUMNS
-from heliotrip.operators.keyed import join_lookup
+from heliotrip.operators.keyed import fits_broadcast, join_lookup
 from heliotrip.operators.metadata import NAME_COLUMNS
 from heliotrip.operators.readings import with_max_power, with_power
 from heliotrip.operators.selection import TRACE, keep_listed, select_cohort
@@ -81,7 +81,7 @@ class Study:
     @computed_once
     def normalised(self) -> DataFrame:
         """The aligned readings, with their power as a fraction of that at t0."""
-        return normalise.with_norm_power(dealt_by(self.aligned, *TRACE))
+        return normalise.with_norm_power(self._aligned_by(*TRACE))
 
     @computed_once
     def daily_normalised(self) -> DataFrame:
@@ -200,9 +200,21 @@ class Study:
         factors = materialise(self.performance.select(*key, "site_performance_factor"), "performance")
         return join_lookup(readings, factors, key, "left", spread_by="c_id")
 
+    @computed_once
+    def _carried(self) -> DataFrame:
+        """The columns of the cohort that its readings carry."""
+        return self.cohort.select("c_id", "polarity", "site_id", "s_state", "sum_ac", "standard_version", "size_group")
+
     def _in_cohort(self, readings: DataFrame) -> DataFrame:
-        columns = ("c_id", "polarity", "site_id", "s_state", "sum_ac", "standard_version", "size_group")
-        return with_power(readings.join(self.cohort.select(*columns), "c_id"))
+        return with_power(readings.join(self._carried, "c_id"))
+
+    def _aligned_by(self, *key: str) -> DataFrame:
+        """The `aligned` readings from one shuffle into tasks of bounded size, by circuit or by run and circuit."""
+        self._load(grids=True)
+        if fits_broadcast(self._carried):
+            return dealt_by(self.aligned, *key)
+        cohort = self.event.aligned_circuits.join(self._carried, "c_id") if "run_id" in key else self._carried
+        return with_power(dealt_by(self.event.flagged.where("aligned"), *key).join(cohort, list(key)))
 
     def _with_response(self, rows: DataFrame) -> DataFrame:
         rules = self.settings.response

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from heliotrip.operators.readings import readings_of_circuits
 from heliotrip.plans.cleaning import Cleaning
 from heliotrip.plans.delivery import Delivery
+from heliotrip.plans.study import Study
 from heliotrip.queries import cohorts, events, folders
 from heliotrip.sources import scratch
 from heliotrip.sources.inputs import Inputs
@@ -145,3 +146,12 @@ def test_response_bands_normalise_their_readings_in_small_tasks(spark, folder):
         moved, parts = max(shuffles(bands))
     assert moved == READINGS and parts > 4
     assert rows_of(bands, "ts", "circuits") == [(second, len(CIRCUITS)) for second in SECONDS]
+
+
+def test_power_is_compared_with_that_at_t0_through_one_shuffle_into_small_tasks(spark, folder):
+    study = folders.raw_study(spark, folder)
+    expected = Study(study.event, "raw").normalised
+    with session_options(NO_BROADCAST | COARSE_SESSION):
+        ((moved, parts),) = shuffles(study.normalised)
+    assert moved == READINGS and parts > 4
+    assert rows_of(study.normalised, *expected.columns) == rows_of(expected)
