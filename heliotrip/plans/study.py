@@ -87,7 +87,7 @@ class Study:
     def daily_normalised(self) -> DataFrame:
         """The normalised readings, with their power also as a fraction of the circuit's highest."""
         self._load(grids=True, power_ranges=True)
-        return normalise.with_daily_norm_power(self.aligned, self.power_ranges)
+        return normalise.with_daily_norm_power(self._aligned_by("c_id"), self.power_ranges)
 
     @computed_once
     def performance(self) -> DataFrame:

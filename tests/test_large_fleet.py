@@ -155,3 +155,11 @@ def test_power_is_compared_with_that_at_t0_through_one_shuffle_into_small_tasks(
         ((moved, parts),) = shuffles(study.normalised)
     assert moved == READINGS and parts > 4
     assert rows_of(study.normalised, *expected.columns) == rows_of(expected)
+
+
+def test_power_is_compared_with_the_highest_ever_in_small_tasks(spark, folder):
+    with session_options(COARSE_SESSION):
+        normalised = events.daily_norm_power(spark, folder)
+        assert largest_share(normalised) < 0.25
+    assert normalised.count() == READINGS
+    assert rows_of(normalised.groupBy("c_id").max("c_id_daily_norm_power")) == [(c_id, 1.0) for c_id in CIRCUITS]
