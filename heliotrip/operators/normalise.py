@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from heliotrip.functions.nulls import finite, strict
 from heliotrip.operators.readings import with_max_power
 from heliotrip.operators.selection import whole_trace
+from heliotrip.session import dealt_by
 
 # A site that ran at no more than this share of its capacity at t0 has nothing to be compared with.
 _LEAST_FACTOR_AT_T0 = 0.00001
@@ -44,8 +45,10 @@ def site_performance(readings: DataFrame, site_columns: Sequence[str] = ()) -> D
     """
     factor, factor_at_t0 = F.col("site_performance_factor"), F.col("factor_at_t0")
     return (
-        readings.groupBy("run_id", "site_id", "ts", "t0", "sum_ac", *site_columns)
+        dealt_by(readings, "site_id", "ts")
+        .groupBy("run_id", "site_id", "ts", "t0", "sum_ac", *site_columns)
         .agg(F.try_divide(strict(F.sum, "power_kw"), "sum_ac").alias("site_performance_factor"))
+        .transform(dealt_by, "run_id", "site_id")
         .withColumn("factor_at_t0", _at_t0("site_performance_factor", Window.partitionBy("run_id", "site_id")))
         .withColumn("site_norm_power", F.when(factor_at_t0 > _LEAST_FACTOR_AT_T0, factor / factor_at_t0))
         .drop("t0", "sum_ac", "factor_at_t0")

@@ -10,7 +10,7 @@ from heliotrip.errors import SettingsError
 from heliotrip.labels import Variant
 from heliotrip.operators import cohorts, droop, location, normalise, reconnection, registry, response, upscaling
 from heliotrip.operators.coverage import SHEDDING_COLUMNS
-from heliotrip.operators.keyed import fits_broadcast, join_lookup
+from heliotrip.operators.keyed import fits_broadcast, join_in_bounded_tasks, join_lookup
 from heliotrip.operators.metadata import NAME_COLUMNS
 from heliotrip.operators.readings import with_max_power, with_power
 from heliotrip.operators.selection import TRACE, keep_listed, select_cohort
@@ -96,7 +96,9 @@ class Study:
         A list of responses decides which circuits add to the output. The other label lists only decide
         which sites are reported.
         """
-        readings, labels = self.aligned, self.settings.labels
+        self._load(grids=True)
+        readings = with_power(join_in_bounded_tasks(self.event.flagged.where("aligned"), self._carried, "c_id"))
+        labels = self.settings.labels
         if labels.responses:
             kept = keep_listed(self.responses, {"response_category": labels.responses})
             readings = readings.join(kept, TRACE, "left_semi")

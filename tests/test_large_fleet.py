@@ -17,7 +17,7 @@ from heliotrip.queries import cohorts, events, folders
 from heliotrip.sources import scratch
 from heliotrip.sources.inputs import Inputs
 from heliotrip.sources.schemas import INPUTS, ORDER
-from tests.rows import rows_of, session_options, write_inputs
+from tests.rows import T0, rows_of, session_options, write_inputs
 
 CIRCUITS, SECONDS = range(1, 201), range(-120, 180, 5)
 READINGS = len(CIRCUITS) * len(SECONDS)
@@ -163,3 +163,12 @@ def test_power_is_compared_with_the_highest_ever_in_small_tasks(spark, folder):
         assert largest_share(normalised) < 0.25
     assert normalised.count() == READINGS
     assert rows_of(normalised.groupBy("c_id").max("c_id_daily_norm_power")) == [(c_id, 1.0) for c_id in CIRCUITS]
+
+
+def test_sites_are_summed_and_normalised_in_small_tasks(spark, folder):
+    with session_options(COARSE_SESSION):
+        sites = events.site_performance(spark, folder)
+        assert largest_share(sites) < 0.25
+    assert sites.count() == len(CIRCUITS[9:]) * len(SECONDS)
+    at_t0 = rows_of(sites.where(sites.ts == T0), "site_id", "site_performance_factor", "site_norm_power")
+    assert at_t0 == [(10, 4.0, 1.0), *((site_id, 0.4, 1.0) for site_id in CIRCUITS[10:])]
