@@ -38,10 +38,13 @@ CIRCUIT_REPORT_COLUMNS = (
 CLEANED_CIRCUIT_COLUMNS = (*CIRCUIT_REPORT_COLUMNS, *MANUAL_LABELS)
 
 
-def circuit_totals(readings: DataFrame, circuits: DataFrame, *within: Column, busy: HotKeys | None = None) -> DataFrame:
+def circuit_totals(
+    readings: DataFrame, circuits: DataFrame, *within: Column, busy: HotKeys | None = None, in_slices: bool = False
+) -> DataFrame:
     """In one pass, the joules by day and night and the `power_ranges` of every circuit with a reading, known or not.
 
     `circuits` carry their `dawn` and `dusk`; without those, both energies are 0. `within` cuts histories into parts.
+    `in_slices` sums the slices that `interval_power` can keep, so that a plan with both shuffles the readings once.
     """
     clock, has_power = local_clock(F.unix_seconds("ts")), F.isnotnull("power_kw")
     by_day = (clock > F.col("dawn")) & (clock < F.col("dusk"))
@@ -49,7 +52,7 @@ def circuit_totals(readings: DataFrame, circuits: DataFrame, *within: Column, bu
     night_joules = F.sum(F.when(has_power & ~by_day, F.abs("e")).otherwise(0.0))
     sunlit = circuits.select("c_id", "polarity", "dawn", "dusk")
     return (
-        with_power(join_lookup(readings, sunlit, "c_id", "left", spread_by="ts", hot=busy))
+        with_power(join_lookup(readings, sunlit, "c_id", "left", spread_by="ts", hot=busy, keep_slices=in_slices))
         .groupBy("c_id", *within)
         .agg(
             day_joules.alias("day_joules"),

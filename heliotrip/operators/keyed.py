@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heliotrip.session import computed_once, dealt_by
+from heliotrip.session import computed_once, dealt_by, fills_several_tasks
 from heliotrip.sources.schemas import ORDER
 from heliotrip.sources.scratch import materialise
 
@@ -22,6 +22,9 @@ LISTED_KEYS = 10_000
 # The column that numbers the slices of a key.
 SLICE = "_slice"
 
+# Few beside the rows of a task, and so many that up to billions of rows only a hot key crowds one.
+_SIEVE_BUCKETS = 4096
+
 
 class Slicing(NamedTuple):
     """The number of slices of each of the largest keys, and that of every other key."""
@@ -35,21 +38,30 @@ class HotKeys:
 
     The keys are counted when a join first needs them, and once however many joins do. `rows` need only have at least
     as many rows per key as the joined ones, so a raw scan can stand in for a plan that is costly to compute.
+
+    Where many keys are scattered over all tasks, their counts hardly collapse before they are shuffled. `sift` spends
+    a second pass on sparing that: it counts buckets of keys first, and then only the keys of the crowded ones.
     """
 
-    def __init__(self, rows: DataFrame, key: Sequence[str]) -> None:
-        self._rows, self._key = rows, key
+    def __init__(self, rows: DataFrame, key: Sequence[str], *, sift: bool = False) -> None:
+        self._rows, self._key, self._sift = rows, key, sift
 
     @computed_once
     def slicing(self) -> Slicing:
         """The slices of every key, null keys included."""
         per_slice = int(self._rows.sparkSession.conf.get(ROWS_PER_SLICE, str(_DEFAULT_ROWS_PER_SLICE)))
-        largest = self._rows.groupBy(*self._key).count().where(F.col("count") > per_slice).orderBy(F.desc("count"))
+        rows = self._in_buckets_over(per_slice) if self._sift else self._rows
+        largest = rows.groupBy(*self._key).count().where(F.col("count") > per_slice).orderBy(F.desc("count"))
         columns = (F.struct(*self._key).alias("_hot_key"), F.ceil(F.col("count") / per_slice).alias(SLICE))
         listed = materialise(largest.limit(LISTED_KEYS).select(*columns), "hot-keys")
         count, fewest = listed.agg(F.count("*"), F.min(SLICE)).first()
         return Slicing(listed if count else None, fewest if count == LISTED_KEYS else 1)
 
+    def _in_buckets_over(self, size: int) -> DataFrame:
+        hashed = self._rows.withColumn("_bucket", F.pmod(F.xxhash64(*self._key), F.lit(_SIEVE_BUCKETS)))
+        crowded = hashed.groupBy("_bucket").count().where(F.col("count") > size)
+        return hashed.join(F.broadcast(crowded), "_bucket", "left_semi")
+
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: str = ORDER) -> DataFrame:
     """For each key without a null in it, the whole row with the highest `order`.
@@ -85,13 +97,16 @@ def join_lookup(
     A lookup within the session's broadcast threshold is broadcast. Otherwise the join is shuffled, and
     each hot key is first cut into slices by `spread_by`, a column of `rows` that varies within a key.
     Without `hot`, finding those keys takes a pass over `rows`. With `keep_slices`, a shuffled join keeps its
-    `SLICE` column, so that later work by key and slice needs no shuffle of its own.
+    `SLICE` column, so that later work by key and slice needs no shuffle of its own. For the sake of that work, meter
+    data that fills several tasks is then shuffled however small the lookup is.
     """
-    key = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(lookup):
+    key, is_small = [on] if isinstance(on, str) else list(on), fits_broadcast(lookup)
+    if is_small and not (keep_slices and fills_several_tasks(rows)):
         return rows.join(F.broadcast(lookup), key, how)
-    join = _join_keeping_slices if keep_slices else join_in_slices
-    return join(rows, lookup, key, how, spread_by=spread_by, hot=hot)
+    if not keep_slices:
+        return join_in_slices(rows, lookup, key, how, spread_by=spread_by, hot=hot)
+    strategy = "shuffle_hash" if is_small else "merge"
+    return _join_keeping_slices(rows, lookup, key, how, spread_by=spread_by, hot=hot, strategy=strategy)
 
 
 def join_in_slices(
@@ -102,11 +117,21 @@ def join_in_slices(
 
 
 def _join_keeping_slices(
-    rows: DataFrame, lookup: DataFrame, key: list[str], how: str, *, spread_by: str, hot: HotKeys | None
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: list[str],
+    how: str,
+    *,
+    spread_by: str,
+    hot: HotKeys | None,
+    strategy: str | None = None,
 ) -> DataFrame:
+    def hinted(side: DataFrame) -> DataFrame:
+        return side.hint(strategy) if strategy else side
+
     listed, others = (hot or HotKeys(rows, key)).slicing
     if listed is None:
-        return rows.join(lookup, key, how).withColumn(SLICE, F.lit(0))
+        return rows.join(hinted(lookup), key, how).withColumn(SLICE, F.lit(0))
 
     def with_slices(side: DataFrame) -> DataFrame:
         counted = side.join(F.broadcast(listed), F.struct(*key) == F.col("_hot_key"), "left")
@@ -115,7 +140,7 @@ def _join_keeping_slices(
     # A slice that cannot be null draws no filter from an inner join, so joins of any kind can share this shuffle.
     sliced = with_slices(rows).withColumn(SLICE, F.coalesce(F.pmod(F.xxhash64(spread_by), SLICE), F.lit(0)))
     copied = with_slices(lookup).withColumn(SLICE, F.explode(F.sequence(F.lit(0), F.col(SLICE) - 1)))
-    return sliced.join(copied, [*key, SLICE], how)
+    return sliced.join(hinted(copied), [*key, SLICE], how)
 
 
 def join_in_bounded_tasks(readings: DataFrame, lookup: DataFrame, on: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heliotrip.functions.nulls import changed, choose, finite, strict
+from heliotrip.functions.times import DAY, period_number
 from heliotrip.labels import MISSING, PV_TYPES
 from heliotrip.operators.keyed import SLICE, join_lookup, latest_per_key
 from heliotrip.operators.metadata import PREMISES_COLUMNS, from_first_row, listed_in_order
@@ -20,6 +21,9 @@ _WATTS_ABOVE_RATIO = 0.1
 _LEAST_DC_SHARE = 0.9
 _LEAST_AC_SHARE = 0.6
 
+# A site's day is cut into a part for every so many circuits. Even meters of 1 s then put few rows in one task.
+_CIRCUITS_PER_PART = 8
+
 CLEANED_SITE_COLUMNS = (
     "site_id",
     *PREMISES_COLUMNS,
@@ -78,9 +82,9 @@ def rollup_corrected_sites(inverters: DataFrame, manufacturer_map: DataFrame) ->
 
 
 def solar_circuits(circuits: DataFrame) -> DataFrame:
-    """The circuits that add to a site's peak, each with whether it `is_alone` in doing so."""
+    """The circuits that add to a site's peak, each with the number of `site_circuits` that do."""
     solar = circuits.where(_is_solar()).select("c_id", "site_id", "con_type", "polarity")
-    sites = solar.groupBy("site_id").agg((F.count("*") == 1).alias("is_alone"))
+    sites = solar.groupBy("site_id").agg(F.count("*").alias("site_circuits"))
     return join_lookup(solar, sites, "site_id", spread_by="c_id")
 
 
@@ -91,7 +95,8 @@ def site_peak_power(power: DataFrame) -> DataFrame:
     of a shuffled join with `solar_circuits`, only the readings of sites with several such circuits are shuffled again.
     """
     solar = power.where(F.isnotnull("power_kw") & _is_solar())
-    totals = _totals_from_slices(solar) if {SLICE, "is_alone"} <= set(power.columns) else _totals_by_instant(solar)
+    is_sliced = {SLICE, "site_circuits"} <= set(power.columns)
+    totals = _totals_from_slices(solar) if is_sliced else _totals_by_instant(solar)
     return totals.groupBy("site_id").agg(F.max("power_kw").alias("max_power_kw"))
 
 
@@ -113,15 +118,22 @@ def _totals_by_instant(solar: DataFrame) -> DataFrame:
 
 
 def _totals_from_slices(solar: DataFrame) -> DataFrame:
-    """A slice holds whole instants of a circuit. A lone circuit's power is its site's, so only its highest is kept."""
-    shortest_first, alone = Window.partitionBy("c_id", SLICE).orderBy("ts", "d", "d_key"), F.col("is_alone")
-    # Adding zero turns -0.0 into 0.0, as a sum does.
-    total = F.when(alone, F.max("power_kw") + 0.0).otherwise(F.sum("power_kw"))
+    """A slice holds whole instants of a circuit. A lone circuit's power is its site's, so only its highest is kept.
+
+    The others meet by site and day. Dealt by instant, a site would leave a highest total in ever more tasks.
+    """
+    shortest_first = Window.partitionBy("c_id", SLICE).orderBy("ts", "d", "d_key")
+    alone, parts = F.col("site_circuits") == 1, F.ceil(F.col("site_circuits") / _CIRCUITS_PER_PART)
+    part_of_day = period_number(F.unix_seconds("ts"), DAY) * parts + F.pmod(F.xxhash64("ts"), parts)
+    part, instant = F.when(alone, F.col(SLICE)).otherwise(part_of_day), F.when(~alone, F.col("ts"))
     return (
         solar.withColumn("previous_ts", F.lag("ts").over(shortest_first))
         .where("previous_ts IS DISTINCT FROM ts")
-        .groupBy("site_id", alone, F.when(~alone, F.col("ts")).alias("instant"))
-        .agg(total.alias("power_kw"))
+        .groupBy("c_id", SLICE, "site_id", part.alias("part"), instant.alias("instant"))
+        .agg(F.max("power_kw").alias("power_kw"))
+        .repartition("site_id", "part")
+        .groupBy("site_id", "part", "instant")
+        .agg(F.sum("power_kw").alias("power_kw"))
     )
 
 

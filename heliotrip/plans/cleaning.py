@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from heliotrip.operators.keyed import fits_broadcast, join_lookup
 from heliotrip.operators.readings import interval_power, range_measures
 from heliotrip.operators.site_cleaning import clean_sites, rollup_corrected_sites, site_peak_power, solar_circuits
 from heliotrip.plans.dataset import CleanedTables, Dataset
-from heliotrip.session import computed_once, in_parallel
+from heliotrip.session import computed_once, fills_several_tasks, in_parallel
 from heliotrip.sources.schemas import ORDER
 from heliotrip.sources.scratch import materialise
 
@@ -48,7 +49,7 @@ class Cleaning:
     def peaks(self) -> DataFrame:
         """The highest solar power of each site."""
         circuits = self._circuits
-        if not fits_broadcast(circuits):
+        if fills_several_tasks(self._readings) or not fits_broadcast(circuits):
             circuits = materialise(solar_circuits(circuits), "solar-circuits")
         return site_peak_power(interval_power(self._readings, circuits, self.dataset.busy_circuits, keep_slices=True))
 
@@ -67,11 +68,12 @@ class Cleaning:
     def tables(self) -> CleanedTables:
         """The cleaned sites and the cleaned circuits.
 
-        Their two passes over the readings are one plan. So if the circuits are too many to broadcast, Spark shuffles
-        the readings once for both joins.
+        Their two passes over the readings are one plan, so Spark shuffles the readings to their circuits once for both.
+        Summing them as they are scanned would not spare that: the larger a fleet, the fewer readings of any one circuit
+        a stored file holds.
         """
         totals, peaks, corrected = in_parallel(
-            self.dataset.spark, self._plan_totals, self.peaks, lambda: self.corrected_sites
+            self.dataset.spark, partial(self._plan_totals, in_slices=True), self.peaks, lambda: self.corrected_sites
         )
         both = materialise(totals.unionByName(peaks, allowMissingColumns=True), "totals-and-peaks")
         self._known_totals = both.where("site_id IS NULL").select(*totals.columns)
@@ -94,8 +96,9 @@ class Cleaning:
     def _totals(self) -> DataFrame:
         return materialise(self._plan_totals(), "circuit-totals") if self._known_totals is None else self._known_totals
 
-    def _plan_totals(self) -> DataFrame:
-        return circuit_totals(self._readings, self.sunlit_circuits, self._period, busy=self.dataset.busy_circuits)
+    def _plan_totals(self, *, in_slices: bool = False) -> DataFrame:
+        busy = self.dataset.busy_circuits
+        return circuit_totals(self._readings, self.sunlit_circuits, self._period, busy=busy, in_slices=in_slices)
 
     @computed_once
     def _readings(self) -> DataFrame:

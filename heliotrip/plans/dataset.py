@@ -91,7 +91,7 @@ class Dataset(ABC):
     @computed_once
     def busy_circuits(self) -> HotKeys:
         """The circuits whose readings a join must spread, counted from the scan alone and only if one needs them."""
-        return HotKeys(self.reading_times(), ["c_id"])
+        return HotKeys(self.reading_times(), ["c_id"], sift=True)
 
     def first_date(self) -> date | None:
         """The first UTC date with a reading."""

@@ -106,6 +106,11 @@ def dealt_by(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(max(partitions, rows.sparkSession.sparkContext.defaultParallelism), *key)
 
 
+def fills_several_tasks(rows: DataFrame) -> bool:
+    """Whether the meter data behind a plan is more than one task of bounded size takes on."""
+    return _partitions_for(rows) > 1
+
+
 def _task_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_BYTES, str(_DEFAULT_TASK_BYTES)))
 
